@@ -18,13 +18,14 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(text: Column) -> Column:
     """Parse text that should be one JSON object. Check the result with `is_complete`.
 
     Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed as the first element of a list whose second element is an end mark.
     """
-    braced = F.regexp_extract(text, _BRACED, 1)
+    is_bare = text.startswith("{") & text.endswith("}")
+    braced = F.when(is_bare, text).otherwise(F.regexp_extract(text, _BRACED, 1))
     return F.try_parse_json(F.concat(F.lit("["), braced, F.lit(f',"{_END_MARK}"]')))
 
 

@@ -14,7 +14,7 @@ def strip(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in the text, lower-cased, in order."""
     runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    return F.array_remove(F.split(F.lower(F.array_join(runs, " ")), " "), "")
 
 
 def non_empty(text: Column | str) -> Column:

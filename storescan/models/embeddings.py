@@ -5,6 +5,7 @@ cosines roughly as they are. It needs no pretrained model and works in any space
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -21,7 +22,7 @@ DIMENSIONS = 256
 NEIGHBORS = 10
 AXES = ("x", "y", "z")
 
-# Words are hashed to this many terms, which bounds the table of weights that is broadcast.
+# Words are hashed to this many terms, which bounds the broadcast weights to eight megabytes.
 _TERMS = 1 << 20
 # A word that this share of all products uses counts half as much as a rare one.
 _COMMON_SHARE = 0.05
@@ -33,46 +34,35 @@ def product_vectors(products: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
     Title words count twice, repeats count less and less, and so do words that are common.
     """
     product = ["store_id", "product_id", "snapshot_date"]
-    title, description = (words(F.concat_ws("", name)) for name in ("title", "description_text"))
-    terms = F.transform(
-        F.concat(title, title, description), lambda word: F.pmod(F.xxhash64(word), F.lit(_TERMS))
-    )
+    text = F.concat_ws(" ", "title", "title", "description_text")
+    terms = F.transform(words(text), lambda word: F.pmod(F.xxhash64(word), F.lit(_TERMS)))
     texts = greatest_per_key(current_rows(products), product, ["title", "description_text"])
     documents = materialize(texts.select(*product, terms.alias("terms")))
+    weights = products.sparkSession.sparkContext.broadcast(_signed_weights(documents))
 
-    share = F.col("count") / documents.agg(F.count("*")).scalar()
-    weights = (
-        documents.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .select("term", (_COMMON_SHARE / (_COMMON_SHARE + share)).alias("weight"))
-    )
-    sign = F.when(F.col("term") < _TERMS // 2, 1).otherwise(-1)
-    entry = F.when(F.isnotnull("dimension"), F.struct("dimension", "value"))
-    embedding = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda at: F.coalesce(F.try_divide(F.try_element_at("entries", at), "length"), F.lit(0.0)),
-    )
-    return (
-        # One shuffle of whole products serves all three aggregates.
-        documents.repartition(*product)
-        .withColumn("term", F.explode_outer("terms"))
-        .groupBy(*product, "term")
-        .agg(F.count("term").alias("uses"))
-        .join(F.broadcast(weights), "term", "left")
-        .groupBy(*product, (F.col("term") % dimensions).cast("int").alias("dimension"))
-        .agg(
-            F.sum("uses").alias("uses"),
-            F.sum(sign * F.col("weight") * (1 + F.log("uses"))).alias("value"),
-        )
-        .groupBy(product)
-        .agg(
-            F.sum("uses").alias("word_count"),
-            F.map_from_entries(F.collect_list(entry)).alias("entries"),
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
-        )
-        .select(*product, "word_count", embedding.cast("array<float>").alias("embedding"))
-    )
+    @F.arrow_udf("array<float>")
+    def embed(batch: pa.Array) -> pa.Array:
+        owners = batch.value_parent_indices().to_numpy().astype(np.int64)
+        pairs, uses = np.unique(owners * _TERMS + batch.flatten().to_numpy(), return_counts=True)
+        row, term = np.divmod(pairs, _TERMS)
+        vectors = np.zeros((len(batch), dimensions))
+        np.add.at(vectors, (row, term % dimensions), weights.value[term] * (1 + np.log(uses)))
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * dimensions
+        return pa.ListArray.from_arrays(offsets, units.ravel())
+
+    word_count = F.size(F.array_distinct("terms")).alias("word_count")
+    return documents.select(*product, word_count, embed("terms").alias("embedding"))
+
+
+def _signed_weights(documents: DataFrame) -> np.ndarray:
+    used = documents.select(F.explode(F.array_distinct("terms")).alias("term"))
+    counts = used.groupBy("term").count().toArrow()
+    shares = np.zeros(_TERMS)
+    shares[counts["term"].to_numpy()] = counts["count"].to_numpy() / documents.count()
+    signs = np.where(np.arange(_TERMS) < _TERMS // 2, 1, -1)
+    return signs * _COMMON_SHARE / (_COMMON_SHARE + shares)
 
 
 def store_vectors(embedded_products: DataFrame, stores: DataFrame) -> DataFrame:

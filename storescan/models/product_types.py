@@ -17,48 +17,62 @@ from storescan.sources.scratch import materialize
 # A word speaks for a type if this share of its products has it, counting a few unseen products
 # of other types as well, so that one example proves little.
 LEAST_PRECISION = 0.2
-UNSEEN_PRODUCTS = 3
+UNSEEN_PRODUCTS = 2
 
 _PRODUCT = ["store_id", "product_id"]
 
 
 def telling_words(examples: DataFrame) -> DataFrame:
-    """From rows of `word` and `label`, one per product and word: the `weight` of each telling word."""
-    together = examples.groupBy("word", "label").count()
+    """From each product's `words` and `label`: each `word`'s `weight` for a `candidate` type.
+
+    The weight is the cube of how far the word lifts the type from its overall share toward
+    certainty, so that one decisive word outweighs a paragraph of boilerplate.
+    """
+    shares = examples.groupBy("label").agg((F.count("*") / examples.count()).alias("share"))
+    together = examples.withColumn("word", F.explode("words")).groupBy("word", "label").count()
     totals = together.groupBy("word").agg(F.sum("count").alias("products"))
     precision = F.col("count") / (F.col("products") + UNSEEN_PRODUCTS)
+    precise = lookup(together, totals, ["word"], "inner").where(precision >= LEAST_PRECISION)
+    gain = F.try_divide(precision - F.col("share"), 1 - F.col("share"))
     # Exact decimals add up to the same score in any order, so predictions repeat.
-    weight = (-F.log1p(-precision)).cast("decimal(8, 6)")
+    weight = (F.greatest(gain, F.lit(0.0)) ** 3).cast("decimal(8, 7)")
     return (
-        lookup(together, totals, ["word"], "inner")
-        .where(precision >= LEAST_PRECISION)
+        lookup(precise, shares, ["label"], "inner")
         .select("word", F.col("label").alias("candidate"), weight.alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
 def predict_types(products: DataFrame) -> DataFrame:
     """A type for every product: the one its words speak for most, else the commonest.
 
-    Products whose id ends in 0 or 1 are held out for testing.
+    A product is judged by its fullest text on any date. Those whose id ends in 0 or 1 are held
+    out for testing.
     """
-    labels = materialize(
-        products.groupBy(_PRODUCT)
-        .agg(F.min(non_empty(tidy_product_type())).alias("label"))
-        .withColumn("split", split(F.col("product_id").rlike(r"[01]\z")))
-    )
     text = F.concat_ws(" ", "title", "tags", "description_text")
-    vocabulary = materialize(
-        products.select(*_PRODUCT, F.explode(words(text)).alias("word")).distinct()
+    examples = materialize(
+        products.groupBy(_PRODUCT)
+        .agg(
+            F.min(non_empty(tidy_product_type())).alias("label"),
+            F.max(F.struct(F.octet_length(text), text.alias("text"))).alias("fullest"),
+        )
+        .select(
+            *_PRODUCT,
+            split(F.col("product_id").rlike(r"[01]\z")).alias("split"),
+            "label",
+            F.array_distinct(words("fullest.text")).alias("words"),
+        )
     )
-    model = materialize(telling_words(vocabulary.join(rows_of(labels, TRAIN), _PRODUCT)))
+    model = materialize(telling_words(rows_of(examples, TRAIN)))
     winners = (
-        vocabulary.join(model, "word")
+        examples.select(*_PRODUCT, F.explode("words").alias("word"))
+        .join(model, "word")
         .groupBy(*_PRODUCT, "candidate")
         .agg(F.sum("weight").alias("score"))
         .groupBy(_PRODUCT)
         .agg(F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("winner"))
     )
-    predicted = F.coalesce("winner", commonest_label(labels))
-    return labels.join(winners, _PRODUCT, "left").select(
+    predicted = F.coalesce("winner", commonest_label(examples))
+    return examples.join(winners, _PRODUCT, "left").select(
         *_PRODUCT, "split", "label", predicted.alias("predicted")
     )

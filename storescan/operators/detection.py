@@ -22,11 +22,12 @@ def may_match(platform: Platform) -> Column:
 
     The platform's marker must be there, either plainly or with one of its letters escaped.
     """
-    letters = sorted(set(platform.marker.lower() + platform.marker.upper()))
-    escapes = "|".join(f"{ord(letter):04x}" for letter in letters)
+    cases = [{letter.lower(), letter.upper()} for letter in platform.marker]
+    # Java matches spelled-out cases faster than a pattern that ignores case.
+    plain = "".join(f"[{re.escape(''.join(sorted(forms)))}]" for forms in cases)
+    escaped = "|".join(f"{ord(form):04x}" for form in sorted(set().union(*cases)))
     body = F.col("body")
-    plain = body.rlike(f"(?i){re.escape(platform.marker)}")
-    return plain | (body.contains("\\u") & body.rlike(rf"(?i)\\u(?:{escapes})"))
+    return body.rlike(plain) | (body.contains("\\u") & body.rlike(rf"\\u(?i:{escaped})"))
 
 
 def _matches(rule: Rule, fields: Mapping[str, Column]) -> Column:

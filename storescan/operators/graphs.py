@@ -14,31 +14,31 @@ _STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `a`-`b`, each linked `node` with its `component`'s least node.
+    """For undirected edges `a`-`b`: each linked `node`, its `component`'s least node and `size`.
 
-    In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first.
-    The graph shrinks by a constant factor, so even long chains take logarithmically many passes
-    (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
+    In each pass every node merges into the node nearby that a fresh hash ranks first. The graph
+    shrinks by a constant factor, so even long chains take logarithmically many passes (Lacki,
+    Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
     """
     merges = []
     edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
-            moved = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
-            edges = moved.withColumn(end, F.col("leader")).drop("leader")
+            moved = edges.join(leaders.toDF(end, "leader"), end)
+            edges = moved.drop(end).withColumnRenamed("leader", end)
         edges = materialize(_simplified(edges))
-    if not merges:
-        return edges.toDF("node", "component")
 
-    roots = merges.pop()
+    roots = merges.pop() if merges else edges.toDF("node", "leader")
     for leaders in reversed(merges):
         onward = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
         roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
-    least = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(roots, least, ["leader"], "inner").select("node", "component")
+    components = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(roots, components, ["leader"], "inner").drop("leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -47,12 +47,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` picks the first among itself and its neighbours, and follows that one's pick."""
+
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     best_end = F.least(ranked("a"), ranked("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    picks = ends.groupBy("node").agg(F.min("best")["node"].alias("pick"))
+    return lookup(picks, picks.toDF("pick", "leader"), ["pick"]).select("node", "leader")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

@@ -1,5 +1,6 @@
 """An exact search for 64-bit values that share their bucket and differ in few bits."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from storescan.operators.relational import lookup, shuffle_partitions
 
 BUCKET_BITS = 16
 FREE_BITS = 64 - BUCKET_BITS
-SMALL_BUCKET = 256
+SMALL_BUCKET = 512
+LARGE_BUCKET = 1_000_000
 
 
 @cache
-def covering_masks(distance: int) -> list[int]:
-    """Masks over the free bits, each of about half of them, one of which misses any few bits.
+def covering_masks(bits: Sequence[int], distance: int) -> list[int]:
+    """Masks that each keep about half of the `bits`; any `distance` bits escape at least one.
 
     Each bit gets a label of `distance` + 1 bits, and each non-zero selector keeps the bits whose
     label has odd parity under it. Any `distance` labels leave a selector under which all of them
@@ -26,7 +28,7 @@ def covering_masks(distance: int) -> list[int]:
         return (label & selector).bit_count() % 2
 
     masks = dict.fromkeys(selectors, 0)
-    for bit in range(FREE_BITS):
+    for bit in bits:
         # Any labels are correct; these favour the masks that are still the least selective.
         collisions = {selector: 0.5 ** mask.bit_count() for selector, mask in masks.items()}
         gains = {
@@ -39,33 +41,49 @@ def covering_masks(distance: int) -> list[int]:
     return list(masks.values())
 
 
-def near_pairs(values: DataFrame, distance: int, small_bucket: int = SMALL_BUCKET) -> DataFrame:
-    """Rows `a` and `b`, as structs, whose distinct `bits` share a bucket and are close.
+def halved_masks(distance: int) -> list[int]:
+    """Fewer, less selective masks: close values are about twice as close in one of two parts."""
+    low_distance = distance // 2
+    cut = FREE_BITS * (low_distance + 1) // (distance + 1)
+    high = covering_masks(range(cut, FREE_BITS), distance - low_distance - 1)
+    return covering_masks(range(cut), low_distance) + high
 
-    The bucket is the first 16 bits; a has the lesser value and `distance` counts the differing
-    bits. A value in a bucket of up to `small_bucket` is compared with its few fellows. In fuller
-    buckets only values that agree under one of the `covering_masks` meet, which misses no close
-    pair and spares all but about one in 60,000 of the others.
+
+def near_pairs(
+    values: DataFrame,
+    distance: int,
+    small_bucket: int = SMALL_BUCKET,
+    large_bucket: int = LARGE_BUCKET,
+) -> DataFrame:
+    """Among distinct `bits`, the values `a` < `b` of one bucket, and their `distance` in bits.
+
+    The bucket is the first 16 bits. A value in a small bucket is compared with its few fellows.
+    In fuller buckets only values that agree under some mask meet, which misses no close pair. At
+    distance 6, 22 masks spare all but one in 400 of the other pairs, and for large buckets 127
+    masks spare all but one in 60,000.
     """
-    bucketed = values.select(
-        F.shiftrightunsigned("bits", FREE_BITS).alias("bucket"), "bits", F.struct("*").alias("row")
-    )
-    sizes = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
-    masks = F.when(F.col("count") <= small_bucket, F.lit([0])).otherwise(
-        F.lit(covering_masks(distance))
+    bucketed = values.select("bits", F.shiftrightunsigned("bits", FREE_BITS).alias("bucket"))
+    size = F.col("count")
+    sizes = bucketed.groupBy("bucket").count().where(size > 1)
+    masks = (
+        F.when(size <= small_bucket, F.lit([0]))
+        .when(size <= large_bucket, F.lit(halved_masks(distance)))
+        .otherwise(F.lit(covering_masks(range(FREE_BITS), distance)))
     )
-    cell = ["bucket", "mask", "kept"]
+    cell = F.xxhash64("bucket", "mask", F.col("bits").bitwiseAND(F.col("mask")))
     cells = (
         lookup(bucketed, sizes, ["bucket"], "inner")
         .withColumn("mask", F.explode(masks))
-        .select("bucket", "mask", F.col("bits").bitwiseAND(F.col("mask")).alias("kept"), "row")
-        .repartition(shuffle_partitions(values), *cell)
+        .select(cell.alias("cell"), "bits")
+        .repartition(shuffle_partitions(values), "cell")
     )
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    same_bucket = F.shiftrightunsigned(difference, FREE_BITS) == 0
     return (
-        cells.withColumnRenamed("row", "a")
-        .join(cells.withColumnRenamed("row", "b").hint("merge"), cell)
-        .where((F.col("a.bits") < F.col("b.bits")) & (differing <= distance))
-        .select("a", "b", differing.cast("bigint").alias("distance"))
+        cells.toDF("cell", "a")
+        .join(cells.toDF("cell", "b").hint("merge"), "cell")
+        .where((F.col("a") < F.col("b")) & (F.bit_count(difference) <= distance) & same_bucket)
+        .select("a", "b")
         .distinct()
+        .withColumn("distance", F.bit_count(difference).cast("bigint"))
     )

@@ -1,12 +1,13 @@
 """Products and stores that show the same or nearly the same images, by perceptual hash."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.operators.graphs import connected_components
 from storescan.operators.hamming import near_pairs
 from storescan.operators.relational import lookup, match_across_owners
 from storescan.operators.set_similarity import similar_sets
+from storescan.sources.scratch import materialize
 
 NEAR_BITS = 6
 SIMILAR_CATALOGS = 0.5
@@ -71,42 +72,43 @@ def image_overlap(images: DataFrame) -> DataFrame:
 
 
 def _valid_hashes(images: DataFrame) -> DataFrame:
-    """Each well-formed `phash`, in lower case, with each `store_id` that ever showed it."""
+    """The `bits` of each well-formed hash, with each `store_id` that ever showed it."""
+    high, low = (F.conv(F.substring("phash", at, 8), 16, 10).cast("bigint") for at in (1, 9))
+    bits = F.shiftleft(high, 32).bitwiseOR(low)
     valid = images.where(F.col("phash").rlike(r"^[0-9a-fA-F]{16}\z"))
-    return valid.select(F.lower("phash").alias("phash"), "store_id").distinct()
+    return valid.select(bits.alias("bits"), "store_id").distinct()
 
 
-def _with_bits(hashes: DataFrame) -> DataFrame:
-    high, low = (F.conv(F.substring("phash", at, 8), 16, 10).cast("bigint") for at in (1, 9))
-    return hashes.withColumn("bits", F.shiftleft(high, 32).bitwiseOR(low))
+def _as_hex(bits: str) -> Column:
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
 def near_duplicates(images: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """Hashes with the same first 16 bits that differ in at most `distance` bits."""
-    hashes = _valid_hashes(images).groupBy("phash").agg(F.count("*").alias("stores"))
-    return near_pairs(_with_bits(hashes), distance).select(
-        F.col("a.phash").alias("phash_a"),
-        F.col("b.phash").alias("phash_b"),
-        "distance",
-        F.col("a.stores").alias("stores_a"),
-        F.col("b.stores").alias("stores_b"),
-    )
+    hashes = materialize(_valid_hashes(images).groupBy("bits").count())
+    pairs = near_pairs(hashes, distance)
+    for side in "ab":
+        pairs = pairs.join(hashes.toDF(side, f"stores_{side}"), side)
+    names = [_as_hex(side).alias(f"phash_{side}") for side in "ab"]
+    return pairs.select(*names, "distance", "stores_a", "stores_b")
 
 
 def image_clusters(images: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """Every valid hash with its family: all hashes that a chain of near duplicates reaches."""
-    shown = _valid_hashes(images)
-    links = near_pairs(_with_bits(shown.select("phash").distinct()), distance)
-    linked = connected_components(links.select("a.phash", "b.phash").toDF("a", "b"))
-    members = lookup(shown, linked.toDF("phash", "cluster_id"), ["phash"]).withColumn(
-        "cluster_id", F.coalesce("cluster_id", "phash")
-    )
-    sizes = members.groupBy("cluster_id").agg(
-        F.count_distinct("phash").alias("cluster_hashes"),
-        F.count_distinct("store_id").alias("cluster_stores"),
+    shown = materialize(_valid_hashes(images))
+    hashes = shown.select("bits").distinct()
+    linked = connected_components(near_pairs(hashes, distance)).toDF("bits", "cluster", "size")
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        return lookup(rows, linked, ["bits"]).withColumn("cluster", F.coalesce("cluster", "bits"))
+
+    stores = clustered(shown).groupBy("cluster").agg(F.count_distinct("store_id").alias("stores"))
+    return lookup(clustered(hashes), stores, ["cluster"], "inner").select(
+        _as_hex("bits").alias("phash"),
+        _as_hex("cluster").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_hashes"),
+        F.col("stores").alias("cluster_stores"),
     )
-    hashes = members.select("phash", "cluster_id").distinct()
-    return lookup(hashes, sizes, ["cluster_id"], "inner").select("phash", *sizes.columns)
 
 
 def similar_stores(images: DataFrame, threshold: float = SIMILAR_CATALOGS) -> DataFrame:

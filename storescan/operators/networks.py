@@ -49,9 +49,7 @@ def tracker_networks(detections: DataFrame) -> DataFrame:
     )
     hubs = uses.groupBy(account).agg(F.min("store_id").alias("hub"))
     edges = lookup(uses, hubs, account, "inner").select("store_id", "hub").toDF("a", "b")
-    members = connected_components(edges).toDF("store_id", "network_id")
-    sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
-    networked = lookup(members, sizes, ["network_id"], "inner")
+    networked = connected_components(edges).toDF("store_id", "network_id", "network_size")
     return (
         uses.select("store_id")
         .distinct()

@@ -36,8 +36,8 @@ def with_page(records: DataFrame, wanted: Column | None = None) -> DataFrame:
     """
     allow_repeated_keys(records.sparkSession)
     wanted = is_metadata() if wanted is None else is_metadata() & wanted
-    parsed = with_computed(records, "page", F.when(wanted, parse_document("body"))).drop("body")
-    return parsed.withColumn("page", F.when(is_complete(F.col("page")), F.col("page")))
+    parsed = with_computed(records, "page", F.when(wanted, parse_document(F.col("body"))))
+    return parsed.drop("body").withColumn("page", F.when(is_complete(F.col("page")), F.col("page")))
 
 
 def page_fields() -> dict[str, Column]:

@@ -4,7 +4,9 @@ Each job replaces its table. A rerun therefore writes nothing twice, rows that a
 earlier results right, and the previous table stays readable until the new one is complete.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,22 @@ from storescan.sources import schemas
 from storescan.sources.warehouse import Warehouse
 
 
+def jobs(run_time: datetime | None = None) -> dict[str, Callable[[Warehouse], object]]:
+    """The job of each derived table, in an order that builds a table before those that read it."""
+    return {
+        schemas.SEARCH_CACHE.name: partial(refresh_search_cache, run_time=run_time),
+        schemas.PRODUCT_SUMMARY.name: partial(summarize_catalogs, run_time=run_time),
+        schemas.TOOL_CHANGE_LOG.name: log_tool_changes,
+        schemas.PRODUCT_CHANGE_LOG.name: log_product_changes,
+        schemas.SIZE_PREDICTIONS.name: classify_store_sizes,
+        schemas.SCORE_PREDICTIONS.name: score_sophistication,
+        schemas.TYPE_PREDICTIONS.name: classify_products,
+        schemas.PRODUCT_EMBEDDINGS.name: embed_products,
+        schemas.STORE_SIMILARITY.name: find_similar_stores,
+        schemas.STORE_PROJECTIONS.name: map_stores,
+    }
+
+
 def refresh_search_cache(warehouse: Warehouse, *, run_time: datetime | None = None) -> None:
     """Rebuild the one-row-per-store table that serves store search."""
     inputs = (schemas.STORES, schemas.SNAPSHOTS, schemas.DETECTIONS, schemas.CHANGES)

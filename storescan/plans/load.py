@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from storescan.functions.times import utc_instant
-from storescan.plans.reporting import reported
-from storescan.plans.scan import log_problems
+from storescan.operators.manifest import WHOLE_CRAWL, FileSelection, ordered_paths, select_files
+from storescan.plans.reporting import log, reported
+from storescan.plans.scan import LATEST, log_problems, resolve_crawl
 from storescan.sources.archives import read_archives
+from storescan.sources.crawls import CrawlFiles
 from storescan.sources.json_rows import read_json_rows
 from storescan.sources.layout import Layout
-from storescan.sources.schemas import RECORDS, REJECTED_ROWS, TABLES
+from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS, REJECTED_ROWS, TABLES
 from storescan.sources.scratch import materialized
 from storescan.sources.warehouse import Warehouse
 
@@ -53,6 +55,7 @@ def load_tables(source: Warehouse, warehouse: Warehouse, layouts: Sequence[Layou
     @inheritable_thread_target(warehouse.spark)
     def load(layout: Layout) -> None:
         warehouse.table(layout).append(source.read(layout))
+        log.info("Loaded %s", layout.name)
 
     with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
         list(pool.map(load, layouts))
@@ -116,15 +119,38 @@ def _append_or_reject(
 
 
 def load_archives(
-    warehouse: Warehouse, files: DataFrame, root: str, *, run_time: datetime | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    root: str,
+    *,
+    tasks: int | None = None,
+    run_time: datetime | None = None,
 ) -> ArchiveReport:
-    """Append the records of the listed archives to the record table, for repeated analysis.
+    """Append the records of those listed archives that the record table does not have yet.
 
     A damaged archive is noted in the processing log, and its readable records are kept.
     """
-    with materialized(read_archives(files, root)) as rows:
+    table = warehouse.table(RECORDS)
+    unread = files.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
+    with materialized(read_archives(unread, root, tasks)) as rows:
         report = ArchiveReport(*rows.agg(F.count("record_no"), F.count("problem")).first())
-        warehouse.table(RECORDS).append(rows.where(F.isnull("problem")).drop("problem"))
+        if report.records:
+            table.append(rows.where(F.isnull("problem")).drop("problem"))
         if report.unreadable_files:
             log_problems(warehouse, rows, "load_archives", utc_instant(run_time))
     return reported(report)
+
+
+def load_crawl(
+    source: CrawlFiles,
+    warehouse: Warehouse,
+    crawl_id: str = LATEST,
+    selection: FileSelection = WHOLE_CRAWL,
+    *,
+    run_time: datetime | None = None,
+) -> ArchiveReport:
+    """Load a crawl's manifest and selected archives into tables, for repeated analysis."""
+    manifest = source.manifest(resolve_crawl(source, crawl_id))
+    warehouse.table(CRAWL_MANIFEST).append_new(manifest, ["crawl_id", "line_no"])
+    files = select_files(ordered_paths(manifest), selection)
+    return load_archives(warehouse, files, source.root, tasks=source.tasks, run_time=run_time)

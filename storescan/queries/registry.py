@@ -42,7 +42,7 @@ def discover_stores(
     source = CrawlTables(trial.original)
     discover(source, trial, crawl_id, with_reconciliation=True, with_dedupe=True, run_time=run_time)
     stores = with_membership(trial.read(STORES), trial.original.read(STORES), "domain", "was_known")
-    stores = with_membership(stores, trial.added(QUEUE), "domain", "queued")
+    stores = with_membership(stores, trial.written(QUEUE), "domain", "queued")
     is_new = (~F.col("was_known")).alias("is_new")
     return stores.select("domain", "store_id", *_REGISTRATION, "first_seen_at", is_new, "queued")
 
@@ -53,7 +53,7 @@ def reconcile_registry(
     """The stores that reconciling the staging log adds to the registry."""
     trial = TrialWarehouse(spark, data_dir)
     reconcile(trial, run_time=run_time)
-    added = trial.added(STORES)
+    added = trial.written(STORES)
     times = ("first_seen_at", "created_at", "updated_at")
     return added.select("store_id", "domain", *_REGISTRATION, "consecutive_failures", *times)
 
@@ -65,7 +65,7 @@ def enqueue_new_stores(
     trial = TrialWarehouse(spark, data_dir)
     reconcile(trial, run_time=run_time)
     set_by_workers = ("locked_by", "locked_at", "started_at", "completed_at", "last_error")
-    return trial.added(QUEUE).drop(*set_by_workers)
+    return trial.written(QUEUE).drop(*set_by_workers)
 
 
 def new_store_events(
@@ -74,7 +74,7 @@ def new_store_events(
     """The notices by which a reconciliation tells other services of each crawl's new stores."""
     trial = TrialWarehouse(spark, data_dir)
     reconcile(trial, announce=True, run_time=run_time)
-    return trial.added(NEW_STORE_EVENTS)
+    return trial.written(NEW_STORE_EVENTS)
 
 
 def reconcile_literal(
@@ -83,7 +83,7 @@ def reconcile_literal(
     """What a reconciliation adds if it inserts once per domain and crawl, as plain SQL would."""
     trial = TrialWarehouse(spark, data_dir)
     reconcile(trial, per_crawl=True, run_time=run_time)
-    added = with_membership(trial.added(STORES), trial.added(QUEUE), "domain", "queued")
+    added = with_membership(trial.written(STORES), trial.written(QUEUE), "domain", "queued")
     return added.select("store_id", "domain", "source_crawl", "queued")
 
 
@@ -93,7 +93,7 @@ def unqueued_store_repair(
     """The first fetches queued for registered stores that an interrupted run overlooked."""
     trial = TrialWarehouse(spark, data_dir)
     repair_queue(trial, run_time=run_time)
-    return trial.added(QUEUE).select(
+    return trial.written(QUEUE).select(
         "queue_id", "store_id", "domain", "priority", "snapshot_type", "status", "scheduled_at"
     )
 

@@ -52,7 +52,7 @@ def read_json_rows(spark: SparkSession, path: str, layout: Layout, run_time: dat
         faults.append(F.when(~is_absent & typed.isNull(), f"wrong type for {column.name}"))
         if not column.nullable:
             faults.append(F.when(value.isNull(), f"missing {column.name}"))
-    return with_computed(lines, "document", parse_document("line")).select(
+    return with_computed(lines, "document", parse_document(F.col("line"))).select(
         "line", F.struct(*values).alias("row"), F.coalesce(*faults).alias("reason")
     )
 

@@ -101,6 +101,12 @@ class Layout:
         missing = [F.when(F.isnull(name), name) for name in self.required]
         return F.coalesce(*missing, F.lit(None).cast("string"))
 
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """The rows with the day column, if that is derived."""
+        if self.day_column == self.partition_by:
+            return rows
+        return rows.withColumn(self.day_column, utc_date(self.partition_by))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Ready complete rows for writing. A null in a required column fails the write.
 
@@ -110,9 +116,7 @@ class Layout:
         rows = rows.withColumns(
             {name: F.coalesce(name, F.raise_error(f"{refusal} {name}")) for name in self.required}
         )
-        if self.day_column != self.partition_by:
-            rows = rows.withColumn(self.day_column, utc_date(self.partition_by))
         day = [self.day_column] if self.day_column else []
         order = [*day, *self.cluster_by]
-        rows = rows.hint("rebalance", *day)
+        rows = self.with_day(rows).hint("rebalance", *day)
         return rows.sortWithinPartitions(order) if order else rows

@@ -1,7 +1,10 @@
 """Warehouses for dry runs. They lie in the shared scratch folder and end with the application."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from storescan.sources.files import OwnFolder
 from storescan.sources.layout import Layout
 from storescan.sources.schemas import TABLES
 from storescan.sources.scratch import scratch_folder
@@ -12,27 +15,55 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+class _TableCopy(Table):
+    """A writable copy that reads the original's files until it is rewritten."""
+
+    def __init__(self, spark: SparkSession, path: str, original: DataFrame):
+        super().__init__(spark, path)
+        self._original: DataFrame | None = original
+
+    def read(self, with_day: bool = False) -> DataFrame:
+        written = super().read(with_day)
+        if self._original is None:
+            return written
+        original = self.layout.with_day(self._original) if with_day else self._original
+        return written.unionByName(original, allowMissingColumns=True)
+
+    def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
+        folder = super()._rewrite(rows, run_time)
+        self._original = None
+        return folder
+
+
 class TrialWarehouse(Warehouse):
-    """Stands in for the warehouse at `root`, and copies a table before a job may write to it."""
+    """Stands in for the warehouse at `root`. Jobs read its tables but write to copies of them.
+
+    A copy costs only what is written to it, so a dry run is no dearer than the real one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, scratch_folder(spark, "trial"))
         self.original = Warehouse(spark, root)
+        self._tables: dict[str, Table] = {}
 
     def table(self, layout: Layout) -> Table:
-        if super().has(layout) or not self.original.has(layout):
-            return super().table(layout)
-        copy = super().table(self.original.stored_layout(layout) or TABLES[layout.name])
-        copy.append(self.original.read(layout))
-        return copy
+        if layout.name not in self._tables:
+            opened = self._copy if self.original.has(layout) else super().table
+            self._tables[layout.name] = opened(layout)
+        return self._tables[layout.name]
 
     def has(self, layout: Layout) -> bool:
-        return super().has(layout) or self.original.has(layout)
+        return layout.name in self._tables or self.original.has(layout)
 
     def read(self, layout: Layout) -> DataFrame:
-        return super().read(layout) if super().has(layout) else self.original.read(layout)
+        table = self._tables.get(layout.name)
+        return table.read() if table else self.original.read(layout)
 
-    def added(self, layout: Layout) -> DataFrame:
-        """The stored rows that the original table does not have."""
-        rows = self.read(layout)
-        return rows.exceptAll(self.original.read(layout)) if self.original.has(layout) else rows
+    def written(self, layout: Layout) -> DataFrame:
+        """The rows that jobs stored in a table, as read back, without the original's."""
+        return super().read(layout)
+
+    def _copy(self, layout: Layout) -> Table:
+        copy = _TableCopy(self.spark, f"{self.root}/{layout.name}", self.original.read(layout))
+        copy.create(self.original.stored_layout(layout) or TABLES.get(layout.name, layout))
+        return copy

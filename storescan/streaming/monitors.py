@@ -17,7 +17,13 @@ from storescan.operators.registry import is_eligible
 from storescan.operators.snapshots import latest_snapshots
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.layout import Layout
-from storescan.sources.schemas import LATEST_SNAPSHOTS, PRICE_ALERTS, REFRESH_CADENCES, STAGING_RATE
+from storescan.sources.schemas import (
+    LATEST_SNAPSHOTS,
+    PRICE_ALERTS,
+    REFRESH_CADENCES,
+    STAGING_RATE,
+    WATCHED,
+)
 from storescan.sources.scratch import materialized
 from storescan.sources.warehouse import Warehouse
 from storescan.streaming.runner import for_each_batch
@@ -77,26 +83,26 @@ def track_latest_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataSt
 
 
 def track_refresh_cadences(
-    changes: DataFrame, watched: DataFrame, warehouse: Warehouse, today: date
+    changes: DataFrame, warehouse: Warehouse, today: date
 ) -> DataStreamWriter:
     """Keep each changed store's counts and refresh cadence current, as seen from `today`.
 
     The counts hold for that day only, so a run for another day starts over from the first change.
     """
-    upsert = _upsert_into(
-        warehouse, REFRESH_CADENCES, ["store_id"], lambda counts: with_cadence(counts, watched)
-    )
+
+    def cadences(counts: DataFrame) -> DataFrame:
+        return with_cadence(counts, warehouse.read(WATCHED))
+
+    upsert = _upsert_into(warehouse, REFRESH_CADENCES, ["store_id"], cadences)
     name = f"{REFRESH_CADENCES.name}-{today.isoformat()}"
     return for_each_batch(change_counts(changes, today), warehouse, name, upsert)
 
 
-def raise_price_alerts(
-    changes: DataFrame, watched: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def raise_price_alerts(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append one alert for each significant price change at a watched store, however late."""
     alerts = warehouse.table(PRICE_ALERTS)
 
     def alert(batch: DataFrame) -> None:
-        alerts.append_new(price_alerts(batch, watched), PRICE_ALERTS.columns)
+        alerts.append_new(price_alerts(batch, warehouse.read(WATCHED)), PRICE_ALERTS.columns)
 
     return for_each_batch(changes, warehouse, PRICE_ALERTS.name, alert)

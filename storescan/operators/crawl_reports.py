@@ -137,4 +137,4 @@ def heavy_domains(records: DataFrame, share: float) -> DataFrame:
     """
     sites = with_domain(records.where(is_metadata()).select("target_uri"), "target_uri")
     counts = sites.groupBy("domain").agg(F.count("*").alias("records"))
-    return counts.where(F.col("records") >= counts.agg(F.sum("records")).scalar() * share)
+    return counts.where(F.col("records") / counts.agg(F.sum("records")).scalar() >= share)

@@ -68,7 +68,7 @@ def scan_crawl(
     staging = warehouse.table(DATED_STAGING)
     with (
         materialized(select_files(ordered_paths(source.manifest(crawl_id)), selection)) as files,
-        materialized(findings(source.records(files), platform)) as found,
+        materialized(findings(source.records(files, platform.marker), platform)) as found,
     ):
         hits = found.where(F.isnotnull("method"))
         discoveries = staging_rows(hits, files, platform)

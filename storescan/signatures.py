@@ -23,7 +23,7 @@ class Rule:
 class Platform:
     """A commerce platform whose storefronts are sought.
 
-    `marker` is a word that every match of every rule contains; records without it are never
+    `marker` is an ASCII word that every match of every rule contains; records without it are never
     parsed. `hosted_suffix` ends the addresses that the platform lends to shops, which do not
     count as store domains. `rules` are listed strongest first.
     """

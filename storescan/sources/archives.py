@@ -7,6 +7,7 @@ archives, and each task streams its own through a small reader that follows Cont
 
 import gzip
 import io
+import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
@@ -43,6 +44,7 @@ _HEADER_COLUMNS = {
     b"warc-date": "warc_date",
     b"content-length": "length",
 }
+_ESCAPE = re.compile(rb"\\u00[2-7]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 1 << 20
 _BATCH_CHARACTERS = 8 << 20
@@ -56,12 +58,17 @@ class DamagedArchiveError(ValueError):
 _DAMAGE = (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error)
 
 
-def read_archives(files: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
+def read_archives(
+    files: DataFrame, root: str, tasks: int | None = None, marker: str = ""
+) -> DataFrame:
     """The records of each distinct `file_path` under `root`, gzipped or not.
 
     Invalid UTF-8 is replaced. A missing or damaged archive gives the records that could be read
     and then a row with only its `problem`. Any other error, such as a timeout, fails the task, and
     Spark tries it again. There are as many `tasks` as cores unless more are asked for.
+
+    Given a `marker`, a body is left null unless it may hold that word, in any case or with JSON
+    escapes. That spares decoding and handing over most of a crawl.
     """
     spark = files.sparkSession
     root_uri = Folder(spark, root).uri.replace("s3a://", "s3://", 1)
@@ -69,7 +76,8 @@ def read_archives(files: DataFrame, root: str, tasks: int | None = None) -> Data
     def read(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
         paths = (path for batch in listed for path in batch["file_path"].to_pylist())
-        return _batches(row for path in paths for row in _archive_rows(file_system, base, path))
+        rows = (row for path in paths for row in _archive_rows(file_system, base, path))
+        return _batches(_decoded(rows, marker.lower().encode()))
 
     return (
         files.select("file_path")
@@ -120,7 +128,7 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         length = record.pop("length", "")
         if not length.isdecimal():
             raise DamagedArchiveError("a record has no valid Content-Length")
-        record["body"] = _read_exactly(stream, int(length)).decode(errors="replace")
+        record["body"] = _read_exactly(stream, int(length))
         yield record
 
 
@@ -136,6 +144,14 @@ def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
+def _decoded(rows: Iterable[dict], marker: bytes) -> Iterator[dict]:
+    for row in rows:
+        body = row.pop("body", None)
+        if body is not None and (not marker or marker in body.lower() or _ESCAPE.search(body)):
+            row["body"] = body.decode(errors="replace")
+        yield row
+
+
 def _batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     batch, characters = [], 0
     for row in rows:

@@ -23,8 +23,11 @@ class CrawlSource(Protocol):
     def manifest(self, crawl_id: str) -> DataFrame:
         """One crawl's raw manifest: `crawl_id`, `line_no` and `line`."""
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The records of at least the given `file_path`s, and a row for each read `problem`."""
+    def records(self, files: DataFrame, marker: str = "") -> DataFrame:
+        """The records of at least the given `file_path`s, and a row for each read `problem`.
+
+        Bodies that cannot hold the word `marker` may be left null.
+        """
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,8 @@ class CrawlFiles:
             F.col("value").alias("line"),
         )
 
-    def records(self, files: DataFrame) -> DataFrame:
-        return read_archives(files, self.root, self.tasks)
+    def records(self, files: DataFrame, marker: str = "") -> DataFrame:
+        return read_archives(files, self.root, self.tasks, marker)
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,6 @@ class CrawlTables:
     def manifest(self, crawl_id: str) -> DataFrame:
         return self.warehouse.read(CRAWL_MANIFEST).where(F.col("crawl_id") == crawl_id)
 
-    def records(self, files: DataFrame) -> DataFrame:
+    def records(self, files: DataFrame, marker: str = "") -> DataFrame:
         wanted = narrow_to(self.warehouse.read(RECORDS), files, "file_path")
         return wanted.withColumn("problem", F.lit(None).cast("string"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, TimestampType
 
 from storescan.functions.json_values import (
     allow_repeated_keys,
@@ -37,7 +37,8 @@ _ACCEPTED_TEXTS = {
 def read_json_rows(spark: SparkSession, path: str, layout: Layout, run_time: datetime) -> DataFrame:
     """Each `line` under `path` with its typed `row` and, if it must be rejected, the `reason`.
 
-    A field that is absent or null takes its column's default. Unknown fields are ignored.
+    A field that is absent or null takes its column's default, and a time without a zone is UTC.
+    Unknown fields are ignored.
     """
     allow_repeated_keys(spark)
     lines = spark.read.text(path).toDF("line")
@@ -46,7 +47,7 @@ def read_json_rows(spark: SparkSession, path: str, layout: Layout, run_time: dat
     for column in layout.schema:
         given = member(document, column.name)
         is_absent = given.isNull() | F.is_variant_null(given)
-        typed = F.when(_is_acceptable(given, column), given.try_cast(column.dataType))
+        typed = F.when(_is_acceptable(given, column), _converted(given, column))
         value = F.when(is_absent, layout.default(column.name, run_time)).otherwise(typed)
         values.append(value.alias(column.name))
         faults.append(F.when(~is_absent & typed.isNull(), f"wrong type for {column.name}"))
@@ -65,3 +66,10 @@ def _is_acceptable(value: Column, column: StructField) -> Column:
     if kind in _ACCEPTED_TEXTS:
         acceptable |= as_text(value).rlike(rf"^(?:{_ACCEPTED_TEXTS[kind]})\z")
     return acceptable
+
+
+def _converted(value: Column, column: StructField) -> Column:
+    if column.dataType != TimestampType():
+        return value.try_cast(column.dataType)
+    zoned = F.regexp_replace(as_text(value), rf"^{_DAY}[T ][\d:.]+\z", "$0Z")
+    return zoned.try_cast(column.dataType)

@@ -71,6 +71,8 @@ class Layout:
             if column.name in self.columns and column.dataType != self.schema[column.name].dataType
         ]
         faults += [f"newly requires {name}" for name in new.required if name not in self.required]
+        if len({name.lower() for name in new.columns}) < len(new.columns):
+            faults.append("repeats a column")
         if new.partition_by != self.partition_by:
             faults.append("alters the partitioning")
         if faults:

@@ -59,7 +59,8 @@ def stage_arriving_archives(
 
     def stage(batch: DataFrame) -> None:
         now = utc_instant(run_time)
-        records = read_archives(batch.join(files, "file_path", "left_semi"), root)
+        listed = batch.join(files, "file_path", "left_semi")
+        records = read_archives(listed, root, marker=platform.marker)
         with materialized(findings(records, platform)) as found:
             discoveries = staging_rows(found.where(F.isnotnull("method")), files, platform)
             staging.append_new(discoveries, _SIGHTING, now)

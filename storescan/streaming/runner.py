@@ -10,6 +10,7 @@ from storescan.sources.layout import Layout
 from storescan.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def arriving_rows(
@@ -26,11 +27,14 @@ def arriving_archives(
     files_per_batch: int = FILES_PER_BATCH,
     pattern: str = "*.wat.gz",
 ) -> DataFrame:
-    """A stream of the relative `file_path` of each archive that appears below `root`."""
+    """A stream of the relative `file_path` of each archive that appears below `root`.
+
+    A file is taken once, when first seen, so it must be whole by the time it has its name.
+    """
     files = spark.readStream.load(
         root,
         "binaryFile",
-        "path string",
+        "path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter=pattern,
         maxFilesPerTrigger=files_per_batch,
@@ -46,10 +50,21 @@ def for_each_batch(
     Its progress is kept in the warehouse under its name, so it resumes where it stopped. A batch
     that was under way is then delivered again, and `handle` must make that harmless.
     """
+
+    def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:
+        # Stateful streams turn adaptive execution off, but a batch's joins and writes need it.
+        settings = batch.sparkSession.conf
+        for_the_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
+        try:
+            handle(batch)
+        finally:
+            settings.set(_ADAPTIVE, for_the_stream)
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_adaptively)
     )
 
 

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,10 +62,20 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run the query, and give the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

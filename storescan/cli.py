@@ -61,8 +61,8 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 def _load_crawl(warehouse: Warehouse, options: Options) -> None:
     """Load a published crawl's manifest and records into tables."""
-    source = CrawlFiles(warehouse.spark, options.crawl_root, options.tasks)
-    load.load_crawl(source, warehouse, options.crawl, _selection(options), run_time=options.run_time)
+    source, selection = _crawl_files(warehouse, options), _selection(options)
+    load.load_crawl(source, warehouse, options.crawl, selection, run_time=options.run_time)
 
 
 def _ingest_json(warehouse: Warehouse, options: Options) -> None:
@@ -78,12 +78,8 @@ def _add_column(warehouse: Warehouse, options: Options) -> None:
 
 def _discover(warehouse: Warehouse, options: Options) -> None:
     """Scan a crawl and stage its storefronts; optionally reconcile and de-duplicate."""
-    if options.crawl_root:
-        source = CrawlFiles(warehouse.spark, options.crawl_root, options.tasks)
-    else:
-        source = CrawlTables(warehouse)
     discover(
-        source,
+        _crawl_files(warehouse, options) if options.crawl_root else CrawlTables(warehouse),
         warehouse,
         options.crawl,
         mode=options.mode,
@@ -153,7 +149,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 def _stream_crawl(warehouse: Warehouse, options: Options) -> None:
     """Stage a crawl's storefronts while its archives are still being copied in."""
     spark, root = warehouse.spark, options.crawl_root
-    source = CrawlFiles(spark, root)
+    source = CrawlFiles(spark, root, catalog_path=options.catalog)
     manifest = source.manifest(resolve_crawl(source, options.crawl))
     paths = runner.arriving_archives(spark, root, options.files_per_batch)
     job = discovery.stage_arriving_archives(paths, root, manifest, warehouse, **_occasion(options))
@@ -181,6 +177,10 @@ def _occasion(options: Options) -> dict[str, object]:
     return {"platform": options.platform, "run_time": options.run_time}
 
 
+def _crawl_files(warehouse: Warehouse, options: Options) -> CrawlFiles:
+    return CrawlFiles(warehouse.spark, options.crawl_root, options.tasks, options.catalog)
+
+
 def _selection(options: Options) -> FileSelection:
     return FileSelection(
         options.first_files, options.slice_count, options.slices, options.files_per_slice
@@ -218,8 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     add("source", help="a warehouse, or a folder of <table>.parquet exports")
     add("--tables", nargs="+", help="default: all that the source has", **table)
 
-    add = command(_load_crawl, _crawl_options)
-    add("crawl_root", help="the folder or bucket that holds collinfo.json and crawl-data/")
+    add = command(_load_crawl, _crawl_options, _archive_options)
+    add("crawl_root", help="the folder or bucket that holds crawl-data/")
 
     add = command(_ingest_json)
     add("path", help="a file or folder of JSON lines")
@@ -229,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     add("table", **table)
     add("definition", help="name and type, such as 'rating double'")
 
-    add = command(_discover, _crawl_options, _announce_option)
+    add = command(_discover, _crawl_options, _archive_options, _announce_option)
     add("--crawl-root", help="scan the published files here, not the warehouse's crawl tables")
     add("--mode", default=FULL, help="'script_only' looks at script addresses alone")
     add("--reconcile", action="store_true", help="then register and queue the new stores")
@@ -252,9 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=_STREAM_INPUTS)
     add("inbox", help="the folder in which the files arrive")
 
-    add = command(_stream_crawl, _stream_options)
+    add = command(_stream_crawl, _crawl_options, _stream_options)
     add("crawl_root", help="the folder that holds the manifest and receives the archives")
-    add("--crawl", default=LATEST, help="a crawl id, or 'latest' (the default)")
 
     queries = "queries:\n  " + "\n  ".join(map(catalog.describe, catalog.QUERIES))
     add = command(_query, _output_options, epilog=queries)
@@ -281,8 +280,12 @@ def _common_options(add: Callable) -> None:
 
 
 def _crawl_options(add: Callable) -> None:
-    number = partial(add, type=int, metavar="N")
     add("--crawl", default=LATEST, help="a crawl id, or 'latest' (the default)")
+    add("--catalog", help="the JSON list of crawls (default: collinfo.json in the crawl root)")
+
+
+def _archive_options(add: Callable) -> None:
+    number = partial(add, type=int, metavar="N")
     number("--first-files", default=0, help="take only the first N archives")
     number("--slice-count", default=1, help="deal the archives into N slices")
     number("--slices", nargs="+", help="take only these slices, to retry them")

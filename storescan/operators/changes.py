@@ -148,16 +148,17 @@ def significant_price_changes(
     )
 
 
-def price_alerts(
-    changes: DataFrame, watched: DataFrame, percent: float = SIGNIFICANT_PERCENT
-) -> DataFrame:
-    """One alert per significant price change at a watched store that nobody was told of yet."""
+def untold_price_changes(changes: DataFrame, percent: float = SIGNIFICANT_PERCENT) -> DataFrame:
+    """The significant price changes that nobody was told of yet. Works on streams too."""
     untold = ~F.col("notification_sent").eqNullSafe(True)
-    candidates = (
+    return (
         changes.where(_is_significant_price_change(percent) & untold)
         .withColumnRenamed("entity_name", "product")
         .select("change_id", "store_id", "domain", "product", "change_percent", "change_date")
     )
+
+
+def at_watched_stores(rows: DataFrame, watched: DataFrame) -> DataFrame:
+    """The rows whose store somebody actively follows."""
     followed = watched.where("is_active").select("store_id").distinct()
-    alerts = lookup(candidates, followed, ["store_id"], "left_semi")
-    return alerts.select(candidates.columns).distinct()
+    return lookup(rows, followed, ["store_id"], "left_semi").select(rows.columns)

@@ -4,6 +4,8 @@ Each pass is stored in the shared folder, so plans stay short and a lost executo
 the pass under way. Hubs are tamed by partial aggregation and by joins that Spark can split.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,23 +69,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     So each rank, however small, ends within `tolerance` of its limit. Resetting the base after
     each pass to the mass that actually leaks removes the slowest error.
     """
-    edges = materialize(edges)
-    ends = F.inline(
-        F.array(
-            F.struct(F.col("source").alias("node"), F.lit(False).alias("is_target")),
-            F.struct(F.col("target").alias("node"), F.lit(True).alias("is_target")),
-        )
-    )
-    nodes = materialize(
-        edges.select(ends)
-        .groupBy("node")
-        .agg(
-            F.count_if("is_target").alias("in_degree"),
-            F.count_if(~F.col("is_target")).alias("out_degree"),
-        )
-    )
-    links = edges.withColumnRenamed("source", "node")
-    state = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(float("inf"))})
+    nodes, links = _numbered(materialize(edges))
+    state = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(math.inf)})
     base = 1.0
     while True:
         count, total, stranded, change = state.agg(
@@ -93,27 +80,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             F.max(F.abs("change")),
         ).first()
         if count == 0 or change <= base * tolerance / (2 + tolerance):
-            return state.select("node", (F.col("rank") / F.lit(total)).alias("rank"), "in_degree")
+            ranks = state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+            return nodes.join(ranks, "id").select("node", "rank", "in_degree")
         base = ((1 - damping) * total + damping * stranded) / count
+        floor = nodes.select("id", F.lit(base).alias("rank"), "out_degree")
         for _ in range(_STEPS_PER_PASS):
-            before, state = state, _spread(state, links, nodes, base, damping)
-        earlier = before.select("node", F.col("rank").alias("earlier"))
-        compared = state.join(earlier, "node")
+            earlier = state.select("id", F.col("rank").alias("earlier"))
+            inflow = lookup(links, earlier, ["id"], "inner").select(
+                "target_id", damping * F.col("share") * F.col("earlier"), F.lit(0)
+            )
+            state = floor.union(inflow).groupBy("id").sum("rank", "out_degree").toDF(*floor.columns)
+        compared = state.join(earlier, "id")
         state = materialize(compared.withColumn("change", F.col("rank") - F.col("earlier")))
 
 
-def _spread(
-    state: DataFrame, links: DataFrame, nodes: DataFrame, base: float, damping: float
-) -> DataFrame:
-    share = damping * F.try_divide("rank", "out_degree")
-    shares = state.where(F.col("out_degree") > 0).select("node", share.alias("rank"))
-    sent = lookup(links, shares, ["node"], "inner").select(F.col("target").alias("node"), "rank")
-    return (
-        nodes.withColumn("rank", F.lit(base))
-        .unionByName(sent, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*[F.sum(name).alias(name) for name in ("in_degree", "out_degree", "rank")])
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes with a numeric `id` and their degrees, and the edges between ids with their `share`."""
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "node"))
+    nodes = materialize(
+        ends.groupBy("node")
+        .agg(
+            F.count_if(F.col("side") == 0).alias("out_degree"),
+            F.count_if(F.col("side") == 1).alias("in_degree"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    links = (
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.select("node", "id").toDF("target", "target_id"), "target")
+        .select("id", "target_id", (1 / F.col("out_degree")).alias("share"))
     )
+    return nodes, materialize(links)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

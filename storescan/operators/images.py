@@ -53,7 +53,7 @@ def shared_images(images: DataFrame) -> DataFrame:
 
 
 def image_overlap(images: DataFrame) -> DataFrame:
-    """For two domains that share a hash on the latest date: how much of their imagery they share."""
+    """For two domains that share a hash on the latest date: how much imagery they share."""
     hashes = _latest_hashed(images).select("phash", "domain").distinct()
     sizes = hashes.groupBy("domain").count()
     overlap = (

@@ -120,7 +120,7 @@ def registry_rows(new: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def first_fetch_items(stores: DataFrame, run_time: datetime, id_from: str = "domain") -> DataFrame:
-    """One queue row per store. Its id hashes the `id_from` column, the kind of work and the time."""
+    """One queue row per store. Its id hashes the `id_from` column, the kind of work and time."""
     run_time = utc_instant(run_time)
     occasion = F.lit(f":{NEW_STORE}:{run_time:%Y-%m-%d %H:%M:%S.%f}")
     return stores.select(

@@ -10,7 +10,8 @@ from storescan.queries.shared_sql import (
 
 KEYWORD_SELLERS = """
 SELECT domain, count(*) AS matching_products FROM store_products_full
-WHERE list_contains(tags, 'wallet') OR contains(lower(concat_ws(' ', product_type, title)), 'wallet')
+WHERE list_contains(tags, 'wallet')
+    OR contains(lower(concat_ws(' ', product_type, title)), 'wallet')
 GROUP BY domain"""
 
 PRODUCT_TEXT_SEARCH = rf"""

@@ -25,8 +25,8 @@ def url_domain(url: str) -> str:
     unschemed = f"regexp_replace({strip(url)}, '^[A-Za-z][A-Za-z0-9+.-]*://', '')"
     authority = strip(f"regexp_extract({unschemed}, '^[^/?#:]*')")
     host = canonical(f"rtrim({authority}, '.')")
-    return f"""list_filter([{host}], lambda host:
-        contains(host, '.') AND length(host) > 3 AND NOT ends_with(host, '.myvendrel.example'))[1]"""
+    return f"""list_filter([{host}], lambda host: contains(host, '.') AND length(host) > 3
+        AND NOT ends_with(host, '.myvendrel.example'))[1]"""
 
 
 def on_latest_date(table: str) -> str:

@@ -11,7 +11,7 @@ from storescan.sources.archives import read_archives
 from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS
 from storescan.sources.warehouse import Warehouse
 
-# Where Common Crawl puts its list of crawls and each crawl's list of WAT archives.
+# Common Crawl's names for its list of crawls and for each crawl's list of WAT archives.
 CATALOG_FILE = "collinfo.json"
 MANIFEST_FILE = "crawl-data/{crawl_id}/wat.paths.gz"
 
@@ -32,14 +32,19 @@ class CrawlSource(Protocol):
 
 @dataclass(frozen=True)
 class CrawlFiles:
-    """A folder or bucket laid out as Common Crawl publishes it, read in so many `tasks`."""
+    """A folder or bucket laid out as Common Crawl publishes it, read in so many `tasks`.
+
+    The catalog is needed only to find the latest crawl. It may lie elsewhere, at `catalog_path`.
+    """
 
     spark: SparkSession
     root: str
     tasks: int | None = None
+    catalog_path: str | None = None
 
     def catalog(self) -> DataFrame:
-        crawls = self.spark.read.json(f"{self.root}/{CATALOG_FILE}", "id string", multiLine=True)
+        path = self.catalog_path or f"{self.root}/{CATALOG_FILE}"
+        crawls = self.spark.read.json(path, "id string", multiLine=True, mode="FAILFAST")
         return crawls.toDF("crawl_id")
 
     def manifest(self, crawl_id: str) -> DataFrame:

@@ -45,7 +45,7 @@ def read_json_rows(spark: SparkSession, path: str, layout: Layout, run_time: dat
     document = F.col("document")
     values, faults = [], [F.when(~is_complete(document), "not a JSON object")]
     for column in layout.schema:
-        given = member(document, column.name)
+        given = F.col("members")[column.name]
         is_absent = given.isNull() | F.is_variant_null(given)
         typed = F.when(_is_acceptable(given, column), _converted(given, column))
         value = F.when(is_absent, layout.default(column.name, run_time)).otherwise(typed)
@@ -53,7 +53,9 @@ def read_json_rows(spark: SparkSession, path: str, layout: Layout, run_time: dat
         faults.append(F.when(~is_absent & typed.isNull(), f"wrong type for {column.name}"))
         if not column.nullable:
             faults.append(F.when(value.isNull(), f"missing {column.name}"))
-    return with_computed(lines, "document", parse_document(F.col("line"))).select(
+    parsed = with_computed(lines, "document", parse_document(F.col("line")))
+    members = F.struct(*[member(document, name).alias(name) for name in layout.columns])
+    return with_computed(parsed, "members", members).select(
         "line", F.struct(*values).alias("row"), F.coalesce(*faults).alias("reason")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storescan.functions.times import utc_instant
-from storescan.operators.detection import file_hits, staging_rows
+from storescan.operators.detection import page_hits, staging_rows
 from storescan.operators.manifest import ordered_paths
 from storescan.plans.reconcile import reconcile
 from storescan.plans.scan import findings, log_problems
@@ -38,10 +38,10 @@ def stage_arriving_records(
     files = materialize(ordered_paths(manifest))
 
     def stage(batch: DataFrame) -> None:
-        discoveries = staging_rows(file_hits(batch, platform), files, platform)
-        staging.append_new(discoveries, _SIGHTING, run_time)
+        staging.append_new(staging_rows(batch.distinct(), files, platform), _SIGHTING, run_time)
 
-    return for_each_batch(records, warehouse, "stage_records", stage)
+    hits = page_hits(records, platform).drop("record_no")
+    return for_each_batch(hits, warehouse, "stage_records", stage)
 
 
 def stage_arriving_archives(

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storescan.functions.times import utc_hour
-from storescan.operators.changes import change_counts, price_alerts, with_cadence
+from storescan.operators.changes import (
+    at_watched_stores,
+    change_counts,
+    untold_price_changes,
+    with_cadence,
+)
 from storescan.operators.registry import is_eligible
 from storescan.operators.snapshots import latest_snapshots
 from storescan.signatures import DEFAULT_PLATFORM, Platform
@@ -73,13 +78,13 @@ def track_latest_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataSt
     """Keep each store's latest snapshot. The stored row competes with every later arrival."""
 
     def winners(batch: DataFrame) -> DataFrame:
-        arrived = batch.select(LATEST_SNAPSHOTS.columns)
-        stores = arrived.select("store_id").distinct()
-        rivals = warehouse.read(LATEST_SNAPSHOTS).join(stores, "store_id", "left_semi")
+        arrived = latest_snapshots(batch, _SNAPSHOT_FIGURES)
+        rivals = warehouse.read(LATEST_SNAPSHOTS).join(arrived, "store_id", "left_semi")
         return latest_snapshots(rivals.unionByName(arrived), _SNAPSHOT_FIGURES)
 
     upsert = _upsert_into(warehouse, LATEST_SNAPSHOTS, ["store_id"], winners)
-    return for_each_batch(snapshots, warehouse, LATEST_SNAPSHOTS.name, upsert)
+    figures = snapshots.select(LATEST_SNAPSHOTS.columns)
+    return for_each_batch(figures, warehouse, LATEST_SNAPSHOTS.name, upsert)
 
 
 def track_refresh_cadences(
@@ -103,6 +108,7 @@ def raise_price_alerts(changes: DataFrame, warehouse: Warehouse) -> DataStreamWr
     alerts = warehouse.table(PRICE_ALERTS)
 
     def alert(batch: DataFrame) -> None:
-        alerts.append_new(price_alerts(batch, warehouse.read(WATCHED)), PRICE_ALERTS.columns)
+        wanted = at_watched_stores(batch, warehouse.read(WATCHED))
+        alerts.append_new(wanted.distinct(), PRICE_ALERTS.columns)
 
-    return for_each_batch(changes, warehouse, PRICE_ALERTS.name, alert)
+    return for_each_batch(untold_price_changes(changes), warehouse, PRICE_ALERTS.name, alert)

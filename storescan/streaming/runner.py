@@ -48,7 +48,8 @@ def for_each_batch(
     """A job that passes each batch's new or updated rows to `handle`.
 
     Its progress is kept in the warehouse under its name, so it resumes where it stopped. A batch
-    that was under way is then delivered again, and `handle` must make that harmless.
+    that was under way is then delivered again, and `handle` must make that harmless. Spark cannot
+    push anything from `handle` into the scan, so select and filter on the stream itself.
     """
 
     def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:

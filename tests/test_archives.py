@@ -20,7 +20,8 @@ def read(spark, tmp_path):
 
 
 def test_bodies_come_back_exactly(read):
-    bodies = ["", " padded \r\n", "a\r\n\r\nWARC/1.0\r\nWARC-Type: x\r\n\r\nb", "手" * 3_000_000, "\0"]
+    lookalike = "a\r\n\r\nWARC/1.0\r\nWARC-Type: x\r\n\r\nb"
+    bodies = ["", " padded \r\n", lookalike, "手" * 3_000_000, "\0"]
     found = read({"a.gz": archive(*bodies)})
     assert rows(found, "record_no", "body", "problem") == [(*b, None) for b in enumerate(bodies)]
 

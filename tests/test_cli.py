@@ -62,11 +62,12 @@ def test_ingested_rows_reach_a_registry_that_has_gained_a_column(storescan, tmp_
     storescan("ingest-json", write_files(tmp_path / "inbox", {"a.json": json.dumps(row).encode()}))
     for command in ("upsert-sightings", "merge-status", "dedupe", "repair-queue"):
         storescan(command)
-    storescan("sql", "SELECT domain, rating, status FROM stores JOIN enrichment_queue USING (domain)")
+    joined = "SELECT domain, rating, status FROM stores JOIN enrichment_queue USING (domain)"
+    storescan("sql", joined)
     assert "|new.example|NULL  |pending|" in capsys.readouterr().out
 
 
-def test_queries_give_the_same_on_a_loaded_warehouse(spark, storescan, warehouse, tiny_dir, tmp_path):
+def test_a_loaded_warehouse_answers_alike(spark, storescan, warehouse, tiny_dir, tmp_path):
     storescan("load", tiny_dir, "--tables", schemas.PRODUCTS.name)
     storescan("query", "keyword_sellers", "--set", "keyword=shirt", "--out", tmp_path / "out")
     expected = rows(QUERIES["keyword_sellers"](spark, tiny_dir, "shirt"))

@@ -43,7 +43,8 @@ def methods(table, bodies, platform=DEFAULT_PLATFORM) -> list[str | None]:
 @pytest.mark.parametrize(("mode", "column"), [("full", 2), ("anything", 2), ("script_only", 3)])
 def test_the_first_matching_rule_names_the_hit(table, mode, column):
     bodies = [page(URL, headers, html) for headers, html, *_ in CASES]
-    assert methods(table, bodies, DEFAULT_PLATFORM.in_mode(mode)) == [case[column] for case in CASES]
+    expected = [case[column] for case in CASES]
+    assert methods(table, bodies, DEFAULT_PLATFORM.in_mode(mode)) == expected
 
 
 def test_escaped_signatures_are_found(table):
@@ -74,9 +75,9 @@ def test_rules_can_be_replaced(table):
 
 
 def test_the_earliest_archive_and_then_the_strongest_rule_name_a_discovery(spark):
+    listed = [("a", "d", "header"), ("b", "d", "inline_js"), ("b", "d", "meta_tag")]
     hits = spark.createDataFrame(
-        [("a", "d", "header"), ("b", "d", "inline_js"), ("b", "d", "meta_tag"), ("c", "e", "header")],
-        "file_path string, domain string, method string",
+        [*listed, ("unlisted", "e", "header")], "file_path string, domain string, method string"
     )
     files = spark.createDataFrame(
         [("crawl", 0, "b"), ("crawl", 1, "a"), ("crawl", 2, "b")],

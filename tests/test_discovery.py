@@ -40,7 +40,8 @@ def source(spark, tmp_path) -> CrawlFiles:
         "old.gz": archive(page("blog.example")),
         "unlisted.gz": archive(page("unlisted.example", HEADER)),
     }
-    manifests = {CRAWL: " one.gz\r\n\ntwo.gz\ngone.gz\ncut.gz\none.gz\n", "CC-MAIN-2025-9": "old.gz"}
+    untidy = " one.gz\r\n\ntwo.gz\ngone.gz\ncut.gz\none.gz\n"
+    manifests = {CRAWL: untidy, "CC-MAIN-2025-9": "old.gz"}
     return CrawlFiles(spark, write_files(tmp_path / "crawl", files | crawl_index(manifests)))
 
 
@@ -97,7 +98,8 @@ def test_a_run_only_scans_unless_reconciliation_is_asked_for(source, warehouse):
 def test_a_whole_run_registers_queues_and_deduplicates_once(source, warehouse, table):
     twins = [{"domain": "WWW.A.example", "updated_at": NOW}, {"domain": "a.example"}]
     warehouse.table(STORES).append(table(STORES, *twins))
-    reports = [discover(source, warehouse, with_reconciliation=True, with_dedupe=True) for _ in "12"]
+    steps = {"with_reconciliation": True, "with_dedupe": True}
+    reports = [discover(source, warehouse, **steps) for _ in range(2)]
     assert [r.reconciliation for r in reports] == [ReconcileReport(2, 2), ReconcileReport(0, 0)]
     assert [r.registry for r in reports] == [DedupeReport(3, 3)] * 2
     assert values(warehouse.read(STORES), "domain") == ["WWW.A.example", "b.example", "c.example"]

@@ -70,7 +70,8 @@ def test_very_long_runs_of_spaces_and_dots_are_handled_whole(spark):
 
 def test_lent_addresses_depend_on_the_platform(spark):
     other = Platform.from_domain("cartwheel.test")
-    found = apply(spark, lambda url: url_domain(url, other), ["a.mycartwheel.test", "a.myvendrel.example"])
+    urls = ["a.mycartwheel.test", "a.myvendrel.example"]
+    found = apply(spark, lambda url: url_domain(url, other), urls)
     assert found == {"a.mycartwheel.test": None, "a.myvendrel.example": "a.myvendrel.example"}
 
 

@@ -61,7 +61,8 @@ def test_blocked_search_finds_nearly_all_true_neighbours_despite_a_crowd_of_copi
     given = [(f"{number:03}", point.tolist()) for number, point in enumerate(points)]
     vectors = spark.createDataFrame(given, "id string, vector array<double>")
 
-    found = rows(nearest_neighbors(vectors, 5, block_rows=64), "id", "rank", "neighbor", "similarity")
+    nearest = nearest_neighbors(vectors, 5, block_rows=64)
+    found = rows(nearest, "id", "rank", "neighbor", "similarity")
     assert [row[:2] for row in found] == [(name, n) for name, _ in given for n in range(1, 6)]
     cosines = cosines_to_others(points)
     fifth_best = np.sort(cosines, axis=1)[:, -5]

@@ -14,10 +14,12 @@ from tests.comparing import rows, run_sql
 
 def test_crawl_reach_is_close_to_the_exact_counts(spark, data_dir):
     exact = f"""
-        WITH listed AS (SELECT DISTINCT unnest([crawl_id, NULL]) AS crawl, path FROM ({MANIFEST_PATHS}))
-        SELECT crawl, count(*), count(DISTINCT target_uri), count(DISTINCT {url_domain("target_uri")})
-        FROM listed JOIN wat_records ON file_path = path WHERE rec_type = 'metadata' GROUP BY crawl"""
-    expected, found = rows(run_sql(data_dir, exact)), rows(crawl.approx_crawl_reach(spark, data_dir))
+        SELECT crawl, count(*), count(DISTINCT target_uri),
+            count(DISTINCT {url_domain("target_uri")})
+        FROM (SELECT DISTINCT unnest([crawl_id, NULL]) AS crawl, path FROM ({MANIFEST_PATHS}))
+        JOIN wat_records ON file_path = path WHERE rec_type = 'metadata' GROUP BY crawl"""
+    expected = rows(run_sql(data_dir, exact))
+    found = rows(crawl.approx_crawl_reach(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimates, truth in zip(found, expected):
         assert estimates[2:] == pytest.approx(truth[2:], rel=0.03, abs=1)
@@ -57,5 +59,6 @@ def test_price_quantiles_are_values_near_their_ranks(spark, data_dir):
 
 def test_price_quantiles_hold_for_a_group_larger_than_the_sketch(table):
     prices = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<double>"))
-    (row,) = rows(price_quantiles(table(PRODUCTS, {}).withColumn("price_min", prices).repartition(8)))
+    priced = table(PRODUCTS, {}).withColumn("price_min", prices)
+    (row,) = rows(price_quantiles(priced.repartition(8)))
     assert_near_their_ranks(row[3:], range(1, 100_001))

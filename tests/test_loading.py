@@ -12,7 +12,7 @@ from tests.building import NOW, TODAY, archive, crawl_index, hours_ago, write_fi
 from tests.comparing import assert_rows, rows, values
 
 
-def test_loaded_tables_read_back_equal_even_after_creating_them_again(spark, warehouse, awkward_dir):
+def test_loaded_tables_read_back_equal_after_creating_them_again(spark, warehouse, awkward_dir):
     source = Warehouse(spark, awkward_dir)
     layouts = [layout for layout in schemas.TABLES.values() if source.has(layout)]
     load.create_tables(warehouse)
@@ -87,7 +87,8 @@ def test_json_lines_can_fill_columns_of_every_plain_type(warehouse, tmp_path):
 
 def test_loading_a_crawl_again_adds_only_the_archives_that_it_lacks(spark, warehouse, tmp_path):
     files = {"a.gz": archive("1", "2"), "b.gz": archive("3")}
-    root = write_files(tmp_path / "crawl", files | crawl_index({"CC-MAIN-2025-01": "a.gz\nb.gz\nc.gz"}))
+    index = crawl_index({"CC-MAIN-2025-01": "a.gz\nb.gz\nc.gz"})
+    root = write_files(tmp_path / "crawl", files | index)
     source = CrawlFiles(spark, root)
     first = load.load_crawl(source, warehouse, selection=FileSelection(first_files=1))
     second = load.load_crawl(source, warehouse)

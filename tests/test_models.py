@@ -109,7 +109,7 @@ def test_one_training_row_teaches_its_label_and_none_teaches_nothing(table, firs
     assert [values(each, "predicted") for each in predictions] == [[each] * 2 for each in expected]
 
 
-def test_segments_keep_equal_stacks_together_and_measure_true_distances(spark, data_dir, sample_dir):
+def test_segments_unite_equal_stacks_and_give_true_distances(spark, data_dir, sample_dir):
     current = f"""SELECT store_id, list_sort(list(DISTINCT entity_id))
         FROM {on_latest_date("detections")} GROUP BY store_id"""
     ids, stacks = zip(*rows(run_sql(data_dir, current)))

@@ -12,7 +12,7 @@ URL = "https://alpha.example/"
 
 def test_pages_match_their_sql_up_to_json_formatting(spark, data_dir):
     def decoded(result) -> list[tuple]:
-        return [(*row[:-2], *(text and json.loads(text) for text in row[-2:])) for row in rows(result)]
+        return [(*r[:-2], *(text and json.loads(text) for text in r[-2:])) for r in rows(result)]
 
     expected = decoded(run_sql(data_dir, f"SELECT * FROM {PAGES}"))
     assert expected
@@ -22,7 +22,8 @@ def test_pages_match_their_sql_up_to_json_formatting(spark, data_dir):
 def test_only_bodies_that_are_one_whole_object_are_pages(table):
     whole = page(URL)
     # These bodies are corrupted on purpose.
-    broken = [None, "", "text", "7", f"[{whole}]", whole[:-1], whole + "}", whole + " {}", "{'a': 1}"]
+    broken = [None, "", "text", "7", "{'a': 1}"]
+    broken += [f"[{whole}]", whole[:-1], whole + "}", whole + " {}"]
     records = table(RECORDS, *records_of("f", whole, f"\u2003{whole}\r\n", "{}", *broken))
     assert values(page_records(records), "record_no") == [0, 1, 2]
 

@@ -34,7 +34,8 @@ def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, tiny_dir, que
 
 
 @pytest.mark.parametrize(
-    "query", [crawl.file_audit, crawl.url_domains, crawl.approx_crawl_reach, crawl.approx_heavy_domains]
+    "query",
+    [crawl.file_audit, crawl.url_domains, crawl.approx_crawl_reach, crawl.approx_heavy_domains],
 )
 def test_bodies_are_not_read_where_they_are_not_needed(spark, tiny_dir, query):
     assert "body" not in final_plan(query(spark, tiny_dir))

@@ -40,10 +40,11 @@ def test_only_confident_unknown_own_domains_are_registered(warehouse, fill):
 
 def test_only_an_open_first_fetch_blocks_another(warehouse, fill):
     states = ["pending", "processing", "completed", "failed", "PENDING", None]
-    items = {f"{n}.example": ("new_store", status) for n, status in enumerate(states)}
-    items["daily.example"] = ("daily", "pending")
+    work = [{"snapshot_type": "new_store", "status": status} for status in states]
+    work.append({"snapshot_type": "daily", "status": "pending"})
+    items = {f"{number}.example": item for number, item in enumerate(work)}
     fill(STAGING, *({"domain": domain} for domain in items))
-    fill(QUEUE, *({"store_id": store_id(d), "snapshot_type": t, "status": s} for d, (t, s) in items.items()))
+    fill(QUEUE, *({"store_id": store_id(domain), **item} for domain, item in items.items()))
     assert reconcile(warehouse) == ReconcileReport(7, 5)
     assert values(warehouse.read(QUEUE).where("priority = 200"), "domain") == list(items)[2:]
 
@@ -108,7 +109,7 @@ def test_deduplication_keeps_the_newest_row(warehouse, fill, delete_by_id, kept)
 def test_sightings_only_move_last_seen_forward_and_spare_other_columns(warehouse, fill):
     rated = STORES.with_column("rating double")
     seen = {"late.example": NOW, "early.example": hours_ago(9), "never.example": None}
-    fill(rated, *({"domain": domain, "last_seen_at": at, "rating": 0.5} for domain, at in seen.items()))
+    fill(rated, *({"domain": d, "last_seen_at": at, "rating": 0.5} for d, at in seen.items()))
     fill(STAGING, *({"domain": d, "discovered_at": hours_ago(5)} for d in [*seen, "new.example"]))
     reports = [upsert_sightings(warehouse, run_time=NOW) for _ in range(2)]
     assert [(report.inserted, report.updated) for report in reports] == [(1, 2), (0, 0)]
@@ -138,7 +139,8 @@ def test_status_follows_the_fetch_history_and_stamps_only_changed_rows(warehouse
 
 
 def test_repair_queues_each_overlooked_store_once_under_its_own_id(warehouse, fill):
-    active = ({"store_id": name, "is_active": True} for name in ("a", "a", "b", "queued", "fetched"))
+    names = ("a", "a", "b", "queued", "fetched")
+    active = ({"store_id": name, "is_active": True} for name in names)
     fill(STORES, *active, {"store_id": "inactive"})
     fill(QUEUE, {"store_id": "queued", "snapshot_type": "new_store", "status": "failed"})
     fill(SNAPSHOTS, {"store_id": "fetched"})

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,7 +52,8 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch) -> Callable:
 
 def test_each_storefront_is_staged_once_per_crawl(feed, trial, warehouse, awkward_dir):
     manifest = trial.read(schemas.CRAWL_MANIFEST)
-    feed(schemas.RECORDS, lambda s: discovery.stage_arriving_records(s, manifest, warehouse), "append")
+    job = partial(discovery.stage_arriving_records, manifest=manifest, warehouse=warehouse)
+    feed(schemas.RECORDS, job, "append")
     hits = f"""SELECT DISTINCT crawl_id, domain, method FROM ({crawl_sql.PAGE_DETECTION})
         JOIN ({crawl_sql.MANIFEST_PATHS}) ON file_path = path"""
     possible = rows(run_sql(awkward_dir, hits))
@@ -62,7 +64,8 @@ def test_each_storefront_is_staged_once_per_crawl(feed, trial, warehouse, awkwar
 
 def test_archives_are_scanned_as_they_are_copied_in(spark, warehouse, table, tmp_path):
     names = ["day 1/a.wat.gz", "day 2/b.wat.gz"]
-    manifest = table(schemas.CRAWL_MANIFEST, *({"line_no": n, "line": p} for n, p in enumerate(names)))
+    lines = [{"line_no": number, "line": name} for number, name in enumerate(names)]
+    manifest = table(schemas.CRAWL_MANIFEST, *lines)
     first, second, unlisted = (page(f"{name}.example", HEADER) for name in ("a", "b", "c"))
     # The second archive ends in junk on purpose.
     deliveries = [

@@ -68,7 +68,9 @@ def test_cadence_follows_the_last_months_changes_unless_a_store_is_watched(table
 
 def test_the_uk_flag_does_not_count_for_other_countries(table):
     fetches = table(
-        SNAPSHOTS, {"domain": "a", "ships_to_uk": True}, {"domain": "b", "ships_to_countries": ["FR"]}
+        SNAPSHOTS,
+        {"domain": "a", "ships_to_uk": True},
+        {"domain": "b", "ships_to_countries": ["FR"]},
     )
     assert values(snapshots.stores_shipping_to(fetches, ["FR", "France"]), "domain") == ["b"]
     assert values(snapshots.stores_shipping_to(fetches, ["UK"]), "domain") == ["a"]
@@ -80,7 +82,9 @@ def test_active_definitions_supply_script_patterns(spark, table):
         {"pixel_id": "on", "is_active": True, "script_patterns": ["Count.example/", "", None]},
         {"pixel_id": "off", "is_active": False, "script_patterns": [".js"]},
     )
-    apps = table(schemas.APP_DEFINITIONS, {"app_id": "a", "is_active": True, "script_patterns": ["?"]})
+    apps = table(
+        schemas.APP_DEFINITIONS, {"app_id": "a", "is_active": True, "script_patterns": ["?"]}
+    )
     scripts = [["//count.example/1.js", "//COUNT.example/2.js"], ["x" * 50_000 + "?"], []]
     pages = spark.createDataFrame(
         [("d", urls) for urls in scripts * 2], "domain string, script_urls array<string>"

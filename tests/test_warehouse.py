@@ -65,7 +65,8 @@ def test_a_null_in_a_required_column_fails_the_write_and_changes_nothing(things,
 def test_files_lie_in_utc_days_and_are_sorted(warehouse, table):
     stored = warehouse.table(THINGS)
     times = [NOW, hours_ago(23.5), None]
-    stored.append(table(THINGS, *({"id": f"{n * 37 % 60}", "made_at": times[n % 3]} for n in range(60))))
+    unsorted = [{"id": f"{n * 37 % 60}", "made_at": times[n % 3]} for n in range(60)]
+    stored.append(table(THINGS, *unsorted))
     files = list(Path(stored.location).rglob("*.parquet"))
     days = {path.parent.name.removeprefix("made_at_day=") for path in files}
     assert days == {"2025-03-31", "2025-03-30", "__HIVE_DEFAULT_PARTITION__"}

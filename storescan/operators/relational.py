@@ -121,34 +121,42 @@ def match_across_owners(
 ) -> DataFrame:
     """Rows `a` and `b`, as structs, that share `key` and where a's owner sorts before b's.
 
-    A key's rows are laid out owner by owner and cut into tiles. Each row visits only the tiles
-    that hold later owners, so a hot key spreads over many tasks and the work follows the size
-    of the result: a key that one owner repeats, however often, costs no comparisons.
+    A key's rows are laid out owner by owner and cut into tiles. Two tiles meet only if the second
+    holds a later owner than the first, so every unit of work is bounded, a hot key spreads over
+    all tasks, and the work follows the size of the result: a key that one owner repeats, however
+    often, costs no comparisons. The window sees one row per owner, the square root of the result.
     """
-    of_key = Window.partitionBy(key)
-    runs = (
-        rows.groupBy(key, owner)
-        .agg(F.count("*").alias("_run"))
-        .withColumn("_end", F.sum("_run").over(of_key.orderBy(owner)))
-        .withColumn("_total", F.sum("_run").over(of_key))
-        .where(F.col("_run") < F.col("_total"))
-    )
-    placed = lookup(rows, runs, [key, owner], "inner")
 
     def tile(slot: Column) -> Column:
         return F.floor(slot / tile_rows)
 
-    row = F.struct(*rows.columns)
-    own_tile = tile(F.col("_end") - 1 - F.pmod(F.xxhash64(row), F.col("_run")))
-    later_tiles = F.sequence(tile(F.col("_end")), tile(F.col("_total") - 1))
-    hosts = placed.select(key, own_tile.alias("_tile"), row.alias("b"))
-    visitors = placed.where(F.col("_end") < F.col("_total")).select(
-        key, F.explode(later_tiles).alias("_tile"), row.alias("a")
+    run, end, total = F.col("run"), F.col("end"), F.col("total")
+    of_key = Window.partitionBy("key")
+    packed = rows.select(F.col(key), F.col(owner), F.struct("*")).toDF("key", "owner", "row")
+    runs = (
+        packed.groupBy("key", "owner")
+        .agg(F.count("*").alias("run"))
+        .withColumn("end", F.sum(run).over(of_key.orderBy("owner")))
+        .withColumn("total", F.sum(run).over(of_key))
+        .where(run < total)
     )
+    # A random slot in the owner's run spreads even equal rows. It is stored so that it stays put.
+    slot = end - 1 - F.floor(F.rand() * run)
+    placed = materialize(
+        lookup(packed, runs, ["key", "owner"], "inner").withColumn("tile", tile(slot))
+    )
+
+    def visits(first_slot: Column, last_slot: Column) -> DataFrame:
+        tiles = F.explode(F.sequence(tile(first_slot), tile(last_slot)))
+        return placed.where(first_slot <= last_slot).select("key", "tile", tiles, "row")
+
+    meeting = ["key", "tile_a", "tile_b"]
+    firsts = visits(end, total - 1).toDF("key", "tile_a", "tile_b", "a")
+    seconds = visits(F.lit(0), end - run - 1).toDF("key", "tile_b", "tile_a", "b")
     return (
-        visitors.repartition(shuffle_partitions(rows), key, "_tile")
-        .join(hosts, [key, "_tile"])
-        .where(F.col(f"a.{owner}") < F.col(f"b.{owner}"))
+        firsts.repartition(shuffle_partitions(rows), *meeting)
+        .join(seconds.hint("merge"), meeting)
+        .where(F.col("a")[owner] < F.col("b")[owner])
         .select("a", "b")
     )
 

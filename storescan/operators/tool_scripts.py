@@ -74,7 +74,7 @@ def tools_on_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("url", "entity_id")
     )
     return (
-        loads.join(shown, "url")
+        lookup(loads, shown, ["url"], "inner")
         .select("domain", "entity_id", "list_id", "pages")
         .distinct()
         .groupBy("domain", "entity_id")

@@ -87,7 +87,7 @@ def insert_rows(
     layout = warehouse.table(layout).layout
     reason = F.concat(F.lit("missing "), layout.first_missing())
     judged = layout.complete(rows, run_time).select(
-        F.when(reason.isNotNull(), F.to_json(F.struct(*rows.columns))).alias("line"),
+        F.to_json(F.struct(*rows.columns)).alias("line"),
         F.struct(*layout.columns).alias("row"),
         reason.alias("reason"),
     )
@@ -108,7 +108,7 @@ def _append_or_reject(
     warehouse: Warehouse, layout: Layout, judged: DataFrame, run_time: datetime
 ) -> InsertReport:
     fits = F.isnull("reason")
-    with materialized(judged) as rows:
+    with materialized(judged.withColumn("line", F.when(~fits, F.col("line")))) as rows:
         report = InsertReport(layout.name, *rows.agg(F.count_if(fits), F.count("reason")).first())
         if report.rejected:
             rejected = rows.where(~fits).drop("row").withColumn("table_name", F.lit(layout.name))

@@ -15,6 +15,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state holds a row per store, which on a cluster belongs on disk, not on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # On one machine, files are small and cheap to open, so work is cut finer to fill every core, and
 # fixed costs count: checksum files, listing jobs, and compiling the same code again.
 LOCAL_SETTINGS = {
@@ -33,9 +40,8 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on `local_cores` of this machine, or else where spark-submit points."""
-    chosen = dict(SETTINGS)
+    chosen = SETTINGS | (LOCAL_SETTINGS if local_cores else CLUSTER_SETTINGS)
     if local_cores:
-        chosen |= LOCAL_SETTINGS
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen |= settings or {}

@@ -10,7 +10,8 @@ import io
 import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,8 +26,6 @@ from storescan.sources.files import Folder
 # The reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MISSING = "missing"
-
 _ROWS = pa.schema(
     [
         ("file_path", pa.string()),
@@ -102,18 +101,40 @@ def relative_path(spark: SparkSession, root: str) -> Column:
 
 def _archive_rows(file_system: FileSystem, base: str, path: str) -> Iterator[dict]:
     try:
-        with file_system.open_input_stream(f"{base}/{path}", compression=None) as raw:
-            stream = io.BufferedReader(raw, _BUFFER_BYTES)
-            if stream.peek(2).startswith(_GZIP_MAGIC):
-                stream = gzip.GzipFile(fileobj=stream)
-            for record_no, record in enumerate(_records(stream)):
-                yield {"file_path": path, "record_no": record_no, **record}
+        for record_no, record in enumerate(_file_records(file_system, f"{base}/{path}")):
+            yield {"file_path": path, "record_no": record_no, **record}
     except (FileNotFoundError, NotADirectoryError):
-        yield {"file_path": path, "problem": MISSING}
+        yield {"file_path": path, "problem": "missing"}
     except _DAMAGE as damage:
         yield {"file_path": path, "problem": f"damaged: {damage}"}
 
 
+def _file_records(file_system: FileSystem, location: str) -> Iterator[dict]:
+    """Unpack with Arrow, which is several times faster than `gzip`, for as long as that works.
+
+    At an error Arrow drops what it has buffered and cannot tell damage from a broken connection,
+    so `gzip` then reads the file again and carries on after the last record given.
+    """
+
+    def read(unpack: Callable[[BinaryIO], BinaryIO]) -> Iterator[dict]:
+        with file_system.open_input_file(location) as raw:
+            is_packed = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            raw.seek(0)
+            yield from _records(unpack(raw) if is_packed else _buffered(raw))
+
+    given = 0
+    try:
+        for record in read(lambda raw: _buffered(pa.CompressedInputStream(raw, "gzip"))):
+            given += 1
+            yield record
+    except OSError:
+        yield from islice(read(lambda raw: gzip.GzipFile(fileobj=_buffered(raw))), given, None)
+
+
+def _buffered(stream: BinaryIO) -> BinaryIO:
+    return io.BufferedReader(stream, _BUFFER_BYTES)
+
+
 def _records(stream: BinaryIO) -> Iterator[dict]:
     while first_line := stream.readline(_BUFFER_BYTES):
         if first_line.isspace():

@@ -23,7 +23,8 @@ class Layout:
     """A table's columns as Spark DDL, their defaults and the arrangement of its files.
 
     `partition_by` names a date or timestamp column; either gives one folder per UTC day. The rows
-    of a file are sorted by `cluster_by`, so that filters on those columns skip row groups.
+    of a file are sorted by `cluster_by`, so that filters on those columns skip row groups. Rows
+    that are `bulky` are written by the task that holds them, without a shuffle.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Layout:
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    bulky: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -120,5 +122,7 @@ class Layout:
         )
         day = [self.day_column] if self.day_column else []
         order = [*day, *self.cluster_by]
-        rows = self.with_day(rows).hint("rebalance", *day)
+        rows = self.with_day(rows)
+        if not self.bulky:
+            rows = rows.hint("rebalance", *day)
         return rows.sortWithinPartitions(order) if order else rows

@@ -19,7 +19,7 @@ RECORDS = Layout(
     "wat_records",
     """file_path string NOT NULL, record_no bigint NOT NULL, rec_type string, target_uri string,
     warc_date timestamp, body string""",
-    cluster_by=("file_path", "record_no"),
+    bulky=True,
 )
 
 # Tables that discovery writes.

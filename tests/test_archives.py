@@ -65,6 +65,12 @@ def test_damage_is_reported_and_earlier_records_are_kept(read):
     assert [name for name, _, problem in found if problem] == sorted(damaged)
 
 
+def test_damage_far_into_an_archive_neither_loses_nor_repeats_records(read):
+    bodies = [f"{number:04}" * 1000 for number in range(1000)]
+    found = read({"a.gz": archive(*bodies) + archive("lost" * 100)[:30]})
+    assert values(found, "body") == [None, *bodies]
+
+
 def test_a_missing_archive_is_reported_and_a_repeated_one_read_once(read):
     found = read({"a.gz": archive("one"), "empty.gz": b""}, "a.gz", "gone.gz", "a.gz/below")
     assert rows(found, "file_path", "body", "problem") == [

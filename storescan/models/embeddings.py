@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.functions.text import words
@@ -22,6 +22,7 @@ DIMENSIONS = 256
 NEIGHBORS = 10
 AXES = ("x", "y", "z")
 
+_TEXTS = ("title", "description_text")
 # Words are hashed to this many terms, which bounds the broadcast weights to eight megabytes.
 _TERMS = 1 << 20
 # A word that this share of all products uses counts half as much as a rare one.
@@ -31,33 +32,43 @@ _COMMON_SHARE = 0.05
 def product_vectors(products: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """A unit `embedding` of each current product's title and description; zeros without words.
 
-    Title words count twice, repeats count less and less, and so do words that are common.
+    The two texts weigh the same, so a long description does not drown the title. Repeats of a
+    word count less and less, and so do words that many products use.
     """
+
+    def terms(text: str) -> Column:
+        hashed = F.transform(words(text), lambda word: F.pmod(F.xxhash64(word), F.lit(_TERMS)))
+        return hashed.alias(text)
+
     product = ["store_id", "product_id", "snapshot_date"]
-    text = F.concat_ws(" ", "title", "title", "description_text")
-    terms = F.transform(words(text), lambda word: F.pmod(F.xxhash64(word), F.lit(_TERMS)))
-    texts = greatest_per_key(current_rows(products), product, ["title", "description_text"])
-    documents = materialize(texts.select(*product, terms.alias("terms")))
+    texts = greatest_per_key(current_rows(products), product, _TEXTS).fillna("", _TEXTS)
+    documents = materialize(texts.select(*product, *map(terms, _TEXTS)))
     weights = products.sparkSession.sparkContext.broadcast(_signed_weights(documents))
 
-    @F.arrow_udf("array<float>")
-    def embed(batch: pa.Array) -> pa.Array:
-        owners = batch.value_parent_indices().to_numpy().astype(np.int64)
-        pairs, uses = np.unique(owners * _TERMS + batch.flatten().to_numpy(), return_counts=True)
+    def normalized(vectors: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return vectors / np.where(lengths > 0, lengths, 1)
+
+    def folded(term_lists: pa.Array) -> np.ndarray:
+        rows = term_lists.value_parent_indices().to_numpy().astype(np.int64)
+        pairs, uses = np.unique(rows * _TERMS + term_lists.flatten().to_numpy(), return_counts=True)
         row, term = np.divmod(pairs, _TERMS)
-        vectors = np.zeros((len(batch), dimensions))
+        vectors = np.zeros((len(term_lists), dimensions))
         np.add.at(vectors, (row, term % dimensions), weights.value[term] * (1 + np.log(uses)))
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        units = (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * dimensions
-        return pa.ListArray.from_arrays(offsets, units.ravel())
+        return normalized(vectors)
+
+    @F.arrow_udf("array<float>")
+    def embed(titles: pa.Array, descriptions: pa.Array) -> pa.Array:
+        vectors = normalized(folded(titles) + folded(descriptions)).astype(np.float32)
+        offsets = np.arange(len(titles) + 1, dtype=np.int32) * dimensions
+        return pa.ListArray.from_arrays(offsets, vectors.ravel())
 
-    word_count = F.size(F.array_distinct("terms")).alias("word_count")
-    return documents.select(*product, word_count, embed("terms").alias("embedding"))
+    word_count = F.size(F.array_union(*_TEXTS)).alias("word_count")
+    return documents.select(*product, word_count, embed(*_TEXTS).alias("embedding"))
 
 
 def _signed_weights(documents: DataFrame) -> np.ndarray:
-    used = documents.select(F.explode(F.array_distinct("terms")).alias("term"))
+    used = documents.select(F.explode(F.array_union(*_TEXTS)).alias("term"))
     counts = used.groupBy("term").count().toArrow()
     shares = np.zeros(_TERMS)
     shares[counts["term"].to_numpy()] = counts["count"].to_numpy() / documents.count()

@@ -119,12 +119,14 @@ def crawl_reach(manifest: DataFrame, records: DataFrame) -> DataFrame:
     )
     own_and_overall = F.explode(F.array("crawl_id", F.lit(None)))
     groups = listed_archives(manifest.withColumn("crawl_id", own_and_overall))
+    nothing_overall = records.sparkSession.range(1).toDF("records")
 
     def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
 
     return (
         sketches.join(groups, "file_path")
+        .unionByName(nothing_overall, allowMissingColumns=True)
         .groupBy("crawl_id")
         .agg(F.sum("records").alias("records"), estimate("urls"), estimate("domains"))
     )

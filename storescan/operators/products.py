@@ -17,14 +17,12 @@ from storescan.functions.text import words
 from storescan.functions.times import utc_date
 from storescan.operators.changes import PRICE_CHANGE
 from storescan.operators.relational import exact_median, lookup, median_bounds, with_computed
-from storescan.operators.snapshots import current_rows
+from storescan.operators.snapshots import STORE_DAY, current_rows
 
 NEW_ARRIVAL_DAYS = 30
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
-_CATALOG = ["store_id", "snapshot_date"]
-
 
 def tidy_product_type() -> Column:
     """The product type in lower case and without padding."""
@@ -89,7 +87,7 @@ def price_quantiles(products: DataFrame) -> DataFrame:
 
 def _product_states(products: DataFrame) -> DataFrame:
     """One row per store, date and product, although a catalog may list a product twice."""
-    return products.groupBy(*_CATALOG, "product_id").agg(
+    return products.groupBy(*STORE_DAY, "product_id").agg(
         F.min("domain").alias("domain"),
         F.min(nan_as_null("price_min")).alias("price"),
         F.max(nan_as_null("price_max")).alias("top_price"),
@@ -102,11 +100,11 @@ def _product_states(products: DataFrame) -> DataFrame:
 def catalog_summaries(products: DataFrame) -> DataFrame:
     """Per store and date: the catalog's size, prices with an exact median, stock and arrivals."""
     states = _product_states(products)
-    bounds = states.groupBy(_CATALOG).agg(median_bounds("price").alias("middle"))
+    bounds = states.groupBy(STORE_DAY).agg(median_bounds("price").alias("middle"))
     is_new = utc_date("created_at") >= F.date_sub("snapshot_date", NEW_ARRIVAL_DAYS)
     return (
-        lookup(states, bounds, _CATALOG)
-        .groupBy(_CATALOG)
+        lookup(states, bounds, STORE_DAY)
+        .groupBy(STORE_DAY)
         .agg(
             F.min("domain").alias("domain"),
             F.count("*").alias("total_products"),
@@ -130,7 +128,7 @@ def product_changes(products: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("store_id").orderBy("snapshot_date")
     calendar = (
-        products.select(_CATALOG)
+        products.select(STORE_DAY)
         .distinct()
         .withColumn("has_earlier", F.lag("snapshot_date").over(in_order).isNotNull())
         .withColumn("next_date", F.lead("snapshot_date").over(in_order))
@@ -142,7 +140,7 @@ def product_changes(products: DataFrame) -> DataFrame:
     own_date = F.when(F.col("has_earlier"), F.col("snapshot_date"))
     later = F.col("is_later")
     compared = (
-        lookup(_product_states(products), calendar, _CATALOG, "inner")
+        lookup(_product_states(products), calendar, STORE_DAY, "inner")
         .select("*", F.inline(F.array(side(own_date, True), side(F.col("next_date"), False))))
         .where(F.isnotnull("change_date"))
         .groupBy("store_id", "change_date", "product_id")

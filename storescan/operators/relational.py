@@ -58,16 +58,16 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Shed wide rows whose key is not wanted, if that can be done without shuffling them.
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Shed the rows whose keys are not wanted, if that can be done without shuffling them.
 
-    This only saves work: the caller joins exactly later, once the rows are slim. What is
+    This only saves work: the caller joins exactly later, once the rows are few or slim. What is
     broadcast is eight bytes per wanted row, and only after those have been counted.
     """
     if wanted.count() > MOST_BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

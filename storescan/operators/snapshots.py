@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import greatest_per_key, lookup
+from storescan.operators.relational import greatest_per_key, lookup, narrow_to
+from storescan.sources.scratch import materialize
 
+STORE_DAY = ["store_id", "snapshot_date"]
 FIGURES = (
     "http_status",
     "pixel_count",
@@ -24,14 +26,15 @@ UNITED_KINGDOM = ("UK", "United Kingdom")
 
 
 def latest_dates(observations: DataFrame) -> DataFrame:
-    """Each `store_id` of a dated table with its latest `snapshot_date`."""
-    return observations.groupBy("store_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    """Each `store_id` of a dated table with its latest `snapshot_date`, computed once."""
+    latest = F.max("snapshot_date").alias("snapshot_date")
+    return materialize(observations.groupBy("store_id").agg(latest))
 
 
 def current_rows(observations: DataFrame) -> DataFrame:
     """The rows of a dated table that lie on their own store's latest date."""
-    keys = ["store_id", "snapshot_date"]
-    return lookup(observations, latest_dates(observations), keys, "left_semi")
+    latest = latest_dates(observations)
+    return lookup(narrow_to(observations, latest, *STORE_DAY), latest, STORE_DAY, "left_semi")
 
 
 def latest_snapshots(snapshots: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from storescan.operators.changes import with_change_counts
 from storescan.operators.duplicates import survivors
-from storescan.operators.relational import greatest_per_key, lookup
-from storescan.operators.snapshots import latest_dates, store_latest
+from storescan.operators.relational import greatest_per_key, lookup, narrow_to
+from storescan.operators.snapshots import STORE_DAY, latest_dates, store_latest
 from storescan.sources.schemas import SEARCH_CACHE
 
 APP = "app"
@@ -106,9 +106,11 @@ def latest_detections(stores: DataFrame, detections: DataFrame) -> DataFrame:
     """Each active registry row with each of its current detections, or once with nulls."""
     seen = ["detection_id", "snapshot_date", "detection_type", "entity_name", "entity_category"]
     active = stores.where("is_active").select("store_id", "domain")
-    dated = lookup(active, latest_dates(detections), ["store_id"])
+    latest = latest_dates(detections)
+    dated = lookup(active, latest, ["store_id"])
+    recent = narrow_to(detections.select("store_id", *seen), latest, *STORE_DAY)
     # An inner join, because Spark could not split a hot store on the right of a left join.
-    matched = dated.join(detections.select("store_id", *seen), ["store_id", "snapshot_date"])
+    matched = dated.join(recent, STORE_DAY)
     unseen = dated.where(F.isnull("snapshot_date"))
     return matched.unionByName(unseen, allowMissingColumns=True).select(*active.columns, *seen)
 

@@ -28,23 +28,22 @@ def _stack_history(detections: DataFrame) -> DataFrame:
     )
 
 
-def tool_changes(detections: DataFrame) -> DataFrame:
-    """The tools added and removed between each store's consecutive detection dates."""
+def _each_tool(days: DataFrame, ins: Column, outs: Column) -> DataFrame:
+    """One row for each `entity_id` of two lists, with `is_in` true for those of the first."""
+    listed = days.withColumns({"ins": ins, "outs": outs})
+    tools = listed.select("*", F.posexplode(F.concat("ins", "outs")).alias("at", "entity_id"))
+    return tools.select(*days.columns, "entity_id", (F.col("at") < F.size("ins")).alias("is_in"))
 
-    def only_in(stack: str, other: str, change_type: str) -> Column:
-        kind = F.lit(change_type).alias("change_type")
-        return F.transform(
-            F.array_except(stack, other), lambda tool: F.struct(tool.alias("entity_id"), kind)
-        )
 
-    moves = F.concat(
-        only_in("stack", "previous_stack", TOOL_ADDED),
-        only_in("previous_stack", "stack", TOOL_REMOVED),
-    )
-    return _stack_history(detections).select(
+def tool_changes(detections: DataFrame) -> DataFrame:
+    """The tools added and removed between each store's consecutive detection dates."""
+    added = F.array_except("stack", "previous_stack")
+    removed = F.array_except("previous_stack", "stack")
+    return _each_tool(_stack_history(detections), added, removed).select(
         "store_id",
         F.col("snapshot_date").alias("change_date"),
-        F.inline(moves),
+        "entity_id",
+        F.when(F.col("is_in"), TOOL_ADDED).otherwise(TOOL_REMOVED).alias("change_type"),
         "previous_snapshot_date",
     )
 
@@ -88,22 +87,17 @@ def daily_tool_usage(detections: DataFrame) -> DataFrame:
     stack = F.concat("stack", every_store)
     previous = F.coalesce(F.concat("previous_stack", every_store), F.array().cast("array<string>"))
 
-    def steps(tools: Column, step: int) -> Column:
-        return F.transform(
-            tools, lambda tool: F.struct(tool.alias("entity_id"), F.lit(step).alias("step"))
-        )
-
     over_time = Window.partitionBy("entity_id").orderBy("snapshot_date")
     totals = materialize(
-        _stack_history(detections)
-        .select("snapshot_date", F.inline(F.concat(steps(stack, 1), steps(previous, -1))))
+        _each_tool(_stack_history(detections), stack, previous)
         .groupBy("entity_id", "snapshot_date")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("seen"))
-        .withColumn("stores_using", F.sum("net").over(over_time))
-        .withColumn("day", F.row_number().over(over_time))
+        .agg(F.count_if("is_in").alias("seen"), F.count_if(~F.col("is_in")).alias("outdated"))
+        .withColumn("stores_using", F.sum(F.col("seen") - F.col("outdated")).over(over_time))
     )
     calendar = totals.where(F.isnull("entity_id")).select(
-        "day", "snapshot_date", F.col("stores_using").alias("stores_known")
+        F.row_number().over(over_time).alias("day"),
+        "snapshot_date",
+        F.col("stores_using").alias("stores_known"),
     )
     last_day = calendar.agg(F.max("day")).scalar()
     until = F.coalesce(F.lead("since").over(over_time) - 1, last_day)

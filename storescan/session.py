@@ -23,11 +23,10 @@ CLUSTER_SETTINGS = {
 }
 
 # On one machine, files are small and cheap to open, so work is cut finer to fill every core, and
-# fixed costs count: checksum files, listing jobs, and compiling the same code again.
+# fixed costs count: listing jobs, and compiling the same code again.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

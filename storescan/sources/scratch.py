@@ -25,10 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts as long as the application."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.create()
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,22 +34,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as `checkpoint` does, and also tells the planner the rows' true size,
     where a checkpoint inherits an estimate that runs wild in loops.
     """
-    return _store(rows)[1]
+    return _store(rows, _new_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but free the space when the block ends, as long-lived jobs must."""
-    folder, stored = _store(rows)
+    folder = _new_folder(rows.sparkSession, "step")
     try:
-        yield stored
+        yield _store(rows, folder)
     finally:
         folder.remove()
 
 
-def _store(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "step")
-    rows.write.parquet(folder.path)
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.create()
     folder.remove_at_exit()
-    return folder, spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -32,7 +32,7 @@ def test_every_current_product_gets_a_vector_that_lies_near_its_kind(spark, data
     if data_dir == sample_dir:
         kinds, vectors = zip(*((e[2], f[3]) for e, f in zip(expected, found) if e[2]))
         nearest = cosines_to_others(vectors).argmax(axis=1)
-        assert fmean(kind == kinds[other] for kind, other in zip(kinds, nearest)) > 0.5
+        assert fmean(kind == kinds[other] for kind, other in zip(kinds, nearest)) > 0.6
 
 
 def test_vectors_depend_on_all_words_of_the_current_text(table):

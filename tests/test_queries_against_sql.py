@@ -29,4 +29,4 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if name in SQL:
         assert_matches_sql(result, empty_dir, SQL[name])
     else:
-        assert result.collect() == []
+        assert result.collect() == ([(None, 0, 0, 0)] if name == "approx_crawl_reach" else [])

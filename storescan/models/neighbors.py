@@ -9,7 +9,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import number_rows, shuffle_partitions
+from storescan.operators.relational import number_rows
+from storescan.operators.tiling import shuffle_partitions
 
 BLOCK_ROWS = 1024
 ORDERINGS = 8

@@ -1,17 +1,21 @@
 """An exact search for 64-bit values that share their bucket and differ in few bits."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import lookup, shuffle_partitions
+from storescan.operators.graphs import connected_components
+from storescan.operators.relational import lookup
+from storescan.operators.tiling import match_across_owners, shuffle_partitions
+from storescan.sources.scratch import materialize
 
 BUCKET_BITS = 16
 FREE_BITS = 64 - BUCKET_BITS
-SMALL_BUCKET = 512
-LARGE_BUCKET = 1_000_000
+
+_ROWS_PER_CHAIN = 100_000
 
 
 @cache
@@ -49,41 +53,81 @@ def halved_masks(distance: int) -> list[int]:
     return covering_masks(range(cut), low_distance) + high
 
 
-def near_pairs(
-    values: DataFrame,
-    distance: int,
-    small_bucket: int = SMALL_BUCKET,
-    large_bucket: int = LARGE_BUCKET,
-) -> DataFrame:
-    """Among distinct `bits`, the values `a` < `b` of one bucket, and their `distance` in bits.
+@dataclass(frozen=True)
+class NearSearch:
+    """Finds, among distinct `bits`, those with the same first 16 bits and at most `distance` apart.
 
-    The bucket is the first 16 bits. A value in a small bucket is compared with its few fellows.
-    In fuller buckets only values that agree under some mask meet, which misses no close pair. At
-    distance 6, 22 masks spare all but one in 400 of the other pairs, and for large buckets 127
-    masks spare all but one in 60,000.
+    Values are compared only inside cells. A small bucket is one cell. A fuller one has a cell for
+    each mask and each pattern under it, and close values share at least one. At distance 6, 22
+    masks spare all but one in 400 of the other comparisons, and for large buckets 127 masks spare
+    all but one in 60,000. Only a mass of near copies makes a cell crowded.
     """
-    bucketed = values.select("bits", F.shiftrightunsigned("bits", FREE_BITS).alias("bucket"))
-    size = F.col("count")
-    sizes = bucketed.groupBy("bucket").count().where(size > 1)
-    masks = (
-        F.when(size <= small_bucket, F.lit([0]))
-        .when(size <= large_bucket, F.lit(halved_masks(distance)))
-        .otherwise(F.lit(covering_masks(range(FREE_BITS), distance)))
-    )
-    cell = F.xxhash64("bucket", "mask", F.col("bits").bitwiseAND(F.col("mask")))
-    cells = (
-        lookup(bucketed, sizes, ["bucket"], "inner")
-        .withColumn("mask", F.explode(masks))
-        .select(cell.alias("cell"), "bits")
-        .repartition(shuffle_partitions(values), "cell")
-    )
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    same_bucket = F.shiftrightunsigned(difference, FREE_BITS) == 0
-    return (
-        cells.toDF("cell", "a")
-        .join(cells.toDF("cell", "b").hint("merge"), "cell")
-        .where((F.col("a") < F.col("b")) & (F.bit_count(difference) <= distance) & same_bucket)
-        .select("a", "b")
-        .distinct()
-        .withColumn("distance", F.bit_count(difference).cast("bigint"))
-    )
+
+    distance: int
+    small_bucket: int = 256
+    large_bucket: int = 1_000_000
+    crowded_cell: int = 256
+
+    def pairs(self, values: DataFrame) -> DataFrame:
+        """The close values `a` < `b`, and their `distance`."""
+        pairs, crowds = self._compare_uncrowded(values)
+        if crowds is not None:
+            met = match_across_owners(crowds.select("cell", "bits"), "cell", "bits")
+            close = met.where(self._close("a.bits", "b.bits"))
+            pairs = pairs.union(close.select("a.bits", "b.bits"))
+        return pairs.distinct().withColumn("distance", F.bit_count(_xor("a", "b")).cast("bigint"))
+
+    def families(self, values: DataFrame) -> DataFrame:
+        """The `connected_components` of the close values, without listing all pairs of a crowd.
+
+        Linking each value of a crowded cell to the next one, if that is close, joins most of a
+        family at linear cost. Only values that are still apart then need to be compared.
+        """
+        links, crowds = self._compare_uncrowded(values)
+        if crowds is None:
+            return connected_components(links)
+        chain = F.pmod(F.xxhash64("bits"), F.ceil(F.col("count") / _ROWS_PER_CHAIN))
+        following = F.lead("bits").over(Window.partitionBy("cell", chain).orderBy("bits"))
+        steps = crowds.select("bits", following).toDF("a", "b").where(self._close("a", "b"))
+        joined = materialize(connected_components(steps).select("node", "component"))
+        parts = lookup(crowds, joined.toDF("bits", "part"), ["bits"]).select(
+            "cell", "bits", F.coalesce("part", "bits").alias("part")
+        )
+        bridges = match_across_owners(parts, "cell", "part").where(self._close("a.bits", "b.bits"))
+        return connected_components(links.union(joined).union(bridges.select("a.part", "b.part")))
+
+    def _compare_uncrowded(self, values: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The close values `a` and `b` of ordinary cells, and the rows of any crowded cells."""
+        cells, crowds = self._cells(values), None
+        sizes = cells.groupBy("cell").count()
+        crowded = materialize(sizes.where(F.col("count") > self.crowded_cell))
+        if not crowded.isEmpty():
+            crowds = materialize(lookup(cells, crowded, ["cell"], "inner"))
+            cells = lookup(cells, crowded, ["cell"], "left_anti")
+        cells = cells.repartition(shuffle_partitions(values), "cell")
+        met = cells.toDF("cell", "a").join(cells.toDF("cell", "b").hint("merge"), "cell")
+        return met.where((F.col("a") < F.col("b")) & self._close("a", "b")).drop("cell"), crowds
+
+    def _cells(self, values: DataFrame) -> DataFrame:
+        bucketed = values.select("bits", F.shiftrightunsigned("bits", FREE_BITS).alias("bucket"))
+        size = F.col("count")
+        sizes = bucketed.groupBy("bucket").count().where(size > 1)
+        masks = (
+            F.when(size <= self.small_bucket, F.lit([0]))
+            .when(size <= self.large_bucket, F.lit(halved_masks(self.distance)))
+            .otherwise(F.lit(covering_masks(range(FREE_BITS), self.distance)))
+        )
+        cell = F.xxhash64("bucket", "mask", F.col("bits").bitwiseAND(F.col("mask")))
+        return (
+            lookup(bucketed, sizes, ["bucket"], "inner")
+            .withColumn("mask", F.explode(masks))
+            .select(cell.alias("cell"), "bits")
+        )
+
+    def _close(self, a: str, b: str) -> Column:
+        same_bucket = F.shiftrightunsigned(_xor(a, b), FREE_BITS) == 0
+        return (F.bit_count(_xor(a, b)) <= self.distance) & same_bucket
+
+
+def _xor(a: str, b: str) -> Column:
+    return F.col(a).bitwiseXOR(F.col(b))

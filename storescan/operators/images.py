@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storescan.operators.graphs import connected_components
-from storescan.operators.hamming import near_pairs
-from storescan.operators.relational import lookup, match_across_owners
+from storescan.operators.hamming import NearSearch
+from storescan.operators.relational import lookup
 from storescan.operators.set_similarity import similar_sets
+from storescan.operators.tiling import match_across_owners
 from storescan.sources.scratch import materialize
 
 NEAR_BITS = 6
@@ -86,7 +86,7 @@ def _as_hex(bits: str) -> Column:
 def near_duplicates(images: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """Hashes with the same first 16 bits that differ in at most `distance` bits."""
     hashes = materialize(_valid_hashes(images).groupBy("bits").count())
-    pairs = near_pairs(hashes, distance)
+    pairs = NearSearch(distance).pairs(hashes)
     for side in "ab":
         pairs = pairs.join(hashes.toDF(side, f"stores_{side}"), side)
     names = [_as_hex(side).alias(f"phash_{side}") for side in "ab"]
@@ -97,7 +97,7 @@ def image_clusters(images: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """Every valid hash with its family: all hashes that a chain of near duplicates reaches."""
     shown = materialize(_valid_hashes(images))
     hashes = shown.select("bits").distinct()
-    linked = connected_components(near_pairs(hashes, distance)).toDF("bits", "cluster", "size")
+    linked = NearSearch(distance).families(hashes).toDF("bits", "cluster", "size")
 
     def clustered(rows: DataFrame) -> DataFrame:
         return lookup(rows, linked, ["bits"]).withColumn("cluster", F.coalesce("cluster", "bits"))

@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 from storescan.sources.scratch import materialize
 
 MOST_BROADCAST_KEYS = 4_000_000
-TILE_ROWS = 512
 MEDIAN_ACCURACY = 10_000
 
 Order = Sequence[Column | str]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width, for steps whose work is large although their input is small.
-
-    Adaptive execution merges small partitions unless their number is stated.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that it is computed once per row.
 
@@ -116,51 +107,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return number_rows_in_blocks(materialize(ranged), keys, F.col("_block"), order, name)
 
 
-def match_across_owners(
-    rows: DataFrame, key: str, owner: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Rows `a` and `b`, as structs, that share `key` and where a's owner sorts before b's.
-
-    A key's rows are laid out owner by owner and cut into tiles. Two tiles meet only if the second
-    holds a later owner than the first, so every unit of work is bounded, a hot key spreads over
-    all tasks, and the work follows the size of the result: a key that one owner repeats, however
-    often, costs no comparisons. The window sees one row per owner, the square root of the result.
-    """
-
-    def tile(slot: Column) -> Column:
-        return F.floor(slot / tile_rows)
-
-    run, end, total = F.col("run"), F.col("end"), F.col("total")
-    of_key = Window.partitionBy("key")
-    packed = rows.select(F.col(key), F.col(owner), F.struct("*")).toDF("key", "owner", "row")
-    runs = (
-        packed.groupBy("key", "owner")
-        .agg(F.count("*").alias("run"))
-        .withColumn("end", F.sum(run).over(of_key.orderBy("owner")))
-        .withColumn("total", F.sum(run).over(of_key))
-        .where(run < total)
-    )
-    # A random slot in the owner's run spreads even equal rows. It is stored so that it stays put.
-    slot = end - 1 - F.floor(F.rand() * run)
-    placed = materialize(
-        lookup(packed, runs, ["key", "owner"], "inner").withColumn("tile", tile(slot))
-    )
-
-    def visits(first_slot: Column, last_slot: Column) -> DataFrame:
-        tiles = F.explode(F.sequence(tile(first_slot), tile(last_slot)))
-        return placed.where(first_slot <= last_slot).select("key", "tile", tiles, "row")
-
-    meeting = ["key", "tile_a", "tile_b"]
-    firsts = visits(end, total - 1).toDF("key", "tile_a", "tile_b", "a")
-    seconds = visits(F.lit(0), end - run - 1).toDF("key", "tile_b", "tile_a", "b")
-    return (
-        firsts.repartition(shuffle_partitions(rows), *meeting)
-        .join(seconds.hint("merge"), meeting)
-        .where(F.col("a")[owner] < F.col("b")[owner])
-        .select("a", "b")
-    )
-
-
 def median_bounds(value: str) -> Column:
     """An aggregate: two values, close in rank, between which a group's middle values lie."""
     margin = 2 / MEDIAN_ACCURACY

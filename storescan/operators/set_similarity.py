@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import lookup, match_across_owners, shuffle_partitions
+from storescan.operators.relational import lookup
+from storescan.operators.tiling import match_across_owners, match_sides, shuffle_partitions
 from storescan.sources.scratch import materialize
 
 _SLACK = 1e-9
@@ -60,16 +61,15 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         .select("item", "owner", "size", "reach")
     )
     overlap_share = threshold / (1 + threshold)
-    needed = overlap_share * (F.col("small_size") + F.col("large_size"))
     as_small = entries.where(_at_least("reach", 2 * overlap_share * F.col("size")))
-    is_smaller = (F.col("small_size") < F.col("large_size")) | (
-        (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))
-    )
+    sizes = F.col("a.size") + F.col("b.size")
+    needed = overlap_share * sizes
+    is_smaller = F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner")
     return (
-        as_small.toDF("item", "small", "small_size", "small_reach")
-        .join(entries.toDF("item", "large", "large_size", "large_reach"), "item")
-        .where(is_smaller & _at_least("small_reach", needed) & _at_least("large_reach", needed))
-        .select("small", "large", (F.col("small_size") + F.col("large_size")).alias("sizes"))
+        match_sides(as_small, entries, "item")
+        .where(is_smaller & _at_least("a.reach", needed) & _at_least("b.reach", needed))
+        .select("a.owner", "b.owner", sizes)
+        .toDF("small", "large", "sizes")
         .distinct()
     )
 

@@ -62,6 +62,15 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def components(edges: Iterable[tuple]) -> list[tuple]:
+    """Each linked node with its component's least node and size, merging one edge at a time."""
+    groups = {}
+    for a, b in edges:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(merged, merged)
+    return [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query, and give the physical plan that adaptive execution ended with."""
     result.collect()

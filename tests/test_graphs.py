@@ -7,7 +7,7 @@ import pytest
 from storescan.operators import graphs
 from storescan.queries import stores
 from storescan.queries.shared_sql import SITE_PAGES, canonical, url_domain
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_rows, components, rows, run_sql
 
 
 def test_components_equal_merging_sets_one_edge_at_a_time(spark):
@@ -15,12 +15,8 @@ def test_components_equal_merging_sets_one_edge_at_a_time(spark):
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(170)]
     edges += [(1000 + n, 1001 + n) for n in range(400)]
     edges += [(2999, 2000 + n) for n in range(300)] * 2 + [(5000, 5000)]
-    groups = {}
-    for a, b in edges:
-        merged = groups.get(a, {a}) | groups.get(b, {b})
-        groups |= dict.fromkeys(merged, merged)
-    expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
-    assert_rows(graphs.connected_components(spark.createDataFrame(edges, "a int, b int")), expected)
+    found = graphs.connected_components(spark.createDataFrame(edges, "a int, b int"))
+    assert_rows(found, components(edges))
 
 
 def test_pointers_are_followed_along_long_chains_and_into_cycles(spark):

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from storescan.operators import relational
+from storescan.operators import relational, tiling
 from tests.comparing import assert_rows, final_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -67,14 +67,21 @@ def test_matches_across_owners_equal_a_double_loop(spark, tile_rows):
         for note in draw.choices(["x", "y", None], k=90)
     ] + [("alone", "a", "x")] * 3
     owned = spark.createDataFrame(given, "key string, owner string, note string")
-    matches = relational.match_across_owners(owned, "key", "owner", tile_rows)
+    matches = tiling.match_across_owners(owned, "key", "owner", tile_rows)
     expected = [a + b for a, b in product(given, given) if a[0] and a[0] == b[0] and a[1] < b[1]]
     assert_rows(matches.select(F.array("a.key", "a.owner", "a.note", "b.*")), zip(expected))
 
 
+def test_tiled_sides_meet_as_in_a_plain_join(spark):
+    a = spark.range(60).selectExpr("nullif(least(id % 9, 4), 0) AS key", "id")
+    b = spark.range(50).selectExpr("nullif(least(id % 7, 4), 1) AS key", "id")
+    matches = tiling.match_sides(a, b, "key", tile_rows=4).select("a.*", F.col("b.id").alias("b"))
+    assert rows(matches) == rows(a.join(b.toDF("key", "b"), "key"))
+
+
 def test_a_hot_keys_matches_are_spread_over_tasks(spark):
     owned = spark.range(1500).select(F.lit("hot").alias("key"), F.col("id").alias("owner"))
-    matches = relational.match_across_owners(owned, "key", "owner", tile_rows=16)
+    matches = tiling.match_across_owners(owned, "key", "owner", tile_rows=16)
     loads = [load for _, load in rows(matches.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 1500 * 1499 // 2
     assert max(loads) < sum(loads) / 3

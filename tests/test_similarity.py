@@ -1,13 +1,14 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storescan.operators.hamming import FREE_BITS, covering_masks, halved_masks, near_pairs
+from storescan.operators.hamming import FREE_BITS, NearSearch, covering_masks, halved_masks
 from storescan.operators.set_similarity import similar_sets
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, components, rows
 
 
 @settings(max_examples=2000, deadline=None, derandomize=True, database=None)
@@ -19,8 +20,18 @@ def test_some_mask_ignores_any_few_differing_bits(differing):
             assert any(mask & difference == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("limits", [(10_000, 10_000), (1, 10_000), (1, 1)], ids=str)
-def test_near_pairs_equal_a_double_loop_in_buckets_of_any_class(spark, limits):
+@pytest.mark.parametrize(
+    "search",
+    [
+        NearSearch(6),
+        NearSearch(6, small_bucket=1),
+        NearSearch(6, small_bucket=1, large_bucket=1),
+        NearSearch(6, small_bucket=1, crowded_cell=5),
+        NearSearch(6, crowded_cell=1),
+    ],
+    ids=["small buckets", "medium buckets", "large buckets", "some crowds", "only crowds"],
+)
+def test_near_pairs_and_families_equal_a_double_loop(spark, search):
     draw = random.Random(4)
     numbers = set()
     for bucket in (0, 1, -1, -(2**15)):
@@ -33,8 +44,15 @@ def test_near_pairs_equal_a_double_loop_in_buckets_of_any_class(spark, limits):
         for a, b in combinations(sorted(numbers), 2)
         if a >> FREE_BITS == b >> FREE_BITS and (a ^ b).bit_count() <= 6
     ]
-    found = near_pairs(spark.createDataFrame(zip(numbers), "bits bigint"), 6, *limits)
-    assert_rows(found, expected)
+    values = spark.createDataFrame(zip(numbers), "bits bigint")
+    assert_rows(search.pairs(values), expected)
+    assert_rows(search.families(values), components([pair[:2] for pair in expected]))
+
+
+def test_a_mass_of_near_copies_is_one_family_without_listing_its_billions_of_pairs(spark):
+    copies = [sum(1 << bit for bit in flips) for flips in combinations(range(FREE_BITS), 4)]
+    families = NearSearch(6).families(spark.createDataFrame(pa.table({"bits": copies})))
+    assert rows(families.groupBy("component", "size").count()) == [(15, len(copies), len(copies))]
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])

@@ -159,7 +159,10 @@ def _stream_crawl(warehouse: Warehouse, options: Options) -> None:
 def _query(warehouse: Warehouse, options: Options) -> None:
     """Run a ready-made query. It leaves the warehouse unchanged."""
     texts = dict(setting.partition("=")[::2] for setting in options.set)
-    settings = catalog.read_options(options.name, texts, _now(options))
+    now = _now(options)
+    settings = catalog.read_options(
+        options.name, texts, platform=options.platform, run_time=now, today=now.date()
+    )
     _deliver(catalog.QUERIES[options.name](warehouse.spark, options.warehouse, **settings), options)
 
 

@@ -102,7 +102,9 @@ def crawl_comparison(
     )
 
 
-def crawl_reach(manifest: DataFrame, records: DataFrame) -> DataFrame:
+def crawl_reach(
+    manifest: DataFrame, records: DataFrame, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Metadata records and estimated distinct addresses and domains, per crawl and overall.
 
     The overall row has a null `crawl_id`. Each archive is reduced to two HyperLogLog sketches,
@@ -114,7 +116,7 @@ def crawl_reach(manifest: DataFrame, records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.hll_sketch_agg("target_uri", _SKETCH_BITS).alias("urls"),
-            F.hll_sketch_agg(url_domain("target_uri"), _SKETCH_BITS).alias("domains"),
+            F.hll_sketch_agg(url_domain("target_uri", platform), _SKETCH_BITS).alias("domains"),
         )
     )
     own_and_overall = F.explode(F.array("crawl_id", F.lit(None)))
@@ -132,11 +134,13 @@ def crawl_reach(manifest: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def heavy_domains(records: DataFrame, share: float) -> DataFrame:
+def heavy_domains(
+    records: DataFrame, share: float, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The domains with at least `share` of the metadata records, and their record counts.
 
     Each task counts before the shuffle, so the heavier a domain, the less it costs.
     """
-    sites = with_domain(records.where(is_metadata()).select("target_uri"), "target_uri")
+    sites = with_domain(records.where(is_metadata()), "target_uri", "domain", platform)
     counts = sites.groupBy("domain").agg(F.count("*").alias("records"))
     return counts.where(F.col("records") / counts.agg(F.sum("records")).scalar() >= share)

@@ -11,6 +11,7 @@ from storescan.functions.numbers import is_success
 from storescan.functions.times import utc_date, utc_instant
 from storescan.operators.registry import is_eligible
 from storescan.operators.relational import lookup, with_membership
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 
 # The greatest age in days of each class of freshness.
 FRESHNESS_DAYS = {"day": 1, "week": 7, "month": 30}
@@ -64,7 +65,11 @@ def key_integrity(stores: DataFrame, queue: DataFrame, **referring: DataFrame) -
 
 
 def discovery_funnel(
-    staging: DataFrame, stores: DataFrame, queue: DataFrame, snapshots: DataFrame
+    staging: DataFrame,
+    stores: DataFrame,
+    queue: DataFrame,
+    snapshots: DataFrame,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """Per crawl, how many staged domains were eligible, then registered, queued and enriched."""
     ids = stores.select("store_id", canonical_domain("domain").alias("domain"))
@@ -76,7 +81,7 @@ def discovery_funnel(
         F.bool_or("enriched").alias("enriched"),
     )
     staged = staging.groupBy("crawl_id", canonical_domain("domain").alias("canonical")).agg(
-        F.bool_or(is_eligible()).alias("eligible")
+        F.bool_or(is_eligible(platform)).alias("eligible")
     )
     counts, reached = [F.count("*").alias("staged")], F.lit(True)
     for step in ("eligible", "registered", "queued", "enriched"):

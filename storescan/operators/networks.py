@@ -8,26 +8,29 @@ from storescan.operators.graphs import connected_components, follow_pointers, pa
 from storescan.operators.pages import with_domain
 from storescan.operators.relational import first_per_key, lookup, with_membership
 from storescan.operators.stacks import PIXEL, is_type
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 
 
-def domain_links(pages: DataFrame) -> DataFrame:
+def domain_links(pages: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:
     """The distinct links from a page's domain, `source`, to another domain, `target`."""
     links = pages.select(F.col("domain").alias("source"), F.explode_outer("link_urls").alias("url"))
     absolute = links.where(F.col("url").rlike("(?i)^https?://"))
-    targets = with_domain(absolute, "url", "target").select("source", "target")
+    targets = with_domain(absolute, "url", "target", platform).select("source", "target")
     return targets.where(F.col("source") != F.col("target")).distinct()
 
 
-def link_authority(pages: DataFrame, stores: DataFrame) -> DataFrame:
+def link_authority(
+    pages: DataFrame, stores: DataFrame, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Every linked domain's PageRank, the domains linking to it, and whether it is a store."""
-    ranks = page_rank(domain_links(pages)).toDF("domain", "authority", "linking_domains")
+    ranks = page_rank(domain_links(pages, platform)).toDF("domain", "authority", "linking_domains")
     registered = stores.select(canonical_domain("domain").alias("domain"))
     return with_membership(ranks, registered, "domain", "is_registered")
 
 
-def redirect_resolution(snapshots: DataFrame) -> DataFrame:
+def redirect_resolution(snapshots: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:
     """Where each domain whose latest fetch ended elsewhere finally leads, or that it loops."""
-    fetches = with_domain(snapshots, "final_url", "target").select(
+    fetches = with_domain(snapshots, "final_url", "target", platform).select(
         canonical_domain("domain").alias("node"), "snapshot_date", "target"
     )
     latest = first_per_key(fetches, ["node"], [F.desc("snapshot_date"), "target"])

@@ -77,13 +77,11 @@ def page_records(records: DataFrame) -> DataFrame:
     return pages.select("file_path", "record_no", *fields)
 
 
-def with_domain(
-    rows: DataFrame, url: str, name: str = "domain", platform: Platform = DEFAULT_PLATFORM
-) -> DataFrame:
+def with_domain(rows: DataFrame, url: str, name: str, platform: Platform) -> DataFrame:
     """The rows whose `url` column points at a store domain, with that domain as `name`."""
     return with_computed(rows, name, url_domain(url, platform)).where(F.isnotnull(name))
 
 
 def site_pages(records: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:
     """The `page_records` that have a store domain, with their `domain`."""
-    return with_domain(page_records(records), "page_uri", platform=platform)
+    return with_domain(page_records(records), "page_uri", "domain", platform)

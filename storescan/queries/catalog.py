@@ -31,13 +31,13 @@ def options_of(name: str) -> dict[str, object]:
     return {each.name: each.default for each in parameters if type(each.default) in _READERS}
 
 
-def read_options(name: str, texts: Mapping[str, str], run_time: datetime) -> dict[str, object]:
-    """A query's keyword arguments: the given texts, converted, and the clock if it needs one."""
+def read_options(name: str, texts: Mapping[str, str], **shared: object) -> dict[str, object]:
+    """A query's keyword arguments: the texts, converted, and those `shared` ones that it takes."""
     defaults = options_of(name)
     if unknown := sorted(texts.keys() - defaults.keys()):
         raise ValueError(f"{name} has no option {', '.join(unknown)}; it has {list(defaults)}")
-    clock = {"run_time": run_time, "today": run_time.date()}
-    options = {key: value for key, value in clock.items() if key in defaults}
+    taken = inspect.signature(QUERIES[name]).parameters
+    options = {key: value for key, value in shared.items() if key in taken}
     return options | {key: _READERS[type(defaults[key])](text) for key, text in texts.items()}
 
 

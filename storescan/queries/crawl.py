@@ -12,7 +12,7 @@ from storescan.operators import crawl_reports, detection, manifest, pages
 from storescan.operators.manifest import DEFAULT_CRAWL, FileSelection
 from storescan.plans.scan import scan_crawl
 from storescan.queries.inputs import RUN_TIME, read
-from storescan.signatures import FULL, SCRIPT_ONLY
+from storescan.signatures import DEFAULT_PLATFORM, FULL, SCRIPT_ONLY, Platform
 from storescan.sources.crawls import CrawlTables
 from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS, STAGING
 from storescan.sources.trial import empty_warehouse
@@ -60,31 +60,42 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_records(*read(spark, data_dir, RECORDS))
 
 
-def url_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_domains(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The store domain, if any, of every record's address."""
     (records,) = read(spark, data_dir, RECORDS)
-    return records.select("file_path", "record_no", url_domain("target_uri").alias("domain"))
+    domain = url_domain("target_uri", platform)
+    return records.select("file_path", "record_no", domain.alias("domain"))
 
 
-def page_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_detection(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Every storefront page with the first signature that gave it away."""
-    return detection.page_hits(*read(spark, data_dir, RECORDS))
+    return detection.page_hits(*read(spark, data_dir, RECORDS), platform)
 
 
-def page_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_signatures(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Every page with one flag per signature, to see why it was or was not a hit."""
-    return detection.page_signatures(*read(spark, data_dir, RECORDS))
+    return detection.page_signatures(*read(spark, data_dir, RECORDS), platform)
 
 
-def domain_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_evidence(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """How many pages of each storefront show each signature, to judge weak detections."""
-    evidence = detection.domain_evidence(*read(spark, data_dir, RECORDS))
+    evidence = detection.domain_evidence(*read(spark, data_dir, RECORDS), platform)
     return evidence.withColumnsRenamed(_EVIDENCE_COLUMNS)
 
 
-def file_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_hits(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The storefronts that each archive revealed, and by which methods."""
-    return detection.file_hits(*read(spark, data_dir, RECORDS))
+    return detection.file_hits(*read(spark, data_dir, RECORDS), platform)
 
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +103,12 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_reports.file_audit(*read(spark, data_dir, CRAWL_MANIFEST, RECORDS))
 
 
-def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_stats(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """What a full scan of each crawl would yield."""
     lines, records = read(spark, data_dir, CRAWL_MANIFEST, RECORDS)
-    return crawl_reports.scan_stats(lines, detection.page_hits(records))
+    return crawl_reports.scan_stats(lines, detection.page_hits(records, platform))
 
 
 def crawl_comparison(
@@ -103,20 +116,25 @@ def crawl_comparison(
     data_dir: str,
     old_crawl: str = DEFAULT_CRAWL,
     new_crawl: str = "CC-MAIN-2025-13",
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """Which domains joined or left the platform between two crawls, or were just not crawled."""
     tables = read(spark, data_dir, CRAWL_MANIFEST, RECORDS)
-    return crawl_reports.crawl_comparison(*tables, old_crawl, new_crawl)
+    return crawl_reports.crawl_comparison(*tables, old_crawl, new_crawl, platform)
 
 
-def approx_crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_crawl_reach(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Estimated distinct addresses and domains of each crawl and of all together."""
-    return crawl_reports.crawl_reach(*read(spark, data_dir, CRAWL_MANIFEST, RECORDS))
+    return crawl_reports.crawl_reach(*read(spark, data_dir, CRAWL_MANIFEST, RECORDS), platform)
 
 
-def approx_heavy_domains(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+def approx_heavy_domains(
+    spark: SparkSession, data_dir: str, share: float = 0.001, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The domains that take up at least this share of the crawled records."""
-    return crawl_reports.heavy_domains(*read(spark, data_dir, RECORDS), share)
+    return crawl_reports.heavy_domains(*read(spark, data_dir, RECORDS), share, platform)
 
 
 def scan_crawl_to_staging(
@@ -125,15 +143,20 @@ def scan_crawl_to_staging(
     crawl_id: str = DEFAULT_CRAWL,
     mode: str = FULL,
     run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The rows that a scan of one crawl appends to the staging log."""
     source, warehouse = CrawlTables(Warehouse(spark, data_dir)), empty_warehouse(spark)
-    scan_crawl(source, warehouse, crawl_id, mode=mode, run_time=run_time)
+    scan_crawl(source, warehouse, crawl_id, mode=mode, platform=platform, run_time=run_time)
     return warehouse.read(STAGING)
 
 
 def scan_script_only(
-    spark: SparkSession, data_dir: str, crawl_id: str = DEFAULT_CRAWL, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    crawl_id: str = DEFAULT_CRAWL,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The rows that the fast scan, which looks at script addresses alone, appends."""
-    return scan_crawl_to_staging(spark, data_dir, crawl_id, SCRIPT_ONLY, run_time)
+    return scan_crawl_to_staging(spark, data_dir, crawl_id, SCRIPT_ONLY, run_time, platform)

@@ -13,6 +13,7 @@ from storescan.plans.discover import discover
 from storescan.plans.reconcile import reconcile, repair_queue
 from storescan.plans.scan import LATEST
 from storescan.queries.inputs import RUN_TIME, TODAY, read
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.crawls import CrawlTables
 from storescan.sources.schemas import (
     CHANGES,
@@ -35,12 +36,17 @@ _REGISTRATION = ("source_crawl", "discovery_method", "is_active")
 
 
 def discover_stores(
-    spark: SparkSession, data_dir: str, crawl_id: str = LATEST, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    crawl_id: str = LATEST,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The registry after a whole discovery run, marking the stores that it added and queued."""
     trial = TrialWarehouse(spark, data_dir)
     source = CrawlTables(trial.original)
-    discover(source, trial, crawl_id, with_reconciliation=True, with_dedupe=True, run_time=run_time)
+    steps = {"with_reconciliation": True, "with_dedupe": True}
+    discover(source, trial, crawl_id, **steps, platform=platform, run_time=run_time)
     stores = with_membership(trial.read(STORES), trial.original.read(STORES), "domain", "was_known")
     stores = with_membership(stores, trial.written(QUEUE), "domain", "queued")
     is_new = (~F.col("was_known")).alias("is_new")
@@ -48,41 +54,53 @@ def discover_stores(
 
 
 def reconcile_registry(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The stores that reconciling the staging log adds to the registry."""
     trial = TrialWarehouse(spark, data_dir)
-    reconcile(trial, run_time=run_time)
+    reconcile(trial, platform=platform, run_time=run_time)
     added = trial.written(STORES)
     times = ("first_seen_at", "created_at", "updated_at")
     return added.select("store_id", "domain", *_REGISTRATION, "consecutive_failures", *times)
 
 
 def enqueue_new_stores(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The first fetches that reconciling the staging log adds to the queue."""
     trial = TrialWarehouse(spark, data_dir)
-    reconcile(trial, run_time=run_time)
+    reconcile(trial, platform=platform, run_time=run_time)
     set_by_workers = ("locked_by", "locked_at", "started_at", "completed_at", "last_error")
     return trial.written(QUEUE).drop(*set_by_workers)
 
 
 def new_store_events(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The notices by which a reconciliation tells other services of each crawl's new stores."""
     trial = TrialWarehouse(spark, data_dir)
-    reconcile(trial, announce=True, run_time=run_time)
+    reconcile(trial, announce=True, platform=platform, run_time=run_time)
     return trial.written(NEW_STORE_EVENTS)
 
 
 def reconcile_literal(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """What a reconciliation adds if it inserts once per domain and crawl, as plain SQL would."""
     trial = TrialWarehouse(spark, data_dir)
-    reconcile(trial, per_crawl=True, run_time=run_time)
+    reconcile(trial, per_crawl=True, platform=platform, run_time=run_time)
     added = with_membership(trial.written(STORES), trial.written(QUEUE), "domain", "queued")
     return added.select("store_id", "domain", "source_crawl", "queued")
 
@@ -113,10 +131,14 @@ def dedupe_registry_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_sighting_upsert(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    platform: Platform = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """The registry with the staged sightings merged in, and what happened to each row."""
-    merged = maintain.upsert_sightings(TrialWarehouse(spark, data_dir), run_time=run_time)
+    trial = TrialWarehouse(spark, data_dir)
+    merged = maintain.upsert_sightings(trial, platform=platform, run_time=run_time)
     return merged.rows.select("store_id", "domain", "last_seen_at", "updated_at", "action")
 
 
@@ -141,9 +163,11 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.partition_sizes(warehouse, layouts)
 
 
-def staging_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_triage(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """For every staged row, whether reconciliation would use it and, if not, why."""
-    return registry.staging_triage(*read(spark, data_dir, STAGING, STORES))
+    return registry.staging_triage(*read(spark, data_dir, STAGING, STORES), platform)
 
 
 def registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +192,12 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.key_integrity(warehouse.read(STORES), warehouse.read(QUEUE), **referring)
 
 
-def discovery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovery_funnel(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """How far each crawl's staged domains got on their way to a first snapshot."""
-    return monitoring.discovery_funnel(*read(spark, data_dir, STAGING, STORES, QUEUE, SNAPSHOTS))
+    tables = read(spark, data_dir, STAGING, STORES, QUEUE, SNAPSHOTS)
+    return monitoring.discovery_funnel(*tables, platform)
 
 
 def queue_monitor(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -10,6 +10,7 @@ from storescan.operators.pages import site_pages
 from storescan.plans.derive import refresh_search_cache
 from storescan.plans.views import register_view
 from storescan.queries.inputs import RUN_TIME, TODAY, read
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.schemas import (
     CHANGES,
     DETECTIONS,
@@ -72,12 +73,16 @@ def shared_tracker_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.tracker_networks(*read(spark, data_dir, DETECTIONS))
 
 
-def store_link_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_link_authority(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The authority of stores and other sites, by PageRank over the links between domains."""
     records, stores = read(spark, data_dir, RECORDS, STORES)
-    return networks.link_authority(site_pages(records), stores)
+    return networks.link_authority(site_pages(records, platform), stores, platform)
 
 
-def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def redirect_resolution(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """The domain at which each redirecting store ends up."""
-    return networks.redirect_resolution(*read(spark, data_dir, SNAPSHOTS))
+    return networks.redirect_resolution(*read(spark, data_dir, SNAPSHOTS), platform)

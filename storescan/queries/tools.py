@@ -10,6 +10,7 @@ from storescan.operators.pages import site_pages
 from storescan.plans.derive import log_tool_changes
 from storescan.plans.views import register_view
 from storescan.queries.inputs import TODAY, read
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.schemas import (
     APP_DEFINITIONS,
     CHANGES,
@@ -79,7 +80,9 @@ def frequent_app_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_trends.frequent_app_bundles(*read(spark, data_dir, DETECTIONS))
 
 
-def crawl_tool_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_tool_detection(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
     """Which crawled domains load which tools' scripts.
 
     The patterns are those that past detections matched, and those of the pixel and app
@@ -90,4 +93,4 @@ def crawl_tool_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     definitions = (PIXEL_DEFINITIONS, APP_DEFINITIONS)
     if all(map(warehouse.has, definitions)):
         catalog = catalog.union(tool_scripts.defined_patterns(*map(warehouse.read, definitions)))
-    return tool_scripts.tools_on_pages(site_pages(warehouse.read(RECORDS)), catalog)
+    return tool_scripts.tools_on_pages(site_pages(warehouse.read(RECORDS), platform), catalog)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from storescan.sources.archives import relative_path
 from storescan.sources.layout import Layout
@@ -17,8 +18,10 @@ def arriving_rows(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that are, or come to be, in a folder."""
-    reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Spark puts a partition column last once it sees one, which it cannot in an empty folder.
+    schema = StructType(sorted(layout.stored_schema, key=lambda c: c.name == layout.day_column))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(layout.columns)
 
 
 def arriving_archives(

@@ -55,6 +55,13 @@ def test_a_crawl_can_be_loaded_or_followed(storescan, warehouse, crawl_root):
     assert values(warehouse.read(schemas.QUEUE), "domain") == [f"{n}.example" for n in "abc"]
 
 
+def test_queries_look_for_the_chosen_platform(storescan, crawl_root, capsys):
+    storescan("load-crawl", crawl_root)
+    for platform, is_found in (("vendrel.example", True), ("cartwheel.test", False)):
+        storescan("query", "page_detection", "--platform", platform)
+        assert ("a.example" in capsys.readouterr().out) == is_found
+
+
 def test_ingested_rows_reach_a_registry_that_has_gained_a_column(storescan, tmp_path, capsys):
     row = {"domain": "WWW.New.example", "crawl_id": "c", "discovery_method": "m", "confidence": 1}
     storescan("create-tables")

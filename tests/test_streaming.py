@@ -115,6 +115,20 @@ def test_a_change_raises_one_alert_however_often_it_arrives(feed, trial, awkward
     assert_matches_sql(alerts, awkward_dir, monitors_sql.PRICE_ALERTS)
 
 
+def test_a_stream_can_follow_a_partitioned_table_that_starts_empty(spark, warehouse, table):
+    snapshots = warehouse.table(schemas.SNAPSHOTS)
+    stream = arriving_rows(spark, snapshots.location, schemas.SNAPSHOTS)
+    query = monitors.track_latest_snapshots(stream, warehouse).start()
+    try:
+        query.processAllAvailable()
+        snapshots.append(table(schemas.SNAPSHOTS, {"http_status": 200}))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    latest = warehouse.read(schemas.LATEST_SNAPSHOTS)
+    assert rows(latest, "snapshot_date", "http_status") == [(TODAY, 200)]
+
+
 @pytest.mark.parametrize("stateful", [False, True])
 def test_batches_can_split_skewed_joins(spark, warehouse, tmp_path, stateful):
     for name in "ab":

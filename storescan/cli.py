@@ -15,7 +15,7 @@ from storescan.plans.discover import discover
 from storescan.plans.reconcile import reconcile, repair_queue
 from storescan.plans.reporting import log
 from storescan.plans.scan import LATEST, resolve_crawl
-from storescan.plans.views import register_all
+from storescan.plans.views import run_sql
 from storescan.queries import catalog
 from storescan.session import build_session
 from storescan.signatures import DEFAULT_PLATFORM_DOMAIN, FULL, Platform
@@ -168,8 +168,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """Run a Spark SQL query over the tables and the analytical views."""
-    register_all(warehouse, _now(options).date())
-    _deliver(warehouse.spark.sql(options.statement), options)
+    _deliver(run_sql(warehouse, options.statement, _now(options).date()), options)
 
 
 def _now(options: Options) -> datetime:

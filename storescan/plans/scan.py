@@ -69,9 +69,8 @@ def scan_crawl(
     with (
         materialized(select_files(ordered_paths(source.manifest(crawl_id)), selection)) as files,
         materialized(findings(source.records(files, platform.marker), platform)) as found,
+        materialized(staging_rows(found.dropna(subset="method"), files, platform)) as discoveries,
     ):
-        hits = found.where(F.isnotnull("method"))
-        discoveries = staging_rows(hits, files, platform)
         totals = _totals(files, found, discoveries).first()
         if totals["domains"]:
             staging.append(discoveries, run_time)

@@ -1,5 +1,6 @@
 """Offering the warehouse's tables and analytical views to `spark.sql`."""
 
+import re
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
@@ -50,12 +51,12 @@ def register_view(warehouse: Warehouse, name: str, today: date | None = None) ->
     return warehouse.spark.table(name)
 
 
-def register_all(warehouse: Warehouse, today: date | None = None) -> list[str]:
-    """Register every table that the warehouse has and every view that those tables allow."""
-    tables = [name for name, layout in TABLES.items() if warehouse.has(layout)]
-    for name in tables:
-        warehouse.read(TABLES[name]).createOrReplaceTempView(name)
-    views = [name for name, view in VIEWS.items() if all(t.name in tables for t in view.inputs)]
-    for name in views:
+def run_sql(warehouse: Warehouse, statement: str, today: date | None = None) -> DataFrame:
+    """Run Spark SQL over the tables and `VIEWS`. Only those that it names are opened."""
+    named = set(re.findall(r"\w+", statement.lower()))
+    for name in named & TABLES.keys():
+        if warehouse.has(TABLES[name]):
+            warehouse.read(TABLES[name]).createOrReplaceTempView(name)
+    for name in named & VIEWS.keys():
         register_view(warehouse, name, today)
-    return tables + views
+    return warehouse.spark.sql(statement)

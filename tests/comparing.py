@@ -28,6 +28,10 @@ def _sort_key(value: object) -> tuple:
     return (1, float(f"{value:.9g}") if isinstance(value, float) else value)
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return [_plain(row) for row in zip(*(column.to_pylist() for column in table.columns))]
 
@@ -36,8 +40,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples."""
     if columns:
         result = result.select(list(columns))
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(_tuples(table), key=_sort_key)
+    return sorted(_tuples(_arrow(result)), key=_sort_key)
 
 
 def values(result: DataFrame, column: str) -> list:
@@ -86,14 +89,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
         database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same column names, column types and rows as the SQL gives."""
-    found, expected = result.toArrow(), run_sql(data_dir, sql)
+    found, expected = _arrow(result), run_sql(data_dir, sql)
     assert found.column_names == expected.column_names, found.column_names
     kinds = [[column.type.id for column in table.schema] for table in (found, expected)]
     assert kinds[0] == kinds[1], f"found {found.schema.types}, expected {expected.schema.types}"

@@ -1,4 +1,6 @@
-"""Every query that SQL can state gives the same rows as DuckDB, on sample and awkward tables."""
+"""Every query that SQL can state gives the same rows as DuckDB: on sample, awkward and no data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,19 +16,38 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """Runs the selected queries a few at a time, since on small tables they mostly wait."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    )
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+def test_query_matches_its_sql(results, folder, name):
+    assert_matches_sql(results[name].result(), folder, SQL[name])
 
 
 def test_the_tables_give_every_query_something_to_find(data_dir):
     assert [name for name, sql in SQL.items() if not run_sql(data_dir, sql).num_rows] == []
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, empty_dir, SQL[name])
-    else:
-        assert result.collect() == ([(None, 0, 0, 0)] if name == "approx_crawl_reach" else [])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
+    expected = [(None, 0, 0, 0)] if name == "approx_crawl_reach" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected

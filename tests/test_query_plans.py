@@ -7,14 +7,27 @@ import pytest
 from storescan.plans.load import load_tables
 from storescan.queries import crawl, products, stores, tools
 from storescan.queries.catalog import QUERIES
-from storescan.sources import schemas
+from storescan.sources import schemas, scratch
 from storescan.sources.warehouse import Warehouse
 from tests.comparing import final_plan
 
 
-@pytest.fixture(autouse=True)
-def full_detail(settings):
+@pytest.fixture
+def plans_of(spark, settings, monkeypatch):
+    """Runs a query and gives the plans of all its stored steps and of its result, as one text."""
     settings({"spark.sql.maxMetadataStringLength": "2000"})
+    steps, store = [], scratch._store
+
+    def store_and_note(rows, folder):
+        steps.append(final_plan(rows))
+        return store(rows, folder)
+
+    def run(query, folder: str) -> str:
+        last = final_plan(query(spark, folder))
+        return "\n".join([*steps, last])
+
+    monkeypatch.setattr(scratch, "_store", store_and_note)
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -27,18 +40,26 @@ def loaded_dir(spark, tiny_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", [crawl.page_records, crawl.page_detection, crawl.page_signatures])
-def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, tiny_dir, query):
-    plan = final_plan(query(spark, tiny_dir))
+def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(plans_of, tiny_dir, query):
+    plan = plans_of(query, tiny_dir)
     assert plan.count("parseJson") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [crawl.scan_crawl_to_staging, crawl.scan_stats, tools.crawl_tool_detection],
+)
+def test_jobs_of_several_steps_read_the_records_once(plans_of, tiny_dir, query):
+    assert plans_of(query, tiny_dir).count("/wat_records.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [crawl.file_audit, crawl.url_domains, crawl.approx_crawl_reach, crawl.approx_heavy_domains],
 )
-def test_bodies_are_not_read_where_they_are_not_needed(spark, tiny_dir, query):
-    assert "body" not in final_plan(query(spark, tiny_dir))
+def test_bodies_are_not_read_where_they_are_not_needed(plans_of, tiny_dir, query):
+    assert "body" not in plans_of(query, tiny_dir)
 
 
 @pytest.mark.parametrize(
@@ -50,8 +71,8 @@ def test_bodies_are_not_read_where_they_are_not_needed(spark, tiny_dir, query):
         (stores.store_change_velocity, "change_date"),
     ],
 )
-def test_date_filters_skip_partitions(spark, loaded_dir, query, column):
-    plan = final_plan(query(spark, loaded_dir))
+def test_date_filters_skip_partitions(plans_of, loaded_dir, query, column):
+    plan = plans_of(query, loaded_dir)
     assert re.search(rf"PartitionFilters: \[[^\]]*{column}#\d+ >?= 2025", plan)
 
 
@@ -64,8 +85,8 @@ def test_date_filters_skip_partitions(spark, loaded_dir, query, column):
         (tools.stores_using_all, "detections"),
     ],
 )
-def test_views_scan_their_large_table_once(spark, tiny_dir, query, table):
-    assert final_plan(query(spark, tiny_dir)).count(f"/{table}.parquet") == 1
+def test_views_scan_their_large_table_once(plans_of, tiny_dir, query, table):
+    assert plans_of(query, tiny_dir).count(f"/{table}.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -74,6 +95,8 @@ def test_views_scan_their_large_table_once(spark, tiny_dir, query, table):
         "similar_products",
         "store_image_overlap",
         "near_duplicate_images",
+        "approx_similar_stores",
+        "registry_duplicates",
         "crawl_tool_detection",
         "frequent_app_bundles",
         "tool_usage_daily",
@@ -81,8 +104,8 @@ def test_views_scan_their_large_table_once(spark, tiny_dir, query, table):
         "registry_freshness",
     ],
 )
-def test_joins_have_keys_and_windows_have_partitions(spark, tiny_dir, settings, name):
+def test_joins_have_keys_and_windows_have_partitions(plans_of, tiny_dir, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = final_plan(QUERIES[name](spark, tiny_dir))
+    plan = plans_of(QUERIES[name], tiny_dir)
     assert not re.search("CartesianProduct|NestedLoop", plan)
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)

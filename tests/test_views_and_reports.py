@@ -1,8 +1,9 @@
 import pytest
 
 from storescan.operators import changes, snapshots, stacks, tool_scripts
-from storescan.plans.views import VIEWS, register_all
+from storescan.plans.views import VIEWS, run_sql
 from storescan.queries import products, tools
+from storescan.queries.catalog import QUERIES
 from storescan.sources import schemas
 from storescan.sources.schemas import CHANGES, DETECTIONS, FETCH_STATE, SNAPSHOTS, STORES, WATCHED
 from storescan.sources.warehouse import Warehouse
@@ -14,11 +15,17 @@ def active(*names: str) -> list[dict]:
     return [{"store_id": name, "domain": name, "is_active": True} for name in names]
 
 
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_answers_in_sql_as_its_query_does(spark, tiny_dir, name):
+    spark.catalog.dropTempView(name)
+    in_sql = run_sql(Warehouse(spark, tiny_dir), f"SELECT * FROM {name.upper()}", TODAY)
+    assert rows(in_sql) == rows(QUERIES[name](spark, tiny_dir))
+
+
 def test_tables_and_views_can_be_joined_in_sql(spark, tiny_dir):
-    assert set(VIEWS) <= set(register_all(Warehouse(spark, tiny_dir), TODAY))
-    unlisted = "SELECT * FROM stores ANTI JOIN store_tech_stack USING (store_id) WHERE is_active"
-    assert spark.sql(unlisted).isEmpty()
-    assert spark.table("store_latest").count() == spark.table("stores").count()
+    unlisted = "SELECT DISTINCT is_active FROM stores ANTI JOIN store_tech_stack USING (store_id)"
+    states = values(run_sql(Warehouse(spark, tiny_dir), unlisted), "is_active")
+    assert states and not any(states)
 
 
 @pytest.mark.parametrize(

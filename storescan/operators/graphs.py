@@ -49,15 +49,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` picks the first among itself and its neighbours, and follows that one's pick."""
+    """Each `node` asks its first neighbour for the first node it sees, so a star merges at once."""
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
 
-    best_end = F.least(ranked("a"), ranked("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
-    picks = ends.groupBy("node").agg(F.min("best")["node"].alias("pick"))
-    return lookup(picks, picks.toDF("pick", "leader"), ["pick"]).select("node", "leader")
+    other_end = F.when(F.col("node") == F.col("a"), ranked("b")).otherwise(ranked("a"))
+    firsts = (
+        edges.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.min(other_end).alias("first"))
+    )
+    questions = firsts.select("node", "first.node").toDF("node", "asked")
+    answers = firsts.select("node", F.least("first", ranked("node"))["node"])
+    return lookup(questions, answers.toDF("asked", "leader"), ["asked"]).select("node", "leader")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

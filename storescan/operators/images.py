@@ -16,7 +16,8 @@ SIMILAR_CATALOGS = 0.5
 def _latest_hashed(images: DataFrame) -> DataFrame:
     """The hashed images of the table's latest date, which is looked up first to prune the scan."""
     latest = images.agg(F.max("snapshot_date")).first()[0]
-    return images.where((F.col("snapshot_date") == F.lit(latest)) & F.isnotnull("phash"))
+    hashed = images.where((F.col("snapshot_date") == F.lit(latest)) & F.isnotnull("phash"))
+    return hashed.select("phash", "domain", "product_handle", "product_title", "image_url")
 
 
 def similar_products(images: DataFrame) -> DataFrame:
@@ -25,10 +26,7 @@ def similar_products(images: DataFrame) -> DataFrame:
     The result grows with the square of the stores that share a hash. `shared_images` says the
     same in one row per image.
     """
-    shown = _latest_hashed(images).select(
-        "phash", "domain", "product_handle", "product_title", "image_url"
-    )
-    return match_across_owners(shown, "phash", "domain").select(
+    return match_across_owners(_latest_hashed(images), "phash", "domain").select(
         F.col("a.domain").alias("domain_a"),
         F.col("a.product_handle").alias("product_a"),
         F.col("a.product_title").alias("title_a"),
@@ -43,9 +41,7 @@ def similar_products(images: DataFrame) -> DataFrame:
 
 def shared_images(images: DataFrame) -> DataFrame:
     """Each image of the latest date that other domains show too, with the size of its group."""
-    shown = _latest_hashed(images).select(
-        "phash", "domain", "product_handle", "product_title", "image_url"
-    )
+    shown = _latest_hashed(images)
     groups = shown.groupBy("phash").agg(
         F.count_distinct("domain").alias("domains"), F.count("*").alias("images")
     )
@@ -54,7 +50,7 @@ def shared_images(images: DataFrame) -> DataFrame:
 
 def image_overlap(images: DataFrame) -> DataFrame:
     """For two domains that share a hash on the latest date: how much imagery they share."""
-    hashes = _latest_hashed(images).select("phash", "domain").distinct()
+    hashes = materialize(_latest_hashed(images).select("phash", "domain").distinct())
     sizes = hashes.groupBy("domain").count()
     overlap = (
         match_across_owners(hashes, "phash", "domain")

@@ -9,6 +9,7 @@ from storescan.operators.pages import with_domain
 from storescan.operators.relational import first_per_key, lookup, with_membership
 from storescan.operators.stacks import PIXEL, is_type
 from storescan.signatures import DEFAULT_PLATFORM, Platform
+from storescan.sources.scratch import materialize
 
 
 def domain_links(pages: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:
@@ -45,7 +46,7 @@ def tracker_networks(detections: DataFrame) -> DataFrame:
     linking all of them, with as many edges as there are uses.
     """
     account = ["entity_id", "entity_identifier"]
-    uses = (
+    uses = materialize(
         detections.where(is_type(PIXEL) & (F.col("entity_identifier") != ""))
         .select("store_id", *account)
         .distinct()

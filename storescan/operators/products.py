@@ -16,8 +16,16 @@ from storescan.functions.numbers import nan_as_null
 from storescan.functions.text import words
 from storescan.functions.times import utc_date
 from storescan.operators.changes import PRICE_CHANGE
-from storescan.operators.relational import exact_median, lookup, median_bounds, with_computed
+from storescan.operators.relational import (
+    TIGHT_BOUNDS_ROWS,
+    exact_median,
+    lookup,
+    median_bounds,
+    narrow_to,
+    with_computed,
+)
 from storescan.operators.snapshots import STORE_DAY, current_rows
+from storescan.sources.scratch import materialize
 
 NEW_ARRIVAL_DAYS = 30
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
@@ -98,12 +106,13 @@ def _product_states(products: DataFrame) -> DataFrame:
 
 
 def catalog_summaries(products: DataFrame) -> DataFrame:
-    """Per store and date: the catalog's size, prices with an exact median, stock and arrivals."""
-    states = _product_states(products)
-    bounds = states.groupBy(STORE_DAY).agg(median_bounds("price").alias("middle"))
+    """Per store and date: the catalog's size, prices with an exact median, stock and arrivals.
+
+    Only the large catalogs are aggregated a second time, to settle their medians.
+    """
     is_new = utc_date("created_at") >= F.date_sub("snapshot_date", NEW_ARRIVAL_DAYS)
-    return (
-        lookup(states, bounds, STORE_DAY)
+    summaries = materialize(
+        _product_states(products)
         .groupBy(STORE_DAY)
         .agg(
             F.min("domain").alias("domain"),
@@ -112,12 +121,22 @@ def catalog_summaries(products: DataFrame) -> DataFrame:
             F.min("price").alias("price_min"),
             F.max("top_price").alias("price_max"),
             F.avg("price").alias("price_avg"),
-            exact_median("price", "middle").alias("price_median"),
             F.count_if("in_stock").alias("in_stock_count"),
             F.count_if(~F.col("in_stock")).alias("out_of_stock_count"),
             F.count_if(is_new).alias("new_arrivals_count"),
+            median_bounds("price").alias("middle"),
         )
     )
+    large = summaries.where(F.col("total_products") > TIGHT_BOUNDS_ROWS)
+    prices = _product_states(narrow_to(products, large, *STORE_DAY))
+    settled = (
+        lookup(prices, large.select(*STORE_DAY, "middle"), STORE_DAY, "inner")
+        .groupBy(STORE_DAY)
+        .agg(exact_median("price", "middle").alias("price_median"))
+    )
+    median = F.coalesce("price_median", F.col("middle")[0] / 2 + F.col("middle")[1] / 2)
+    completed = summaries.join(settled, STORE_DAY, "left").withColumn("price_median", median)
+    return completed.drop("middle")
 
 
 def product_changes(products: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from storescan.sources.scratch import materialize
 
 MOST_BROADCAST_KEYS = 4_000_000
 MEDIAN_ACCURACY = 10_000
+TIGHT_BOUNDS_ROWS = MEDIAN_ACCURACY // 5
 
 Order = Sequence[Column | str]
 
@@ -108,7 +109,10 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 
 
 def median_bounds(value: str) -> Column:
-    """An aggregate: two values, close in rank, between which a group's middle values lie."""
+    """An aggregate: two values, close in rank, between which a group's middle values lie.
+
+    In a group of up to `TIGHT_BOUNDS_ROWS` values they are the middle values themselves.
+    """
     margin = 2 / MEDIAN_ACCURACY
     return F.percentile_approx(value, [0.5 - margin, 0.5 + margin], MEDIAN_ACCURACY)
 

@@ -36,7 +36,7 @@ def _pieces(text: str, length: Column) -> Column:
 
 def _anchored(catalog: DataFrame) -> DataFrame:
     """The lower-cased patterns, each with an `anchor`: the piece that fewest others share."""
-    patterns = catalog.select("entity_id", F.lower("pattern").alias("pattern"))
+    patterns = materialize(catalog.select("entity_id", F.lower("pattern").alias("pattern")))
     length = F.least(F.length("pattern"), F.lit(ANCHOR_LENGTH))
     pieces = patterns.withColumn("anchor", F.explode(_pieces("pattern", length)))
     return (

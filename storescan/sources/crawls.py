@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storescan.operators.relational import narrow_to
 from storescan.sources.archives import read_archives
 from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS
+from storescan.sources.scratch import materialize
 from storescan.sources.warehouse import Warehouse
 
 # Common Crawl's names for its list of crawls and for each crawl's list of WAT archives.
@@ -50,11 +51,12 @@ class CrawlFiles:
     def manifest(self, crawl_id: str) -> DataFrame:
         path = f"{self.root}/{MANIFEST_FILE.format(crawl_id=crawl_id)}"
         # A gzip file is read from start to end by one task, so rising ids follow its lines.
-        return self.spark.read.text(path, lineSep="\n").select(
+        lines = self.spark.read.text(path, lineSep="\n").select(
             F.lit(crawl_id).alias("crawl_id"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
+        return materialize(lines)
 
     def records(self, files: DataFrame, marker: str = "") -> DataFrame:
         return read_archives(files, self.root, self.tasks, marker)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -19,6 +20,14 @@ def test_components_equal_merging_sets_one_edge_at_a_time(spark):
     assert_rows(found, components(edges))
 
 
+def test_a_hub_and_all_its_leaves_merge_in_one_pass(spark):
+    star = spark.range(1, 20_000).selectExpr("id AS a", "0L AS b")
+    with patch.object(graphs, "_leaders", wraps=graphs._leaders) as passes:
+        found = graphs.connected_components(star)
+    assert rows(found.drop("node").distinct()) == [(0, 20_000)]
+    assert passes.call_count == 1
+
+
 def test_pointers_are_followed_along_long_chains_and_into_cycles(spark):
     pointers = {node: node + 1 for node in range(70)} | dict.fromkeys(range(200, 230), 5)
     pointers |= {100: 101, 101: 102, 102: 100, 103: 100, 104: 103, 110: 111, 111: 110}

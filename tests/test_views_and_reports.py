@@ -1,6 +1,11 @@
+import random
+import statistics
+
 import pytest
 
 from storescan.operators import changes, snapshots, stacks, tool_scripts
+from storescan.operators.products import catalog_summaries
+from storescan.operators.relational import TIGHT_BOUNDS_ROWS
 from storescan.plans.views import VIEWS, run_sql
 from storescan.queries import products, tools
 from storescan.queries.catalog import QUERIES
@@ -73,6 +78,20 @@ def test_cadence_follows_the_last_months_changes_unless_a_store_is_watched(table
     ]
 
 
+def test_catalog_medians_are_exact_at_any_size(table):
+    draw = random.Random(9)
+    sizes = [*range(1, 40), *range(TIGHT_BOUNDS_ROWS - 3, TIGHT_BOUNDS_ROWS + 3), 30_000]
+    prices = {str(size): [draw.uniform(0, 100) for _ in range(size)] for size in sizes}
+    listed = [
+        {"store_id": store, "product_id": str(number), "price_min": price}
+        for store in prices
+        for number, price in enumerate(prices[store])
+    ]
+    summaries = catalog_summaries(table(schemas.PRODUCTS, *listed).repartition(8))
+    found = dict(rows(summaries, "store_id", "price_median"))
+    assert found == {store: statistics.median(prices[store]) for store in prices}
+
+
 def test_the_uk_flag_does_not_count_for_other_countries(table):
     fetches = table(
         SNAPSHOTS,

@@ -46,7 +46,10 @@ def covering_masks(bits: Sequence[int], distance: int) -> list[int]:
 
 
 def halved_masks(distance: int) -> list[int]:
-    """Fewer, less selective masks: close values are about twice as close in one of two parts."""
+    """Fewer but less selective masks, each over one half of the bits.
+
+    One half holds at most half of the differing bits, and a smaller distance needs fewer masks.
+    """
     low_distance = distance // 2
     cut = FREE_BITS * (low_distance + 1) // (distance + 1)
     high = covering_masks(range(cut, FREE_BITS), distance - low_distance - 1)

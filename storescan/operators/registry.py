@@ -132,15 +132,22 @@ def first_fetch_items(stores: DataFrame, run_time: datetime, id_from: str = "dom
     )
 
 
-def new_store_notices(
-    new: DataFrame, store_count: int, domains_per_notice: int = DOMAINS_PER_NOTICE
-) -> DataFrame:
-    """Per `crawl_id`, the sorted `domains` of the `store_count` new stores and how many they are.
+def unannounced_stores(new: DataFrame, stores: DataFrame, notices: DataFrame) -> DataFrame:
+    """The `new` stores, and any others that discovery has registered since the latest notice."""
+    since = notices.agg(F.max("emitted_at")).scalar()
+    discovered = stores.where(F.col("discovery_method") == DISCOVERY_METHOD)
+    missed = discovered.where((F.col("created_at") > since) & F.isnotnull("source_crawl"))
+    columns = ["source_crawl", "domain"]
+    return new.select(columns).union(missed.select(columns)).distinct()
+
+
+def new_store_notices(new: DataFrame, domains_per_notice: int = DOMAINS_PER_NOTICE) -> DataFrame:
+    """Per `crawl_id`, the sorted `domains` of the new stores and their `store_count`.
 
     A notice is one row, so a crawl with more than `domains_per_notice` new stores continues in
     further notices. No domain is left out.
     """
-    if store_count <= domains_per_notice:
+    if new.count() <= domains_per_notice:
         placed = new.withColumn("position", F.lit(0))
     else:
         placed = number_rows(new, ["source_crawl"], ["domain"], "position")

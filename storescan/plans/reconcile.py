@@ -40,8 +40,9 @@ def reconcile(
     The queue is written first. If the job stops between the writes, the next run finds the same
     stores still new and their items already open, so no store is lost, doubled or left unqueued.
 
-    `announce` appends a notice per crawl once the stores are written. `per_crawl` inserts a domain
-    once for each crawl that staged it, as a plain SQL insert would, for migration checks.
+    `announce` appends a notice per crawl once the stores are written. It also covers stores that
+    were registered since the last notice by a run that stopped or did not announce. `per_crawl`
+    inserts a domain once for each crawl that staged it, as plain SQL would, for migration checks.
     """
     run_time = utc_instant(run_time)
     stores, queue = warehouse.table(STORES), warehouse.table(QUEUE)
@@ -54,11 +55,17 @@ def reconcile(
         if report.stores_added:
             stores.append(registry.registry_rows(new, run_time), run_time)
         if announce:
-            notices = registry.new_store_notices(new, report.stores_added)
-            warehouse.table(NEW_STORE_EVENTS).append(notices, run_time)
+            _announce(warehouse, new, run_time)
     return reported(report)
 
 
+def _announce(warehouse: Warehouse, new: DataFrame, run_time: datetime) -> None:
+    notices = warehouse.table(NEW_STORE_EVENTS)
+    unannounced = registry.unannounced_stores(new, warehouse.read(STORES), notices.read())
+    with materialized(unannounced) as stores:
+        notices.append(registry.new_store_notices(stores), run_time)
+
+
 def repair_queue(warehouse: Warehouse, *, run_time: datetime | None = None) -> RepairReport:
     """Queue a first fetch for the active stores that never had one, queued or done."""
     run_time = utc_instant(run_time)

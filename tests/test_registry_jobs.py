@@ -77,12 +77,20 @@ def test_a_stop_at_either_write_is_made_good_by_the_next_run(warehouse, fill, mo
     assert rows(warehouse.read(NEW_STORE_EVENTS)) == [("x", ("new.example",), 1, NOW)]
 
 
+def test_a_notice_catches_up_on_stores_registered_since_the_last_one(warehouse, fill):
+    for domain, age, announce in (("a.test", 2, True), ("b.test", 1, False), ("c.test", 0, True)):
+        fill(STAGING, {"domain": domain})
+        reconcile(warehouse, announce=announce, run_time=hours_ago(age))
+    notices = values(warehouse.read(NEW_STORE_EVENTS), "domains")
+    assert notices == [("a.test",), ("b.test", "c.test")]
+
+
 def test_a_large_crawl_is_announced_in_several_notices_without_loss(spark):
     new = spark.createDataFrame(
         [("big", letter) for letter in "gfedcba"] + [("small", "z")],
         "source_crawl string, domain string",
     )
-    assert rows(new_store_notices(new, store_count=8, domains_per_notice=3)) == [
+    assert rows(new_store_notices(new, domains_per_notice=3)) == [
         ("big", ("a", "b", "c"), 3),
         ("big", ("d", "e", "f"), 3),
         ("big", ("g",), 1),

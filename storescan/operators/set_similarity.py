@@ -1,4 +1,6 @@
-"""An exact search for owners whose sets of items are alike."""
+"""A search for owners whose sets of items are alike."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,19 +9,30 @@ from storescan.operators.relational import lookup
 from storescan.operators.tiling import match_across_owners, match_sides, shuffle_partitions
 from storescan.sources.scratch import materialize
 
+CROWDED_ITEM = 256
+MISS_RATE = 0.02
+
+_HASHES_PER_BAND = 3
 _SLACK = 1e-9
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, crowded_item: int = CROWDED_ITEM
+) -> DataFrame:
     """For rows of `owner` and `item`: `owner_a`, `owner_b` and a `jaccard` of at least `threshold`.
 
-    Owners with equal sets are searched for as one and paired up at the end.
+    Every pair and similarity given is exact. Owners with equal sets are searched for as one and
+    always paired. Another pair can be missed, at the `MISS_RATE` at worst, only if even its
+    rarest shared items are among the rarest of more than `crowded_item` sets.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
     members = materialize(members.select("owner", "item").distinct())
     owners = materialize(_with_representatives(members))
     distinct_sets = owners.where(F.col("owner") == F.col("representative")).select("owner", "size")
-    items = lookup(members, distinct_sets, ["owner"], "inner")
-    alike = _verified(_candidates(items, threshold), members, threshold)
+    rare = _rare_items(lookup(members, distinct_sets, ["owner"], "inner"), threshold)
+    keyed = _with_meeting_keys(rare, members, threshold, crowded_item)
+    alike = _verified(_candidates(keyed, threshold), members, threshold)
 
     copies = owners.select("representative", "owner")
     unequal = (
@@ -41,12 +54,13 @@ def _with_representatives(members: DataFrame) -> DataFrame:
     return lookup(sets, least, ["size", "digest"], "inner").drop("digest")
 
 
-def _candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a `small` and a `large` set that share an item rare enough for them to be alike.
+def _rare_items(items: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest items, of which any similar set must hold one.
 
-    Two sets can share only their rarest common item and the items that are at least as common.
-    An item that most owners have is last in every set, so it pairs up nothing (Bayardo, Ma and
-    Srikant, "Scaling Up All Pairs Similarity Search").
+    An item's `reach` counts the set's items that are at least as common: all that the set can
+    share with another if this is their rarest shared item. A still rarer part, which `leads`, is
+    enough to find the larger similar sets. An item that most owners have thus pairs up nothing
+    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search").
     """
     popularity = items.groupBy("item").agg(F.count("*").alias("owners"))
     shared = lookup(items, popularity.where(F.col("owners") > 1), ["item"], "inner")
@@ -55,18 +69,47 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     rank = ["owner", "owners", "shard"]
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("owners"), "shard")
     reach = ranked.groupBy(rank).count().withColumn("reach", F.sum("count").over(commonest_first))
-    entries = materialize(
+    leads = _at_least("reach", _overlap_needed(2 * F.col("size"), threshold))
+    return materialize(
         lookup(ranked, reach, rank, "inner")
         .where(_at_least("reach", threshold * F.col("size")))
-        .select("item", "owner", "size", "reach")
+        .select("item", "owner", "size", "reach", leads.alias("leads"))
     )
-    overlap_share = threshold / (1 + threshold)
-    as_small = entries.where(_at_least("reach", 2 * overlap_share * F.col("size")))
+
+
+def _with_meeting_keys(
+    rare: DataFrame, members: DataFrame, threshold: float, crowded_item: int
+) -> DataFrame:
+    """Sets meet on an item. On a crowded one they must also agree in a band of MinHashes.
+
+    Otherwise all the resellers who pick from one supplier's images would be compared.
+    """
+    leaders = rare.where("leads").groupBy("item").count()
+    crowded = leaders.where(F.col("count") > crowded_item)
+    if crowded.isEmpty():
+        return rare.withColumn("key", F.xxhash64("item"))
+    in_crowds, others = (lookup(rare, crowded, ["item"], how) for how in ("semi", "anti"))
+    bands = math.ceil(-math.log(MISS_RATE) / threshold**_HASHES_PER_BAND)
+    minima = [F.min(F.xxhash64("band", F.lit(n), "item")) for n in range(_HASHES_PER_BAND)]
+    signatures = (
+        lookup(members, in_crowds.select("owner").distinct(), ["owner"], "semi")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+    )
+    banded = in_crowds.join(signatures.drop("band"), "owner")
+    everyone = banded.unionByName(others, allowMissingColumns=True)
+    return materialize(everyone.select(*rare.columns, F.xxhash64("item", "signature").alias("key")))
+
+
+def _candidates(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a `small` and a `large` set that meet on an item with enough reach in both."""
+    entries = keyed.drop("item")
     sizes = F.col("a.size") + F.col("b.size")
-    needed = overlap_share * sizes
+    needed = _overlap_needed(sizes, threshold)
     is_smaller = F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner")
     return (
-        match_sides(as_small, entries, "item")
+        match_sides(entries.where("leads"), entries, "key")
         .where(is_smaller & _at_least("a.reach", needed) & _at_least("b.reach", needed))
         .select("a.owner", "b.owner", sizes)
         .toDF("small", "large", "sizes")
@@ -74,6 +117,10 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _overlap_needed(sizes: Column, threshold: float) -> Column:
+    return sizes * threshold / (1 + threshold)
+
+
 def _at_least(count: str, bound: Column) -> Column:
     return F.col(count) >= bound * (1 - _SLACK)
 

@@ -78,3 +78,23 @@ def test_similar_sets_equal_a_double_loop(spark, threshold):
 def test_an_item_that_every_set_holds_does_not_pair_them_all(spark):
     members = spark.range(150_000).selectExpr("id AS owner", "explode(array(id, -1)) AS item")
     assert similar_sets(members, 0.5).count() == 0
+
+
+def test_resellers_of_one_pool_are_matched_with_few_misses_and_no_errors(spark):
+    draw = random.Random(10)
+    sets = {}
+    for owner in range(0, 1200, 2):
+        picks = draw.sample(range(120), 16)
+        sets |= {owner: set(picks[:12]), owner + 1: set(picks[4:])}
+    sets[-1] = sets[0]
+    sought = {
+        (a, b): jaccard
+        for a, b in combinations(sorted(sets), 2)
+        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5
+    }
+    members = [(owner, item) for owner, items in sets.items() for item in items]
+    alike = similar_sets(spark.createDataFrame(members, "owner int, item int"), 0.5, crowded_item=5)
+    found = {(a, b): jaccard for a, b, jaccard in rows(alike)}
+    assert found.items() <= sought.items()
+    assert len(found) >= 0.96 * len(sought)
+    assert found[-1, 0] == 1.0

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.operators.relational import lookup
-from storescan.sources.scratch import materialize
+from storescan.sources.scratch import Steps, materialize
 
 _STEPS_PER_PASS = 4
 
@@ -22,21 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor, so even long chains take logarithmically many passes (Lacki,
     Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
     """
-    merges = []
-    edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            moved = edges.join(leaders.toDF(end, "leader"), end)
-            edges = moved.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simplified(edges))
-
-    roots = merges.pop() if merges else edges.toDF("node", "leader")
-    for leaders in reversed(merges):
-        onward = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
-        roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+    with Steps() as steps:
+        merges = []
+        edges = steps.store(_simplified(edges))
+        while not edges.isEmpty():
+            leaders = steps.store(_leaders(edges, seed=len(merges)))
+            merges.append(leaders)
+            moved = edges
+            for end in ("a", "b"):
+                moved = moved.join(leaders.toDF(end, "leader"), end)
+                moved = moved.drop(end).withColumnRenamed("leader", end)
+            edges = steps.store(_simplified(moved), replacing=edges)
+
+        roots = merges.pop() if merges else edges.toDF("node", "leader")
+        for leaders in reversed(merges):
+            onward = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
+            roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
+        roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

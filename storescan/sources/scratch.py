@@ -3,12 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storescan.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,14 +39,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _new_folder(rows.sparkSession, "step"))
 
 
+class Steps:
+    """The stored steps of one computation. Those still held are freed when its block ends."""
+
+    def __init__(self) -> None:
+        self._held: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*(rows for rows, _ in self._held))
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """`materialize` the rows, and then free the step that they replace."""
+        folder = _new_folder(rows.sparkSession, "step")
+        stored = _store(rows, folder)
+        self._held.append((stored, folder))
+        self.free(replacing)
+        return stored
+
+    def free(self, *finished: DataFrame | None) -> None:
+        """Remove the files of steps that were stored here. Anything else is left alone."""
+        for rows, folder in self._held:
+            if any(rows is step for step in finished):
+                folder.remove()
+        self._held = [held for held in self._held if all(held[0] is not s for s in finished)]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but free the space when the block ends, as long-lived jobs must."""
-    folder = _new_folder(rows.sparkSession, "step")
-    try:
-        yield _store(rows, folder)
-    finally:
-        folder.remove()
+    with Steps() as steps:
+        yield steps.store(rows)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -55,5 +82,17 @@ def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path, mode="append")
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.parquet(folder.path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored step again, so they need not fill the disks."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

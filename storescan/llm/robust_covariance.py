@@ -67,9 +67,9 @@ class RobustCovariance:
                     break
             best = steps.store(first_per_key(fits, ["group"], ["log_determinant", "start"]))
             near = self.squared_distance() <= chi_square_quantile(_REWEIGHTED_SHARE, self._width)
-            sums = points.join(best, "group").where(near).groupBy("group", "size").agg(*self._sums)
-            final = sums.select("group", "size", F.inline(self._moments(_REWEIGHTED_SHARE)))
-            return materialize(self._inverted(final))
+            inliers = points.join(best, "group").where(near)
+            sums = inliers.groupBy("group", "size").agg(F.array(self._sums).alias("sums"))
+            return materialize(self._inverted(sums.withColumns(self._moments(_REWEIGHTED_SHARE))))
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a point that is joined to its group's fit."""
@@ -90,33 +90,35 @@ class RobustCovariance:
 
     @property
     def _sums(self) -> list[Column]:
+        """Aggregates: the number of points, their sum, and the sums of their products."""
         names = list(self.resolution)
-        singles = [f"sum({name}) AS sum_{i}" for i, name in enumerate(names)]
-        products = [f"sum({names[i]} * {names[j]}) AS sum_{i}_{j}" for i, j in self._pairs]
-        return [F.expr(total) for total in ["count(*) AS points", *singles, *products]]
+        terms = ["1D", *names, *(f"{names[i]} * {names[j]}" for i, j in self._pairs)]
+        return [F.expr(f"sum({term}) AS sum_{place}") for place, term in enumerate(terms)]
 
     def _matrix(self, cell: Callable[[Column, Column], Column]) -> Column:
         axes = F.sequence(F.lit(0), F.lit(self._width - 1))
         return F.transform(axes, lambda row: F.transform(axes, lambda column: cell(row, column)))
 
-    def _moments(self, share: float) -> Column:
-        """A list of the one `center` and `scatter` of `_sums`, widened for the trimmed tails."""
-        axes, points = range(self._width), F.col("points")
+    def _moments(self, share: float) -> dict[str, Column]:
+        """The `center` and `scatter` of a list of `sums`, widened for the trimmed tails."""
+        axes, sums = range(self._width), F.col("sums")
         widening = share / chi_square_cdf(chi_square_quantile(share, self._width), self._width + 2)
-        products = F.array(*(f"sum_{min(cell)}_{max(cell)}" for cell in product(axes, axes)))
+        places = F.lit([self._pairs.index((min(ij), max(ij))) for ij in product(axes, axes)])
 
-        def moments(center: Column) -> Column:
-            def covariance(i: Column, j: Column) -> Column:
-                return widening * (products[i * self._width + j] / points - center[i] * center[j])
+        def covariance(i: Column, j: Column) -> Column:
+            products = sums[1 + self._width + places[i * self._width + j]]
+            return widening * (products - sums[1 + i] * sums[1 + j] / sums[0]) / sums[0]
 
-            return F.struct(center.alias("center"), self._matrix(covariance).alias("scatter"))
-
-        means = F.transform(F.array(*(f"sum_{i}" for i in axes)), lambda total: total / points)
-        return F.transform(F.array(means), moments)
+        center = F.transform(F.slice(sums, 2, self._width), lambda total: total / sums[0])
+        return {"center": center, "scatter": self._matrix(covariance)}
 
     def _starts(self, points: DataFrame) -> DataFrame:
         each = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in self.resolution)
-        groups = points.groupBy("group").agg(*self._sums, F.array(*each).alias("quartiles"))
+        groups = points.groupBy("group").agg(
+            F.count("*").alias("size"),
+            F.array(self._sums).alias("sums"),
+            F.array(*each).alias("quartiles"),
+        )
         quartiles = F.col("quartiles")
 
         def variance(i: Column, j: Column) -> Column:
@@ -124,9 +126,9 @@ class RobustCovariance:
             return F.when(i == j, deviation**2).otherwise(0.0)
 
         medians = F.transform(quartiles, lambda three: three[1])
-        robust = F.struct(medians.alias("center"), self._matrix(variance).alias("scatter"))
-        starts = F.posexplode(F.concat(self._moments(1.0), F.array(robust))).alias("start", "fit")
-        both = groups.select("group", F.col("points").alias("size"), starts)
+        starts = [self._moments(1.0), {"center": medians, "scatter": self._matrix(variance)}]
+        fits = [F.struct(*(v.alias(name) for name, v in start.items())) for start in starts]
+        both = groups.select("group", "size", F.posexplode(F.array(fits)).alias("start", "fit"))
         return both.select("group", "size", "start", "fit.*")
 
     def _concentrated(self, measured: DataFrame) -> DataFrame:
@@ -138,17 +140,18 @@ class RobustCovariance:
             .groupBy(*fit, "shell")
             .agg(*self._sums)
         )
-        points = F.col("points")
-        nearer = F.sum(points).over(Window.partitionBy("group", "start").orderBy("shell")) - points
-        room = F.ceil(F.col("size") * self.support) - nearer
-        totals = shells.columns[len(fit) + 1 :]
+        outward = Window.partitionBy("group", "start").orderBy("shell")
+        names = shells.columns[len(fit) + 1 :]
+        own, within = F.col("own"), F.col("within")
+        excess = (within[0] - F.ceil(F.col("size") * self.support)) / own[0]
+        trimmed = F.zip_with(within, own, lambda total, last: total - excess * last)
         sums = (
-            shells.withColumn("share", F.least(room / points, F.lit(1.0)))
-            .where(F.col("share") > 0)
-            .groupBy(fit)
-            .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in totals))
+            shells.withColumn("own", F.array(names))
+            .withColumn("within", F.array([F.sum(name).over(outward) for name in names]))
+            .where((excess >= 0) & (excess < 1))
+            .select(*fit, trimmed.alias("sums"))
         )
-        return self._inverted(sums.select(*fit, F.inline(self._moments(self.support))))
+        return self._inverted(sums.withColumns(self._moments(self.support)))
 
     def _inverted(self, fits: DataFrame) -> DataFrame:
         """Turn `center` and `scatter` into the columns of a fit, by Gauss-Jordan elimination."""
@@ -170,14 +173,14 @@ class RobustCovariance:
 
             return progress(self._matrix(cell), state["log_determinant"] + F.log(pivot))
 
-        def regularized(i: Column, j: Column) -> Column:
+        def regularized(row: Column, i: Column) -> Column:
             spread = F.lit(list(map(float, self.resolution.values())))[i]
             floor = (1 + self.small_group / F.col("size")) * spread**2
-            return F.col("scatter")[i][j] + F.when(i == j, floor).otherwise(0.0)
+            return F.transform(row, lambda value, j: value + F.when(i == j, floor).otherwise(0.0))
 
-        start = progress(self._matrix(regularized), F.lit(0.0))
+        start = progress(F.transform("scatter", regularized), F.lit(0.0))
         inverse = F.aggregate(F.sequence(F.lit(0), F.lit(self._width - 1)), start, eliminate)
         centers = (f"get(center, {i}) AS center_{i}" for i in range(self._width))
         cells = (f"get(get(inverse, {i}), {j}) AS precision_{i}_{j}" for i, j in self._pairs)
-        inverted = fits.select("*", F.inline(F.array(inverse)))
+        inverted = fits.drop("sums").select("*", F.inline(F.array(inverse)))
         return inverted.selectExpr("*", *centers, *cells).drop("center", "scatter", "inverse")

@@ -189,23 +189,30 @@ def _segment_batches(
 
 
 def _segments(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each run of windows that share one, and the bounds between the runs."""
-    values, covered = data.astype(np.uint64), 1
+    """The anchor of each run of windows that share one, and the bounds between the runs.
+
+    In periodic text, an anchor that slides out of the window is followed by its equal. Such a run
+    may repeat within itself, so it is cut there to count twice, and again wherever it grows long.
+    """
+    hashes, covered = data.astype(np.uint64), 1
     while covered < anchor_size:
         step = min(covered, anchor_size - covered)
-        values = scrambled(values[:-step] + np.uint64(covered)) + values[step:]
+        hashes = scrambled(hashes[:-step] + np.uint64(covered)) + hashes[step:]
         covered += step
-    values, covered, choices = scrambled(values), 1, window - anchor_size + 1
+    hashes = anchors = scrambled(hashes)
+    covered, choices = 1, window - anchor_size + 1
     while covered < choices:
         step = min(covered, choices - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    # Only periodic text keeps an anchor for longer than `choices` windows. It is cut up as well.
-    stops = np.append(starts[1:], len(values))
+        anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
+
+    changes = np.append(True, anchors[1:] != anchors[:-1])
+    starts = np.flatnonzero(changes | np.append(False, hashes[: len(anchors) - 1] == anchors[:-1]))
+    starts = starts[changes[starts] | np.append(False, changes[starts[:-1]])]
+    stops = np.append(starts[1:], len(anchors))
     overlong = np.flatnonzero(stops - starts > choices)
     cuts = [np.arange(starts[run] + choices, stops[run], choices) for run in overlong]
     starts = np.sort(np.concatenate([starts, *cuts]))
-    return values[starts].view(np.int64), np.append(starts, len(values))
+    return anchors[starts].view(np.int64), np.append(starts, len(anchors))
 
 
 def _joined(segments: Column) -> Column:

@@ -36,7 +36,7 @@ _SPAN_COLUMNS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "stop": p
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, crowd: int = 64, shard_bytes: int = 1 << 19
+    docs: DataFrame, min_bytes: int = 200, crowd: int = 64, shard_bytes: int = 1 << 20
 ) -> DataFrame:
     """Cut from `text` every byte in a string of `min_bytes` that also starts anywhere else.
 
@@ -150,16 +150,16 @@ def _search_shards(
 
 
 def _search_shard(passages: list[dict], window: int) -> pa.RecordBatch:
-    """Two copies of a passage match all that more would, so no more are indexed."""
+    """Equal passages are indexed once, with a count. Those counted twice also match in full."""
     copies, places = Counter(), defaultdict(list)
     for passage in passages:
         copies[passage["data"]] += passage["copies"]
         places[passage["data"]].append((passage["digest"], passage["offset"]))
-    texts = [*copies, *(text for text, count in copies.items() if count > 1)]
+    texts = list(copies)
+    in_full = [(number, 0, len(text)) for number, text in enumerate(texts) if copies[text] > 1]
     spans = [
         {"digest": digest, "start": offset + start, "stop": offset + stop}
-        for number, start, stop in long_matches(texts, window)
-        if number < len(copies)
+        for number, start, stop in (*long_matches(texts, window), *in_full)
         for digest, offset in places[texts[number]]
     ]
     return pa.RecordBatch.from_pylist(spans, _SPAN_COLUMNS)
@@ -194,7 +194,9 @@ def _segments(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarr
     In periodic text, an anchor that slides out of the window is followed by its equal. Such a run
     may repeat within itself, so it is cut there to count twice, and again wherever it grows long.
     """
-    hashes, covered = data.astype(np.uint64), 1
+    covered = 8 if anchor_size >= 8 else 1
+    overlapping = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
+    hashes = overlapping.astype(np.uint64)
     while covered < anchor_size:
         step = min(covered, anchor_size - covered)
         hashes = scrambled(hashes[:-step] + np.uint64(covered)) + hashes[step:]

@@ -11,50 +11,66 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 _SEPARATOR = 0
+_GAP = 4
 _SYMBOL_BITS = 9
 _TILE_WINDOWS = 1024
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling, each round only those that are still tied."""
+    """Sort the suffixes by ever longer prefixes, each round only those that are still tied.
+
+    A round's key is as many ranks of the round before as fit in 63 bits.
+    """
     size, known = len(symbols), 63 // _SYMBOL_BITS
     padded = np.append(symbols.astype(np.int64) + 1, np.zeros(known, np.int64))
     keys = np.zeros(size, np.int64)
     for step in range(known):
-        keys = keys << _SYMBOL_BITS | padded[step : step + size]
-    suffixes, rows = np.argsort(keys), np.arange(size)
-    tied, keys = suffixes.copy(), keys[suffixes]
-    ranks = np.zeros(size + 1, np.int32)
+        keys <<= _SYMBOL_BITS
+        keys |= padded[step : step + size]
+    tied, rows = np.argsort(keys), np.arange(1, size + 1, dtype=np.int32)
+    keys, ranks = keys.take(tied), np.zeros(size + 1, np.int32)
+    parts = 63 // size.bit_length()
     while len(rows):
         heads = np.append(True, keys[1:] != keys[:-1])
-        groups = np.maximum.accumulate(np.where(heads, rows, 0)) + 1
-        ranks[tied] = groups
-        still = ~(heads & np.append(heads[1:], True))
-        rows, tied = rows[still], tied[still]
-        keys = groups[still] << 32 | ranks[np.minimum(tied + known, size)]
+        ranks[tied] = groups = np.maximum.accumulate(rows * heads)
+        still = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        rows, tied, keys = rows.take(still), tied.take(still), groups.take(still).astype(np.int64)
+        for part in range(1, parts):
+            keys <<= size.bit_length()
+            keys |= ranks[min(part * known, size) :].take(tied, mode="clip")
         order = np.argsort(keys, kind="stable")
-        tied, keys, known = tied[order], keys[order], 2 * known
-        suffixes[rows] = tied
+        tied, keys, known = tied.take(order), keys.take(order), parts * known
+    suffixes = np.empty(size, np.int64)
+    suffixes[ranks[:-1] - 1] = np.arange(size)
     return suffixes
 
 
 class RunIndex:
-    """The runs of the transform of some texts, each of which is followed by a separator."""
+    """The runs of the transform of some texts, which lie end to end with a gap after each.
+
+    A gap is a separator and the text's number, in symbols that are no bytes. The number keeps
+    equal endings from being compared on into the next texts.
+    """
 
     def __init__(self, texts: Sequence[bytes]):
         self.lengths = np.array([len(text) for text in texts], np.int64)
-        self.ends = np.cumsum(self.lengths + 1) - 1
-        self._symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8) + np.uint16(1)
+        self.ends = np.cumsum(self.lengths + _GAP) - _GAP
+        self._symbols = np.frombuffer(bytes(_GAP).join([*texts, b""]), np.uint8) + np.uint16(1)
         self._symbols[self.ends] = _SEPARATOR
+        for digit in range(_GAP - 1):
+            self._symbols[self.ends + 1 + digit] = 257 + (np.arange(len(texts)) >> 7 * digit) % 128
         suffixes = suffix_array(self._symbols)
-        transform = self._symbols[suffixes - 1]
+        transform = self._symbols.take(suffixes - 1)
 
-        self.run_starts = np.flatnonzero(np.append(True, transform[1:] != transform[:-1]))
+        heads = np.append(True, transform[1:] != transform[:-1])
+        self.run_starts = np.flatnonzero(heads)
         self.run_lengths = np.diff(self.run_starts, append=len(transform))
         self.run_symbols = transform[self.run_starts]
         self.first_samples = suffixes[self.run_starts]
         self.last_samples = suffixes[self.run_starts + self.run_lengths - 1]
         self._end_rows = np.argsort(suffixes[: len(texts)])
+        self._head_bits = np.packbits(heads, bitorder="little")
+        self._heads_so_far = np.cumsum(np.bitwise_count(self._head_bits), dtype=np.int32)
 
     def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield positions, with the length of the longest string there that also starts elsewhere.
@@ -70,13 +86,18 @@ class RunIndex:
         above = below = np.zeros(len(rows), np.int64)
         for step in range(1, self.lengths.max() + 1):
             live = np.searchsorted(shortness, -step, "right")
-            runs = np.searchsorted(self.run_starts, rows[:live], "right") - 1
+            runs = self._runs_of(rows[:live])
             inside = rows[:live] - self.run_starts[runs]
             above = np.where(inside == 0, to_above[runs], above[:live] + 1)
             below = np.where(inside == self.run_lengths[runs] - 1, to_below[runs], below[:live] + 1)
             rows = targets[runs] + inside
             yield ends[:live] - step, np.maximum(above, below)
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        eights = rows >> 3
+        later_heads = np.bitwise_count(self._head_bits[eights] >> (rows & 7) + 1)
+        return self._heads_so_far[eights] - later_heads - np.int64(1)
+
     def _run_landings(self) -> np.ndarray:
         """Where LF takes each run's first row, and its matches with the runs that land beside it."""
         order = np.argsort(self.run_symbols, kind="stable")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storescan.llm.batches import scrambled
 from storescan.llm.columns import digest_of, packed, unpacked, whole_text
-from storescan.llm.signature_join import CHUNK_NAMES, SYMBOLS, SignatureIndex, pack_chunks
+from storescan.llm.signature_join import CHUNKS, SYMBOLS, SignatureIndex, pack_chunks
 from storescan.operators.graphs import connected_components
 from storescan.operators.relational import first_per_key, lookup
 from storescan.sources.scratch import Steps, materialize
@@ -42,7 +42,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     with Steps() as steps:
         nodes = steps.store(
             sketches.where(F.col("n_shingles") > 0)
-            .groupBy("digest", *CHUNK_NAMES)
+            .groupBy("digest", "signature")
             .agg(F.min("doc_id").alias("least_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -107,13 +107,12 @@ def min_hashes(data: bytes, size: int) -> tuple[int, np.ndarray]:
 
 
 def _sketch(data: Column, size: int) -> Column:
-    names = ["n_shingles", *CHUNK_NAMES]
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in names))
+    @F.arrow_udf("n_shingles long, signature array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
         counts, hashes = zip(*(min_hashes(text.as_py(), size) for text in texts), strict=True)
-        columns = [np.array(counts, np.int64), *pack_chunks(np.array(hashes)).T]
-        return pa.StructArray.from_arrays(columns, names)
+        bounds = np.arange(len(texts) + 1) * CHUNKS
+        signatures = pa.ListArray.from_arrays(bounds, pack_chunks(np.array(hashes)).ravel())
+        return pa.StructArray.from_arrays([counts, signatures], ["n_shingles", "signature"])
 
     return sketch(data)
 

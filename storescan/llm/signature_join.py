@@ -7,24 +7,29 @@ is therefore filed once for every place that this error could have, with that sy
 every pair within `MAX_DISTANCE` meets in a bucket.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.operators.relational import lookup
-from storescan.operators.tiling import match_sides
+from storescan.operators.tiling import shuffle_partitions
 from storescan.sources.scratch import Steps
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 24, 6, 9
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DISTANCE = 2 * CHUNKS - 1
-CHUNK_NAMES = tuple(f"chunk_{number}" for number in range(CHUNKS))
+TILE_NODES = 256
 
 # A chunk is one long. Above each symbol is a spare bit, into which any difference can carry.
 _SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _SHIFTS = tuple(place * (SYMBOL_BITS + 1) for place in range(CHUNK_SYMBOLS))
 _ALL_SYMBOLS = sum(_SYMBOL_MASK << shift for shift in _SHIFTS)
 _ALL_SPARES = sum(1 << SYMBOL_BITS << shift for shift in _SHIFTS)
+_PAIRS_PER_BATCH = 100_000
 
 
 def pack_chunks(hashes: np.ndarray) -> np.ndarray:
@@ -34,14 +39,14 @@ def pack_chunks(hashes: np.ndarray) -> np.ndarray:
 
 
 class SignatureIndex:
-    """The buckets that several signatures share, for stored rows of a unique `node` and chunks."""
+    """The buckets that several signatures share, for stored rows of `node` and `signature`."""
 
     def __init__(self, signatures: DataFrame, steps: Steps):
-        self._signatures = signatures.select("node", *CHUNK_NAMES)
+        self._signatures = signatures.select("node", "signature")
         self._steps = steps
         blanks = F.lit([~(_SYMBOL_MASK << shift) for shift in _SHIFTS])
         entries = (
-            signatures.select("node", F.posexplode(F.array(*CHUNK_NAMES)).alias("number", "chunk"))
+            signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
             .withColumn("blank", F.explode(blanks))
             .select("node", F.expr("xxhash64(number, blank, chunk & blank) AS bucket"))
         )
@@ -74,21 +79,22 @@ class SignatureIndex:
         )
         offers = (
             lookup(self.members, leaders, ["bucket"], "inner")
-            .select(F.col("node").alias("a_node"), F.col("leader.node").alias("b_node"), "leader")
-            .where(F.col("a_node") != F.col("b_node"))
+            .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "leader")
+            .where(F.col("a") != F.col("b"))
             .distinct()
         )
-        for side in "ab":
-            signed = self._signatures.select("node", F.struct("*")).toDF(f"{side}_node", side)
-            offers = offers.join(signed, f"{side}_node")
-        best = offers.where(_close()).groupBy("a_node").agg(F.max("leader")["node"])
-        return best.toDF("a", "b")
-
-    def pairs_across(self, classes: DataFrame) -> DataFrame:
+        for end in "ab":
+            offers = offers.join(self._signatures.toDF(end, f"{end}_signature"), end)
+        differing = F.zip_with("a_signature", "b_signature", _differing_symbols)
+        distance = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
+        close = offers.where(distance <= MAX_DISTANCE)
+        return close.groupBy("a").agg(F.max("leader")["node"].alias("b"))
+
+    def pairs_across(self, classes: DataFrame, tile_nodes: int = TILE_NODES) -> DataFrame:
         """All pairs `a`, `b` within the distance, but those that are in one `component` already.
 
-        Nodes that `classes` does not list are on their own. A bucket's largest class is never
-        compared with itself, and the rest is compared in tiles of bounded size.
+        Nodes that `classes` does not list are on their own. A bucket is dealt into tiles, its
+        largest class last. Any two tiles meet in a cell of their own, unless both are of that class.
         """
         labelled = lookup(self.members, classes.select("node", "component"), ["node"]).select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
@@ -97,24 +103,56 @@ class SignatureIndex:
             labelled.groupBy("bucket", "component")
             .count()
             .groupBy("bucket")
-            .agg(F.count("*").alias("classes"), F.max(F.struct("count", "component")).alias("main"))
-            .where(F.col("classes") > 1)
+            .agg(
+                F.max(F.struct("count", "component"))["component"].alias("main"),
+                F.ceil(F.max("count") / tile_nodes).alias("main_tiles"),
+                F.ceil((F.sum("count") - F.max("count")) / tile_nodes).alias("stray_tiles"),
+            )
+            .where(F.col("stray_tiles") > 0)
         )
-        stray = (F.col("component") != F.col("main.component")).alias("stray")
-        unsettled = self._steps.store(
-            lookup(labelled, mixed, ["bucket"], "inner").select(*labelled.columns, stray)
+        is_main, deal = F.col("component") == F.col("main"), F.xxhash64("node")
+        strays, mains = F.col("stray_tiles"), F.col("main_tiles")
+        tile = F.when(is_main, strays + F.pmod(deal, mains)).otherwise(F.pmod(deal, strays))
+        last_met = F.when(is_main, strays).otherwise(strays + mains) - 1
+        dealt = self._steps.store(
+            lookup(labelled, mixed, ["bucket"], "inner").select(
+                *labelled.columns, tile.alias("tile"), last_met.alias("last_met")
+            )
         )
-        signed = unsettled.join(self._signatures, "node")
-        met = match_sides(signed.where("stray"), signed, "bucket")
-        once = ~F.col("b.stray") | (F.col("a.component") < F.col("b.component"))
-        ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-        return met.where(once & _close()).select(*ends).distinct()
-
-
-def _close() -> Column:
-    """Whether the signatures `a` and `b` differ in at most `MAX_DISTANCE` symbols."""
-    differing = (
-        f"bit_count(((a.{name} ^ b.{name}) + {_ALL_SYMBOLS}) & {_ALL_SPARES})"
-        for name in CHUNK_NAMES
-    )
-    return F.expr(" + ".join(differing)) <= MAX_DISTANCE
+        member = F.struct("tile", "node", "component", "signature")
+        return (
+            dealt.join(self._signatures, "node")
+            .withColumn("met", F.explode(F.sequence(F.lit(0), "last_met")))
+            .withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
+            .repartition(shuffle_partitions(dealt), "bucket", "low", "high")
+            .groupBy("bucket", "low", "high")
+            .agg(F.collect_list(member).alias("members"))
+            .mapInArrow(_close_pairs, "a long, b long")
+            .distinct()
+        )
+
+
+def _differing_symbols(first: Column, second: Column) -> Column:
+    return F.bit_count((first.bitwiseXOR(second) + _ALL_SYMBOLS).bitwiseAND(_ALL_SPARES))
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the two tiles of each cell. Only the close pairs leave the task."""
+    for cells in batches:
+        *labels, signatures = cells["members"].values.flatten()
+        tiles, nodes, components = (column.to_numpy() for column in labels)
+        chunks = signatures.flatten().to_numpy().reshape(-1, CHUNKS)
+        found, count = [], 0
+        for start, stop in pairwise(cells["members"].offsets.to_pylist()):
+            own = tiles[start:stop]
+            firsts, seconds = (start + np.flatnonzero(own == t) for t in (own.min(), own.max()))
+            carries = (chunks[firsts, None] ^ chunks[seconds]) + _ALL_SYMBOLS & _ALL_SPARES
+            close = np.bitwise_count(carries).sum(2, dtype=np.uint8) <= MAX_DISTANCE
+            rows, columns = np.nonzero(close & (components[firsts, None] != components[seconds]))
+            found.append(np.sort([nodes[firsts[rows]], nodes[seconds[columns]]], axis=0))
+            count += len(rows)
+            if count >= _PAIRS_PER_BATCH:
+                yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
+                found, count = [], 0
+        if count:
+            yield pa.record_batch(list(np.hstack(found)), ["a", "b"])

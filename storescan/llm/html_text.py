@@ -149,20 +149,27 @@ def _article_text(page: Page) -> str | None:
     return "\n".join(text for _, text in _blocks(page.tokens[article.first : article.last]))
 
 
+def _token_labels(tokens: Sequence[Token], lines: set[str]) -> Iterator[bool]:
+    """Whether each token is in the stretch that has the lines, or is a tag around one of them."""
+    blocks = list(_blocks(tokens))
+    run = best_run(len(text) if text in lines else -len(text) for _, text in blocks)
+    start, stop = (blocks[run[0]][0].start, blocks[run[-1]][0].stop) if run else (0, 0)
+    for at, token in enumerate(tokens):
+        around = token.element and token.element.first < stop and start < token.element.last
+        yield start <= at < stop or bool(around and _kind(token) != "container")
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every token also counts as unmarked, which teaches the weights for pages without marks."""
     main, total = Counter(), Counter()
     for batch in batches:
         for html, label in zip(*batch.columns, strict=True):
-            page, lines = Page(html.as_py()), set(label.as_py().split("\n"))
-            blocks = list(_blocks(page.tokens))
-            agreeing = best_run(len(text) if text in lines else -len(text) for _, text in blocks)
-            first, last = agreeing.start, agreeing.stop - 1
-            region = range(blocks[first][0].start, blocks[last][0].stop) if agreeing else agreeing
-            for at, (zone, token) in enumerate(zip(_zones(page), page.tokens, strict=True)):
+            page = Page(html.as_py())
+            labels = _token_labels(page.tokens, set(label.as_py().split("\n")))
+            for zone, token, is_main in zip(_zones(page), page.tokens, labels, strict=True):
                 for feature in product({zone, UNMARKED}, [_kind(token)]):
                     total[feature] += token.count
-                    main[feature] += token.count * (at in region)
+                    main[feature] += token.count * is_main
     if total:
         rows = [(*feature, main[feature], total[feature]) for feature in total]
         columns = map(list, zip(*rows, strict=True))

@@ -37,6 +37,7 @@ _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}
 _CONTENT_NAME = re.compile(r"(main|article|post|entry|story|content)([-_]?(body|content|text))?")
 _STATE_NAME = re.compile(r"(has|no|is|tag|category)[-_]|(.*[-_])?(with|without|and)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT_OFF_TAG = re.compile(r"<[/!A-Za-z][^<>]*+\Z")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -81,7 +82,7 @@ class Page(HTMLParser):
         self._open = [self._root]
         self._open_names = Counter()
         # Browsers read `<![` as a comment up to the next `>`; some Python versions raise on it.
-        self.feed(html.replace("<![", "<!_["))
+        self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!_["))
         self.close()
         while len(self._open) > 1:
             self._close_innermost()

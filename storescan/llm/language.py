@@ -78,7 +78,7 @@ def learn_languages(
         totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
         share = F.col("n") / F.col("total")
         rival = F.max(share).over(Window.partitionBy("gram"))
-        usual = counts.join(totals, "language").where(share >= min_share)
+        usual = counts.join(F.broadcast(totals), "language").where(share >= min_share)
         own = usual.withColumn("own", share >= min_ratio * rival).where("own")
         cells = _mask_bytes(own).toArrow()
     masks[cells["slot"].to_numpy(), cells["plane"].to_numpy()] = cells["bits"].to_numpy()

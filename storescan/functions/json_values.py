@@ -4,13 +4,34 @@ A fixed schema would turn a number into text and lose a whole list over one odd
 variant keeps every value's own type, so a wrongly typed value can count as merely missing.
 """
 
+import secrets
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from storescan.functions.text import SPACE
 
+# Deeper values could overflow a task's stack, and count as malformed.
+MAX_NESTING = 2000
+LONG_KEY = 12_000
+
 _BRACED = rf"(?s)^{SPACE}*+(\{{.*\}}){SPACE}*+\z"
-_END_MARK = "end of document"
+# No input can know the mark, so none can forge its own end.
+_END_MARK = secrets.token_hex(16)
+
+_STRICT_BUT_ROOMY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_NESTING + 2),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_SHORT_TEXT = rf'"{_CHARACTER}{{0,{LONG_KEY}}}+"'
+_TEXT_VALUE = rf'"{_CHARACTER}*+"(?!\s*+:)'
+_UP_TO_LONG_KEY = (
+    rf'\G((?:[^"]++|{_SHORT_TEXT}|{_TEXT_VALUE})*+)"({_CHARACTER}{{{LONG_KEY}}}+)({_CHARACTER}*+)"'
+)
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -23,10 +44,18 @@ def parse_document(text: Column) -> Column:
 
     Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed as the first element of a list whose second element is an end mark.
+
+    That parser also refuses very long strings, numbers and keys, and deep nesting. A text that it
+    refuses is tried once more with roomier limits. The limit on keys cannot be lifted, so there a
+    key is cut to `LONG_KEY` characters, and its whole text becomes the value of a member beside it.
     """
     is_bare = text.startswith("{") & text.endswith("}")
     braced = F.when(is_bare, text).otherwise(F.regexp_extract(text, _BRACED, 1))
-    return F.try_parse_json(F.concat(F.lit("["), braced, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), braced, F.lit(f',"{_END_MARK}"]'))
+    short_keyed = F.regexp_replace(marked, _UP_TO_LONG_KEY, '$1"$2...":"$2$3","$2"')
+    wrapped = F.concat(F.lit("["), short_keyed, F.lit("]"))
+    second_try = F.get(F.from_json(wrapped, "array<variant>", _STRICT_BUT_ROOMY), 0)
+    return F.coalesce(F.try_parse_json(marked), second_try)
 
 
 def is_complete(document: Column) -> Column:

@@ -1,10 +1,11 @@
 import json
 
+from storescan.operators.detection import page_hits
 from storescan.operators.pages import page_records
 from storescan.queries import crawl
 from storescan.queries.shared_sql import PAGES
 from storescan.sources.schemas import RECORDS
-from tests.building import page, records_of
+from tests.building import HEADER, page, records_of
 from tests.comparing import rows, run_sql, values
 
 URL = "https://alpha.example/"
@@ -24,10 +25,26 @@ def test_only_bodies_that_are_one_whole_object_are_pages(table):
     # These bodies are corrupted on purpose.
     broken = [None, "", "text", "7", "{'a': 1}"]
     broken += [f"[{whole}]", whole[:-1], whole + "}", whole + " {}"]
+    broken += [whole + ',"end of document",{}', whole + "],[{}", '{"a": NaN}', '{"a": 01}']
     records = table(RECORDS, *records_of("f", whole, f"\u2003{whole}\r\n", "{}", *broken))
     assert values(page_records(records), "record_no") == [0, 1, 2]
 
 
+def test_valid_pages_beyond_the_usual_parsers_limits_are_detected(table):
+    oversized = [
+        f'"{"k" * 60_000}": 1',
+        f'"deep": {"[" * 1100}{"]" * 1100}',
+        f'"number": {"7" * 1200}',
+        f'"text": "{"t" * 21_000_000}"',
+    ]
+    bodies = [f"{{{member}, {page(URL, HEADER)[1:]}" for member in oversized]
+    bodies.append(page(URL, html={"Head": {"k" * 60_000 + " Vendrel.shop": 1}}))
+    # These two are corrupted on purpose.
+    broken = [bodies[0].replace('k"', '\\k"'), bodies[1].replace("[" * 1100, "[" * 100_000)]
+    hits = page_hits(table(RECORDS, *records_of("f", *bodies, *broken)).repartition(2))
+    assert rows(hits, "record_no", "method") == list(enumerate(["header"] * 4 + ["inline_js"]))
+
+
 def test_other_record_types_are_not_pages(table):
     others = [{"rec_type": kind, "body": page(URL)} for kind in ("Metadata", "warcinfo", None)]
     assert page_records(table(RECORDS, *others)).isEmpty()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -128,16 +128,23 @@ def load_archives(
 ) -> ArchiveReport:
     """Append the records of those listed archives that the record table does not have yet.
 
-    A damaged archive is noted in the processing log, and its readable records are kept.
+    A damaged archive is noted in the processing log, and its readable records are kept. Records go
+    straight to the table; only the one line that each bad archive adds is set aside on the way.
     """
     table = warehouse.table(RECORDS)
     unread = files.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    with materialized(read_archives(unread, root, tasks)) as rows:
-        report = ArchiveReport(*rows.agg(F.count("record_no"), F.count("problem")).first())
-        if report.records:
-            table.append(rows.where(F.isnull("problem")).drop("problem"))
-        if report.unreadable_files:
-            log_problems(warehouse, rows, "load_archives", utc_instant(run_time))
+    seen, problem = Observation(), F.when(F.isnotnull("problem"), F.struct("file_path", "problem"))
+    with materialized(unread) as paths:
+        if paths.isEmpty():
+            return reported(ArchiveReport(0, 0))
+        rows = read_archives(paths, root, tasks).observe(
+            seen, F.count("record_no").alias("records"), F.collect_list(problem).alias("problems")
+        )
+        table.append(rows.where(F.isnull("problem")).drop("problem"))
+    report = ArchiveReport(seen.get["records"], len(seen.get["problems"]))
+    if report.unreadable_files:
+        problems = warehouse.spark.createDataFrame(seen.get["problems"], ["file_path", "problem"])
+        log_problems(warehouse, problems, "load_archives", utc_instant(run_time))
     return reported(report)
 
 

@@ -7,15 +7,18 @@ archives, and each task streams its own through a small reader that follows Cont
 
 import gzip
 import io
+import math
 import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ from storescan.sources.files import Folder
 # The reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ARCHIVES_PER_TASK = 4
+
+# Listing is spread over tasks at a crawl's segments: crawl-data/<crawl>/segments/<segment>.
+_SPREAD_LEVELS = 4
 _ROWS = pa.schema(
     [
         ("file_path", pa.string()),
@@ -43,6 +50,7 @@ _HEADER_COLUMNS = {
     b"warc-date": "warc_date",
     b"content-length": "length",
 }
+_ENTRIES = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 _ESCAPE = re.compile(rb"\\u00[2-7]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 1 << 20
@@ -64,13 +72,15 @@ def read_archives(
 
     Invalid UTF-8 is replaced. A missing or damaged archive gives the records that could be read
     and then a row with only its `problem`. Any other error, such as a timeout, fails the task, and
-    Spark tries it again. There are as many `tasks` as cores unless more are asked for.
+    Spark tries it again. Unless `tasks` are given, each has a few archives, so a retry costs little.
 
     Given a `marker`, a body is left null unless it may hold that word, in any case or with JSON
     escapes. That spares decoding and handing over most of a crawl.
     """
     spark = files.sparkSession
-    root_uri = Folder(spark, root).uri.replace("s3a://", "s3://", 1)
+    root_uri = _arrow_uri(spark, root)
+    archives = files.select("file_path").distinct()
+    cores = spark.sparkContext.defaultParallelism
 
     def read(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
@@ -79,18 +89,23 @@ def read_archives(
         return _batches(_decoded(rows, marker.lower().encode()))
 
     return (
-        files.select("file_path")
-        .distinct()
-        .repartition(tasks or spark.sparkContext.defaultParallelism)
+        archives.repartition(tasks or max(cores, math.ceil(archives.count() / ARCHIVES_PER_TASK)))
         .mapInArrow(read, from_arrow_schema(_ROWS))
         .withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
     )
 
 
 def list_archives(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The `file_path`, relative to `root`, of every file below it whose name fits the glob."""
-    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return found.select(relative_path(spark, root))
+    """The `file_path`, relative to `root`, of every file below it whose name fits the glob.
+
+    Tasks do the listing, since Spark's own would hide the names that start with `_` or `.`.
+    """
+    list_folders = partial(_folder_entries, root_uri=_arrow_uri(spark, root), pattern=pattern)
+    schema, cores = from_arrow_schema(_ENTRIES), spark.sparkContext.defaultParallelism
+    entries = spark.sql("SELECT '' AS file_path, true AS is_folder")
+    entries = entries.mapInArrow(partial(list_folders, levels=_SPREAD_LEVELS), schema)
+    files = entries.repartition(cores).mapInArrow(partial(list_folders, levels=math.inf), schema)
+    return files.select("file_path")
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
@@ -99,9 +114,37 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr("path", F.lit(start)).alias("file_path")
 
 
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    return Folder(spark, root).uri.replace("s3a://", "s3://", 1)
+
+
+def _folder_entries(
+    batches: Iterable[pa.RecordBatch], root_uri: str, pattern: str, levels: float
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what lies in it, so many levels deep."""
+    file_system, base = FileSystem.from_uri(root_uri)
+
+    def opened(entry: dict, levels: float) -> Iterator[dict]:
+        if not (entry["is_folder"] and levels):
+            yield entry
+            return
+        for found in file_system.get_file_info(FileSelector(f"{base}/{entry['file_path']}")):
+            is_folder = found.type == FileType.Directory
+            if is_folder or fnmatchcase(found.base_name, pattern):
+                path = f"{entry['file_path']}/{found.base_name}".lstrip("/")
+                yield from opened({"file_path": path, "is_folder": is_folder}, levels - 1)
+
+    entries = (e for batch in batches for given in batch.to_pylist() for e in opened(given, levels))
+    while some := list(islice(entries, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRIES)
+
+
 def _archive_rows(file_system: FileSystem, base: str, path: str) -> Iterator[dict]:
+    location = f"{base}/{path}"
     try:
-        for record_no, record in enumerate(_file_records(file_system, f"{base}/{path}")):
+        if file_system.get_file_info(location).type == FileType.Directory:
+            raise DamagedArchiveError("it is a folder")
+        for record_no, record in enumerate(_file_records(file_system, location)):
             yield {"file_path": path, "record_no": record_no, **record}
     except (FileNotFoundError, NotADirectoryError):
         yield {"file_path": path, "problem": "missing"}
@@ -142,7 +185,7 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         if not first_line.startswith(b"WARC/"):
             raise DamagedArchiveError("a record does not start with a WARC version line")
         record = {}
-        while line := stream.readline().strip():
+        while line := _header_line(stream):
             name, _, value = line.partition(b":")
             if column := _HEADER_COLUMNS.get(name.lower()):
                 record[column] = value.strip().decode(errors="replace")
@@ -153,6 +196,13 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         yield record
 
 
+def _header_line(stream: BinaryIO) -> bytes:
+    line = stream.readline(_BUFFER_BYTES)
+    if len(line) == _BUFFER_BYTES:
+        raise DamagedArchiveError("a header line does not end")
+    return line.strip()
+
+
 def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     """Read in pieces, so that a garbled length cannot claim memory that the file does not fill."""
     pieces = []

@@ -56,6 +56,7 @@ def test_damage_is_reported_and_earlier_records_are_kept(read):
         "cut body": good + gzip.compress(warc("lost")[:-6]),
         "no length": good + gzip.compress(b"WARC/1.0\r\nWARC-Type: metadata\r\n\r\nlost"),
         "huge length": good + gzip.compress(b"WARC/1.0\r\nContent-Length: 9999999999999\r\n\r\nx"),
+        "endless header": good + gzip.compress(warc("lost", extra=f"A: {'a' * 2**21}\r\n")),
         "other format": good + gzip.compress(b"<html>"),
     }
     found = rows(read(damaged), "file_path", "body", "problem")
@@ -80,8 +81,18 @@ def test_a_missing_archive_is_reported_and_a_repeated_one_read_once(read):
     ]
 
 
+def test_a_folder_in_the_list_is_reported_and_the_rest_is_read(read):
+    found = rows(read({"day/a.gz": archive("one")}, "day"), "file_path", "body", "problem")
+    assert found == [("day", None, "damaged: it is a folder"), ("day/a.gz", "one", None)]
+
+
+def test_tasks_follow_the_number_of_archives(spark, tmp_path):
+    files = spark.range(4000).selectExpr("string(id) AS file_path")
+    assert read_archives(files, str(tmp_path)).rdd.getNumPartitions() == 1000
+
+
 def test_listing_gives_paths_relative_to_the_root(spark, tmp_path):
-    names = ["a b/100%.wat.gz", "k=v/é.wat.gz"]
+    names = ["1/2/3/4/5/6.gz", "_seg/x.gz", "a b/100%.wat.gz", "a/.d.gz", "a/_u.gz", "k=v/é.wat.gz"]
     root = write_files(tmp_path / "a root", dict.fromkeys([*names, "notes.txt"], archive("x")))
     assert values(list_archives(spark, f"{root}/", "*.gz"), "file_path") == names
 

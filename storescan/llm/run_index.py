@@ -10,7 +10,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-_SEPARATOR = 0
+# The symbols from 1 to 256 are the bytes.
+_SEPARATOR, _FIRST_DIGIT = 0, 257
 _GAP = 4
 _SYMBOL_BITS = 9
 _TILE_WINDOWS = 1024
@@ -57,8 +58,9 @@ class RunIndex:
         self.ends = np.cumsum(self.lengths + _GAP) - _GAP
         self._symbols = np.frombuffer(bytes(_GAP).join([*texts, b""]), np.uint8) + np.uint16(1)
         self._symbols[self.ends] = _SEPARATOR
-        for digit in range(_GAP - 1):
-            self._symbols[self.ends + 1 + digit] = 257 + (np.arange(len(texts)) >> 7 * digit) % 128
+        for place in range(_GAP - 1):
+            digits = (np.arange(len(texts)) >> 7 * place) % 128
+            self._symbols[self.ends + 1 + place] = _FIRST_DIGIT + digits
         suffixes = suffix_array(self._symbols)
         transform = self._symbols.take(suffixes - 1)
 
@@ -111,11 +113,12 @@ class RunIndex:
         return landings
 
     def _common_lengths(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """How far the texts agree from each pair of positions, up to a separator."""
+        """How far the texts agree from each pair of positions, up to a gap."""
         lengths, pairs = np.zeros(len(firsts), np.int64), np.arange(len(firsts))
         while len(pairs):
             symbols = self._symbols[firsts]
-            agree = np.flatnonzero((symbols == self._symbols[seconds]) & (symbols != _SEPARATOR))
+            is_byte = (symbols > _SEPARATOR) & (symbols < _FIRST_DIGIT)
+            agree = np.flatnonzero(is_byte & (symbols == self._symbols[seconds]))
             pairs, firsts, seconds = pairs[agree], firsts[agree] + 1, seconds[agree] + 1
             lengths[pairs] += 1
         return lengths

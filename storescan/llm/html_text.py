@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.llm.columns import packed, unpacked, whole_text
-from storescan.llm.html_tokens import ARTICLE_MARK, BLOCKS, Page, Token
+from storescan.llm.html_tokens import BLOCKS, Page, Token
 
-# A token is inside the page's <article>, outside what the page marks as content, or neither.
+# A token is inside the page's `body`, outside its `region`, or neither.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 WORD_KINDS = ("word", "title", "link")
 PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -64,8 +64,7 @@ def learn_weights(labelled: DataFrame) -> Weights:
     weights = {}
     for zone, kind in product((INSIDE, OUTSIDE, UNMARKED), WORD_KINDS + TAG_KINDS):
         main, total = seen.get((zone, kind), (0, 0))
-        prior = _PRIOR_BY_ZONE.get(zone) or _PRIOR_BY_KIND.get(kind, 0.3)
-        share = (main + prior * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
+        share = (main + _prior(zone, kind) * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
         weights[zone, kind] = share if kind in WORD_KINDS else math.log(share)
     return weights
 
@@ -108,6 +107,13 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
+def _prior(zone: str, kind: str) -> float:
+    """A list of links is doubtful even inside an article."""
+    if zone == UNMARKED or (zone == INSIDE and kind in ("link", "anchor")):
+        return _PRIOR_BY_KIND.get(kind, 0.3)
+    return _PRIOR_BY_ZONE[zone]
+
+
 def _html() -> Column:
     return F.make_valid_utf8(whole_text("html"))
 
@@ -120,16 +126,14 @@ def _kind(token: Token) -> str:
         return "anchor" if element.name == "a" else "inline"
     if element.hidden_by:
         return "furniture"
-    return "container" if element.has_blocks and element.name not in PROSE else element.name
+    return "container" if element.is_container else element.name
 
 
 def _zones(page: Page) -> list[str]:
-    container = page.container
-    if container is None:
-        return [UNMARKED] * len(page.tokens)
-    inner = INSIDE if container.mark == ARTICLE_MARK else UNMARKED
-    zones = [OUTSIDE] * len(page.tokens)
-    zones[container.first : container.last] = [inner] * (container.last - container.first)
+    zones = [OUTSIDE if page.region else UNMARKED] * len(page.tokens)
+    for element, zone in ((page.region, UNMARKED), (page.body, INSIDE)):
+        if element:
+            zones[element.first : element.last] = [zone] * (element.last - element.first)
     return zones
 
 
@@ -143,8 +147,7 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
 
 
 def _article_text(page: Page) -> str | None:
-    article = page.container
-    if article is None or article.mark != ARTICLE_MARK:
+    if (article := page.article) is None:
         return None
     return "\n".join(text for _, text in _blocks(page.tokens[article.first : article.last]))
 

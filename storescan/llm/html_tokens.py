@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Kinds of HTML elements: without content, starting a block, and never part of the main text.
+# Kinds of HTML elements: without content, starting a block, dividing the page, and never main text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+CONTAINERS = frozenset("article body center div html main section td".split())
 FURNITURE = frozenset(
     """aside audio button canvas dialog footer form header iframe label menu nav noscript object
     script select style svg template textarea title video""".split()
@@ -26,7 +27,7 @@ FURNITURE_WORDS = frozenset(
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
-ARTICLE_MARK, MAIN_MARK, NAME_MARK = 3, 2, 1
+_ARTICLE_MARK, _MAIN_MARK, _NAME_MARK = 3, 2, 1
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "a": {"a"}} | {
@@ -43,7 +44,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True)
 class Element:
-    """An element, the range of its tokens, and the strength of its `mark` as main content."""
+    """An element, the range of its tokens, and the strength of its `mark` as main content.
+
+    Its `words` are those outside links, and its `own_words` those of its own paragraphs.
+    """
 
     name: str
     hidden_by: str = ""
@@ -51,9 +55,17 @@ class Element:
     first: int = 0
     last: int = 0
     words: int = 0
+    own_words: int = 0
     has_blocks: bool = False
     has_title: bool = False
 
+    def holds(self, other: "Element") -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+    @property
+    def is_container(self) -> bool:
+        return self.has_blocks and self.name in CONTAINERS
+
 
 class Token(NamedTuple):
     """A tag of `element`, or else a run of `count` words of some `kind`."""
@@ -69,7 +81,7 @@ class Token(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The `tokens` of a page, however broken, and its `marked` elements.
+    """The `tokens` of a page, however broken.
 
     Furniture, such as a menu, a script or the comments, shrinks to its two outer tags.
     """
@@ -77,8 +89,9 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.tokens: list[Token] = []
-        self.marked: list[Element] = []
-        self._root = Element("")
+        self._marked: list[Element] = []
+        self._titled: list[Element] = []
+        self._root = self._densest = Element("")
         self._open = [self._root]
         self._open_names = Counter()
         # Browsers read `<![` as a comment up to the next `>`; some Python versions raise on it.
@@ -86,12 +99,27 @@ class Page(HTMLParser):
         self.close()
         while len(self._open) > 1:
             self._close_innermost()
+        self._root.last = len(self.tokens)
+        self._densest = max(self._densest, self._root, key=lambda element: element.own_words)
 
     @property
-    def container(self) -> Element | None:
-        """The element that the page marks as its content, if it has the title or enough words."""
-        likely = (e for e in self.marked if e.has_title or 3 * e.words >= self._root.words)
-        return max(likely, key=lambda e: (e.mark, e.has_title, e.words), default=None)
+    def article(self) -> Element | None:
+        """The page's own <article>, if it marks one."""
+        marked = self._best_marked()
+        return marked if marked and marked.mark == _ARTICLE_MARK else None
+
+    @property
+    def body(self) -> Element | None:
+        """An element that is surely the main text: the article, or most paragraphs and the title."""
+        is_story = self._densest.has_title and self._densest.name not in ("", "body", "html")
+        return self.article or (self._densest if is_story else None)
+
+    @property
+    def region(self) -> Element | None:
+        """The smallest element known to hold the main text, by its mark or by the title."""
+        titled = (element for element in self._titled if element.holds(self._densest))
+        known = filter(None, (self._best_marked(), next(titled, None)))
+        return self.body or min(known, key=lambda e: e.last - e.first, default=None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _CLOSED_BY.get(self._open[-1].name, ()):
@@ -117,9 +145,14 @@ class Page(HTMLParser):
             kind = "title" if self._open_names["h1"] else "link" if self._open_names["a"] else "word"
             count = len(data.split())
             parent.words += count * (kind != "link")
+            parent.own_words += count * (kind == "word")
             parent.has_title |= kind == "title"
             self.tokens.append(Token(None, kind, count, data))
 
+    def _best_marked(self) -> Element | None:
+        likely = (e for e in self._marked if e.has_title or 3 * e.words >= self._root.words)
+        return max(likely, key=lambda e: (e.mark, e.has_title, e.words), default=None)
+
     def _classified(self, tag: str, attributes: dict[str, str]) -> Element:
         inherited = self._open[-1].hidden_by
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
@@ -130,7 +163,7 @@ class Page(HTMLParser):
         if tag in ("html", "body"):
             return Element(tag)
         if tag == "main" or attributes.get("role") == "main":
-            return Element(tag, mark=MAIN_MARK)
+            return Element(tag, mark=_MAIN_MARK)
         # Some sites wrap the whole page in a form, and an article's header holds its headline.
         if inherited == "form" and tag == "article":
             inherited = ""
@@ -142,9 +175,9 @@ class Page(HTMLParser):
         if hints := FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(telling))):
             return Element(tag, "" if tag == "h1" else min(hints))
         if tag == "article":
-            return Element(tag, mark=ARTICLE_MARK * (not in_article))
+            return Element(tag, mark=_ARTICLE_MARK * (not in_article))
         named = tag in ("div", "section", "td") and any(map(_CONTENT_NAME.fullmatch, names))
-        return Element(tag, mark=NAME_MARK * named)
+        return Element(tag, mark=_NAME_MARK * named)
 
     def _close_innermost(self) -> Element:
         element = self._open.pop()
@@ -156,5 +189,11 @@ class Page(HTMLParser):
         if not (parent.hidden_by and element.hidden_by):
             self.tokens.append(Token(element, "tag", 1, ""))
         if element.mark:
-            self.marked.append(element)
+            self._marked.append(element)
+        if not element.is_container:
+            parent.own_words += element.own_words
+        elif element.own_words > self._densest.own_words or self._densest is self._root:
+            self._densest = element
+        if element.is_container and element.has_title:
+            self._titled.append(element)
         return element

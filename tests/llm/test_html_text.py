@@ -29,6 +29,8 @@ LAYOUTS = {
     "named": f'<div class="cookieBar">{CHATTER}</div><div class="page has-sidebar"><div>{STORY}'
     f'</div><div id="comments">{CHATTER}</div></div>',
     "anonymous": f"<div><p>Site name</p>{LINKS}</div><div>{STORY}</div><div>{LINKS}<p>Legal</div>",
+    "anonymous comments": f"<div>{prose('notice', 30)}</div><div>{STORY}{LINKS}</div><div>"
+    + f'<div><a href="/">A reader</a><p>{prose("comment", 50)}</p></div>' * 9,
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><p>All rights reserved</table>",
     "divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "in a form": f"<form><p>Search this site</p><article>{STORY}</article></form>",
@@ -63,6 +65,13 @@ def test_layouts_that_were_never_seen(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == "\n".join(LINES)
 
 
+def test_a_story_in_sections_and_with_a_table_stays_whole(weights):
+    parts = [" ".join(prose(n, 60 + n).split()) for n in range(3)]
+    sections = "".join(f"<section><p>{part}</p></section>" for part in parts)
+    page = f"<div>{LINKS}</div><div>{STORY}<table>{'<tr><td>cell<td>cell' * 4}</table>{sections}</div>"
+    assert main_text(page, weights) == "\n".join([*LINES, *["cell"] * 8, *parts])
+
+
 def test_words_gain_and_tags_cost(weights):
     assert all((weight > 0) == (kind in WORD_KINDS) for (_, kind), weight in weights.items())
 

@@ -1,86 +1,164 @@
-"""Approximate nearest neighbours of unit vectors, at a cost that grows linearly with them."""
+"""Approximate nearest neighbours of unit vectors, with an effort that follows a recall target.
+
+Every vector belongs to the cell of its nearest k-means centre, and looks for neighbours in the
+cells of its few nearest centres (Jegou, Douze and Schmid, "Product Quantization for Nearest
+Neighbor Search", without the quantization). How few is measured, not fixed: a sample of vectors is
+searched exactly first, to see how far their true neighbours' cells lie.
+"""
 
 import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import number_rows
 from storescan.operators.tiling import shuffle_partitions
+from storescan.sources.scratch import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 1024
-ORDERINGS = 8
-_SIGNATURE_BITS = 48
+RECALL = 0.95
+BLOCK_ROWS = 4096
+# These bound all that is collected or broadcast.
+TRAINING_ROWS = 32_768
+TRIAL_ROWS = 1000
+MOST_CELLS = 4096
+
+_ITERATIONS = 8
+_ROWS_AT_ONCE = 512
+_HITS = "id string, neighbor string, similarity double, cell int"
 
 
 def nearest_neighbors(
-    vectors: DataFrame,
-    neighbors: int,
-    block_rows: int = BLOCK_ROWS,
-    orderings: int = ORDERINGS,
-    seed: int = 1,
+    vectors: DataFrame, neighbors: int, recall: float = RECALL, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For a text `id` and its unit `vector`: the top `neighbor`s, by `rank` and `similarity`.
 
-    The vectors are sorted several times by the sides of random hyperplanes that they lie on,
-    which puts similar ones near each other (Charikar, "Similarity Estimation Techniques"). Each
-    ordering is cut into equal blocks, however the vectors crowd, and a block is searched exactly.
-    Similarities are exact cosines; more orderings or larger blocks miss fewer neighbours.
+    Similarities are true cosines, and at least about `recall` of the true neighbours are found, at
+    any size. A crowded cell is cut into blocks, so no task holds more than two of `block_rows`.
     """
+    vectors = vectors.select("id", F.col("vector").cast("array<float>"))
     count = vectors.count()
-    blocks = max(1, math.ceil(count / block_rows))
-    if blocks == 1:
-        placed = vectors.withColumns({"ordering": F.lit(0), "block": F.lit(0)})
-    else:
-        signatures = _signatures(vectors, orderings, seed)
-        signed = vectors.select("id", F.posexplode(signatures).alias("ordering", "signature"))
-        order = ["signature", F.xxhash64("ordering", "id"), "id"]
-        placed = (
-            number_rows(signed, ["ordering"], order, "position")
-            .withColumn("block", F.floor(F.col("position") * blocks / count))
-            .join(vectors, "id")
-        )
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        ids, matrix = block["id"].to_numpy(), np.stack(block["vector"].to_list()).astype(float)
-        cosines = np.around(matrix @ matrix.T, 6)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(neighbors, len(ids) - 1)]
-        return pd.DataFrame(
-            {
-                "id": np.repeat(ids, best.shape[1]),
-                "neighbor": ids[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
+    if not count:
+        return _best(vectors.sparkSession.createDataFrame([], _HITS), neighbors).drop("cell")
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(count)) < TRAINING_ROWS)
+    sample = drawn.withColumn("lot", F.hash("id")).toArrow().sort_by("lot").drop("lot")
+    context = vectors.sparkSession.sparkContext
+    cells = min(math.ceil(math.sqrt(count)), MOST_CELLS)
+    centres = context.broadcast(_centres(_matrix(sample["vector"]), cells))
+    members = materialize(vectors.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
-    closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbor")
-    return (
-        placed.select("ordering", "block", "id", "vector")
-        .repartition(shuffle_partitions(vectors), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInPandas(search, "id string, neighbor string, similarity double")
-        .groupBy("id", "neighbor")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= neighbors)
+    sizes = np.zeros(cells, np.int64)
+    for cell, size in members.groupBy("cell").count().collect():
+        sizes[cell] = size
+    probes = _probes_needed(members, sample[:TRIAL_ROWS], centres.value, neighbors, recall)
+    visited = _nearest_cells(centres, probes, sizes, neighbors)
+    askers = materialize(members.select("id", "vector", visited.alias("cell")))
+    visits = askers.withColumn("cell", F.explode("cell"))
+    return _best(_searched(visits, members, neighbors, block_rows), neighbors).drop("cell")
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.stack(vectors.to_numpy(zero_copy_only=False))
+
+
+def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        yield points[start : start + _ROWS_AT_ONCE] @ centres.T
+
+
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    centres = sample[:cells]
+    for _ in range(_ITERATIONS):
+        sums = centres.copy()
+        np.add.at(sums, np.concatenate([c.argmax(1) for c in _closeness(sample, centres)]), sample)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)
+    return centres
+
+
+def _nearest_cells(
+    centres: Broadcast, probes: int, sizes: np.ndarray | None = None, neighbors: int = 0
+) -> Column:
+    """A vector's nearest cells: `probes` of them, or as many more as hold enough neighbours."""
+
+    def enough(order: np.ndarray) -> np.ndarray:
+        needed = 0 if sizes is None else np.searchsorted(sizes[order].cumsum(), neighbors, "right")
+        return order[: max(probes, needed + 1)].astype(np.int32)
+
+    @F.arrow_udf("array<int>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        blocks = _closeness(_matrix(vectors), centres.value)
+        orders = (order for block in blocks for order in np.argsort(-block, kind="stable"))
+        return pa.array(list(map(enough, orders)), pa.list_(pa.int32()))
+
+    return nearest("vector")
+
+
+def _probes_needed(
+    members: DataFrame, trial: pa.Table, centres: np.ndarray, neighbors: int, recall: float
+) -> int:
+    """How many cells hold that share of the trial's true neighbours, and two errors to spare."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search(neighbors, trial, pa.table(batch)).to_batches()
+
+    true = _best(members.mapInArrow(search, _HITS), neighbors).select("id", "cell").collect()
+    places = np.argsort(np.argsort(-_matrix(trial["vector"]) @ centres.T, kind="stable"))
+    places_by_id = dict(zip(trial["id"].to_pylist(), places, strict=True))
+    share = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / len(trial)))
+    needed = [places_by_id[name][cell] + 1 for name, cell in true] or [1]
+    return int(np.quantile(needed, share, method="higher"))
+
+
+def _searched(visits: DataFrame, members: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
+    """Every block of a cell's visitors meets every block of its members."""
+    sides = {"visitor": visits, "member": members}
+    visitor_blocks, member_blocks = (
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
+        for side, rows in sides.items()
+    )
+    grid, meeting = materialize(visitor_blocks.join(member_blocks, "cell")), ["cell", *sides]
+    asking, offered = (
+        sides[side]
+        .join(F.broadcast(grid), "cell")
+        .withColumn(side, F.pmod(F.xxhash64("id"), f"{side}_blocks"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        .select("id", "vector", *meeting)
+        .repartition(shuffle_partitions(members), *meeting)
+        .groupBy(meeting)
+        for side, other in (sides, reversed(sides))
     )
+    return asking.cogroup(offered).applyInArrow(lambda a, b: _search(neighbors, a, b), _HITS)
 
 
-def _signatures(vectors: DataFrame, orderings: int, seed: int) -> Column:
-    """One number per ordering, whose bits tell the sides of hyperplanes through the mean."""
-    mean = vectors.agg(Summarizer.mean(array_to_vector("vector"))).first()[0].toArray()
-    planes = np.random.default_rng(seed).normal(size=(len(mean), orderings * _SIGNATURE_BITS))
-    place_values = 1 << np.arange(_SIGNATURE_BITS)
+def _search(neighbors: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
+    """Each asker's best offers, exactly. One more is given, as it may be the asker itself."""
+    offered = offered.sort_by("id")
+    kept = min(neighbors + 1, len(offered))
+    places, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
+    if len(asking) and kept:
+        offers = _matrix(offered["vector"]).astype(float)
+        for block in _closeness(_matrix(asking["vector"]), offers):
+            millionths = np.rint(block * 1e6)
+            ties_by_id = np.arange(len(offered)) / len(offered)
+            best = np.argpartition(ties_by_id - millionths, kept - 1)[:, :kept]
+            places.append(best.ravel())
+            cosines.append(np.take_along_axis(millionths, best, 1).ravel() / 1e6)
+    found = offered.select(["id", "cell"]).take(np.concatenate(places))
+    askers = asking["id"].take(np.arange(len(asking)).repeat(kept))
+    columns = [askers, found["id"], np.concatenate(cosines), found["cell"]]
+    return pa.table(columns, ["id", "neighbor", "similarity", "cell"])
 
-    @F.pandas_udf("array<bigint>")
-    def sign(batch: pd.Series) -> pd.Series:
-        sides = (np.stack(batch.to_list()) - mean) @ planes > 0
-        return pd.Series(list(sides.reshape(len(batch), orderings, -1) @ place_values))
 
-    return sign("vector")
+def _best(hits: DataFrame, neighbors: int) -> DataFrame:
+    closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbor")
+    return (
+        hits.where(F.col("id") != F.col("neighbor"))
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= neighbors)
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.operators.hamming import NearSearch
-from storescan.operators.relational import lookup
+from storescan.operators.relational import lookup, narrow_to
 from storescan.operators.set_similarity import similar_sets
-from storescan.operators.tiling import match_across_owners
+from storescan.operators.tiling import match_across_owners, match_sides
 from storescan.sources.scratch import materialize
 
 NEAR_BITS = 6
@@ -20,13 +20,17 @@ def _latest_hashed(images: DataFrame) -> DataFrame:
     return hashed.select("phash", "domain", "product_handle", "product_title", "image_url")
 
 
-def similar_products(images: DataFrame) -> DataFrame:
+def similar_products(images: DataFrame, domain: str = "", phash: str = "") -> DataFrame:
     """Products of two domains that show the same image on the table's latest date.
 
     The result grows with the square of the stores that share a hash. `shared_images` says the
-    same in one row per image.
+    same in one row per image. Given a `domain` or a `phash`, only its pairs are made.
     """
-    return match_across_owners(_latest_hashed(images), "phash", "domain").select(
+    shown = _latest_hashed(images)
+    if phash:
+        shown = shown.where(F.col("phash") == phash)
+    pairs = _pairs_of(shown, domain) if domain else match_across_owners(shown, "phash", "domain")
+    return pairs.select(
         F.col("a.domain").alias("domain_a"),
         F.col("a.product_handle").alias("product_a"),
         F.col("a.product_title").alias("title_a"),
@@ -39,6 +43,16 @@ def similar_products(images: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_of(shown: DataFrame, domain: str) -> DataFrame:
+    own = materialize(shown.where(F.col("domain") == domain))
+    others = narrow_to(shown.where(F.col("domain") != domain), own, "phash")
+    a, b = F.col("a"), F.col("b")
+    in_order = a.domain < b.domain
+    return match_sides(own, others, "phash").select(
+        F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b")
+    )
+
+
 def shared_images(images: DataFrame) -> DataFrame:
     """Each image of the latest date that other domains show too, with the size of its group."""
     shown = _latest_hashed(images)

@@ -1,7 +1,5 @@
 """A search for owners whose sets of items are alike."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,30 +7,23 @@ from storescan.operators.relational import lookup
 from storescan.operators.tiling import match_across_owners, match_sides, shuffle_partitions
 from storescan.sources.scratch import materialize
 
-CROWDED_ITEM = 256
-MISS_RATE = 0.02
-
-_HASHES_PER_BAND = 3
+_SKETCH_WORDS = 4
 _SLACK = 1e-9
 
 
-def similar_sets(
-    members: DataFrame, threshold: float, crowded_item: int = CROWDED_ITEM
-) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """For rows of `owner` and `item`: `owner_a`, `owner_b` and a `jaccard` of at least `threshold`.
 
-    Every pair and similarity given is exact. Owners with equal sets are searched for as one and
-    always paired. Another pair can be missed, at the `MISS_RATE` at worst, only if even its
-    rarest shared items are among the rarest of more than `crowded_item` sets.
+    The search is exact at every size. Owners with equal sets are searched for as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     members = materialize(members.select("owner", "item").distinct())
     owners = materialize(_with_representatives(members))
-    distinct_sets = owners.where(F.col("owner") == F.col("representative")).select("owner", "size")
+    is_first = F.col("owner") == F.col("representative")
+    distinct_sets = owners.where(is_first).select("owner", "size", "sketch")
     rare = _rare_items(lookup(members, distinct_sets, ["owner"], "inner"), threshold)
-    keyed = _with_meeting_keys(rare, members, threshold, crowded_item)
-    alike = _verified(_candidates(keyed, threshold), members, threshold)
+    alike = _verified(_candidates(rare, threshold), members, threshold)
 
     copies = owners.select("representative", "owner")
     unequal = (
@@ -47,9 +38,22 @@ def similar_sets(
 
 
 def _with_representatives(members: DataFrame) -> DataFrame:
-    """Each owner, its set's `size` and the least owner whose set has the same 128-bit digest."""
+    """Each owner, its set's `size` and `sketch`, and the least owner with the same digest.
+
+    Every item flips one bit of the sketch, so two sketches differ in no more bits than their sets
+    do in items (Sandes, Teodoro and Melo, "Bitmap Filter").
+    """
     digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)])
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"))
+    bit = f"pmod(hash(item), {64 * _SKETCH_WORDS})"
+    sketch = F.struct(
+        *(
+            F.expr(f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit} % 64), 0L)) AS word_{n}")
+            for n in range(_SKETCH_WORDS)
+        )
+    )
+    sets = members.groupBy("owner").agg(
+        F.count("*").alias("size"), digest.alias("digest"), sketch.alias("sketch")
+    )
     least = sets.groupBy("size", "digest").agg(F.min("owner").alias("representative"))
     return lookup(sets, least, ["size", "digest"], "inner").drop("digest")
 
@@ -73,44 +77,25 @@ def _rare_items(items: DataFrame, threshold: float) -> DataFrame:
     return materialize(
         lookup(ranked, reach, rank, "inner")
         .where(_at_least("reach", threshold * F.col("size")))
-        .select("item", "owner", "size", "reach", leads.alias("leads"))
+        .select("item", "owner", "size", "sketch", "reach", leads.alias("leads"))
     )
 
 
-def _with_meeting_keys(
-    rare: DataFrame, members: DataFrame, threshold: float, crowded_item: int
-) -> DataFrame:
-    """Sets meet on an item. On a crowded one they must also agree in a band of MinHashes.
+def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a `small` and a `large` set that meet on an item with enough reach in both.
 
-    Otherwise all the resellers who pick from one supplier's images would be compared.
+    Resellers who pick from one supplier's images all meet. Their sketches part them in the join.
     """
-    leaders = rare.where("leads").groupBy("item").count()
-    crowded = leaders.where(F.col("count") > crowded_item)
-    if crowded.isEmpty():
-        return rare.withColumn("key", F.xxhash64("item"))
-    in_crowds, others = (lookup(rare, crowded, ["item"], how) for how in ("semi", "anti"))
-    bands = math.ceil(-math.log(MISS_RATE) / threshold**_HASHES_PER_BAND)
-    minima = [F.min(F.xxhash64("band", F.lit(n), "item")) for n in range(_HASHES_PER_BAND)]
-    signatures = (
-        lookup(members, in_crowds.select("owner").distinct(), ["owner"], "semi")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "band")
-        .agg(F.xxhash64(*minima).alias("signature"))
+    differing = sum(
+        F.expr(f"bit_count(a.sketch.word_{n} ^ b.sketch.word_{n})") for n in range(_SKETCH_WORDS)
     )
-    banded = in_crowds.join(signatures.drop("band"), "owner")
-    everyone = banded.unionByName(others, allowMissingColumns=True)
-    return materialize(everyone.select(*rare.columns, F.xxhash64("item", "signature").alias("key")))
-
-
-def _candidates(keyed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a `small` and a `large` set that meet on an item with enough reach in both."""
-    entries = keyed.drop("item")
     sizes = F.col("a.size") + F.col("b.size")
     needed = _overlap_needed(sizes, threshold)
     is_smaller = F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner")
     return (
-        match_sides(entries.where("leads"), entries, "key")
+        match_sides(rare.where("leads"), rare, "item")
         .where(is_smaller & _at_least("a.reach", needed) & _at_least("b.reach", needed))
+        .where((sizes - differing) / 2 >= needed * (1 - _SLACK))
         .select("a.owner", "b.owner", sizes)
         .toDF("small", "large", "sizes")
         .distinct()

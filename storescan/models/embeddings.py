@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storescan.functions.text import words
 from storescan.models.neighbors import nearest_neighbors
-from storescan.operators.relational import greatest_per_key, lookup
+from storescan.operators.relational import lookup
 from storescan.operators.snapshots import current_rows
 from storescan.sources.scratch import materialize
 
@@ -41,7 +41,8 @@ def product_vectors(products: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
         return hashed.alias(text)
 
     product = ["store_id", "product_id", "snapshot_date"]
-    texts = greatest_per_key(current_rows(products), product, _TEXTS).fillna("", _TEXTS)
+    merged = (F.concat_ws(" ", F.collect_set(text)).alias(text) for text in _TEXTS)
+    texts = current_rows(products).groupBy(product).agg(*merged)
     documents = materialize(texts.select(*product, *map(terms, _TEXTS)))
     weights = products.sparkSession.sparkContext.broadcast(_signed_weights(documents))
 

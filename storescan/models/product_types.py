@@ -46,7 +46,7 @@ def telling_words(examples: DataFrame) -> DataFrame:
 def predict_types(products: DataFrame) -> DataFrame:
     """A type for every product: the one its words speak for most, else the commonest.
 
-    A product is judged by its fullest text on any date. Those whose id ends in 0 or 1 are held
+    A product is judged by the words of all its rows. Those whose id ends in 0 or 1 are held
     out for testing.
     """
     text = F.concat_ws(" ", "title", "tags", "description_text")
@@ -54,13 +54,13 @@ def predict_types(products: DataFrame) -> DataFrame:
         products.groupBy(_PRODUCT)
         .agg(
             F.min(non_empty(tidy_product_type())).alias("label"),
-            F.max(F.struct(F.octet_length(text), text.alias("text"))).alias("fullest"),
+            F.concat_ws(" ", F.collect_set(text)).alias("texts"),
         )
         .select(
             *_PRODUCT,
             split(F.col("product_id").rlike(r"[01]\z")).alias("split"),
             "label",
-            F.array_distinct(words("fullest.text")).alias("words"),
+            F.array_distinct(words("texts")).alias("words"),
         )
     )
     model = materialize(telling_words(rows_of(examples, TRAIN)))

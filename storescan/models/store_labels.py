@@ -92,8 +92,9 @@ def predict_scores(stores: DataFrame, detections: DataFrame) -> DataFrame:
     training_rows = training.count()
     if not training_rows:
         return _with_prediction(examples, F.lit(None).cast("double"))
+    tool_count = training.select(F.explode("tools")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="tools", outputCol="stack"),
+        CountVectorizer(inputCol="tools", outputCol="stack", vocabSize=tool_count),
         VectorAssembler(inputCols=["stack", "apps", "pixels"], outputCol="features"),
         LinearRegression(regParam=_TOOL_PRIOR_STORES / training_rows, standardization=False),
     ]

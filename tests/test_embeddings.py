@@ -3,6 +3,8 @@ from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from storescan.models import embeddings
@@ -45,9 +47,11 @@ def test_vectors_depend_on_all_words_of_the_current_text(table):
         {"product_id": "3", "title": "🎁"},
         {"product_id": "4", "description_text": filler},
         {"product_id": "5", "description_text": filler + "wallet"},
+        {"product_id": "6", "title": "Leather"},
+        {"product_id": "6", "title": "Wallet"},
     )
     found = dict(rows(embeddings.product_vectors(products), "product_id", "embedding"))
-    assert found["1"] == found["2"]
+    assert found["1"] == found["2"] == found["6"]
     assert found["3"] == (0.0,) * embeddings.DIMENSIONS
     assert np.dot(found["5"], found["1"]) > np.dot(found["4"], found["1"])
 
@@ -73,6 +77,26 @@ def test_blocked_search_finds_nearly_all_true_neighbours_despite_a_crowd_of_copi
     assert fmean(is_true[300 * 5 :]) > 0.9
 
 
+@pytest.mark.parametrize("stores", [1000, 8000, 40_000])
+def test_recall_holds_as_stores_of_mixed_products_multiply(
+    spark, sample_dir, tmp_path, record_property, stores
+):
+    products = np.array(values(learned.product_text_embeddings(spark, sample_dir), "embedding"))
+    products = products[products.any(axis=1)].astype(np.float32)
+    draw = np.random.default_rng(3)
+    points = sum(products[draw.integers(len(products), size=stores)] for _ in range(5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    given = pa.table({"id": np.arange(stores).astype(str), "vector": list(points)})
+    pq.write_table(given, tmp_path / "vectors.parquet", row_group_size=stores // 8)
+
+    nearest = nearest_neighbors(spark.read.parquet(str(tmp_path)), 10)
+    found = rows(nearest.where("int(id) < 500"), "id", "similarity")
+    tenth_best = np.sort(points[:500] @ points.T, axis=1)[:, -11]
+    recall = sum(cosine >= tenth_best[int(name)] - 1e-5 for name, cosine in found) / 5000
+    record_property("recall", recall)
+    assert recall >= 0.9
+
+
 @pytest.fixture
 def market(table):
     """Twelve registered stores in three trades, whose ids begin with the trade's letter."""

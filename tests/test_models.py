@@ -132,3 +132,14 @@ def test_segments_unite_equal_stacks_and_give_true_distances(spark, data_dir, sa
 def test_a_single_stack_is_its_own_segment(table):
     segments = store_segments(table(DETECTIONS, {"store_id": "a"}, {"store_id": "b"}))
     assert rows(segments) == [("a", 1, 0, 0.0), ("b", 1, 0, 0.0)]
+
+
+def test_a_product_is_typed_by_the_words_of_all_its_rows(table):
+    known = [
+        {"product_id": f"{kind}{n}-9", "title": kind, "product_type": kind}
+        for kind, count in (("lamp", 9), ("wallet", 6))
+        for n in range(count)
+    ]
+    asked = [{"product_id": "0", "title": title} for title in ("a long but empty title", "wallet")]
+    predictions = predict_types(table(PRODUCTS, *known, *asked))
+    assert predictions.where("product_id = '0'").first().predicted == "wallet"

@@ -6,13 +6,18 @@ the pass under way. Hubs are tamed by partial aggregation and by joins that Spar
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.operators.relational import lookup
+from storescan.operators.tiling import shuffle_partitions
 from storescan.sources.scratch import Steps, materialize
 
+LINKS_PER_PART = 100_000
+
 _STEPS_PER_PASS = 4
+_LINK_KEY = ["id", "part"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,36 +80,55 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     more than `e * base`, no node is off by more than the fraction e, and twice that once scaled.
     So each rank, however small, ends within `tolerance` of its limit. Resetting the base after
     each pass to the mass that actually leaks removes the slowest error.
+
+    The links are laid out by their source once, a hub's in several parts, so only ranks move. That
+    layout is cached on the executors' disks, and is rebuilt from the stored links if one is lost.
     """
-    nodes, links = _numbered(materialize(edges))
-    state = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(math.inf)})
-    base = 1.0
+    with Steps() as steps:
+        nodes, links = _numbered(steps.store(edges), steps)
+        laid_out = links.repartition(shuffle_partitions(links), *_LINK_KEY)
+        cached = laid_out.sortWithinPartitions(_LINK_KEY).persist(StorageLevel.DISK_ONLY)
+        try:
+            ranks = _converged(nodes, cached, damping, tolerance, steps)
+            return materialize(nodes.join(ranks, "id").select("node", "rank", "in_degree"))
+        finally:
+            cached.unpersist()
+
+
+def _converged(
+    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float, steps: Steps
+) -> DataFrame:
+    stored = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(math.inf)})
+    parts, base = F.explode(F.sequence(F.lit(0), _parts() - 1)).alias("part"), 1.0
     while True:
-        count, total, stranded, change = state.agg(
+        count, total, stranded, change = stored.agg(
             F.count("*"),
             F.sum("rank"),
             F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)),
             F.max(F.abs("change")),
         ).first()
         if count == 0 or change <= base * tolerance / (2 + tolerance):
-            ranks = state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
-            return nodes.join(ranks, "id").select("node", "rank", "in_degree")
+            return stored.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
         base = ((1 - damping) * total + damping * stranded) / count
-        floor = nodes.select("id", F.lit(base).alias("rank"), "out_degree")
+        floor, state = nodes.select("id", F.lit(base).alias("rank"), "out_degree"), stored
         for _ in range(_STEPS_PER_PASS):
             earlier = state.select("id", F.col("rank").alias("earlier"))
-            inflow = lookup(links, earlier, ["id"], "inner").select(
-                "target_id", damping * F.col("share") * F.col("earlier"), F.lit(0)
+            inflow = links.join(state.select("id", "rank", parts), _LINK_KEY).select(
+                "target_id", damping * F.col("share") * F.col("rank"), F.lit(0)
             )
             state = floor.union(inflow).groupBy("id").sum("rank", "out_degree").toDF(*floor.columns)
-        compared = state.join(earlier, "id")
-        state = materialize(compared.withColumn("change", F.col("rank") - F.col("earlier")))
+        compared = state.join(earlier, "id").withColumn("change", F.col("rank") - F.col("earlier"))
+        stored = steps.store(compared, replacing=stored)
+
+
+def _parts() -> Column:
+    return F.floor(F.col("out_degree") / LINKS_PER_PART) + 1
 
 
-def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered(edges: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Nodes with a numeric `id` and their degrees, and the edges between ids with their `share`."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "node"))
-    nodes = materialize(
+    nodes = steps.store(
         ends.groupBy("node")
         .agg(
             F.count_if(F.col("side") == 0).alias("out_degree"),
@@ -112,12 +136,13 @@ def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
+    part = F.pmod(F.xxhash64("target_id"), _parts()).alias("part")
     links = (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .join(nodes.select("node", "id").toDF("target", "target_id"), "target")
-        .select("id", "target_id", (1 / F.col("out_degree")).alias("share"))
+        .select("id", part, "target_id", (1 / F.col("out_degree")).alias("share"))
     )
-    return nodes, materialize(links)
+    return nodes, steps.store(links, replacing=edges)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -126,21 +151,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. One that brings no node to its end shows that the
     remaining paths never end.
     """
-    paths = materialize(pointers.select("node", "target"))
-    paths = paths.withColumns({"hops": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
-    under_way = None
-    while True:
-        onward = paths.toDF("target", "next_target", "next_hops", "next_arrived")
-        advanced = lookup(paths, onward, ["target"]).select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-        )
-        paths = materialize(advanced)
-        before, under_way = under_way, paths.where(~F.col("arrived")).count()
-        if under_way in (0, before):
-            break
+    with Steps() as steps:
+        start = {"hops": F.lit(1).cast("bigint"), "arrived": F.lit(False)}
+        paths, under_way = steps.store(pointers.select("node", "target").withColumns(start)), None
+        while True:
+            onward = paths.toDF("target", "next_target", "next_hops", "next_arrived")
+            advanced = lookup(paths, onward, ["target"]).select(
+                "node",
+                F.coalesce("next_target", "target").alias("target"),
+                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+                F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+            )
+            paths = steps.store(advanced, replacing=paths)
+            before, under_way = under_way, paths.where(~F.col("arrived")).count()
+            if under_way in (0, before):
+                break
+        steps.keep(paths)
     arrived = F.col("arrived")
     return paths.select(
         "node",

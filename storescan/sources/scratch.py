@@ -59,6 +59,10 @@ class Steps:
         self.free(replacing)
         return stored
 
+    def keep(self, result: DataFrame) -> None:
+        """Let a step outlive the block, and last as long as the application."""
+        self._held = [(rows, folder) for rows, folder in self._held if rows is not result]
+
     def free(self, *finished: DataFrame | None) -> None:
         """Remove the files of steps that were stored here. Anything else is left alone."""
         for rows, folder in self._held:
@@ -95,4 +99,6 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # If it was on, another thread may have turned it on, and may by now have turned it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -55,9 +55,19 @@ def solved_ranks(edges: list[tuple]) -> dict:
     return dict(zip(index, np.linalg.solve(np.eye(len(index)) - 0.85 * follow, teleport)))
 
 
-def test_every_rank_converges_despite_traps_hubs_and_dead_ends(spark):
+def test_finished_passes_are_freed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("storescan.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(20).selectExpr("id AS a", "id + 1 AS b")
+    assert graphs.connected_components(chain).count() == 21
+    assert graphs.follow_pointers(chain.toDF("node", "target")).count() == 20
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_every_rank_converges_despite_traps_hubs_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PART", 3)
     edges = [(0, 1), (1, 0), (2, 3), (3, 4), (4, 2), (5, 6)]
     edges += [(n, 0) for n in range(10, 30)] + [(n, n + 1) for n in range(30, 40)]
+    edges += [(9, n) for n in range(10, 30)]
     ranks = graphs.page_rank(spark.createDataFrame(edges, "source int, target int"))
     assert dict(rows(ranks, "node", "rank")) == pytest.approx(solved_ranks(edges), rel=1e-3)
 

@@ -21,19 +21,21 @@ BUSY_CHANGES = 3
 INTERVAL_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
 
 
-def change_counts(changes: DataFrame, today: date) -> DataFrame:
-    """Per store in the log, its changes of the last 30 and 7 days. Works on streams too."""
-    return changes.groupBy("store_id").agg(
-        F.count_if(within_last("change_date", MONTH_DAYS, today)).alias("change_count_30d"),
-        F.count_if(within_last("change_date", WEEK_DAYS, today)).alias("change_count_7d"),
+def with_change_counts(
+    stores: DataFrame, changes: DataFrame, today: date, counted_in: str | None = None
+) -> DataFrame:
+    """Add each store's changes of the last 30 and 7 days. Older days of the log are not read.
+
+    A row is one change, or as many as its column `counted_in` says.
+    """
+    count = F.col(counted_in) if counted_in else F.lit(1)
+    this_week = F.when(within_last("change_date", WEEK_DAYS, today), count)
+    counts = (
+        changes.where(within_last("change_date", MONTH_DAYS, today))
+        .groupBy("store_id")
+        .agg(F.sum(count).alias("change_count_30d"), F.sum(this_week).alias("change_count_7d"))
     )
-
-
-def with_change_counts(stores: DataFrame, changes: DataFrame, today: date) -> DataFrame:
-    """Add the `change_counts`, 0 for a quiet store. Older days of the log are not read."""
-    recent = changes.where(within_last("change_date", MONTH_DAYS, today))
-    counted = lookup(stores, change_counts(recent, today), ["store_id"])
-    return counted.fillna(0, ["change_count_30d", "change_count_7d"])
+    return lookup(stores, counts, ["store_id"]).fillna(0, ["change_count_30d", "change_count_7d"])
 
 
 def with_cadence(counted: DataFrame, watched: DataFrame) -> DataFrame:

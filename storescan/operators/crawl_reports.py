@@ -11,7 +11,7 @@ from storescan.functions.domains import url_domain
 from storescan.operators.detection import label_records
 from storescan.operators.manifest import listed_archives, listed_paths
 from storescan.operators.pages import is_metadata, with_domain
-from storescan.operators.relational import lookup, narrow_to, with_membership
+from storescan.operators.relational import lookup, narrow_to, prune_to, with_membership
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.scratch import materialize
 
@@ -73,7 +73,8 @@ def crawl_comparison(
             F.bool_or(F.col("crawl_id") == new_crawl).alias("in_new"),
         )
     )
-    wanted = narrow_to(records.where(is_metadata()), archives, "file_path")
+    pruned = prune_to(records.where(is_metadata()), archives, "file_path")
+    wanted = narrow_to(pruned, archives, "file_path")
     visits = (
         label_records(wanted, platform, all_pages=True)
         .where(F.isnotnull("domain"))

@@ -4,7 +4,7 @@ Detection needs no shuffle. Bodies are dropped in the task that reads them; only
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,15 @@ def _matches(rule: Rule, fields: Mapping[str, Column]) -> Column:
     return F.coalesce(fields[rule.field].rlike(pattern), F.lit(False))
 
 
-def label_records(records: DataFrame, platform: Platform, all_pages: bool = False) -> DataFrame:
+def label_records(
+    records: DataFrame, platform: Platform, all_pages: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every record, less its body, with its page's `domain` and first matching rule, `method`.
 
     Both are null for a record that is not a page of a store domain. Pages that are no hit have
     no `method`, and they keep their `domain` only with `all_pages`, which parses far more.
+    A record is `malformed` if it names the platform but is no JSON object. `keep` names any of
+    the `page_fields` to add.
     """
     fields = page_fields()
     domain = url_domain(fields["page_uri"], platform)
@@ -53,7 +57,9 @@ def label_records(records: DataFrame, platform: Platform, all_pages: bool = Fals
     labelled = with_computed(sites, "method", F.when(candidate & F.isnotnull("domain"), method))
     if not all_pages:
         labelled = labelled.withColumn("domain", F.when(F.isnotnull("method"), F.col("domain")))
-    return labelled.drop("_candidate", "page")
+    malformed = F.coalesce(is_metadata() & candidate & F.isnull("page"), F.lit(False))
+    added = {"malformed": malformed} | {name: fields[name] for name in keep}
+    return labelled.withColumns(added).drop("_candidate", "page")
 
 
 def page_hits(records: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:

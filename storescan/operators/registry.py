@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from storescan.functions.domains import canonical_domain, store_id_of
 from storescan.functions.numbers import is_success
 from storescan.functions.times import utc_instant
-from storescan.operators.relational import lookup, number_rows, with_membership
+from storescan.operators.relational import lookup, narrow_to, with_membership
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.schemas import STORES
 
 LEAST_CONFIDENCE = 0.9
-DOMAINS_PER_NOTICE = 1_000_000
 
 # Values by which the services that read the registry and the queue know a discovered store.
 DISCOVERY_METHOD = "common_crawl_wat"
@@ -101,6 +100,18 @@ def new_stores(
     return unknown.select(store_id_of("domain").alias("store_id"), "domain", "source_crawl")
 
 
+def rows_concerning(
+    staging: DataFrame, stores: DataFrame, queue: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Registry and queue, less rows that cannot bear on a stored batch, without shuffling them."""
+    stem = F.regexp_replace(F.lower("domain"), r"^(?:www\.)++", "").alias("stem")
+    store_ids = staging.select(store_id_of(canonical_domain("domain")).alias("store_id"))
+    return (
+        narrow_to(stores.select("*", stem), staging.select(stem), "stem").drop("stem"),
+        narrow_to(queue, store_ids, "store_id"),
+    )
+
+
 def with_queued(new: DataFrame, queue: DataFrame) -> DataFrame:
     """Add `queued`: whether a new store gets a work item, as it does unless one is open."""
     flagged = with_membership(new, open_first_fetches(queue), "store_id", "is_waiting")
@@ -132,33 +143,21 @@ def first_fetch_items(stores: DataFrame, run_time: datetime, id_from: str = "dom
     )
 
 
-def unannounced_stores(new: DataFrame, stores: DataFrame, notices: DataFrame) -> DataFrame:
-    """The `new` stores, and any others that discovery has registered since the latest notice."""
+def unannounced_stores(pending: DataFrame, stores: DataFrame, notices: DataFrame) -> DataFrame:
+    """The `pending` stores that are registered, and any others discovered since the last notice."""
     since = notices.agg(F.max("emitted_at")).scalar()
-    discovered = stores.where(F.col("discovery_method") == DISCOVERY_METHOD)
-    missed = discovered.where((F.col("created_at") > since) & F.isnotnull("source_crawl"))
-    columns = ["source_crawl", "domain"]
-    return new.select(columns).union(missed.select(columns)).distinct()
-
-
-def new_store_notices(new: DataFrame, domains_per_notice: int = DOMAINS_PER_NOTICE) -> DataFrame:
-    """Per `crawl_id`, the sorted `domains` of the new stores and their `store_count`.
-
-    A notice is one row, so a crawl with more than `domains_per_notice` new stores continues in
-    further notices. No domain is left out.
-    """
-    if new.count() <= domains_per_notice:
-        placed = new.withColumn("position", F.lit(0))
-    else:
-        placed = number_rows(new, ["source_crawl"], ["domain"], "position")
-    notice = F.floor(F.col("position") / domains_per_notice)
-    return (
-        placed.groupBy(F.col("source_crawl").alias("crawl_id"), notice.alias("notice"))
-        .agg(
-            F.sort_array(F.collect_list("domain")).alias("domains"),
-            F.count("*").alias("store_count"),
-        )
-        .drop("notice")
+    columns = ["crawl_id", "domain"]
+    discovered = stores.where(
+        (F.col("discovery_method") == DISCOVERY_METHOD) & F.isnotnull("source_crawl")
+    ).withColumnRenamed("source_crawl", "crawl_id")
+    missed = discovered.where(F.col("created_at") > since).select(columns)
+    return pending.select(columns).join(discovered, columns, "semi").union(missed).distinct()
+
+
+def new_store_notices(new: DataFrame) -> DataFrame:
+    """Per `crawl_id`, the sorted `domains` of the new stores and their `store_count`."""
+    return new.groupBy("crawl_id").agg(
+        F.sort_array(F.collect_list("domain")).alias("domains"), F.count("*").alias("store_count")
     )
 
 

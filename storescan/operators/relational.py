@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storescan.sources.scratch import materialize
 
 MOST_BROADCAST_KEYS = 4_000_000
+MOST_LISTED_VALUES = 256
 MEDIAN_ACCURACY = 10_000
 TIGHT_BOUNDS_ROWS = MEDIAN_ACCURACY // 5
 
@@ -62,6 +63,18 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Shed unwanted rows by a plain filter, with which a scan skips folders and row groups.
+
+    The filter lists the wanted values of a column that is never null or, if they are many, gives
+    their range. As with `narrow_to`, the caller joins exactly later.
+    """
+    values = wanted.select(column).distinct().take(MOST_LISTED_VALUES + 1)
+    if len(values) <= MOST_LISTED_VALUES:
+        return rows.where(F.col(column).isin([value for (value,) in values]))
+    return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Every task keeps only its own first rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import greatest_per_key, lookup, narrow_to
+from storescan.operators.relational import greatest_per_key, lookup, narrow_to, prune_to
 from storescan.sources.scratch import materialize
 
 STORE_DAY = ["store_id", "snapshot_date"]
@@ -34,7 +34,8 @@ def latest_dates(observations: DataFrame) -> DataFrame:
 def current_rows(observations: DataFrame) -> DataFrame:
     """The rows of a dated table that lie on their own store's latest date."""
     latest = latest_dates(observations)
-    return lookup(narrow_to(observations, latest, *STORE_DAY), latest, STORE_DAY, "left_semi")
+    likely = narrow_to(prune_to(observations, latest, "snapshot_date"), latest, *STORE_DAY)
+    return lookup(likely, latest, STORE_DAY, "left_semi")
 
 
 def latest_snapshots(snapshots: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:

@@ -8,7 +8,7 @@ from storescan.operators.manifest import WHOLE_CRAWL, FileSelection
 from storescan.plans.maintain import DedupeReport, dedupe_registry
 from storescan.plans.reconcile import ReconcileReport, reconcile
 from storescan.plans.reporting import log
-from storescan.plans.scan import LATEST, ScanReport, scan_crawl
+from storescan.plans.scan import LATEST, SAVE_EVERY, ScanReport, scan_crawl
 from storescan.signatures import DEFAULT_PLATFORM, FULL, Platform
 from storescan.sources.crawls import CrawlSource
 from storescan.sources.warehouse import Warehouse
@@ -30,6 +30,9 @@ def discover(
     *,
     mode: str = FULL,
     selection: FileSelection = WHOLE_CRAWL,
+    scan_name: str = "",
+    save_every: int = SAVE_EVERY,
+    stop_after: int | None = None,
     with_reconciliation: bool = False,
     with_dedupe: bool = False,
     announce: bool = False,
@@ -39,7 +42,10 @@ def discover(
     """Run the steps in turn. Each starts once the one before is stored; a failed write raises."""
     run_time = utc_instant(run_time)
     common = {"platform": platform, "run_time": run_time}
-    scanned = scan_crawl(source, warehouse, crawl_id, mode=mode, selection=selection, **common)
+    pacing = {"scan_name": scan_name, "save_every": save_every, "stop_after": stop_after}
+    scanned = scan_crawl(
+        source, warehouse, crawl_id, mode=mode, selection=selection, **pacing, **common
+    )
     if not with_reconciliation:
         if with_dedupe:
             log.warning("De-duplication is skipped: it runs only after a reconciliation")

@@ -10,8 +10,15 @@ from storescan.functions.times import utc_instant
 from storescan.operators import registry
 from storescan.plans.reporting import reported
 from storescan.signatures import DEFAULT_PLATFORM, Platform
-from storescan.sources.schemas import NEW_STORE_EVENTS, QUEUE, SNAPSHOTS, STAGING, STORES
-from storescan.sources.scratch import materialized
+from storescan.sources.schemas import (
+    NEW_STORE_DOMAINS,
+    NEW_STORE_EVENTS,
+    QUEUE,
+    SNAPSHOTS,
+    STAGING,
+    STORES,
+)
+from storescan.sources.scratch import Steps, materialized
 from storescan.sources.warehouse import Warehouse
 
 
@@ -40,30 +47,42 @@ def reconcile(
     The queue is written first. If the job stops between the writes, the next run finds the same
     stores still new and their items already open, so no store is lost, doubled or left unqueued.
 
-    `announce` appends a notice per crawl once the stores are written. It also covers stores that
-    were registered since the last notice by a run that stopped or did not announce. `per_crawl`
-    inserts a domain once for each crawl that staged it, as plain SQL would, for migration checks.
+    `announce` first lists the new domains in a table, a row each, and appends a notice per crawl
+    once they are registered. A run that stops in between leaves them to the next one's notice,
+    which also covers runs since the last notice that did not announce. `per_crawl` inserts a
+    domain once for each crawl that staged it, as plain SQL would, for migration checks.
     """
     run_time = utc_instant(run_time)
     stores, queue = warehouse.table(STORES), warehouse.table(QUEUE)
-    staging = warehouse.read(STAGING) if staging is None else staging
-    unknown = registry.new_stores(staging, stores.read(), platform, per_crawl)
-    with materialized(registry.with_queued(unknown, queue.read())) as new:
+    with Steps() as steps:
+        if staging is None:
+            staging, known, items = warehouse.read(STAGING), stores.read(), queue.read()
+        else:
+            staging = steps.store(staging.select("domain", "crawl_id", "confidence"))
+            known, items = registry.rows_concerning(staging, stores.read(), queue.read())
+        unknown = registry.new_stores(staging, known, platform, per_crawl)
+        new = steps.store(registry.with_queued(unknown, items))
         report = ReconcileReport(*new.agg(F.count("*"), F.count_if("queued")).first())
+        pending = _list_for_next_notice(warehouse, new, run_time) if announce else None
         if report.items_queued:
             queue.append(registry.first_fetch_items(new.where("queued"), run_time), run_time)
         if report.stores_added:
             stores.append(registry.registry_rows(new, run_time), run_time)
-        if announce:
-            _announce(warehouse, new, run_time)
+    if announce:
+        notices = warehouse.table(NEW_STORE_EVENTS)
+        unannounced = registry.unannounced_stores(pending, stores.read(), notices.read())
+        notices.append(registry.new_store_notices(unannounced), run_time)
     return reported(report)
 
 
-def _announce(warehouse: Warehouse, new: DataFrame, run_time: datetime) -> None:
-    notices = warehouse.table(NEW_STORE_EVENTS)
-    unannounced = registry.unannounced_stores(new, warehouse.read(STORES), notices.read())
-    with materialized(unannounced) as stores:
-        notices.append(registry.new_store_notices(stores), run_time)
+def _list_for_next_notice(warehouse: Warehouse, new: DataFrame, run_time: datetime) -> DataFrame:
+    """Store the new domains, and give all that were stored since the last notice."""
+    sent = warehouse.read(NEW_STORE_EVENTS).count() if warehouse.has(NEW_STORE_EVENTS) else 0
+    keys = ["earlier_notices", "crawl_id", "domain"]
+    rows = new.select(F.lit(sent).cast("bigint"), "source_crawl", "domain").toDF(*keys)
+    domains = warehouse.table(NEW_STORE_DOMAINS)
+    domains.append(domains.lacking(rows, keys), run_time)
+    return domains.read().where(F.col("earlier_notices") == sent)
 
 
 def repair_queue(warehouse: Warehouse, *, run_time: datetime | None = None) -> RepairReport:

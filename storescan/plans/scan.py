@@ -1,6 +1,13 @@
-"""Scan a crawl for storefronts and append them to the staging log."""
+"""Scan a crawl for storefronts and append them to the staging log.
 
-from dataclasses import dataclass
+A scan saves its hits and finished archives batch by batch. Started again, it reads only the
+archives that are left. Domains are staged once all are finished, because a domain's method is
+that of the earliest archive that shows it.
+"""
+
+import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,22 +27,32 @@ from storescan.operators.relational import lookup
 from storescan.plans.reporting import log, reported
 from storescan.signatures import DEFAULT_PLATFORM, FULL, Platform
 from storescan.sources.crawls import CrawlSource
-from storescan.sources.schemas import DATED_STAGING, PROCESSING_LOGS
+from storescan.sources.schemas import DATED_STAGING, PROCESSING_LOGS, SCAN_HITS, SCANNED_ARCHIVES
 from storescan.sources.scratch import materialized
 from storescan.sources.warehouse import Warehouse
 
 LATEST = "latest"
+# Progress is saved every ten archives of each slice. A crawl that is not sliced counts as 200.
+SAVE_EVERY = 10
+USUAL_SLICES = 200
 
 
 @dataclass(frozen=True)
 class ScanReport:
-    """Files are counted as manifest lines. Short ones include those that are missing."""
+    """A scan so far, over all its starts; only `rows_written` is this start's own.
+
+    Files are counted as manifest lines, archives once each. Short files include missing ones.
+    Malformed pages are those that name the platform but could not be parsed.
+    """
 
     crawl_id: str
     files_processed: int
     files_with_hits: int
     short_files: int
     unreadable_files: int
+    malformed_pages: int
+    archives_finished: int
+    archives_left: int
     domains: int
     rows_written: int
 
@@ -54,29 +71,46 @@ def scan_crawl(
     *,
     mode: str = FULL,
     selection: FileSelection = WHOLE_CRAWL,
+    scan_name: str = "",
+    save_every: int = SAVE_EVERY,
+    stop_after: int | None = None,
     platform: Platform = DEFAULT_PLATFORM,
     run_time: datetime | None = None,
 ) -> ScanReport:
     """Stage one row for each storefront domain in the selected archives of a crawl.
 
     The records are read once. Unreadable records are skipped, unreadable archives are noted in
-    the processing log, and nothing is written when nothing is found.
+    the processing log, and nothing is staged when nothing is found.
+
+    Starts with the same crawl, rules, selection and `scan_name` are one scan, so give a new name
+    to read everything again. `stop_after` ends this start after so many archives.
     """
     run_time = utc_instant(run_time)
     crawl_id = resolve_crawl(source, crawl_id)
     platform = platform.in_mode(mode)
     staging = warehouse.table(DATED_STAGING)
-    with (
-        materialized(select_files(ordered_paths(source.manifest(crawl_id)), selection)) as files,
-        materialized(findings(source.records(files, platform.marker), platform)) as found,
-        materialized(staging_rows(found.dropna(subset="method"), files, platform)) as discoveries,
-    ):
-        totals = _totals(files, found, discoveries).first()
-        if totals["domains"]:
-            staging.append(discoveries, run_time)
-        if totals["unreadable_files"]:
-            log_problems(warehouse, found, crawl_id, run_time)
-    return reported(ScanReport(crawl_id, **totals.asDict(), rows_written=totals["domains"]))
+    progress = _Progress(warehouse, crawl_id, platform, selection, scan_name)
+    slices = selection.slice_count if selection.slice_count > 1 else USUAL_SLICES
+    with materialized(_archives(source.manifest(crawl_id), selection)) as archives:
+        start = progress.starts() + 1
+        waiting = archives.join(progress.archives(), "file_path", "anti") if start > 1 else archives
+        if stop_after is not None:
+            waiting = waiting.orderBy("file_ord").limit(stop_after)
+        for batch in _batches(waiting, save_every * slices):
+            with materialized(findings(source.records(batch, platform.marker), platform)) as found:
+                progress.save(batch, found, start, run_time)
+
+        totals = _totals(lookup(archives, progress.archives(), ["file_path"])).first()
+        with materialized(staging_rows(progress.hits(), archives, platform)) as discoveries:
+            domains = written = discoveries.count()
+            if totals["archives_left"]:
+                written = 0
+            elif start > 1:
+                discoveries = progress.unstaged(discoveries)
+                written = discoveries.count()
+            if written:
+                staging.append(discoveries, run_time)
+    return reported(ScanReport(crawl_id, **totals.asDict(), domains=domains, rows_written=written))
 
 
 def findings(records: DataFrame, platform: Platform) -> DataFrame:
@@ -84,7 +118,7 @@ def findings(records: DataFrame, platform: Platform) -> DataFrame:
     return (
         label_records(records, platform)
         .groupBy("file_path", "domain", "method", "problem")
-        .agg(F.count("record_no").alias("records"))
+        .agg(F.count("record_no").alias("records"), F.count_if("malformed").alias("malformed"))
     )
 
 
@@ -103,19 +137,87 @@ def log_problems(warehouse: Warehouse, rows: DataFrame, job_id: str, run_time: d
     warehouse.table(PROCESSING_LOGS).append(entries, run_time)
 
 
-def _totals(files: DataFrame, found: DataFrame, discoveries: DataFrame) -> DataFrame:
-    archives = found.groupBy("file_path").agg(
-        F.sum("records").alias("records"),
-        F.count("method").alias("hits"),
-        F.count("problem").alias("problems"),
-    )
-    return (
-        lookup(files, archives, ["file_path"])
-        .agg(
-            F.count("*").alias("files_processed"),
-            F.count_if(F.col("hits") > 0).alias("files_with_hits"),
-            F.count_if(F.coalesce("records", F.lit(0)) < FEWEST_RECORDS).alias("short_files"),
-            F.count_if(F.col("problems") > 0).alias("unreadable_files"),
+class _Progress:
+    """What all starts of one scan have stored."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        crawl_id: str,
+        platform: Platform,
+        selection: FileSelection,
+        name: str,
+    ):
+        slices = None if selection.slices is None else sorted(set(selection.slices))
+        settings = repr((platform, replace(selection, slices=slices), name))
+        self._scan_id = f"{crawl_id}:{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+        self._crawl_id = crawl_id
+        self._warehouse = warehouse
+        self._hits = warehouse.table(SCAN_HITS)
+        self._archives = warehouse.table(SCANNED_ARCHIVES)
+
+    def hits(self) -> DataFrame:
+        return self._hits.read().where(F.col("scan_id") == self._scan_id)
+
+    def archives(self) -> DataFrame:
+        return self._archives.read().where(F.col("scan_id") == self._scan_id)
+
+    def starts(self) -> int:
+        """How many starts have finished an archive."""
+        return self.archives().agg(F.max("finished_by")).first()[0] or 0
+
+    def save(self, batch: DataFrame, found: DataFrame, start: int, run_time: datetime) -> None:
+        """Store a batch's findings, and only then that its archives are finished."""
+        scan_id = F.lit(self._scan_id)
+        hits = found.where(F.isnotnull("method")).withColumn("scan_id", scan_id)
+        self._hits.append(hits.select(SCAN_HITS.columns))
+        if not found.where(F.isnotnull("problem")).isEmpty():
+            log_problems(self._warehouse, found, self._crawl_id, run_time)
+        counts = found.groupBy("file_path").agg(
+            F.sum("records").alias("records"),
+            F.sum(F.when(F.isnotnull("method"), F.col("records"))).alias("hit_pages"),
+            F.sum("malformed").alias("malformed_pages"),
+            F.min("problem").alias("problem"),
         )
-        .withColumn("domains", discoveries.agg(F.count("*")).scalar())
+        finished = batch.select("file_path").join(counts, "file_path", "left").fillna(0)
+        stamps = {"scan_id": scan_id, "finished_by": F.lit(start)}
+        self._archives.append(finished.withColumns(stamps), run_time)
+
+    def unstaged(self, discoveries: DataFrame) -> DataFrame:
+        """What staging lacks of a finished scan's rows, which bear the time that it finished."""
+        finish = F.max_by("finished_at", "finished_by")
+        (micros,) = self.archives().agg(F.unix_micros(finish)).first()
+        rows = discoveries.withColumn("discovered_at", F.timestamp_micros(F.lit(micros)))
+        keys = ["crawl_id", "domain", "discovered_at"]
+        return self._warehouse.table(DATED_STAGING).lacking(rows, keys)
+
+
+def _archives(manifest: DataFrame, selection: FileSelection) -> DataFrame:
+    """Each selected archive once, with its first position and the number of its `lines`."""
+    return (
+        select_files(ordered_paths(manifest), selection)
+        .groupBy("crawl_id", "file_path")
+        .agg(F.min("file_ord").alias("file_ord"), F.count("*").alias("lines"))
     )
+
+
+def _batches(archives: DataFrame, size: int) -> Iterator[DataFrame]:
+    batch = F.floor(F.col("file_ord") / size)
+    for number in sorted(archives.agg(F.collect_set(batch)).first()[0]):
+        yield archives.where(batch == number)
+
+
+def _totals(archives: DataFrame) -> DataFrame:
+    records = F.col("records")
+    files = {
+        "files_processed": records.isNotNull(),
+        "files_with_hits": F.col("hit_pages") > 0,
+        "short_files": records < FEWEST_RECORDS,
+        "unreadable_files": F.isnotnull("problem"),
+    }
+    return archives.agg(
+        *(F.sum(F.when(counted, F.col("lines"))).alias(name) for name, counted in files.items()),
+        F.sum("malformed_pages").alias("malformed_pages"),
+        F.count(records).alias("archives_finished"),
+        F.count_if(records.isNull()).alias("archives_left"),
+    ).fillna(0)

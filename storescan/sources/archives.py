@@ -72,7 +72,7 @@ def read_archives(
 
     Invalid UTF-8 is replaced. A missing or damaged archive gives the records that could be read
     and then a row with only its `problem`. Any other error, such as a timeout, fails the task, and
-    Spark tries it again. Unless `tasks` are given, each has a few archives, so a retry costs little.
+    Spark tries it again. Unless `tasks` are given, each has a few archives, so retries are cheap.
 
     Given a `marker`, a body is left null unless it may hold that word, in any case or with JSON
     escapes. That spares decoding and handing over most of a crawl.

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import narrow_to
+from storescan.operators.relational import narrow_to, prune_to
 from storescan.sources.archives import read_archives
 from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS
 from storescan.sources.scratch import materialize
@@ -75,5 +75,6 @@ class CrawlTables:
         return self.warehouse.read(CRAWL_MANIFEST).where(F.col("crawl_id") == crawl_id)
 
     def records(self, files: DataFrame, marker: str = "") -> DataFrame:
-        wanted = narrow_to(self.warehouse.read(RECORDS), files, "file_path")
+        pruned = prune_to(self.warehouse.read(RECORDS), files, "file_path")
+        wanted = narrow_to(pruned, files, "file_path")
         return wanted.withColumn("problem", F.lit(None).cast("string"))

@@ -30,6 +30,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob, in order."""
+        found = self._fs.globStatus(self._to_path(self._path, pattern))
+        return [status.getPath().getName() for status in found or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in the folder that matches a glob, if any does."""
         found = self._fs.globStatus(self._to_path(self._path, pattern))

@@ -19,6 +19,7 @@ RECORDS = Layout(
     "wat_records",
     """file_path string NOT NULL, record_no bigint NOT NULL, rec_type string, target_uri string,
     warc_date timestamp, body string""",
+    cluster_by=("file_path",),
     bulky=True,
 )
 
@@ -35,6 +36,20 @@ STAGING = Layout(
 # Loaded history may lack a time. A log that a scan starts requires it, like all other columns.
 DATED_STAGING = replace(STAGING, ddl=f"{STAGING.ddl} NOT NULL")
 
+SCAN_HITS = Layout(
+    "scan_hits",
+    """scan_id string NOT NULL, file_path string NOT NULL, domain string NOT NULL,
+    method string NOT NULL""",
+)
+
+SCANNED_ARCHIVES = Layout(
+    "scanned_archives",
+    """scan_id string NOT NULL, file_path string NOT NULL, records bigint NOT NULL,
+    hit_pages bigint NOT NULL, malformed_pages bigint NOT NULL, problem string,
+    finished_by bigint NOT NULL, finished_at timestamp NOT NULL""",
+    defaults={"finished_at": NOW},
+)
+
 STORES = Layout(
     "stores",
     """store_id string NOT NULL, domain string NOT NULL, original_domain string,
@@ -73,6 +88,20 @@ NEW_STORE_EVENTS = Layout(
     defaults={"emitted_at": NOW},
 )
 
+NEW_STORE_DOMAINS = Layout(
+    "new_store_domains",
+    """crawl_id string NOT NULL, domain string NOT NULL, earlier_notices bigint NOT NULL,
+    found_at timestamp NOT NULL""",
+    defaults={"found_at": NOW},
+    cluster_by=("crawl_id", "domain"),
+)
+
+RETIRED_IDS = Layout(
+    "retired_store_ids",
+    "store_id string NOT NULL, successor_id string NOT NULL",
+    cluster_by=("store_id",),
+)
+
 REJECTED_ROWS = Layout(
     "rejected_rows",
     "table_name string NOT NULL, line string, reason string NOT NULL, rejected_at timestamp",
@@ -259,6 +288,13 @@ PRODUCT_SUMMARY = Layout(
     cluster_by=("domain",),
 )
 
+STORE_CATEGORIES = Layout(
+    "store_categories",
+    """store_id string NOT NULL, category string NOT NULL, depth bigint NOT NULL,
+    product_count bigint NOT NULL, share double NOT NULL, is_primary boolean NOT NULL""",
+    cluster_by=("category", "store_id"),
+)
+
 TOOL_CHANGE_LOG = Layout(
     "tool_change_log",
     """store_id string NOT NULL, change_date date NOT NULL, entity_id string NOT NULL,
@@ -338,6 +374,13 @@ LATEST_SNAPSHOTS = Layout(
     cluster_by=("store_id",),
 )
 
+DAILY_CHANGES = Layout(
+    "daily_change_counts",
+    """store_id string NOT NULL, change_date date NOT NULL, batch bigint NOT NULL,
+    changes bigint NOT NULL""",
+    cluster_by=("change_date", "store_id"),
+)
+
 REFRESH_CADENCES = Layout(
     "refresh_cadences",
     """store_id string NOT NULL, change_count_30d bigint, change_count_7d bigint,
@@ -358,9 +401,13 @@ TABLES = {
         CRAWL_MANIFEST,
         RECORDS,
         STAGING,
+        SCAN_HITS,
+        SCANNED_ARCHIVES,
         STORES,
         QUEUE,
         NEW_STORE_EVENTS,
+        NEW_STORE_DOMAINS,
+        RETIRED_IDS,
         REJECTED_ROWS,
         PROCESSING_LOGS,
         SNAPSHOTS,
@@ -375,6 +422,7 @@ TABLES = {
         PIXEL_DEFINITIONS,
         APP_DEFINITIONS,
         PRODUCT_SUMMARY,
+        STORE_CATEGORIES,
         TOOL_CHANGE_LOG,
         PRODUCT_CHANGE_LOG,
         SEARCH_CACHE,
@@ -386,6 +434,7 @@ TABLES = {
         TYPE_PREDICTIONS,
         STAGING_RATE,
         LATEST_SNAPSHOTS,
+        DAILY_CHANGES,
         REFRESH_CADENCES,
         PRICE_ALERTS,
     )

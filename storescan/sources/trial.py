@@ -8,7 +8,7 @@ from storescan.sources.files import OwnFolder
 from storescan.sources.layout import Layout
 from storescan.sources.schemas import TABLES
 from storescan.sources.scratch import scratch_folder
-from storescan.sources.warehouse import Table, Warehouse
+from storescan.sources.warehouse import Note, Table, Warehouse
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -22,12 +22,11 @@ class _TableCopy(Table):
         super().__init__(spark, path)
         self._original: DataFrame | None = original
 
-    def read(self, with_day: bool = False) -> DataFrame:
-        written = super().read(with_day)
+    def _all_versions(self, note: Note) -> DataFrame:
+        written = super()._all_versions(note)
         if self._original is None:
             return written
-        original = self.layout.with_day(self._original) if with_day else self._original
-        return written.unionByName(original, allowMissingColumns=True)
+        return written.unionByName(note.layout.with_day(self._original), allowMissingColumns=True)
 
     def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
         folder = super()._rewrite(rows, run_time)

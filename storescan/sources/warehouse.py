@@ -12,17 +12,28 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from storescan.operators.relational import first_per_key, narrow_to, prune_to
 from storescan.sources.files import Folder, OwnFolder
 from storescan.sources.layout import Layout
+from storescan.sources.scratch import materialized
+
+UPSERTS_PER_COMPACTION = 100
 
 _NOTES = "note-*.json"
+_VERSION = "_version"
+
 
+class Note(NamedTuple):
+    """What is in force for a table, and how many `upserts` its folder has had."""
 
-class _Note(NamedTuple):
     number: int
     layout: Layout
     rows_folder: str
+    upserts: int = 0
+    upsert_keys: Sequence[str] = ()
 
 
 class Table:
@@ -31,7 +42,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._upserted: list[OwnFolder] = []
+        self._compacted: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return self._folder.last_name(_NOTES) is not None
@@ -49,20 +60,31 @@ class Table:
         """Create the table empty. This fails if it exists."""
         rows_folder = self._new_rows_folder()
         rows_folder.create()
-        self._publish(_Note(1, layout, rows_folder.name))
+        self._publish(Note(1, layout, rows_folder.name))
 
     def evolve(self, layout: Layout) -> None:
         """Adopt a layout that adds nullable columns. No file is rewritten; old rows read null."""
         note = self._note()
         note.layout.check_successor(layout)
-        self._publish(_Note(note.number + 1, layout, note.rows_folder))
+        self._publish(note._replace(number=note.number + 1, layout=layout))
 
     def read(self, with_day: bool = False) -> DataFrame:
         """The table's rows; `with_day` includes a partition day derived from a timestamp."""
         note = self._note()
-        stored = note.layout.stored_schema
-        rows = self._spark.read.schema(stored).parquet(self._location(note))
-        return rows.select(stored.fieldNames() if with_day else note.layout.columns)
+        columns = note.layout.stored_schema.fieldNames() if with_day else note.layout.columns
+        return _newest(self._all_versions(note), note).select(columns)
+
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys, as given to `upsert`, are wanted. Only those are shuffled."""
+        note = self._note()
+        likely = narrow_to(self._all_versions(note), wanted, *keys)
+        return _newest(likely, note).join(wanted, list(keys), "semi").select(note.layout.columns)
+
+    def old_copies(self) -> list[str]:
+        """The folders that rewrites have superseded. Their owner may delete them once unread."""
+        notes = map(self._note, self._folder.names(_NOTES))
+        earlier = {note.rows_folder for note in notes} - {self._note().rows_folder}
+        return [f"{self._folder.path}/{n}" for n in self._folder.names("rows-*") if n in earlier]
 
     def append(self, rows: DataFrame, run_time: datetime | None = None) -> None:
         """Add rows. Omitted columns take their defaults, time stamps the `run_time`."""
@@ -73,9 +95,18 @@ class Table:
         self, rows: DataFrame, keys: Sequence[str], run_time: datetime | None = None
     ) -> None:
         """Add the rows whose keys are not stored yet, so that repeating the call adds nothing."""
-        stored = self.read().select(*keys).distinct()
-        same = [rows[key].eqNullSafe(stored[key]) for key in keys]
-        self.append(rows.join(stored, same, "left_anti"), run_time)
+        with materialized(rows) as offered:
+            self.append(self.lacking(offered, keys), run_time)
+
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of some stored rows whose keys this table does not have.
+
+        The first key, which must never be null, prunes the table's scan, and only rows with the
+        keys in question are shuffled.
+        """
+        likely = narrow_to(prune_to(self.read(), rows, keys[0]), rows, *keys)
+        stored = likely.select(*keys).distinct()
+        return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
     def replace(self, rows: DataFrame, run_time: datetime | None = None) -> None:
         """Make `rows`, which may be computed from this table, its whole content.
@@ -87,39 +118,55 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put complete rows in the place of the stored rows with their keys, and add the rest.
 
-        Streams do this with every batch, so of the copies that this object's upserts wrote, only
-        the newest and the one before it, which may still have readers, are kept.
+        Streams do this with every batch, so the rows are only appended, as newer versions. Now and
+        then the table is compacted. Of the copies that this object wrote in doing so, the newest
+        and the one before it, which may still have readers, are kept.
         """
-        untouched = self.read().join(rows.select(*keys), list(keys), "left_anti")
-        self._upserted.append(self._rewrite(untouched.unionByName(rows), None))
-        if len(self._upserted) > 2:
-            self._upserted.pop(0).remove()
+        note = self._note()
+        note = note._replace(number=note.number + 1, upserts=note.upserts + 1, upsert_keys=keys)
+        self._publish(note)
+        versioned = rows.withColumn(_VERSION, F.lit(note.upserts))
+        _write(note.layout.with_column(f"{_VERSION} int"), versioned, self._location(note), None)
+        if note.upserts >= UPSERTS_PER_COMPACTION:
+            self._compacted.append(self._rewrite(self.read(), None))
+            if len(self._compacted) > 2:
+                self._compacted.pop(0).remove()
+
+    def _all_versions(self, note: Note) -> DataFrame:
+        schema = StructType(list(note.layout.stored_schema)).add(_VERSION, "integer")
+        return self._spark.read.schema(schema).parquet(self._location(note))
 
     def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
         note = self._note()
         rows_folder = self._new_rows_folder()
         _write(note.layout, rows, rows_folder.path, run_time)
-        self._publish(_Note(note.number + 1, note.layout, rows_folder.name))
+        self._publish(Note(note.number + 1, note.layout, rows_folder.name))
         return rows_folder
 
     def _new_rows_folder(self) -> OwnFolder:
         return OwnFolder(self._spark, self._folder.path, "rows")
 
-    def _location(self, note: _Note) -> str:
+    def _location(self, note: Note) -> str:
         return f"{self._folder.path}/{note.rows_folder}"
 
-    def _note(self) -> _Note:
-        name = self._folder.last_name(_NOTES)
+    def _note(self, name: str | None = None) -> Note:
+        name = name or self._folder.last_name(_NOTES)
         if name is None:
             raise FileNotFoundError(f"No table at {self._folder.path}")
-        note = _Note(**json.loads(self._folder.read_text(name)))
+        note = Note(**json.loads(self._folder.read_text(name)))
         return note._replace(layout=Layout(**note.layout))
 
-    def _publish(self, note: _Note) -> None:
+    def _publish(self, note: Note) -> None:
         content = note._asdict() | {"layout": asdict(note.layout)}
         self._folder.add_text(f"note-{note.number:010d}.json", json.dumps(content, indent=2))
 
 
+def _newest(versions: DataFrame, note: Note) -> DataFrame:
+    if not note.upserts:
+        return versions
+    return first_per_key(versions, note.upsert_keys, [F.desc_nulls_last(_VERSION)])
+
+
 def _write(layout: Layout, rows: DataFrame, path: str, run_time: datetime | None) -> None:
     arranged = layout.arrange(layout.complete(rows, run_time))
     arranged.write.parquet(path, mode="append", partitionBy=layout.day_column)

@@ -14,6 +14,7 @@ from storescan.functions.times import utc_instant
 from storescan.operators.detection import page_hits, staging_rows
 from storescan.operators.manifest import ordered_paths
 from storescan.plans.reconcile import reconcile
+from storescan.plans.reporting import log
 from storescan.plans.scan import findings, log_problems
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.archives import read_archives
@@ -50,17 +51,20 @@ def stage_arriving_archives(
     manifest: DataFrame,
     warehouse: Warehouse,
     *,
+    tasks: int | None = None,
     platform: Platform = DEFAULT_PLATFORM,
     run_time: datetime | None = None,
 ) -> DataStreamWriter:
     """Do the same for a stream of paths under `root`, reading only archives that are listed."""
     staging = warehouse.table(DATED_STAGING)
     files = materialize(ordered_paths(manifest))
+    if unseen := files.where(F.col("file_path").rlike("(^|/)[_.]")).count():
+        log.warning("A stream cannot see %d listed archives; scan them with 'discover'", unseen)
 
     def stage(batch: DataFrame) -> None:
         now = utc_instant(run_time)
         listed = batch.join(files, "file_path", "left_semi")
-        records = read_archives(listed, root, marker=platform.marker)
+        records = read_archives(listed, root, tasks, platform.marker)
         with materialized(findings(records, platform)) as found:
             discoveries = staging_rows(found.where(F.isnotnull("method")), files, platform)
             staging.append_new(discoveries, _SIGHTING, now)

@@ -1,28 +1,29 @@
 """Tables that follow a stream: hourly discoveries, latest snapshots, cadences and alerts.
 
-There are no watermarks, because rows arrive weeks late and must still count. State is one small
-row per crawl and hour or per store. Totals, not increments, are written, so replays are harmless.
+There are no watermarks, because rows arrive weeks late and must still count. The only state is a
+row per crawl and hour. A batch writes just the rows that it changes, and replaying it is harmless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storescan.functions.times import utc_hour
+from storescan.functions.times import utc_hour, utc_instant
 from storescan.operators.changes import (
     at_watched_stores,
-    change_counts,
     untold_price_changes,
     with_cadence,
+    with_change_counts,
 )
 from storescan.operators.registry import is_eligible
+from storescan.operators.relational import narrow_to
 from storescan.operators.snapshots import latest_snapshots
 from storescan.signatures import DEFAULT_PLATFORM, Platform
-from storescan.sources.layout import Layout
 from storescan.sources.schemas import (
+    DAILY_CHANGES,
     LATEST_SNAPSHOTS,
     PRICE_ALERTS,
     REFRESH_CADENCES,
@@ -43,21 +44,6 @@ _SNAPSHOT_FIGURES = (
 )
 
 
-def _upsert_into(
-    warehouse: Warehouse,
-    layout: Layout,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> Callable[[DataFrame], None]:
-    table = warehouse.table(layout)
-
-    def upsert(batch: DataFrame) -> None:
-        with materialized(finish(batch).select(layout.columns)) as rows:
-            table.upsert(rows, keys)
-
-    return upsert
-
-
 def track_staging_rate(
     staging: DataFrame, warehouse: Warehouse, *, platform: Platform = DEFAULT_PLATFORM
 ) -> DataStreamWriter:
@@ -70,45 +56,67 @@ def track_staging_rate(
             F.count_if(is_eligible(platform)).alias("eligible_rows"),
         )
     )
-    upsert = _upsert_into(warehouse, STAGING_RATE, ["crawl_id", "hour_start"])
+    table = warehouse.table(STAGING_RATE)
+
+    def upsert(totals: DataFrame) -> None:
+        table.upsert(totals, ["crawl_id", "hour_start"])
+
     return for_each_batch(hourly, warehouse, STAGING_RATE.name, upsert)
 
 
 def track_latest_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each store's latest snapshot. The stored row competes with every later arrival."""
+    table = warehouse.table(LATEST_SNAPSHOTS)
 
-    def winners(batch: DataFrame) -> DataFrame:
-        arrived = latest_snapshots(batch, _SNAPSHOT_FIGURES)
-        rivals = warehouse.read(LATEST_SNAPSHOTS).join(arrived, "store_id", "left_semi")
-        return latest_snapshots(rivals.unionByName(arrived), _SNAPSHOT_FIGURES)
+    def upsert(batch: DataFrame) -> None:
+        with materialized(latest_snapshots(batch, _SNAPSHOT_FIGURES)) as arrived:
+            rivals = table.read_keys(arrived, ["store_id"]).unionByName(arrived)
+            table.upsert(latest_snapshots(rivals, _SNAPSHOT_FIGURES), ["store_id"])
 
-    upsert = _upsert_into(warehouse, LATEST_SNAPSHOTS, ["store_id"], winners)
     figures = snapshots.select(LATEST_SNAPSHOTS.columns)
     return for_each_batch(figures, warehouse, LATEST_SNAPSHOTS.name, upsert)
 
 
 def track_refresh_cadences(
-    changes: DataFrame, warehouse: Warehouse, today: date
+    changes: DataFrame,
+    warehouse: Warehouse,
+    today: Callable[[], date] = lambda: utc_instant().date(),
 ) -> DataStreamWriter:
-    """Keep each changed store's counts and refresh cadence current, as seen from `today`.
+    """Keep each changed store's counts and refresh cadence current.
 
-    The counts hold for that day only, so a run for another day starts over from the first change.
+    Changes are stored as counts per store and day. A batch recounts its own stores from those. The
+    first batch of a day or a run also recounts the stores whose changes may have grown too old.
     """
-
-    def cadences(counts: DataFrame) -> DataFrame:
-        return with_cadence(counts, warehouse.read(WATCHED))
-
-    upsert = _upsert_into(warehouse, REFRESH_CADENCES, ["store_id"], cadences)
-    name = f"{REFRESH_CADENCES.name}-{today.isoformat()}"
-    return for_each_batch(change_counts(changes, today), warehouse, name, upsert)
+    daily, cadences = warehouse.table(DAILY_CHANGES), warehouse.table(REFRESH_CADENCES)
+    counted_on = None
+
+    def recount(batch: DataFrame) -> None:
+        nonlocal counted_on
+        day, keys = today(), ["batch", "store_id", "change_date"]
+        with materialized(batch.groupBy(keys).agg(F.count("*").alias("changes"))) as counts:
+            daily.append(daily.lacking(counts, keys))
+            stores = counts.select("store_id")
+            if day != counted_on:
+                ageing = cadences.read().where(F.col("change_count_30d") > 0)
+                stores = stores.union(ageing.select("store_id"))
+            history = narrow_to(daily.read(), stores, "store_id")
+            watched = narrow_to(warehouse.read(WATCHED), stores, "store_id")
+            counted = with_change_counts(stores.distinct(), history, day, "changes")
+            paced = with_cadence(counted, watched).select(REFRESH_CADENCES.columns)
+            cadences.upsert(paced, ["store_id"])
+        counted_on = day
+
+    days = changes.select("store_id", "change_date")
+    return for_each_batch(days, warehouse, DAILY_CHANGES.name, recount, numbered=True)
 
 
 def raise_price_alerts(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append one alert for each significant price change at a watched store, however late."""
     alerts = warehouse.table(PRICE_ALERTS)
+    keys = sorted(PRICE_ALERTS.columns, key=lambda name: name != "change_date")
 
     def alert(batch: DataFrame) -> None:
         wanted = at_watched_stores(batch, warehouse.read(WATCHED))
-        alerts.append_new(wanted.distinct(), PRICE_ALERTS.columns)
+        alerts.append_new(wanted.distinct(), keys)
 
     return for_each_batch(untold_price_changes(changes), warehouse, PRICE_ALERTS.name, alert)

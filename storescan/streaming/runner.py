@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,7 @@ def arriving_archives(
     """A stream of the relative `file_path` of each archive that appears below `root`.
 
     A file is taken once, when first seen, so it must be whole by the time it has its name.
+    Names that start with `_` or `.` are those of copies under way, and are not seen.
     """
     files = spark.readStream.load(
         root,
@@ -46,22 +48,27 @@ def arriving_archives(
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame], object],
+    numbered: bool = False,
 ) -> DataStreamWriter:
     """A job that passes each batch's new or updated rows to `handle`.
 
     Its progress is kept in the warehouse under its name, so it resumes where it stopped. A batch
     that was under way is then delivered again, and `handle` must make that harmless. Spark cannot
     push anything from `handle` into the scan, so select and filter on the stream itself.
+    `numbered` adds the column `batch`, which is the same when a batch is delivered again.
     """
 
-    def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:
+    def handle_adaptively(batch: DataFrame, number: int) -> None:
         # Stateful streams turn adaptive execution off, but a batch's joins and writes need it.
         settings = batch.sparkSession.conf
         for_the_stream = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
         try:
-            handle(batch)
+            handle(batch.withColumn("batch", F.lit(number).cast("bigint")) if numbered else batch)
         finally:
             settings.set(_ADAPTIVE, for_the_stream)
 

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from storescan.plans.maintain import DedupeReport
 from storescan.plans.reconcile import ReconcileReport
 from storescan.plans.scan import ScanReport, scan_crawl
 from storescan.sources.crawls import CrawlFiles, CrawlTables
-from storescan.sources.schemas import PROCESSING_LOGS, QUEUE, STAGING, STORES
+from storescan.sources.schemas import PROCESSING_LOGS, QUEUE, SCANNED_ARCHIVES, STAGING, STORES
 from storescan.sources.warehouse import Table
 from tests.building import (
     HEADER,
@@ -23,7 +24,7 @@ from tests.building import (
     page,
     write_files,
 )
-from tests.comparing import rows, values
+from tests.comparing import final_plan, rows, values
 
 CRAWL = "CC-MAIN-2025-13"
 DISCOVERIES = [("a.example", "platform_link"), ("b.example", "script_src"), ("c.example", "header")]
@@ -34,7 +35,7 @@ def source(spark, tmp_path) -> CrawlFiles:
     escaped = page("b.example", html=SCRIPT).replace("vendrel", "\\u0056endrel")
     files = {
         "one.gz": archive(page("a.example", html=LINK), *[page("blog.example")] * 9),
-        "two.gz": archive(page("www.a.example", HEADER), "{not json", escaped),
+        "two.gz": archive(page("www.a.example", HEADER), "{vendrel, but not json", escaped),
         # This archive is cut off on purpose.
         "cut.gz": archive(page("c.example", HEADER), page("lost.example", HEADER))[:-40],
         "old.gz": archive(page("blog.example")),
@@ -53,6 +54,9 @@ def test_a_scan_stages_each_storefront_once_and_reports_bad_archives(source, war
         files_with_hits=4,
         short_files=3,
         unreadable_files=2,
+        malformed_pages=1,
+        archives_finished=4,
+        archives_left=0,
         domains=3,
         rows_written=3,
     )
@@ -71,6 +75,50 @@ def test_tables_give_the_same_discoveries_as_files(source, warehouse, monkeypatc
     assert (report.files_processed, report.files_with_hits, report.domains) == (2, 2, 2)
 
 
+def test_a_scan_of_one_archive_skips_the_others_in_the_table(spark, source, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    load_crawl(source, warehouse)
+    records = CrawlTables(warehouse).records(spark.sql("SELECT 'two.gz' AS file_path"))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(file_path,two.gz", final_plan(records))
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    records = records.select("*")
+    assert len(records.collect()) == 3
+    scan = records._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
+@pytest.mark.parametrize("failing", [SCANNED_ARCHIVES, STAGING], ids=lambda layout: layout.name)
+def test_a_scan_that_dies_resumes_without_rereading(source, warehouse, monkeypatch, failing):
+    read, records, append = [], CrawlFiles.records, Table.append
+
+    def note_and_read(crawl, files, marker):
+        read.extend(values(files, "file_path"))
+        return records(crawl, files, marker)
+
+    def append_and_die(table, *arguments):
+        append(table, *arguments)
+        if table.layout.name == failing.name:
+            raise InterruptedError
+
+    monkeypatch.setattr(CrawlFiles, "records", note_and_read)
+    in_pairs = {"selection": FileSelection(slice_count=2), "save_every": 1}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_and_die)
+        scan_crawl(source, warehouse, CRAWL, **in_pairs)
+    resumed, again = (scan_crawl(source, warehouse, CRAWL, **in_pairs) for _ in range(2))
+    assert read == ["one.gz", "two.gz", "cut.gz", "gone.gz"]
+    assert rows(warehouse.read(STAGING), "domain", "discovery_method") == DISCOVERIES
+    assert (resumed.archives_left, resumed.domains, again.rows_written) == (0, 3, 0)
+
+
+def test_a_start_can_be_limited_and_a_new_name_scans_again(source, warehouse):
+    paused = scan_crawl(source, warehouse, CRAWL, stop_after=1)
+    assert (paused.archives_finished, paused.archives_left, paused.rows_written) == (1, 3, 0)
+    assert scan_crawl(source, warehouse, CRAWL, scan_name="again").rows_written == 3
+    assert warehouse.read(SCANNED_ARCHIVES).count() == 5
+
+
 def test_a_scan_without_hits_writes_no_file(source, warehouse):
     assert scan_crawl(source, warehouse, "CC-MAIN-2025-9").rows_written == 0
     assert list(Path(warehouse.table(STAGING).location).iterdir()) == []

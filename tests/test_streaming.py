@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storescan.operators.registry import rows_concerning
 from storescan.queries import crawl_sql, registry_sql
 from storescan.sources import schemas
 from storescan.sources.layout import Layout
@@ -16,8 +18,8 @@ from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Table
 from storescan.streaming import discovery, monitors, monitors_sql
 from storescan.streaming.runner import arriving_archives, arriving_rows, for_each_batch, run
-from tests.building import HEADER, NOW, TODAY, archive, page, write_files, write_parquet
-from tests.comparing import assert_matches_sql, rows, run_sql, values
+from tests.building import HEADER, NOW, TODAY, archive, days_ago, page, write_files, write_parquet
+from tests.comparing import assert_matches_sql, final_plan, rows, run_sql, values
 
 
 @pytest.fixture
@@ -103,11 +105,41 @@ def test_a_late_older_snapshot_never_replaces_a_newer_one(feed, trial, awkward_d
 
 
 def test_cadences_count_every_change_once(feed, trial, awkward_dir):
-    feed(schemas.CHANGES, lambda s: monitors.track_refresh_cadences(s, trial, TODAY), "upsert")
+    job = partial(monitors.track_refresh_cadences, warehouse=trial, today=lambda: TODAY)
+    feed(schemas.CHANGES, job, "upsert")
     cadences = trial.read(schemas.REFRESH_CADENCES)
     assert_matches_sql(cadences, awkward_dir, monitors_sql.REFRESH_CADENCES)
 
 
+def test_cadences_move_on_at_midnight(spark, warehouse, tmp_path):
+    warehouse.table(schemas.WATCHED)
+    inbox, days = tmp_path / "inbox", [TODAY]
+    old = [{"store_id": "a", "change_date": days_ago(age)} for age in (30, 30, 7)]
+    write_parquet(inbox / "1.parquet", schemas.CHANGES, old)
+    stream = arriving_rows(spark, str(inbox), schemas.CHANGES)
+    query = monitors.track_refresh_cadences(stream, warehouse, lambda: days[-1]).start()
+    try:
+        query.processAllAvailable()
+        assert rows(warehouse.read(schemas.REFRESH_CADENCES)) == [("a", 3, 1, "daily")]
+        days.append(TODAY + timedelta(1))
+        write_parquet(inbox / "_2.parquet", schemas.CHANGES, [{"store_id": "b"}])
+        (inbox / "_2.parquet").rename(inbox / "2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    cadences = rows(warehouse.read(schemas.REFRESH_CADENCES))
+    assert cadences == [("a", 1, 0, "weekly"), ("b", 1, 1, "weekly")]
+
+
+def test_a_batch_sheds_the_rest_of_the_registry_before_any_shuffle(spark, table):
+    batch = table(schemas.STAGING, {"domain": "WWW.www.7.example"})
+    stores = spark.range(10_000).selectExpr("concat('www.', id, '.example') AS domain")
+    queue = stores.selectExpr("domain", "sha2(domain, 256) AS store_id")
+    for narrowed in rows_concerning(batch, stores, queue):
+        assert values(narrowed, "domain") == ["www.7.example"]
+        assert "hashpartitioning" not in final_plan(narrowed)
+
+
 def test_a_change_raises_one_alert_however_often_it_arrives(feed, trial, awkward_dir):
     feed(schemas.CHANGES, lambda stream: monitors.raise_price_alerts(stream, trial), "append")
     alerts = trial.read(schemas.PRICE_ALERTS)

@@ -83,7 +83,24 @@ def test_a_table_can_be_replaced_from_itself_while_readers_go_on(things):
     assert things.read().collect() == []
 
 
-def test_upserts_replace_by_key_and_free_only_their_own_old_copies(things, table):
+def test_an_upsert_writes_only_its_own_rows(spark, things, table):
+    folder, stored = things.location, things.read().count()
+    for size in range(2):
+        things.upsert(table(THINGS, {"id": "b", "size": size}), ["id"])
+    assert rows(things.read(), "id", "size") == [("a", 1), ("b", 1)]
+    assert rows(things.read_keys(table(THINGS, {"id": "b"}), ["id"]), "id", "size") == [("b", 1)]
+    assert (things.location, spark.read.parquet(folder).count()) == (folder, stored + 2)
+
+
+def test_superseded_copies_are_listed_but_never_removed(things):
+    first_folder = things.location
+    things.replace(things.read())
+    assert things.old_copies() == [first_folder]
+    assert Path(first_folder).exists()
+
+
+def test_upserts_replace_by_key_and_free_only_their_own_old_copies(things, table, monkeypatch):
+    monkeypatch.setattr("storescan.sources.warehouse.UPSERTS_PER_COMPACTION", 1)
     first_folder = Path(things.location)
     for size in range(4):
         things.upsert(table(THINGS, {"id": "b", "size": size}), ["id"])

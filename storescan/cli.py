@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from storescan.plans import derive, load, maintain
 from storescan.plans.discover import discover
 from storescan.plans.reconcile import reconcile, repair_queue
 from storescan.plans.reporting import log
-from storescan.plans.scan import LATEST, resolve_crawl
+from storescan.plans.scan import LATEST, SAVE_EVERY, resolve_crawl
 from storescan.plans.views import run_sql
 from storescan.queries import catalog
 from storescan.session import build_session
@@ -84,6 +84,9 @@ def _discover(warehouse: Warehouse, options: Options) -> None:
         options.crawl,
         mode=options.mode,
         selection=_selection(options),
+        scan_name=options.scan_name,
+        save_every=options.save_every,
+        stop_after=options.stop_after,
         with_reconciliation=options.reconcile,
         with_dedupe=options.dedupe,
         announce=options.announce,
@@ -102,6 +105,23 @@ def _dedupe(warehouse: Warehouse, options: Options) -> None:
     maintain.dedupe_registry(warehouse, options.crawl, delete_by_id=options.delete_by_id)
 
 
+def _merge_history(warehouse: Warehouse, options: Options) -> None:
+    """De-duplicate the registry and move the rows of removed store ids to the surviving ones."""
+    maintain.merge_history(warehouse)
+
+
+def _business_info(warehouse: Warehouse, options: Options) -> None:
+    """Record the profiles and contacts that the storefronts of the loaded crawls link to."""
+    derive.record_business_info(warehouse, **_occasion(options))
+
+
+def _old_copies(warehouse: Warehouse, options: Options) -> None:
+    """Print the folders that rewrites have superseded, to delete once nobody reads them."""
+    for layout in filter(warehouse.stored_layout, schemas.TABLES.values()):
+        for folder in warehouse.table(layout).old_copies():
+            print(folder)
+
+
 def _upsert_sightings(warehouse: Warehouse, options: Options) -> None:
     """Insert unknown staged domains and move last_seen_at forward on known ones."""
     maintain.upsert_sightings(warehouse, **_occasion(options))
@@ -119,7 +139,7 @@ def _repair_queue(warehouse: Warehouse, options: Options) -> None:
 
 def _rebuild(warehouse: Warehouse, options: Options) -> None:
     """Rebuild derived tables: the named ones, or all."""
-    for name, job in derive.jobs(options.run_time).items():
+    for name, job in derive.jobs(options.run_time, options.since).items():
         if not options.tables or name in options.tables:
             job(warehouse)
             log.info("Rebuilt %s", name)
@@ -140,7 +160,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
         case "latest-snapshots":
             job = monitors.track_latest_snapshots(rows, warehouse)
         case "refresh-cadences":
-            job = monitors.track_refresh_cadences(rows, warehouse, _now(options).date())
+            job = monitors.track_refresh_cadences(rows, warehouse, lambda: _now(options).date())
         case _:
             job = monitors.raise_price_alerts(rows, warehouse)
     runner.run(job, options.every)
@@ -152,7 +172,9 @@ def _stream_crawl(warehouse: Warehouse, options: Options) -> None:
     source = CrawlFiles(spark, root, catalog_path=options.catalog)
     manifest = source.manifest(resolve_crawl(source, options.crawl))
     paths = runner.arriving_archives(spark, root, options.files_per_batch)
-    job = discovery.stage_arriving_archives(paths, root, manifest, warehouse, **_occasion(options))
+    job = discovery.stage_arriving_archives(
+        paths, root, manifest, warehouse, tasks=options.tasks, **_occasion(options)
+    )
     runner.run(job, options.every)
 
 
@@ -234,6 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_discover, _crawl_options, _archive_options, _announce_option)
     add("--crawl-root", help="scan the published files here, not the warehouse's crawl tables")
     add("--mode", default=FULL, help="'script_only' looks at script addresses alone")
+    add("--scan-name", default="", help="a new name reads finished archives again")
+    add("--save-every", type=int, default=SAVE_EVERY, metavar="N", help="archives of a slice")
+    add("--stop-after", type=int, metavar="N", help="leave all but N archives to the next start")
     add("--reconcile", action="store_true", help="then register and queue the new stores")
     add("--dedupe", action="store_true", help="after reconciling, de-duplicate the registry")
 
@@ -244,17 +269,20 @@ def _parser() -> argparse.ArgumentParser:
     add("--crawl", default=DEFAULT_CRAWL, help="the crawl whose staged domains are reported")
     add("--delete-by-id", action="store_true", help="for migration checks: can lose stores")
 
-    for handler in (_upsert_sightings, _merge_status, _repair_queue):
+    for handler in (_merge_history, _upsert_sightings, _merge_status, _repair_queue):
         command(handler)
+    command(_business_info)
+    command(_old_copies)
 
     add = command(_rebuild, epilog="tables:\n  " + "\n  ".join(derive.jobs()))
     add("--tables", nargs="+", choices=derive.jobs(), metavar="TABLE")
+    add("--since", type=date.fromisoformat, help="keep the dated tables' rows before this day")
 
     add = command(_stream, _stream_options)
     add("job", choices=_STREAM_INPUTS)
     add("inbox", help="the folder in which the files arrive")
 
-    add = command(_stream_crawl, _crawl_options, _stream_options)
+    add = command(_stream_crawl, _crawl_options, _tasks_option, _stream_options)
     add("crawl_root", help="the folder that holds the manifest and receives the archives")
 
     queries = "queries:\n  " + "\n  ".join(map(catalog.describe, catalog.QUERIES))
@@ -292,7 +320,11 @@ def _archive_options(add: Callable) -> None:
     number("--slice-count", default=1, help="deal the archives into N slices")
     number("--slices", nargs="+", help="take only these slices, to retry them")
     number("--files-per-slice", default=0, help="take at most N archives of each slice")
-    number("--tasks", help="read the archives in N tasks (default: one per core)")
+    _tasks_option(add)
+
+
+def _tasks_option(add: Callable) -> None:
+    add("--tasks", type=int, metavar="N", help="default: a task for every few archives")
 
 
 def _announce_option(add: Callable) -> None:

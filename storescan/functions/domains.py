@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from storescan.functions.text import SPACE
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 
-_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+://"
+SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+://"
 # The host runs from the optional scheme to the port, path, query or fragment, less white space.
-_HOST = rf"^{SPACE}*+(?:{_SCHEME})?+{SPACE}*+([^/?#:]*[^/?#:{SPACE}])"
+_HOST = rf"^{SPACE}*+(?:{SCHEME})?+{SPACE}*+([^/?#:]*[^/?#:{SPACE}])"
 _WITHOUT_WWW_AND_FINAL_DOTS = r"(?s)^(?:www\.)?+(.*[^.])"
 SHORTEST_DOMAIN = 4
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storescan.functions.domains import canonical_domain
 from storescan.operators.relational import first_per_key, lookup, number_rows
+from storescan.sources.scratch import materialize
 
 _KEY = "canonical_domain"
 _RECENCY = ("updated_at", "created_at")
@@ -31,6 +32,32 @@ def _survivor_ids(stores: DataFrame) -> DataFrame:
     return _keyed(survivors(stores)).select(_KEY, F.col("store_id").alias("survivor_store_id"))
 
 
+def successions(stores: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each `store_id` that none of the `survivors` has, with the `successor_id` kept in its place.
+
+    Ids that were retired `earlier` follow their successors, unless they have come back.
+    """
+    kept = materialize(_survivor_ids(stores))
+    heirs = (
+        lookup(_keyed(stores).select(_KEY, "store_id"), kept, [_KEY], "inner")
+        .groupBy("store_id")
+        .agg(
+            F.min("survivor_store_id").alias("successor_id"),
+            F.bool_or(F.col("store_id") == F.col("survivor_store_id")).alias("survives"),
+        )
+    )
+    retired = heirs.where(~F.col("survives")).drop("survives")
+    gone = earlier.join(heirs, "store_id", "left_anti")
+    followed = lookup(gone, retired.toDF("successor_id", "next_id"), ["successor_id"])
+    return retired.union(followed.select("store_id", F.coalesce("next_id", "successor_id")))
+
+
+def with_successors(rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """The rows, with each `store_id` of the `successions` replaced by its successor."""
+    moved = lookup(rows, retired, ["store_id"])
+    return moved.withColumn("store_id", F.coalesce("successor_id", "store_id")).select(rows.columns)
+
+
 def survivors_of_delete_by_id(stores: DataFrame) -> DataFrame:
     """What is left after deleting, everywhere, each `store_id` that some losing row carries.
 

@@ -54,6 +54,28 @@ def page_fields() -> dict[str, Column]:
     }
 
 
+def header_lines() -> Column:
+    """The response headers of `page` that have a text value, each as 'name: value'."""
+
+    def line(name: Column, value: Column) -> Column:
+        return F.concat(name, F.lit(": "), as_text(value))
+
+    def pair_line(pair: Column) -> Column:
+        name, value = (F.try_variant_get(pair, f"$[{at}]", "variant") for at in range(2))
+        return line(as_text(name), value)
+
+    page = F.col("page")
+    named = F.map_values(F.transform_values(member(page, _HEADERS, "map<string, variant>"), line))
+    paired = F.transform(member(page, _HEADERS, "array<variant>"), pair_line)
+    return F.array_compact(F.coalesce(named, paired, F.array()))
+
+
+def inline_scripts() -> Column:
+    """The texts of the scripts written into the head of `page`."""
+    scripts = F.transform(member(F.col("page"), f"{_HEAD}.Inline", "array<variant>"), as_text)
+    return F.array_compact(F.coalesce(scripts, F.array()))
+
+
 def _tag_values(page: Column, tags: str, *attributes: str) -> Column:
     """Each tag's first non-empty attribute. The list beside the head serves if its own is empty."""
     shape = f"array<struct<{', '.join(f'{name}: variant' for name in attributes)}>>"

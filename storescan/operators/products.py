@@ -7,13 +7,14 @@ import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storescan.functions.numbers import nan_as_null
-from storescan.functions.text import words
+from storescan.functions.text import non_empty, words
 from storescan.functions.times import utc_date
 from storescan.operators.changes import PRICE_CHANGE
 from storescan.operators.relational import (
@@ -28,6 +29,7 @@ from storescan.operators.snapshots import STORE_DAY, current_rows
 from storescan.sources.scratch import materialize
 
 NEW_ARRIVAL_DAYS = 30
+PRICE_EDGES = (10, 25, 50, 100, 250, 500, 1000)
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
@@ -99,16 +101,28 @@ def _product_states(products: DataFrame) -> DataFrame:
         F.min("domain").alias("domain"),
         F.min(nan_as_null("price_min")).alias("price"),
         F.max(nan_as_null("price_max")).alias("top_price"),
+        F.min(non_empty("currency")).alias("currency"),
         F.max("total_variants").alias("variants"),
         F.min("product_created_at").alias("created_at"),
         F.bool_or("is_available").alias("in_stock"),
     )
 
 
-def catalog_summaries(products: DataFrame) -> DataFrame:
-    """Per store and date: the catalog's size, prices with an exact median, stock and arrivals.
+def _price_buckets(edges: Sequence[float]) -> Column:
+    """An aggregate: how many prices lie from each edge up to the next, where any do."""
+    price, buckets = F.col("price"), []
+    bounds = (F.lit(edge).cast("double") for edge in (None, *sorted(set(edges)), None))
+    for low, high in pairwise(bounds):
+        inside = (low.isNull() | (price >= low)) & (high.isNull() | (price < high))
+        count = F.count(F.when(inside, price)).alias("product_count")
+        buckets.append(F.struct(low.alias("bucket_min"), high.alias("bucket_max"), count))
+    return F.filter(F.array(buckets), lambda bucket: bucket.product_count > 0)
 
-    Only the large catalogs are aggregated a second time, to settle their medians.
+
+def catalog_summaries(products: DataFrame, price_edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
+    """Per store and date: the catalog's size, usual currency, prices, stock and new arrivals.
+
+    Only the large catalogs are aggregated a second time, to make their medians exact.
     """
     is_new = utc_date("created_at") >= F.date_sub("snapshot_date", NEW_ARRIVAL_DAYS)
     summaries = materialize(
@@ -124,6 +138,8 @@ def catalog_summaries(products: DataFrame) -> DataFrame:
             F.count_if("in_stock").alias("in_stock_count"),
             F.count_if(~F.col("in_stock")).alias("out_of_stock_count"),
             F.count_if(is_new).alias("new_arrivals_count"),
+            F.mode("currency", deterministic=True).alias("currency"),
+            _price_buckets(price_edges).alias("price_buckets"),
             median_bounds("price").alias("middle"),
         )
     )
@@ -139,6 +155,35 @@ def catalog_summaries(products: DataFrame) -> DataFrame:
     return completed.drop("middle")
 
 
+def store_categories(products: DataFrame) -> DataFrame:
+    """Each current catalog, rolled up the levels of its product types, such as 'Home > Lamps'.
+
+    A category's `share` is of all the store's products. At each `depth` the largest `is_primary`.
+    """
+    parts = F.transform(F.split(F.lower("product_type"), ">"), lambda part: F.trim(part))
+    path = F.concat_ws(" > ", F.slice("levels", 1, F.col("depth")))
+    listed = materialize(
+        current_rows(products)
+        .select("store_id", "product_id", F.array_remove(parts, "").alias("levels"))
+        .select("*", F.posexplode_outer("levels"))
+        .withColumn("depth", F.col("pos") + 1)
+        .select("store_id", "product_id", "depth", path.alias("category"))
+        .distinct()
+    )
+    sizes = listed.groupBy("store_id").agg(F.count_distinct("product_id").alias("products"))
+    counts = listed.where(F.isnotnull("depth")).groupBy("store_id", "depth", "category").count()
+    largest = F.min_by("category", F.struct(-F.col("count"), "category")).alias("largest")
+    levels = counts.groupBy("store_id", "depth").agg(largest).join(sizes, "store_id")
+    return lookup(counts, levels, ["store_id", "depth"], "inner").select(
+        "store_id",
+        "category",
+        F.col("depth").cast("bigint"),
+        F.col("count").alias("product_count"),
+        (F.col("count") / F.col("products")).alias("share"),
+        (F.col("category") == F.col("largest")).alias("is_primary"),
+    )
+
+
 def product_changes(products: DataFrame) -> DataFrame:
     """Additions, removals, price moves and stock changes between consecutive catalogs.
 

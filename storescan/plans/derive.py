@@ -1,33 +1,46 @@
 """Rebuilding the tables that are derived from the others.
 
 Each job replaces its table. A rerun therefore writes nothing twice, rows that arrived late put
-earlier results right, and the previous table stays readable until the new one is complete.
+earlier results right, and the previous table stays readable until the new one is complete. Given
+a day `since`, the dated tables keep their older rows and work out only the rest.
 """
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storescan.functions.domains import store_id_of
 from storescan.functions.times import utc_instant
 from storescan.models import embeddings, evaluation, product_types, store_labels
-from storescan.operators.products import catalog_summaries, product_changes
+from storescan.operators.business import business_info, page_links
+from storescan.operators.products import (
+    PRICE_EDGES,
+    catalog_summaries,
+    product_changes,
+    store_categories,
+)
+from storescan.operators.snapshots import current_rows
 from storescan.operators.stacks import search_cache
 from storescan.operators.tool_trends import tool_changes
 from storescan.plans.reporting import reported
+from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources import schemas
-from storescan.sources.warehouse import Warehouse
+from storescan.sources.warehouse import Table, Warehouse
 
 
-def jobs(run_time: datetime | None = None) -> dict[str, Callable[[Warehouse], object]]:
+def jobs(
+    run_time: datetime | None = None, since: date | None = None
+) -> dict[str, Callable[[Warehouse], object]]:
     """The job of each derived table, in an order that builds a table before those that read it."""
     return {
         schemas.SEARCH_CACHE.name: partial(refresh_search_cache, run_time=run_time),
-        schemas.PRODUCT_SUMMARY.name: partial(summarize_catalogs, run_time=run_time),
-        schemas.TOOL_CHANGE_LOG.name: log_tool_changes,
-        schemas.PRODUCT_CHANGE_LOG.name: log_product_changes,
+        schemas.PRODUCT_SUMMARY.name: partial(summarize_catalogs, since=since, run_time=run_time),
+        schemas.STORE_CATEGORIES.name: categorize_stores,
+        schemas.TOOL_CHANGE_LOG.name: partial(log_tool_changes, since=since),
+        schemas.PRODUCT_CHANGE_LOG.name: partial(log_product_changes, since=since),
         schemas.SIZE_PREDICTIONS.name: classify_store_sizes,
         schemas.SCORE_PREDICTIONS.name: score_sophistication,
         schemas.TYPE_PREDICTIONS.name: classify_products,
@@ -44,23 +57,55 @@ def refresh_search_cache(warehouse: Warehouse, *, run_time: datetime | None = No
     warehouse.table(schemas.SEARCH_CACHE).replace(rows)
 
 
-def summarize_catalogs(warehouse: Warehouse, *, run_time: datetime | None = None) -> None:
+def summarize_catalogs(
+    warehouse: Warehouse,
+    *,
+    price_edges: Sequence[float] = PRICE_EDGES,
+    since: date | None = None,
+    run_time: datetime | None = None,
+) -> None:
     """Rebuild the summary of each store's catalog on each date."""
-    record_id = F.sha2(F.concat_ws(":", "store_id", "snapshot_date"), 256)
-    rows = catalog_summaries(warehouse.read(schemas.PRODUCTS)).withColumn("record_id", record_id)
-    warehouse.table(schemas.PRODUCT_SUMMARY).replace(rows, run_time)
-
-
-def log_tool_changes(warehouse: Warehouse) -> None:
+    products = warehouse.read(schemas.PRODUCTS)
+    recent = products.where(F.col("snapshot_date") >= since) if since else products
+    rows = catalog_summaries(recent, price_edges).withColumn("record_id", _record_id())
+    _replace_since(warehouse.table(schemas.PRODUCT_SUMMARY), rows, since, run_time)
+
+
+def categorize_stores(warehouse: Warehouse) -> None:
+    """Rebuild the categories of what each store sells now."""
+    categories = store_categories(warehouse.read(schemas.PRODUCTS))
+    warehouse.table(schemas.STORE_CATEGORIES).replace(categories)
+
+
+def record_business_info(
+    warehouse: Warehouse,
+    pages: DataFrame | None = None,
+    *,
+    platform: Platform = DEFAULT_PLATFORM,
+    run_time: datetime | None = None,
+) -> None:
+    """Add the day's business record of each storefront, by default from all loaded crawls.
+
+    A fetcher may fill this table too, so it is appended to: at most once per store and day.
+    """
+    run_time = utc_instant(run_time)
+    pages = page_links(warehouse.read(schemas.RECORDS), platform) if pages is None else pages
+    identity = {"store_id": store_id_of("domain"), "snapshot_date": F.lit(run_time.date())}
+    rows = business_info(pages, platform).withColumns(identity)
+    rows = rows.withColumn("record_id", _record_id())
+    warehouse.table(schemas.BUSINESS_INFO).append_new(rows, ["snapshot_date", "domain"], run_time)
+
+
+def log_tool_changes(warehouse: Warehouse, *, since: date | None = None) -> None:
     """Rebuild the log of tools that stores added and removed."""
-    changes = tool_changes(warehouse.read(schemas.DETECTIONS))
-    warehouse.table(schemas.TOOL_CHANGE_LOG).replace(changes)
+    changes = tool_changes(_compared_since(warehouse.read(schemas.DETECTIONS), since))
+    _replace_since(warehouse.table(schemas.TOOL_CHANGE_LOG), changes, since)
 
 
-def log_product_changes(warehouse: Warehouse) -> None:
+def log_product_changes(warehouse: Warehouse, *, since: date | None = None) -> None:
     """Rebuild the log of changes to products, prices and stock."""
-    changes = product_changes(warehouse.read(schemas.PRODUCTS))
-    warehouse.table(schemas.PRODUCT_CHANGE_LOG).replace(changes)
+    changes = product_changes(_compared_since(warehouse.read(schemas.PRODUCTS), since))
+    _replace_since(warehouse.table(schemas.PRODUCT_CHANGE_LOG), changes, since)
 
 
 def classify_store_sizes(warehouse: Warehouse) -> evaluation.Score:
@@ -107,3 +152,24 @@ def map_stores(warehouse: Warehouse) -> None:
 def _store_vectors(warehouse: Warehouse) -> DataFrame:
     products = warehouse.read(schemas.PRODUCT_EMBEDDINGS)
     return embeddings.store_vectors(products, warehouse.read(schemas.STORES))
+
+
+def _record_id() -> Column:
+    return F.sha2(F.concat_ws(":", "store_id", "snapshot_date"), 256)
+
+
+def _compared_since(observations: DataFrame, since: date | None) -> DataFrame:
+    """The observations from a day on, and each store's last ones before it."""
+    if since is None:
+        return observations
+    recent = F.col("snapshot_date") >= since
+    return observations.where(recent).unionByName(current_rows(observations.where(~recent)))
+
+
+def _replace_since(
+    table: Table, rows: DataFrame, since: date | None, run_time: datetime | None = None
+) -> None:
+    if since is not None:
+        older = table.read().where(F.col(table.layout.partition_by) < since)
+        rows = older.union(table.layout.complete(rows, run_time))
+    table.replace(rows, run_time)

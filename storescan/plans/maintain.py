@@ -1,7 +1,9 @@
 """Jobs that rewrite the registry. If one fails, the registry stays as it was."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,24 @@ from storescan.operators.manifest import DEFAULT_CRAWL
 from storescan.operators.monitoring import registry_stats
 from storescan.plans.reporting import reported
 from storescan.signatures import DEFAULT_PLATFORM, Platform
-from storescan.sources.schemas import SNAPSHOTS, STAGING, STORES
+from storescan.sources.layout import Layout
+from storescan.sources.schemas import (
+    CHANGES,
+    DETECTIONS,
+    IMAGES,
+    PRODUCTS,
+    QUEUE,
+    RETIRED_IDS,
+    SNAPSHOTS,
+    STAGING,
+    STORES,
+    WATCHED,
+)
 from storescan.sources.scratch import materialize
 from storescan.sources.warehouse import Warehouse
 
+HISTORY_TABLES = (QUEUE, SNAPSHOTS, DETECTIONS, PRODUCTS, IMAGES, CHANGES, WATCHED)
+
 
 @dataclass(frozen=True)
 class DedupeReport:
@@ -32,6 +48,14 @@ class MergeReport:
     rows: DataFrame = field(repr=False, compare=False)
 
 
+@dataclass(frozen=True)
+class HistoryReport:
+    """The rows moved in each table; `moves` has them by `table_name` and new `store_id`."""
+
+    moved_rows: dict[str, int]
+    moves: DataFrame = field(repr=False, compare=False)
+
+
 def dedupe_registry(
     warehouse: Warehouse, crawl_id: str = DEFAULT_CRAWL, *, delete_by_id: bool = False
 ) -> DedupeReport:
@@ -49,6 +73,36 @@ def dedupe_registry(
     return reported(DedupeReport(*stats.first()))
 
 
+def merge_history(warehouse: Warehouse) -> HistoryReport:
+    """De-duplicate the registry, and hand the rows of every removed id to the id that survives.
+
+    The retired ids are stored first, and each table is then replaced whole. A run that stops is
+    therefore finished by the next, which leaves alone the tables that have nothing to move.
+    """
+    stores, retired = warehouse.table(STORES), warehouse.table(RETIRED_IDS)
+    retired.replace(duplicates.successions(stores.read(), retired.read()))
+    stores.replace(duplicates.survivors(stores.read()))
+    layouts = [layout for layout in HISTORY_TABLES if warehouse.has(layout)]
+    moves = materialize(
+        rows_per_store(warehouse, layouts)
+        .join(retired.read(), "store_id")
+        .groupBy("table_name", F.col("successor_id").alias("store_id"))
+        .agg(F.sum("row_count").alias("moved_rows"))
+    )
+    totals = dict(moves.groupBy("table_name").sum("moved_rows").collect())
+    for table in (warehouse.table(layout) for layout in layouts if layout.name in totals):
+        table.replace(duplicates.with_successors(table.read(), retired.read()))
+    return reported(HistoryReport(totals, moves))
+
+
+def rows_per_store(warehouse: Warehouse, layouts: Sequence[Layout]) -> DataFrame:
+    """The `row_count` of each `table_name` and `store_id`."""
+    nothing = warehouse.read(STORES).select(F.lit("").alias("table_name"), "store_id").limit(0)
+    ids = (warehouse.read(layout).select(F.lit(layout.name), "store_id") for layout in layouts)
+    rows = reduce(DataFrame.union, ids, nothing)
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
+
+
 def upsert_sightings(
     warehouse: Warehouse, *, platform: Platform = DEFAULT_PLATFORM, run_time: datetime | None = None
 ) -> MergeReport:

@@ -6,10 +6,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storescan.operators import changes, images, products
-from storescan.plans.derive import log_product_changes, summarize_catalogs
+from storescan.plans.derive import categorize_stores, log_product_changes, summarize_catalogs
 from storescan.plans.views import register_view
 from storescan.queries.inputs import RUN_TIME, TODAY, read
-from storescan.sources.schemas import CHANGES, IMAGES, PRODUCT_CHANGE_LOG, PRODUCT_SUMMARY, PRODUCTS
+from storescan.sources.schemas import (
+    CHANGES,
+    IMAGES,
+    PRODUCT_CHANGE_LOG,
+    PRODUCT_SUMMARY,
+    PRODUCTS,
+    STORE_CATEGORIES,
+)
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Warehouse
 
@@ -55,6 +62,26 @@ def store_product_summary(
     return trial.read(PRODUCT_SUMMARY).select("store_id", "snapshot_date", *sizes, *prices, *counts)
 
 
+def store_price_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    edges: Sequence[float] = products.PRICE_EDGES,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The usual currency of each store's catalog per date, and how its prices are spread."""
+    trial = TrialWarehouse(spark, data_dir)
+    summarize_catalogs(trial, price_edges=list(map(float, edges)), run_time=run_time)
+    stored = trial.read(PRODUCT_SUMMARY)
+    return stored.select("store_id", "snapshot_date", "currency", "price_buckets")
+
+
+def store_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store sells, at every level of its product types, and what it mainly sells."""
+    trial = TrialWarehouse(spark, data_dir)
+    categorize_stores(trial)
+    return trial.read(STORE_CATEGORIES)
+
+
 def product_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of product additions, removals, price moves and stock changes."""
     trial = TrialWarehouse(spark, data_dir)
@@ -62,8 +89,12 @@ def product_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.read(PRODUCT_CHANGE_LOG)
 
 
-def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products of different stores that show the same image; also registered as a SQL view."""
+def similar_products(
+    spark: SparkSession, data_dir: str, domain: str = "", phash: str = ""
+) -> DataFrame:
+    """Products of different stores that show the same image; the whole is also a SQL view."""
+    if domain or phash:
+        return images.similar_products(*read(spark, data_dir, IMAGES), domain, phash)
     return register_view(Warehouse(spark, data_dir), "similar_products")
 
 

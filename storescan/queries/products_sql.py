@@ -48,6 +48,43 @@ SELECT store_id, snapshot_date, count(*) AS total_products,
     count(*) FILTER (snapshot_date - created_on <= 30) AS new_arrivals_count
 FROM {_PRODUCT_STATES} GROUP BY store_id, snapshot_date"""
 
+STORE_PRICE_BUCKETS = f"""
+WITH products AS (
+    SELECT store_id, snapshot_date, min({without_nan("price_min")}) AS price,
+        min(nullif(currency, '')) AS currency, [10, 25, 50, 100, 250, 500, 1000]::DOUBLE[] AS edges
+    FROM store_products_full GROUP BY store_id, snapshot_date, product_id
+), currencies AS (
+    SELECT store_id, snapshot_date, first(currency ORDER BY uses DESC, currency) AS currency
+    FROM (SELECT store_id, snapshot_date, currency, count(currency) AS uses
+          FROM products GROUP BY ALL)
+    GROUP BY ALL
+), buckets AS (
+    SELECT store_id, snapshot_date, list_max([e FOR e IN edges IF e <= price]) AS bucket_min,
+        list_min([e FOR e IN edges IF e > price]) AS bucket_max, count(*) AS product_count
+    FROM products WHERE price IS NOT NULL GROUP BY ALL
+)
+SELECT store_id, snapshot_date, currency,
+    coalesce(list(struct_pack(bucket_min, bucket_max, product_count)
+        ORDER BY bucket_min NULLS FIRST) FILTER (product_count > 0), []) AS price_buckets
+FROM currencies LEFT JOIN buckets USING (store_id, snapshot_date) GROUP BY ALL"""
+
+STORE_CATEGORIES = f"""
+WITH typed AS (
+    SELECT store_id, product_id,
+        count(DISTINCT product_id) OVER (PARTITION BY store_id) AS products,
+        [trim(part, ' ') FOR part IN split(lower(product_type), '>') IF trim(part, ' ') <> '']
+            AS levels
+    FROM {on_latest_date("store_products_full")}
+), counted AS (
+    SELECT store_id, array_to_string(levels[:depth], ' > ') AS category, depth,
+        count(DISTINCT product_id) AS product_count, product_count / min(products) AS share
+    FROM (SELECT *, unnest(range(1, len(levels) + 1)) AS depth FROM typed)
+    GROUP BY store_id, category, depth
+)
+SELECT *, 1 = row_number() OVER (PARTITION BY store_id, depth ORDER BY product_count DESC, category)
+    AS is_primary
+FROM counted"""
+
 PRODUCT_CHANGE_DETECTION = f"""
 WITH steps AS (
     SELECT store_id, snapshot_date AS change_date,

@@ -123,6 +123,14 @@ def dedupe_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.read(STORES)
 
 
+def merge_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows per store after de-duplication has moved those of removed ids."""
+    trial = TrialWarehouse(spark, data_dir)
+    moves = maintain.merge_history(trial).moves
+    stored = maintain.rows_per_store(trial, list(filter(trial.has, maintain.HISTORY_TABLES)))
+    return stored.join(moves, ["table_name", "store_id"], "left").fillna(0)
+
+
 def dedupe_registry_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after deleting duplicates by store id, as plain SQL would."""
     trial = TrialWarehouse(spark, data_dir)

@@ -69,6 +69,22 @@ SELECT store_id, domain, unnest(crawls) AS source_crawl, queued FROM {new_stores
 DEDUPE_REGISTRY = f"""
 SELECT * EXCLUDE (duplicate_rank) FROM {_ranked("stores")} WHERE duplicate_rank = 1"""
 
+_HISTORY = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, store_id FROM {name}"
+    for name in """enrichment_queue store_snapshots detections store_products_full product_images
+        store_changes watched_stores""".split()
+)
+
+MERGE_STORE_HISTORY = f"""
+WITH kept AS (SELECT {_CANONICAL} AS name, store_id AS kept_id FROM ({DEDUPE_REGISTRY})),
+retired AS (
+    SELECT store_id, min(kept_id) AS successor FROM stores JOIN kept ON name = {_CANONICAL}
+    WHERE store_id NOT IN (SELECT kept_id FROM kept) GROUP BY store_id
+)
+SELECT table_name, coalesce(successor, store_id) AS store_id, count(*) AS row_count,
+    count(successor) AS moved_rows
+FROM ({_HISTORY}) LEFT JOIN retired USING (store_id) GROUP BY 1, 2"""
+
 DEDUPE_REGISTRY_LITERAL = f"""
 SELECT * FROM stores
 WHERE store_id NOT IN (SELECT store_id FROM {_ranked("stores")} WHERE duplicate_rank > 1)"""

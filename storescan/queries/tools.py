@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storescan.operators import changes, stacks, tool_scripts, tool_trends
 from storescan.operators.pages import site_pages
+from storescan.operators.tool_evidence import Tool, defined_tools, tool_evidence
 from storescan.plans.derive import log_tool_changes
 from storescan.plans.views import register_view
 from storescan.queries.inputs import TODAY, read
@@ -23,6 +24,18 @@ from storescan.sources.schemas import (
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Warehouse
 
+# A starter catalog: the default platform, a web server and a script library.
+STARTER_TOOLS = (
+    Tool(
+        "vendrel",
+        header_patterns=["^x-vendrel-stage:", "^link:.*vendrel"],
+        inline_patterns=[r"vendrel\.shop *="],
+        identifier_pattern='shop *= *"([^"]+)"',
+    ),
+    Tool("webd", header_patterns=["^server: webd"]),
+    Tool("weftjay", script_patterns=["libs.weftjay.example/"], identifier_pattern=r"/([0-9]+)\.js"),
+)
+
 
 def store_tech_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels and apps that each active store runs now; also registered as a SQL view."""
@@ -94,3 +107,16 @@ def crawl_tool_detection(
     if all(map(warehouse.has, definitions)):
         catalog = catalog.union(tool_scripts.defined_patterns(*map(warehouse.read, definitions)))
     return tool_scripts.tools_on_pages(site_pages(warehouse.read(RECORDS), platform), catalog)
+
+
+def crawl_tool_evidence(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
+    """Which tools show in each crawled domain's headers and scripts, under which identifiers.
+
+    The catalog is the folder's pixel and app definitions or, if it has none, `STARTER_TOOLS`.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    definitions = filter(warehouse.has, (PIXEL_DEFINITIONS, APP_DEFINITIONS))
+    catalog = defined_tools(*map(warehouse.read, definitions)) or STARTER_TOOLS
+    return tool_evidence(warehouse.read(RECORDS), catalog, platform)

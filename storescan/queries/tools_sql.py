@@ -120,3 +120,33 @@ WITH patterns AS (
 )
 SELECT domain, entity_id, count(DISTINCT (file_path, record_no)) AS page_count
 FROM scripts JOIN patterns ON contains(url, pattern) GROUP BY domain, entity_id"""
+
+CRAWL_TOOL_EVIDENCE = rf"""
+WITH pages AS MATERIALIZED (FROM {SITE_PAGES}),
+patterns(entity_id, detection_method, pattern, identifier_pattern) AS (VALUES
+    ('vendrel', 'header', '^x-vendrel-stage:|^link:.*vendrel', 'shop *= *"([^"]+)"'),
+    ('vendrel', 'inline_script', 'vendrel\.shop *=', 'shop *= *"([^"]+)"'),
+    ('webd', 'header', '^server: webd', '()'),
+    ('weftjay', 'script_src', 'libs\.weftjay\.example/', '/([0-9]+)\.js')
+), texts AS (
+    SELECT file_path, record_no, 'script_src' AS detection_method, unnest(script_urls) AS text
+    FROM pages
+    UNION ALL
+    SELECT file_path, record_no, 'inline_script', script ->> '$'
+    FROM (SELECT *, unnest(json_extract(head_json, '$.Inline[*]')) AS script FROM pages)
+    WHERE json_type(script) = 'VARCHAR'
+    UNION ALL
+    SELECT file_path, record_no, 'header', (pair ->> 0) || ': ' || (pair ->> 1)
+    FROM (SELECT *, unnest(json_extract(headers_json, '$[*]')) AS pair FROM pages)
+    WHERE json_type(pair, '$[0]') = 'VARCHAR' AND json_type(pair, '$[1]') = 'VARCHAR'
+    UNION ALL
+    SELECT file_path, record_no, 'header', name || ': ' || (given ->> '$')
+    FROM (SELECT *, unnest(json_keys(headers_json)) AS name,
+              unnest(json_extract(headers_json, '$.*')) AS given FROM pages)
+    WHERE json_type(given) = 'VARCHAR'
+)
+SELECT domain, entity_id, detection_method, count(DISTINCT (file_path, record_no)) AS page_count,
+    list_sort(list_distinct(list(nullif(regexp_extract(text, identifier_pattern, 1, 'i'), ''))))
+        AS identifiers
+FROM texts JOIN patterns USING (detection_method) JOIN pages USING (file_path, record_no)
+WHERE regexp_matches(text, pattern, 'i') GROUP BY ALL"""

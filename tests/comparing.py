@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def _plain(value: object) -> object:
+    if isinstance(value, dict):
+        return _plain(list(value.values()))
     if isinstance(value, list | tuple):
         return tuple(_plain(item) for item in value)
     if isinstance(value, datetime):

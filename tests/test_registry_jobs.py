@@ -4,9 +4,24 @@ from hashlib import sha256
 import pytest
 
 from storescan.operators.registry import new_store_notices
-from storescan.plans.maintain import DedupeReport, dedupe_registry, merge_status, upsert_sightings
+from storescan.plans.maintain import (
+    DedupeReport,
+    dedupe_registry,
+    merge_history,
+    merge_status,
+    upsert_sightings,
+)
 from storescan.plans.reconcile import ReconcileReport, reconcile, repair_queue
-from storescan.sources.schemas import NEW_STORE_EVENTS, QUEUE, SNAPSHOTS, STAGING, STORES
+from storescan.sources.schemas import (
+    NEW_STORE_DOMAINS,
+    NEW_STORE_EVENTS,
+    QUEUE,
+    RETIRED_IDS,
+    SNAPSHOTS,
+    STAGING,
+    STORES,
+    WATCHED,
+)
 from storescan.sources.warehouse import Table
 from tests.building import NOW, days_ago, hours_ago
 from tests.comparing import rows, values
@@ -56,8 +71,8 @@ def test_a_domain_of_two_crawls_is_added_once_by_default(warehouse, fill, per_cr
     assert values(warehouse.read(STORES), "source_crawl") == crawls
 
 
-@pytest.mark.parametrize("failing", [QUEUE, STORES], ids=lambda layout: layout.name)
-def test_a_stop_at_either_write_is_made_good_by_the_next_run(warehouse, fill, monkeypatch, failing):
+@pytest.mark.parametrize("failing", [QUEUE, STORES, NEW_STORE_EVENTS], ids=lambda table: table.name)
+def test_a_stop_at_any_write_is_made_good_by_the_next_run(warehouse, fill, monkeypatch, failing):
     fill(STAGING, {"domain": "new.example"})
     append = Table.append
 
@@ -69,12 +84,13 @@ def test_a_stop_at_either_write_is_made_good_by_the_next_run(warehouse, fill, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", append_or_stop)
         reconcile(warehouse, announce=True, run_time=hours_ago(1))
-    assert not warehouse.has(NEW_STORE_EVENTS)
+    assert warehouse.table(NEW_STORE_EVENTS).read().isEmpty()
     reconcile(warehouse, announce=True, run_time=NOW)
     assert reconcile(warehouse, announce=True) == ReconcileReport(0, 0)
     for layout in (STORES, QUEUE):
         assert values(warehouse.read(layout), "store_id") == [store_id("new.example")]
     assert rows(warehouse.read(NEW_STORE_EVENTS)) == [("x", ("new.example",), 1, NOW)]
+    assert rows(warehouse.read(NEW_STORE_DOMAINS), "crawl_id", "domain") == [("x", "new.example")]
 
 
 def test_a_notice_catches_up_on_stores_registered_since_the_last_one(warehouse, fill):
@@ -85,17 +101,33 @@ def test_a_notice_catches_up_on_stores_registered_since_the_last_one(warehouse,
     assert notices == [("a.test",), ("b.test", "c.test")]
 
 
-def test_a_large_crawl_is_announced_in_several_notices_without_loss(spark):
-    new = spark.createDataFrame(
-        [("big", letter) for letter in "gfedcba"] + [("small", "z")],
-        "source_crawl string, domain string",
+def test_a_crawl_of_any_size_gets_one_notice(spark):
+    new = spark.range(1_000_001).selectExpr("'big' AS crawl_id", "string(id) AS domain")
+    notices = new_store_notices(new).selectExpr("size(domains)", "store_count", "domains[2]")
+    assert rows(notices) == [(1_000_001, 1_000_001, "10")]
+
+
+def test_history_follows_the_surviving_id_despite_a_stop(warehouse, fill, monkeypatch):
+    fill(
+        STORES,
+        {"store_id": "old", "domain": "a.example", "updated_at": hours_ago(3)},
+        {"store_id": "new", "domain": "www.a.example", "updated_at": hours_ago(2)},
     )
-    assert rows(new_store_notices(new, domains_per_notice=3)) == [
-        ("big", ("a", "b", "c"), 3),
-        ("big", ("d", "e", "f"), 3),
-        ("big", ("g",), 1),
-        ("small", ("z",), 1),
-    ]
+    fill(WATCHED, *({"store_id": name} for name in ("old", "old", "new", "unknown", None)))
+    replace = Table.replace
+
+    def replace_or_stop(table, *arguments):
+        if table.layout.name == WATCHED.name:
+            raise InterruptedError
+        replace(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", replace_or_stop)
+        merge_history(warehouse)
+    fill(STORES, {"store_id": "newest", "domain": "A.example", "updated_at": NOW})
+    assert [merge_history(warehouse).moved_rows for _ in range(2)] == [{WATCHED.name: 3}, {}]
+    assert values(warehouse.read(WATCHED), "store_id") == [None, *["newest"] * 3, "unknown"]
+    assert rows(warehouse.read(RETIRED_IDS)) == [("new", "newest"), ("old", "newest")]
 
 
 @pytest.mark.parametrize(

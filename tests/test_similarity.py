@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from storescan.operators.hamming import FREE_BITS, NearSearch, covering_masks, halved_masks
 from storescan.operators.set_similarity import similar_sets
+from storescan.queries import products
 from tests.comparing import assert_rows, components, rows
 
 
@@ -80,7 +81,7 @@ def test_an_item_that_every_set_holds_does_not_pair_them_all(spark):
     assert similar_sets(members, 0.5).count() == 0
 
 
-def test_resellers_of_one_pool_are_matched_with_few_misses_and_no_errors(spark):
+def test_resellers_of_one_pool_are_matched_exactly(spark):
     draw = random.Random(10)
     sets = {}
     for owner in range(0, 1200, 2):
@@ -93,8 +94,14 @@ def test_resellers_of_one_pool_are_matched_with_few_misses_and_no_errors(spark):
         if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5
     }
     members = [(owner, item) for owner, items in sets.items() for item in items]
-    alike = similar_sets(spark.createDataFrame(members, "owner int, item int"), 0.5, crowded_item=5)
-    found = {(a, b): jaccard for a, b, jaccard in rows(alike)}
-    assert found.items() <= sought.items()
-    assert len(found) >= 0.96 * len(sought)
-    assert found[-1, 0] == 1.0
+    alike = similar_sets(spark.createDataFrame(members, "owner int, item int"), 0.5)
+    assert {(a, b): jaccard for a, b, jaccard in rows(alike)} == sought
+
+
+def test_similar_products_can_be_narrowed_to_a_domain_or_an_image(spark, sample_dir):
+    everything = rows(products.similar_products(spark, sample_dir))
+    domain, *_, phash = everything[len(everything) // 2]
+    of_domain = products.similar_products(spark, sample_dir, domain=domain)
+    assert rows(of_domain) == [pair for pair in everything if domain in (pair[0], pair[3])]
+    of_image = products.similar_products(spark, sample_dir, phash=phash)
+    assert rows(of_image) == [pair for pair in everything if pair[-1] == phash]

@@ -90,9 +90,8 @@ def main_text(html: str, weights: Weights) -> str:
     page = Page(html)
     features = zip(_zones(page), map(_kind, page.tokens), page.tokens, strict=True)
     best = best_run(weights[zone, kind] * token.count for zone, kind, token in features)
-    return "\n".join(
-        text for run, text in _blocks(page.tokens) if run.start < best.stop and best.start < run.stop
-    )
+    touched = (t for r, t in _blocks(page.tokens) if r.start < best.stop and best.start < r.stop)
+    return "\n".join(touched)
 
 
 def best_run(scores: Iterable[float]) -> range:

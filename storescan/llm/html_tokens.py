@@ -110,7 +110,7 @@ class Page(HTMLParser):
 
     @property
     def body(self) -> Element | None:
-        """An element that is surely the main text: the article, or most paragraphs and the title."""
+        """What is surely the main text: the article, or the title with most paragraphs."""
         is_story = self._densest.has_title and self._densest.name not in ("", "body", "html")
         return self.article or (self._densest if is_story else None)
 
@@ -142,7 +142,8 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         parent = self._open[-1]
         if not parent.hidden_by:
-            kind = "title" if self._open_names["h1"] else "link" if self._open_names["a"] else "word"
+            inside = self._open_names
+            kind = "title" if inside["h1"] else "link" if inside["a"] else "word"
             count = len(data.split())
             parent.words += count * (kind != "link")
             parent.own_words += count * (kind == "word")

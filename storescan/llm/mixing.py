@@ -86,14 +86,17 @@ def plan_mix(
     drawn = F.coalesce(F.col("key") < F.col("cutoff"), F.lit(True))
     copies = F.when(size > 0, F.col("epochs") + drawn.cast("int")).otherwise(0)
     results = {name: name for name in ("size", "source_size", "target")}
-    return unpacked(keyed.join(plan, "origin"), results | {"taken": copies * size, "copies": copies})
+    results |= {"taken": copies * size, "copies": copies}
+    return unpacked(keyed.join(plan, "origin"), results)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | SourceWeights, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame | SourceWeights, quality: Column | None = None, **options
+) -> DataFrame:
     """The mixed corpus: each document, unchanged, as many times as `plan_mix` takes it."""
-    quality = options.pop("quality", None)
+    quality = text_quality(whole_text()) if quality is None else quality
     inputs = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    aside = packed(docs, **inputs, quality=text_quality(whole_text()) if quality is None else quality)
+    aside = packed(docs, **inputs, quality=quality)
     planned = plan_mix(aside, weights, quality=F.col("quality"), **options)
     return unpacked(planned.select(F.explode(F.array_repeat("row", "copies")).alias("row")), {})
 

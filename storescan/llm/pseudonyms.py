@@ -18,6 +18,8 @@ DAY_RADICES = (17, 4297)
 
 _ALPHANUMERIC = (digits, ascii_lowercase, ascii_uppercase)
 _NOT_AFTER_WORD, _NOT_BEFORE_WORD = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
+_EMAIL = r"[\w\p{IsLatin}.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+_CARD = r"(?<!\d\.)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 # Every format holds one of these, so most texts need no closer look.
@@ -85,9 +87,8 @@ def _iban(value: Column, cipher: Feistel) -> Column:
         remainder = F.aggregate(F.split(moved, ""), F.lit(0), append)
         return F.lpad((98 - remainder).cast("string"), 2, "0")
 
-    renewed = bind(
-        cipher.respell(account, _ALPHANUMERIC), lambda new: F.concat(country, check_digits(new), new)
-    )
+    respelled = cipher.respell(account, _ALPHANUMERIC)
+    renewed = bind(respelled, lambda new: F.concat(country, check_digits(new), new))
     return F.when(check_digits(account) == check, renewed)
 
 
@@ -166,11 +167,11 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 # Where several formats fit at one place, the first listed is taken.
 FORMATS = {
-    "email": Format(r"[\w\p{IsLatin}.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Format(_EMAIL, _email),
     "secret": Format(_SECRET_NAME + r"[\w+/-]{8,}+(?!@|\.[\w.+-]{0,64}@)", _secret),
     "access_key": Format("A[KS]IA[A-Z0-9]{16}", _access_key),
     "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
-    "card": Format(r"(?<!\d\.)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": Format(_CARD, _card),
     "social_security": Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Format(r"\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}", _date),
     "ip_address": Format(r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),

@@ -101,7 +101,7 @@ class RunIndex:
         return self._heads_so_far[eights] - later_heads - np.int64(1)
 
     def _run_landings(self) -> np.ndarray:
-        """Where LF takes each run's first row, and its matches with the runs that land beside it."""
+        """Where LF takes each run's first row, and its matches with the runs next to it there."""
         order = np.argsort(self.run_symbols, kind="stable")
         lengths = self.run_lengths[order]
         upper, lower = self.last_samples[order[:-1]] - 1, self.first_samples[order[1:]] - 1
@@ -137,7 +137,8 @@ def long_matches(texts: Sequence[bytes], length: int) -> Iterator[tuple[int, int
     ]
     if not tiles:
         return
-    index = RunIndex([texts[n][offset : offset + _TILE_WINDOWS + length - 1] for n, offset in tiles])
+    tile_bytes = _TILE_WINDOWS + length - 1
+    index = RunIndex([texts[number][offset : offset + tile_bytes] for number, offset in tiles])
     matched = np.zeros(index.ends[-1] + 1, bool)
     for positions, lengths in index.matching_statistics():
         matched[positions] = lengths >= length

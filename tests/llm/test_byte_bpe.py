@@ -45,7 +45,8 @@ def test_ids_offsets_and_round_trip_of_any_text(tokenizer, codec, by_tiktoken, t
     assert ids.to_pylist() == list(map(by_tiktoken, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
     for text, starts, stops in zip(texts, *codec.offsets(column, ids), strict=True):
-        assert list(zip(starts.as_py(), stops.as_py(), strict=True)) == tokenizer.encode(text).offsets
+        offsets = zip(starts.as_py(), stops.as_py(), strict=True)
+        assert list(offsets) == tokenizer.encode(text).offsets
 
 
 def test_every_character_is_split_as_tiktoken_splits_it(codec, by_tiktoken):
@@ -68,7 +69,8 @@ def test_the_sample_matches_tiktoken(spark, sample_dir, by_tiktoken):
 
 
 def test_odd_rows_come_back_whole(documents, tokenizer, by_tiktoken):
-    texts = [None, "", "<|endoftext|>", "twice", "twice", prose("long", 400_000, "ru"), "x" * 20_000]
+    texts = [None, "", "<|endoftext|>", "twice", "twice"]
+    texts += [prose("long", 400_000, "ru"), "x" * 20_000]
     docs = with_clashes(documents(*({"doc_id": None, "text": text} for text in texts)), "ids")
     encoded = encode(docs.coalesce(1), tokenizer, ["doc_id", "ids", "row"], offsets=True)
     rows = decode(encoded, tokenizer, encoded.columns).collect()

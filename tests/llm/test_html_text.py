@@ -68,7 +68,8 @@ def test_layouts_that_were_never_seen(weights, layout):
 def test_a_story_in_sections_and_with_a_table_stays_whole(weights):
     parts = [" ".join(prose(n, 60 + n).split()) for n in range(3)]
     sections = "".join(f"<section><p>{part}</p></section>" for part in parts)
-    page = f"<div>{LINKS}</div><div>{STORY}<table>{'<tr><td>cell<td>cell' * 4}</table>{sections}</div>"
+    table = f"<table>{'<tr><td>cell<td>cell' * 4}</table>"
+    page = f"<div>{LINKS}</div><div>{STORY}{table}{sections}</div>"
     assert main_text(page, weights) == "\n".join([*LINES, *["cell"] * 8, *parts])
 
 

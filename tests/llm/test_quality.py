@@ -49,7 +49,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     assert [fit.center_0, fit.center_1] == pytest.approx([3, -2], abs=0.08)
     assert np.linalg.inv(precision) == pytest.approx(covariance, rel=0.15)
 
-    measured = np.array(rows.join(fits, "group").select("x", "y", model.squared_distance()).collect())
+    distances = rows.join(fits, "group").select("x", "y", model.squared_distance())
+    measured = np.array(distances.collect())
     offsets = measured[:, :2] - [fit.center_0, fit.center_1]
     assert measured[:, 2] == pytest.approx(np.einsum("ij,jk,ik->i", offsets, precision, offsets))
 

@@ -90,7 +90,8 @@ def test_crowded_periodic_and_odd_texts_match_brute_force(documents):
     texts = [None, "", "short", "short", "a" * 40, "b" * 41, "xyz" * 3000, "\0" * 50]
     texts += [long_text, long_text[1_040_000:1_060_000], *[prose("copy", 30)] * 12]
     texts += ["".join(draw.choices(["0" * 9, "1" * 7], k=60)) for _ in range(10)]
-    texts += [prose(n, 9, "ru") + passage[draw.randrange(90) :] + prose(-n, 9, "ru") for n in range(60)]
+    for n in range(60):
+        texts.append(prose(n, 9, "ru") + passage[draw.randrange(90) :] + prose(-n, 9, "ru"))
     rows = [{"text": text, "doc_id": None, "lang": str(n)} for n, text in enumerate(texts)]
     docs = with_clashes(documents(*rows), "digest", "data", "removed", "kept")
     found = sorted(remove_repeats(docs, 40, 3, 5000).collect(), key=lambda row: int(row.lang))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from storescan.llm.batches import scrambled
 from storescan.llm.columns import digest_of, packed, unpacked, whole_text
-from storescan.llm.signature_join import CHUNKS, SYMBOLS, SignatureIndex, pack_chunks
+from storescan.llm.crowds import CrowdIndex, with_component
+from storescan.llm.signature_join import CHUNKS, SYMBOLS, hamming_join, pack_chunks
 from storescan.operators.graphs import connected_components
 from storescan.operators.relational import first_per_key, lookup
 from storescan.sources.scratch import Steps, materialize
@@ -28,7 +29,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Every pair within the signature distance is considered, and every link is confirmed on the full
     sets. A pair at exactly 80% lies beyond that distance once in 10,000 times, one at 85% once in
-    30 million. Lower percentages would be missed more often, and are refused.
+    30 million. Lower percentages would be missed more often, and are refused. Texts whose
+    signatures crowd a bucket are searched by their sets instead, which misses nothing.
 
     Null, empty and blank texts have an empty set and are linked with nothing. Rows that share an id
     are still judged by their own texts. A null id names a component only if it has no other.
@@ -46,25 +48,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
             .agg(F.min("doc_id").alias("least_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        index = SignatureIndex(nodes, steps)
-        suspects = nodes.join(index.members.select("node").distinct(), "node")
         distinct = texts.groupBy("digest").agg(F.any_value("data").alias("data"))
-        bodies = steps.store(distinct.join(suspects, "digest").select("node", "data"))
-
-        def confirmed(pairs: DataFrame) -> DataFrame:
-            for end in "ab":
-                pairs = lookup(pairs, bodies.toDF(end, f"{end}_data"), [end], "inner")
-            linked = _similar(F.col("a_data"), F.col("b_data"), shingle_words, percent)
-            return steps.store(pairs.where(linked).select("a", "b"))
-
-        first_links = confirmed(index.pairs_with_leaders())
-        other_links = confirmed(index.pairs_across(steps.store(connected_components(first_links))))
-        components = connected_components(first_links.union(other_links))
-        labelled = steps.store(
-            lookup(nodes, components, ["node"]).select(
-                "digest", "least_id", F.coalesce("component", "node").alias("component")
-            )
-        )
+        labelled = steps.store(_with_components(nodes, distinct, shingle_words, percent, steps))
         names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
         named = materialize(lookup(labelled, names, ["component"]).select("digest", "component_id"))
     component = F.coalesce("component_id", "doc_id")
@@ -90,20 +75,62 @@ def shingle_set(data: bytes, size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[step:] for step in range(min(size, len(words)))), strict=False))
 
 
-def min_hashes(data: bytes, size: int) -> tuple[int, np.ndarray]:
-    """How many distinct shingles a text has, and the least value of each hash function on them."""
+def shingle_hashes(data: bytes, size: int) -> np.ndarray:
+    """A 64-bit hash for each member of the `shingle_set`."""
     words = data.lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    shingles = hashes
+    shingles = hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     for step in range(1, min(size, len(words))):
         shingles = scrambled(shingles[:-1]) + hashes[step:]
     shingles = np.sort(scrambled(shingles))
+    return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+
+
+def min_hashes(data: bytes, size: int) -> tuple[int, np.ndarray]:
+    """How many distinct shingles a text has, and the least value of each hash function on them."""
+    shingles = shingle_hashes(data, size)
     odd = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     least = np.full(SYMBOLS, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(odd), _SHINGLES_AT_ONCE):
         values = _MULTIPLIERS[:, None] * odd[start : start + _SHINGLES_AT_ONCE]
         np.minimum(least, values.min(1), out=least)
-    return len(shingles) - np.count_nonzero(shingles[1:] == shingles[:-1]), least >> 1
+    return len(shingles), least >> 1
+
+
+def _with_components(
+    nodes: DataFrame, texts: DataFrame, size: int, percent: int, steps: Steps
+) -> DataFrame:
+    """Link the nodes in two rounds: one likely pair each, then all pairs that are still apart."""
+    close, crowded = hamming_join(nodes, steps)
+    paired = close.select(F.explode(F.array("a", "b")).alias("node"))
+    suspects = nodes.select("node", "digest").join(paired.union(crowded).distinct(), "node")
+    bodies = steps.store(texts.join(suspects, "digest").select("node", "data"))
+    sets = bodies.join(crowded, "node").withColumn("hashes", _hashes(F.col("data"), size))
+    shingles = sets.selectExpr("node", "bigint(size(hashes)) size", "explode_outer(hashes) shingle")
+    crowds = CrowdIndex(shingles, percent, steps)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        for end in "ab":
+            pairs = lookup(pairs, bodies.toDF(end, f"{end}_data"), [end], "inner")
+        return pairs.where(_similar(F.col("a_data"), F.col("b_data"), size, percent))
+
+    likely = close.groupBy("b").agg(F.min("a").alias("a")).unionByName(crowds.pairs_with_leaders())
+    classes = steps.store(connected_components(confirmed(likely)))
+    rest = close.union(crowds.pairs_across(classes)).distinct()
+    for end in "ab":
+        rest = with_component(rest, classes, end, f"{end}_class")
+    bridges = confirmed(steps.store(rest.where(F.col("a_class") != F.col("b_class"))))
+    merged = connected_components(bridges.select("a_class", "b_class").toDF("a", "b"))
+    in_classes = with_component(nodes.drop("signature"), classes, name="first_class")
+    return with_component(in_classes, merged, "first_class")
+
+
+def _hashes(data: Column, size: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        sets = [shingle_hashes(text.as_py(), size).view(np.int64) for text in texts]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return hashes(data)
 
 
 def _sketch(data: Column, size: int) -> Column:

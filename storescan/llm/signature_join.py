@@ -8,28 +8,30 @@ every pair within `MAX_DISTANCE` meets in a bucket.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import lookup
+from storescan.llm.batches import scrambled
 from storescan.operators.tiling import shuffle_partitions
 from storescan.sources.scratch import Steps
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 24, 6, 9
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DISTANCE = 2 * CHUNKS - 1
-TILE_NODES = 256
+CROWD = 16
 
 # A chunk is one long. Above each symbol is a spare bit, into which any difference can carry.
 _SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _SHIFTS = tuple(place * (SYMBOL_BITS + 1) for place in range(CHUNK_SYMBOLS))
 _ALL_SYMBOLS = sum(_SYMBOL_MASK << shift for shift in _SHIFTS)
 _ALL_SPARES = sum(1 << SYMBOL_BITS << shift for shift in _SHIFTS)
-_PAIRS_PER_BATCH = 100_000
+_ENTRIES_PER_SHELF = 1 << 18
+_CROWD_MARK = -1
 
 
 def pack_chunks(hashes: np.ndarray) -> np.ndarray:
@@ -38,121 +40,86 @@ def pack_chunks(hashes: np.ndarray) -> np.ndarray:
     return (symbols << np.array(_SHIFTS)).sum(2)
 
 
-class SignatureIndex:
-    """The buckets that several signatures share, for stored rows of `node` and `signature`."""
+def hamming_join(
+    signatures: DataFrame, steps: Steps, crowd: int = CROWD
+) -> tuple[DataFrame, DataFrame]:
+    """For stored rows of `node`, from 0 up, and `signature`: close pairs, and the crowded nodes.
 
-    def __init__(self, signatures: DataFrame, steps: Steps):
-        self._signatures = signatures.select("node", "signature")
-        self._steps = steps
-        blanks = F.lit([~(_SYMBOL_MASK << shift) for shift in _SHIFTS])
-        entries = (
-            signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
-            .withColumn("blank", F.explode(blanks))
-            .select("node", F.expr("xxhash64(number, blank, chunk & blank) AS bucket"))
-        )
-        # Close signatures share most of their buckets. Of those with the same members, one is kept.
-        shared = steps.store(
-            entries.groupBy("bucket")
-            .agg(
-                F.count("*").alias("size"),
-                F.min("node").alias("least"),
-                F.bit_xor(F.xxhash64("node")).alias("members"),
-            )
-            .where(F.col("size") > 1)
-            .groupBy("size", "least", "members")
-            .agg(F.min("bucket").alias("bucket"))
-            .select("bucket", "size")
-        )
-        self.members = steps.store(entries.join(shared, "bucket"), replacing=shared)
-
-    def pairs_with_leaders(self) -> DataFrame:
-        """At most one pair `a`, `b` within the distance for each node: a first guess at links.
-
-        A bucket's leader is its member with the most company in all buckets. In a family of near
-        copies that is the one closest to the original, so these few pairs connect most of it.
-        """
-        company = self.members.groupBy("node").agg(F.sum("size").alias("company"))
-        leaders = (
-            lookup(self.members, company, ["node"], "inner")
-            .groupBy("bucket")
-            .agg(F.max(F.struct("company", "node")).alias("leader"))
-        )
-        offers = (
-            lookup(self.members, leaders, ["bucket"], "inner")
-            .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "leader")
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
-        for end in "ab":
-            offers = offers.join(self._signatures.toDF(end, f"{end}_signature"), end)
-        differing = F.zip_with("a_signature", "b_signature", _differing_symbols)
-        distance = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
-        close = offers.where(distance <= MAX_DISTANCE)
-        return close.groupBy("a").agg(F.max("leader")["node"].alias("b"))
-
-    def pairs_across(self, classes: DataFrame, tile_nodes: int = TILE_NODES) -> DataFrame:
-        """All pairs `a`, `b` within the distance, but those that are in one `component` already.
-
-        Nodes that `classes` does not list are on their own. A bucket is dealt into tiles, its
-        largest class last. Any two tiles meet in a cell of their own, unless both are of that class.
-        """
-        labelled = lookup(self.members, classes.select("node", "component"), ["node"]).select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        )
-        mixed = (
-            labelled.groupBy("bucket", "component")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                F.max(F.struct("count", "component"))["component"].alias("main"),
-                F.ceil(F.max("count") / tile_nodes).alias("main_tiles"),
-                F.ceil((F.sum("count") - F.max("count")) / tile_nodes).alias("stray_tiles"),
-            )
-            .where(F.col("stray_tiles") > 0)
-        )
-        is_main, deal = F.col("component") == F.col("main"), F.xxhash64("node")
-        strays, mains = F.col("stray_tiles"), F.col("main_tiles")
-        tile = F.when(is_main, strays + F.pmod(deal, mains)).otherwise(F.pmod(deal, strays))
-        last_met = F.when(is_main, strays).otherwise(strays + mains) - 1
-        dealt = self._steps.store(
-            lookup(labelled, mixed, ["bucket"], "inner").select(
-                *labelled.columns, tile.alias("tile"), last_met.alias("last_met")
-            )
-        )
-        member = F.struct("tile", "node", "component", "signature")
-        return (
-            dealt.join(self._signatures, "node")
-            .withColumn("met", F.explode(F.sequence(F.lit(0), "last_met")))
-            .withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
-            .repartition(shuffle_partitions(dealt), "bucket", "low", "high")
-            .groupBy("bucket", "low", "high")
-            .agg(F.collect_list(member).alias("members"))
-            .mapInArrow(_close_pairs, "a long, b long")
-            .distinct()
+    A node is crowded if it is in a bucket of more than `crowd`, whose pairs are not listed. Every
+    two nodes within `MAX_DISTANCE` are either a pair, `a` before `b`, or both crowded.
+
+    Entries travel once, as lists, to shelves of many buckets. A bucket that is crowded within a
+    single batch sends only a mark, so no shelf grows with the size of a family of copies.
+    """
+    signed, tasks = signatures.select("node", "signature"), shuffle_partitions(signatures)
+    shelves = signed.count() * SYMBOLS // _ENTRIES_PER_SHELF + 1
+    met = steps.store(
+        signed.mapInArrow(
+            partial(_filed, shelves=shelves, crowd=crowd),
+            "shelf long, buckets array<long>, nodes array<long>",
         )
+        .repartition(tasks, "shelf")
+        .groupBy("shelf")
+        .applyInArrow(lambda shelf: _meetings(shelf, crowd), "a long, b long")
+        .distinct()
+    )
+    pairs = met.where(F.col("a") != _CROWD_MARK)
+    for end in "ab":
+        pairs = pairs.join(signed.toDF(end, f"{end}_signature"), end)
+    differing = F.zip_with("a_signature", "b_signature", _differing_symbols)
+    distance = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
+    close = steps.store(pairs.where(distance <= MAX_DISTANCE).select("a", "b"))
+    return close, met.where(F.col("a") == _CROWD_MARK).select(F.col("b").alias("node"))
 
 
 def _differing_symbols(first: Column, second: Column) -> Column:
     return F.bit_count((first.bitwiseXOR(second) + _ALL_SYMBOLS).bitwiseAND(_ALL_SPARES))
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the two tiles of each cell. Only the close pairs leave the task."""
-    for cells in batches:
-        *labels, signatures = cells["members"].values.flatten()
-        tiles, nodes, components = (column.to_numpy() for column in labels)
-        chunks = signatures.flatten().to_numpy().reshape(-1, CHUNKS)
-        found, count = [], 0
-        for start, stop in pairwise(cells["members"].offsets.to_pylist()):
-            own = tiles[start:stop]
-            firsts, seconds = (start + np.flatnonzero(own == t) for t in (own.min(), own.max()))
-            carries = (chunks[firsts, None] ^ chunks[seconds]) + _ALL_SYMBOLS & _ALL_SPARES
-            close = np.bitwise_count(carries).sum(2, dtype=np.uint8) <= MAX_DISTANCE
-            rows, columns = np.nonzero(close & (components[firsts, None] != components[seconds]))
-            found.append(np.sort([nodes[firsts[rows]], nodes[seconds[columns]]], axis=0))
-            count += len(rows)
-            if count >= _PAIRS_PER_BATCH:
-                yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
-                found, count = [], 0
-        if count:
-            yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
+def _filed(batches: Iterator[pa.RecordBatch], shelves: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    blanks = ~(_SYMBOL_MASK << np.array(_SHIFTS))
+    tables = np.arange(SYMBOLS, dtype=np.uint64)
+    for batch in batches:
+        chunks = batch["signature"].flatten().to_numpy()
+        blanked = (chunks[:, None] & blanks).reshape(-1, SYMBOLS).view(np.uint64)
+        buckets = scrambled(scrambled(blanked) + tables).ravel()
+        buckets, nodes = _sorted(buckets, batch["node"].to_numpy().repeat(SYMBOLS))
+        crowded = _in_crowd(buckets, nodes, crowd)
+
+        # The nodes of such a bucket are reported from marked buckets of their own.
+        reported = np.unique(nodes[crowded])
+        own = scrambled(reported.view(np.uint64))
+        marked = np.append(np.unique(buckets[crowded]), own)
+        buckets, nodes = _sorted(
+            np.concatenate([buckets[~crowded], own, marked]),
+            np.concatenate([nodes[~crowded], reported, np.full(len(marked), _CROWD_MARK)]),
+        )
+        places = (buckets >> np.uint64(33)).view(np.int64) * shelves >> 31
+        starts = np.flatnonzero(np.diff(places, prepend=-1))
+        bounds = np.append(starts, len(places))
+        lists = (pa.ListArray.from_arrays(bounds, v.view(np.int64)) for v in (buckets, nodes))
+        yield pa.record_batch([places[starts], *lists], ["shelf", "buckets", "nodes"])
+
+
+def _meetings(shelf: pa.Table, crowd: int) -> pa.Table:
+    """The pairs in a shelf's small buckets, and each node of the others paired with the mark."""
+    buckets, nodes = _sorted(*(pc.list_flatten(shelf[n]).to_numpy() for n in ("buckets", "nodes")))
+    crowded = _in_crowd(buckets, nodes, crowd)
+    reported = np.setdiff1d(nodes[crowded], _CROWD_MARK)
+    found = [np.stack([np.full(len(reported), _CROWD_MARK), reported])]
+    for gap in range(1, crowd):
+        firsts = np.flatnonzero((buckets[gap:] == buckets[:-gap]) & ~crowded[gap:])
+        found.append(np.sort([nodes[firsts], nodes[firsts + gap]], axis=0))
+    return pa.table(list(np.hstack(found)), ["a", "b"])
+
+
+def _sorted(buckets: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(buckets, kind="stable")
+    return buckets[order], nodes[order]
+
+
+def _in_crowd(buckets: np.ndarray, nodes: np.ndarray, crowd: int) -> np.ndarray:
+    """For sorted entries: whether their bucket is too large or bears the mark."""
+    starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+    sizes = np.diff(starts, append=len(buckets))
+    return np.repeat((sizes > crowd) | (np.minimum.reduceat(nodes, starts) == _CROWD_MARK), sizes)

@@ -21,7 +21,16 @@ _LINK_KEY = ["id", "part"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `a`-`b`: each linked `node`, its `component`'s least node and `size`.
+    """For edges `a`-`b`: each linked `node`, its `component`'s least node and `size`."""
+    roots = component_leaders(edges)
+    components = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(roots, components, ["leader"], "inner").drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each linked `node`, stored with a `leader`: any one node, the same for its whole component.
 
     In each pass every node merges into the node nearby that a fresh hash ranks first. The graph
     shrinks by a constant factor, so even long chains take logarithmically many passes (Lacki,
@@ -43,11 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for leaders in reversed(merges):
             onward = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
             roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-        roots = materialize(roots)
-    components = roots.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(roots, components, ["leader"], "inner").drop("leader")
+        return materialize(roots)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

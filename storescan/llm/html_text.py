@@ -41,7 +41,7 @@ def self_labelled(pages: DataFrame, sample_pages: int = 2000) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_article_text(Page(html.as_py())) for html in batch["html"]]
+            texts = [_article_text(Page.parse(html.as_py())) for html in batch["html"]]
             yield batch.append_column("main_text", pa.array(texts, pa.string())).drop_null()
 
     drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
@@ -87,7 +87,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 def main_text(html: str, weights: Weights) -> str:
     """The blocks that the best-scoring run of a page's tokens touches."""
-    page = Page(html)
+    page = Page.parse(html)
     features = zip(_zones(page), map(_kind, page.tokens), page.tokens, strict=True)
     best = best_run(weights[zone, kind] * token.count for zone, kind, token in features)
     touched = (t for r, t in _blocks(page.tokens) if r.start < best.stop and best.start < r.stop)
@@ -166,7 +166,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     main, total = Counter(), Counter()
     for batch in batches:
         for html, label in zip(*batch.columns, strict=True):
-            page = Page(html.as_py())
+            page = Page.parse(html.as_py())
             labels = _token_labels(page.tokens, set(label.as_py().split("\n")))
             for zone, token, is_main in zip(_zones(page), page.tokens, labels, strict=True):
                 for feature in product({zone, UNMARKED}, [_kind(token)]):

@@ -86,8 +86,18 @@ class Page(HTMLParser):
     Furniture, such as a menu, a script or the comments, shrinks to its two outer tags.
     """
 
-    def __init__(self, html: str):
+    @classmethod
+    def parse(cls, html: str) -> "Page":
+        """Read a page, and again if a wrapper named like 'sidebar-left' hid it, title and all."""
+        page = cls(html, FURNITURE_WORDS)
+        if page._root.words or not page._hiding_the_title:
+            return page
+        return cls(html, FURNITURE_WORDS - page._hiding_the_title)
+
+    def __init__(self, html: str, furniture_words: frozenset[str]):
         super().__init__()
+        self._furniture_words = furniture_words
+        self._hiding_the_title: set[str] = set()
         self.tokens: list[Token] = []
         self._marked: list[Element] = []
         self._titled: list[Element] = []
@@ -170,10 +180,12 @@ class Page(HTMLParser):
             inherited = ""
         if inherited == "header" and tag in _HEADINGS and in_content:
             inherited = ""
+        if inherited and tag == "h1":
+            self._hiding_the_title.add(inherited)
         if inherited or tag in FURNITURE:
             return Element(tag, inherited or tag)
         telling = " ".join(name for name in names if not _STATE_NAME.match(name))
-        if hints := FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(telling))):
+        if hints := self._furniture_words.intersection(map(str.lower, _NAME_WORD.findall(telling))):
             return Element(tag, "" if tag == "h1" else min(hints))
         if tag == "article":
             return Element(tag, mark=_ARTICLE_MARK * (not in_article))

@@ -33,6 +33,7 @@ LAYOUTS = {
     + f'<div><a href="/">A reader</a><p>{prose("comment", 50)}</p></div>' * 9,
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><p>All rights reserved</table>",
     "divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
+    "misnamed": f'<div class="sidebar-left"><nav>{LINKS}</nav><article>{STORY}</article></div>',
     "in a form": f"<form><p>Search this site</p><article>{STORY}</article></form>",
     "interrupted": "<article><header>"
     + STORY.replace("</h1>", '</h1>By someone</header><div class="ad">Buy now</div>')

@@ -47,14 +47,15 @@ def top_inner_products(
     long that scores could overflow take no part.
 
     Every block of queries meets every block of rows in a task of its own, and only k hits per query
-    leave it. The pivots are chosen from `PIVOT_SAMPLE_ROWS` rows, and affect only the work done.
+    leave it. The pivots are chosen among about `PIVOT_SAMPLE_ROWS` vectors, and affect only speed.
     """
     named = rows.select(F.col("vec_id").cast("bigint"), "vector", is_query.alias("is_query"))
     vectors = with_computed(named, "vector", F.col("vector").cast("array<bigint>"))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = vectors.where(squared < MAX_SQUARED_LENGTH)
-    sample = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(PIVOT_SAMPLE_ROWS)
-    chosen = choose_pivots(_matrices(sample.select("vector").toArrow()["vector"])[0], pivots)
+    drawn = F.pmod(F.xxhash64("vector"), F.lit(max(rows.count(), 1))) < PIVOT_SAMPLE_ROWS
+    sample = usable.where(drawn).select("vector").distinct().toArrow()
+    chosen = choose_pivots(*_matrices(sample["vector"]), pivots)
 
     @F.arrow_udf("array<double>")
     def distances(vectors: pa.Array) -> pa.Array:

@@ -55,7 +55,8 @@ def nearest_neighbors(
     sizes = np.zeros(cells, np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
-    probes = _probes_needed(members, sample[:TRIAL_ROWS], centres.value, neighbors, recall)
+    trial = sample.take(np.arange(min(TRIAL_ROWS, len(sample))))
+    probes = _probes_needed(members, trial, centres.value, neighbors, recall)
     visited = _nearest_cells(centres, probes, sizes, neighbors)
     askers = materialize(members.select("id", "vector", visited.alias("cell")))
     visits = askers.withColumn("cell", F.explode("cell"))

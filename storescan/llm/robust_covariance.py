@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.operators.relational import first_per_key
+from storescan.operators.relational import first_per_key, lookup
 from storescan.sources.scratch import Steps, materialize
 
 _SHELLS_PER_LOG_UNIT = 32
@@ -62,12 +62,13 @@ class RobustCovariance:
         with Steps() as steps:
             fits = steps.store(self._inverted(self._starts(points)))
             for _ in range(self.max_steps):
-                fits = steps.store(self._concentrated(points.join(fits, "group")), replacing=fits)
+                measured = lookup(points, fits, ["group"], "inner")
+                fits = steps.store(self._concentrated(measured), replacing=fits)
                 if fits.where(F.expr("earlier - log_determinant") > self.tolerance).isEmpty():
                     break
             best = steps.store(first_per_key(fits, ["group"], ["log_determinant", "start"]))
             near = self.squared_distance() <= chi_square_quantile(_REWEIGHTED_SHARE, self._width)
-            inliers = points.join(best, "group").where(near)
+            inliers = lookup(points, best, ["group"], "inner").where(near)
             sums = inliers.groupBy("group", "size").agg(F.array(self._sums).alias("sums"))
             return materialize(self._inverted(sums.withColumns(self._moments(_REWEIGHTED_SHARE))))
 

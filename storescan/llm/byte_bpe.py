@@ -7,6 +7,7 @@ that table. It joins bytes before it reads them as text, since tokens may split
 import base64
 import os
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,8 @@ _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
 _SLICE_BYTES = 1 << 21
-_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 48
+_WORDS_PER_CALL = 256
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 500_000, 32
 _IDS = pa.list_(pa.int32())
 
 
@@ -76,13 +78,13 @@ def encode(
     empty texts have no tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is done
     alone, without a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     texts = docs.select(F.struct(*keep).alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
     results = dict.fromkeys(("ids", "starts", "stops") if offsets else ("ids",), "array<int>")
     results |= {"decoded": "binary"} if round_trip else {}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec_of_worker(shared.value)
         for batch in batches:
             for part in byte_slices(batch["text"], _SLICE_BYTES):
                 ids = codec.encode(batch["text"][part])
@@ -101,12 +103,12 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id
     In the text, a character that the list holds only a part of is U+FFFD, as is any id that is
     null or unknown. A null list is an empty one.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = rows.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array()).alias("ids")
     lists = rows.select(F.struct(*keep).alias("row"), ids)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec_of_worker(shared.value)
         for batch in batches:
             for part in weighted_slices(batch["ids"].value_lengths().to_numpy(), _SLICE_BYTES // 4):
                 columns = [batch["row"][part], codec.decode(batch["ids"][part])]
@@ -142,7 +144,8 @@ class Codec:
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         words = _array(pa.large_string(), starts, data).dictionary_encode()
-        packed_ids = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed_ids = pa.array(self._packed_ids(distinct), pa.large_binary())
         id_bytes, word_bounds = flat_bytes(packed_ids.take(words.indices))
         text_bounds = word_bounds[np.searchsorted(starts, bounds)] // 4
         return pa.ListArray.from_arrays(text_bounds, id_bytes.view(np.int32), _IDS)
@@ -167,15 +170,33 @@ class Codec:
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        return [self._known.get(word) or self._learn(word) for word in words]
-
-    def _learn(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, np.int32).tobytes()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = packed
+        packed = list(map(self._known.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            new_words = [words[place] for place in places]
+            for place, word, ids in zip(places, new_words, self._tokenized(new_words), strict=True):
+                packed[place] = ids
+                if len(word) <= _LONGEST_CACHED_WORD:
+                    self._known[word] = ids
         return packed
 
+    def _tokenized(self, words: list[str]) -> list[bytes]:
+        """The library's ids for many words in one call, told apart again by their lengths."""
+        (encoded,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True)
+        ids = np.array(encoded.ids, np.int32)
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        stops = (4 * np.searchsorted(np.cumsum(self._lengths[ids]), word_ends, "right")).tolist()
+        packed = ids.tobytes()
+        return [packed[start:stop] for start, stop in pairwise([0, *stops])]
+
+
+def _codec_of_worker(shared: dict) -> Codec:
+    """A worker keeps a broadcast value between tasks, and with it the words that it has seen."""
+    if "codec" not in shared:
+        shared["codec"] = Codec(shared["tokenizer"])
+    return shared["codec"]
+
 
 def _array(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]

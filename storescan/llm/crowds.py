@@ -23,14 +23,12 @@ class CrowdIndex:
 
     def __init__(self, shingles: DataFrame, percent: int, steps: Steps):
         self._percent, self._steps = percent, steps
-        shingles = steps.store(shingles)
         shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
         self._entries = steps.store(
             lookup(shingles, shared, ["shingle"], "inner")
             .withColumn("reach", F.row_number().over(commonest_first).cast("bigint"))
-            .where(100 * F.col("reach") >= percent * F.col("size")),
-            replacing=shingles,
+            .where(100 * F.col("reach") >= percent * F.col("size"))
         )
 
     def pairs_with_leaders(self) -> DataFrame:

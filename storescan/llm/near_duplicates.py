@@ -10,7 +10,7 @@ from storescan.llm.batches import scrambled
 from storescan.llm.columns import digest_of, packed, unpacked, whole_text
 from storescan.llm.crowds import CrowdIndex, with_component
 from storescan.llm.signature_join import CHUNKS, SYMBOLS, hamming_join, pack_chunks
-from storescan.operators.graphs import connected_components
+from storescan.operators.graphs import component_leaders, connected_components
 from storescan.operators.relational import first_per_key, lookup
 from storescan.sources.scratch import Steps, materialize
 
@@ -21,19 +21,20 @@ _SHINGLES_AT_ONCE = 2048
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Each row's `doc_id`, text `digest`, `n_shingles`, `component_id` and whether it is `kept`.
+    """Each row's `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     A text's set holds its distinct runs of `shingle_words` words, with A-Z in lower case, or the
     whole text if that is shorter. Texts are linked if `percent` of their union is common to both.
     A component is named after its least id, and the rows with that id are kept.
 
     Every pair within the signature distance is considered, and every link is confirmed on the full
-    sets. A pair at exactly 80% lies beyond that distance once in 10,000 times, one at 85% once in
+    sets. A pair at exactly 80% lies beyond that distance once in 8,700 times, one at 85% once in
     30 million. Lower percentages would be missed more often, and are refused. Texts whose
     signatures crowd a bucket are searched by their sets instead, which misses nothing.
 
     Null, empty and blank texts have an empty set and are linked with nothing. Rows that share an id
-    are still judged by their own texts. A null id names a component only if it has no other.
+    are still judged by their own texts. A null id names a component only if it has no other. Should
+    several texts have the kept id, `kept_digest` singles out one.
     """
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"percent must be from {LEAST_PERCENT} to 100")
@@ -49,14 +50,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
             .withColumn("node", F.monotonically_increasing_id())
         )
         distinct = texts.groupBy("digest").agg(F.any_value("data").alias("data"))
-        labelled = steps.store(_with_components(nodes, distinct, shingle_words, percent, steps))
-        names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-        named = materialize(lookup(labelled, names, ["component"]).select("digest", "component_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return sketches.join(named, "digest", "left").select(
-        *("doc_id", "digest", "n_shingles"),
+        linked = _components(nodes, distinct, shingle_words, percent, steps)
+    component = F.coalesce("component.least_id", "doc_id")
+    return sketches.join(linked.select("node.digest", "component"), "digest", "left").select(
+        "doc_id",
+        "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.coalesce("component.digest", "digest").alias("kept_digest"),
     )
 
 
@@ -64,8 +65,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """One row, unchanged, of each component of `find_near_duplicates`, even if rows repeat."""
     identity = F.struct("doc_id", digest_of(whole_text()).alias("digest"))
     found = find_near_duplicates(docs, shingle_words, percent)
-    kept = found.where("kept").select(F.struct("doc_id", "digest").alias("identity")).distinct()
-    rows = first_per_key(packed(docs, identity=identity), ["identity"], [F.to_json("row")])
+    chosen = F.struct("doc_id", F.col("kept_digest").alias("digest"))
+    kept = found.where("kept").select(chosen.alias("identity")).distinct()
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    rows = first_per_key(packed(docs, identity=identity), ["identity"], [other_columns])
     return unpacked(rows.join(kept, "identity", "left_semi"), {})
 
 
@@ -96,32 +99,35 @@ def min_hashes(data: bytes, size: int) -> tuple[int, np.ndarray]:
     return len(shingles), least >> 1
 
 
-def _with_components(
+def _components(
     nodes: DataFrame, texts: DataFrame, size: int, percent: int, steps: Steps
 ) -> DataFrame:
-    """Link the nodes in two rounds: one likely pair each, then all pairs that are still apart."""
+    """Link the nodes in two rounds: one likely pair each, then all pairs that are still apart.
+
+    Links are between labels that sort by least id, so a component's least label names it.
+    """
     close, crowded = hamming_join(nodes, steps)
-    paired = close.select(F.explode(F.array("a", "b")).alias("node"))
-    suspects = nodes.select("node", "digest").join(paired.union(crowded).distinct(), "node")
-    bodies = steps.store(texts.join(suspects, "digest").select("node", "data"))
+    label = F.struct(F.isnull("least_id").alias("nameless"), "least_id", "digest", "node")
+    suspects = close.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
+    fetched = texts.join(nodes.join(suspects, "node"), "digest")
+    bodies = steps.store(fetched.select("node", label.alias("label"), "data"))
     sets = bodies.join(crowded, "node").withColumn("hashes", _hashes(F.col("data"), size))
     shingles = sets.selectExpr("node", "bigint(size(hashes)) size", "explode_outer(hashes) shingle")
     crowds = CrowdIndex(shingles, percent, steps)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame) -> DataFrame:
         for end in "ab":
-            pairs = lookup(pairs, bodies.toDF(end, f"{end}_data"), [end], "inner")
-        return pairs.where(_similar(F.col("a_data"), F.col("b_data"), size, percent))
+            pairs = lookup(pairs, bodies.toDF(end, f"{end}_label", f"{end}_data"), [end], "inner")
+        confirmed = pairs.where(_similar(F.col("a_data"), F.col("b_data"), size, percent))
+        return confirmed.select("a_label", "b_label").toDF("a", "b")
 
     likely = close.groupBy("b").agg(F.min("a").alias("a")).unionByName(crowds.pairs_with_leaders())
-    classes = steps.store(connected_components(confirmed(likely)))
-    rest = close.union(crowds.pairs_across(classes)).distinct()
+    led = component_leaders(links(likely))
+    classes = led.select("node.node", F.col("leader.node").alias("component"))
     for end in "ab":
-        rest = with_component(rest, classes, end, f"{end}_class")
-    bridges = confirmed(steps.store(rest.where(F.col("a_class") != F.col("b_class"))))
-    merged = connected_components(bridges.select("a_class", "b_class").toDF("a", "b"))
-    in_classes = with_component(nodes.drop("signature"), classes, name="first_class")
-    return with_component(in_classes, merged, "first_class")
+        close = with_component(close, classes, end, f"{end}_class")
+    apart = close.where("a_class != b_class").select("a", "b").union(crowds.pairs_across(classes))
+    return connected_components(links(apart).union(led))
 
 
 def _hashes(data: Column, size: int) -> Column:

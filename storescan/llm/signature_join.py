@@ -53,7 +53,7 @@ def hamming_join(
     """
     signed, tasks = signatures.select("node", "signature"), shuffle_partitions(signatures)
     shelves = signed.count() * SYMBOLS // _ENTRIES_PER_SHELF + 1
-    met = steps.store(
+    pairs = (
         signed.mapInArrow(
             partial(_filed, shelves=shelves, crowd=crowd),
             "shelf long, buckets array<long>, nodes array<long>",
@@ -63,13 +63,12 @@ def hamming_join(
         .applyInArrow(lambda shelf: _meetings(shelf, crowd), "a long, b long")
         .distinct()
     )
-    pairs = met.where(F.col("a") != _CROWD_MARK)
     for end in "ab":
         pairs = pairs.join(signed.toDF(end, f"{end}_signature"), end)
     differing = F.zip_with("a_signature", "b_signature", _differing_symbols)
     distance = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
     close = steps.store(pairs.where(distance <= MAX_DISTANCE).select("a", "b"))
-    return close, met.where(F.col("a") == _CROWD_MARK).select(F.col("b").alias("node"))
+    return close.where("a < b"), close.where("a = b").select(F.col("a").alias("node"))
 
 
 def _differing_symbols(first: Column, second: Column) -> Column:
@@ -102,11 +101,11 @@ def _filed(batches: Iterator[pa.RecordBatch], shelves: int, crowd: int) -> Itera
 
 
 def _meetings(shelf: pa.Table, crowd: int) -> pa.Table:
-    """The pairs in a shelf's small buckets, and each node of the others paired with the mark."""
+    """The pairs in a shelf's small buckets, and each node of the others paired with itself."""
     buckets, nodes = _sorted(*(pc.list_flatten(shelf[n]).to_numpy() for n in ("buckets", "nodes")))
     crowded = _in_crowd(buckets, nodes, crowd)
     reported = np.setdiff1d(nodes[crowded], _CROWD_MARK)
-    found = [np.stack([np.full(len(reported), _CROWD_MARK), reported])]
+    found = [np.stack([reported, reported])]
     for gap in range(1, crowd):
         firsts = np.flatnonzero((buckets[gap:] == buckets[:-gap]) & ~crowded[gap:])
         found.append(np.sort([nodes[firsts], nodes[firsts + gap]], axis=0))

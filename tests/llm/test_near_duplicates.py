@@ -92,7 +92,7 @@ def test_families_chains_and_odd_texts_match_brute_force(documents):
     for step in range(30):
         texts.append(edited(texts[-1], 4, ("chain", step)))
     docs = with_clashes(documents(*texts), "digest", "kept", "node", "data", "sketch")
-    found = find_near_duplicates(docs, shingle_words=2).drop("digest").collect()
+    found = find_near_duplicates(docs, shingle_words=2).drop("kept_digest").collect()
     assert sorted(found) == grouped_by_brute_force(dict(enumerate(texts)), 2)
 
 

@@ -15,7 +15,7 @@ Hashes only route bytes. Every match is found by comparing them.
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from storescan.llm.batches import byte_slices, scrambled
 from storescan.llm.columns import bind, digest_of, packed, unpacked, whole_text
@@ -32,7 +33,7 @@ from storescan.sources.scratch import Steps, materialize
 
 _HOME_BYTES = 4096
 _WINDOWS_AT_ONCE = 1 << 20
-_SPAN_COLUMNS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
+_SPANS = pa.schema({"digest": pa.binary()} | dict.fromkeys(("start", "stop", "level"), pa.int32()))
 
 
 def remove_repeats(
@@ -77,25 +78,32 @@ class _Search:
 
     def spans(self, texts: DataFrame, anchor_sizes: Sequence[int], steps: Steps) -> DataFrame:
         """For rows of `digest`, `data` and `copies`: the `start` and `stop` of repeated bytes."""
-        passages = self._passages(texts, anchor_sizes[0], steps)
+        levels = []
+        for size in anchor_sizes:
+            passages = self._passages(texts, size, steps)
+            crowded = passages.where(F.isnull("home")).withColumn("part", digest_of(F.col("data")))
+            texts = steps.store(_distinct(crowded.withColumn("digest", F.col("part"))))
+            levels.append((passages.withColumn("level", F.lit(len(levels))), crowded, texts))
+            if texts.isEmpty():
+                break
+
         search = partial(_search_shards, window=self.window, shard_bytes=self.shard_bytes)
-        found = (
-            passages.where(F.isnotnull("home"))
+        found = steps.store(
+            reduce(DataFrame.union, (passages for passages, _, _ in levels))
+            .where(F.isnotnull("home"))
             .repartition(shuffle_partitions(texts), "home")
             .sortWithinPartitions("home")
-            .mapInArrow(search, "digest binary, start int, stop int")
+            .mapInArrow(search, from_arrow_schema(_SPANS))
         )
-        crowded = passages.where(F.isnull("home")).withColumn("part", digest_of(F.col("data")))
-        if crowded.isEmpty():
-            return found
-        parts = steps.store(_distinct(crowded.withColumn("digest", F.col("part"))))
-        inner = parts.where(F.col("copies") > 1).select("digest", F.lit(0), F.length("data"))
-        if anchor_sizes[1:]:
-            inner = inner.union(self.spans(parts, anchor_sizes[1:], steps))
-        inner = steps.store(inner.toDF("part", "start", "stop").distinct())
-        placed = crowded.select("digest", "offset", "part").join(inner, "part")
-        shifted = (F.col("offset") + F.col(end) for end in ("start", "stop"))
-        return found.union(placed.select("digest", *shifted))
+        # What repeats in a crowded passage repeats in every text that has the passage.
+        spans = found.drop("level").limit(0)
+        for level, (_, crowded, parts) in reversed(list(enumerate(levels))):
+            in_full = parts.where(F.col("copies") > 1).select("digest", F.lit(0), F.length("data"))
+            inner = spans.join(in_full, "digest", "left_anti").union(in_full)
+            placed = crowded.join(inner.toDF("part", "start", "stop"), "part")
+            shifted = placed.selectExpr("digest", "offset + start", "offset + stop")
+            spans = found.where(F.col("level") == level).drop("level").union(shifted)
+        return spans
 
     def _passages(self, texts: DataFrame, anchor_size: int, steps: Steps) -> DataFrame:
         """The stretches of each distinct text that go to one `home`, or to none if crowded."""
@@ -113,23 +121,18 @@ class _Search:
             .where(F.col("places") > 1)
             .select("anchor", F.when(F.col("places") <= self.crowd, F.col("home")).alias("home"))
         )
-        routes = steps.store(
-            segments.join(homes, "anchor")
-            .select("digest", "start", "stop", "home")
-            .distinct()
-            .groupBy("digest")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "home"))).alias("segments"))
-            .select("digest", _joined(F.col("segments")).alias("routes"))
-        )
+        in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "home")))
+        routes = segments.join(homes, "anchor").groupBy("digest").agg(in_order.alias("segments"))
 
         def passage(route: Column, data: Column) -> Column:
             cut = F.substring(data, route.start + 1, route.stop - route.start + self.window - 1)
-            return F.struct(route.home.alias("home"), route.start.alias("offset"), cut.alias("data"))
+            place = route.home.alias("home"), route.start.alias("offset")
+            return F.struct(*place, cut.alias("data"))
 
-        cuts = bind(F.col("data"), lambda data: F.transform("routes", lambda r: passage(r, data)))
+        joined = _joined(F.col("segments"))
+        cuts = bind(F.col("data"), lambda data: F.transform(joined, lambda r: passage(r, data)))
         routed = _distinct(texts).join(routes, "digest").select("digest", "copies", F.inline(cuts))
-        steps.free(segments, homes)
-        return steps.store(routed, replacing=routes)
+        return steps.store(routed, replacing=segments)
 
 
 def _search_shards(
@@ -154,15 +157,15 @@ def _search_shard(passages: list[dict], window: int) -> pa.RecordBatch:
     copies, places = Counter(), defaultdict(list)
     for passage in passages:
         copies[passage["data"]] += passage["copies"]
-        places[passage["data"]].append((passage["digest"], passage["offset"]))
+        places[passage["data"]].append((passage["level"], passage["digest"], passage["offset"]))
     texts = list(copies)
     in_full = [(number, 0, len(text)) for number, text in enumerate(texts) if copies[text] > 1]
     spans = [
-        {"digest": digest, "start": offset + start, "stop": offset + stop}
+        {"digest": digest, "start": offset + start, "stop": offset + stop, "level": level}
         for number, start, stop in (*long_matches(texts, window), *in_full)
-        for digest, offset in places[texts[number]]
+        for level, digest, offset in places[texts[number]]
     ]
-    return pa.RecordBatch.from_pylist(spans, _SPAN_COLUMNS)
+    return pa.RecordBatch.from_pylist(spans, _SPANS)
 
 
 def _distinct(texts: DataFrame) -> DataFrame:
@@ -243,6 +246,6 @@ def _rest() -> Column:
     stops = F.array_append(F.col("removed.start"), F.length("data"))
 
     def gaps(data: Column) -> Column:
-        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a))
 
-    return F.concat_ws("", bind(F.col("data"), gaps))
+    return F.concat_ws("", bind(F.col("data"), gaps).cast("array<string>"))

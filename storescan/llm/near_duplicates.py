@@ -46,13 +46,18 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         nodes = steps.store(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest", "signature")
-            .agg(F.min("doc_id").alias("least_id"))
+            .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         distinct = texts.groupBy("digest").agg(F.any_value("data").alias("data"))
         linked = _components(nodes, distinct, shingle_words, percent, steps)
+        steps.keep(nodes)
+    # Equal texts are a component even if they are linked with no other text.
+    copied = nodes.where(F.col("copies") > 1).select("digest", _label())
+    named = linked.select("node.digest", "component").union(copied)
+    grouped = named.groupBy("digest").agg(F.min("component").alias("component"))
     component = F.coalesce("component.least_id", "doc_id")
-    return sketches.join(linked.select("node.digest", "component"), "digest", "left").select(
+    return lookup(sketches, grouped, ["digest"]).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -99,18 +104,19 @@ def min_hashes(data: bytes, size: int) -> tuple[int, np.ndarray]:
     return len(shingles), least >> 1
 
 
+def _label() -> Column:
+    """Labels sort nodes by their least id, so a component's least label names it."""
+    return F.struct(F.isnull("least_id").alias("nameless"), "least_id", "digest", "node")
+
+
 def _components(
     nodes: DataFrame, texts: DataFrame, size: int, percent: int, steps: Steps
 ) -> DataFrame:
-    """Link the nodes in two rounds: one likely pair each, then all pairs that are still apart.
-
-    Links are between labels that sort by least id, so a component's least label names it.
-    """
+    """Link the nodes in two passes: one likely pair each, then all pairs that are still apart."""
     close, crowded = hamming_join(nodes, steps)
-    label = F.struct(F.isnull("least_id").alias("nameless"), "least_id", "digest", "node")
     suspects = close.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     fetched = texts.join(nodes.join(suspects, "node"), "digest")
-    bodies = steps.store(fetched.select("node", label.alias("label"), "data"))
+    bodies = steps.store(fetched.select("node", _label().alias("label"), "data"))
     sets = bodies.join(crowded, "node").withColumn("hashes", _hashes(F.col("data"), size))
     shingles = sets.selectExpr("node", "bigint(size(hashes)) size", "explode_outer(hashes) shingle")
     crowds = CrowdIndex(shingles, percent, steps)

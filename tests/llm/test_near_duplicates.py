@@ -76,6 +76,12 @@ def test_the_join_finds_every_pair_within_the_distance(spark):
         assert sorted(row.node for row in crowded.collect()) == [node for node, _ in crowd]
 
 
+def test_equal_texts_without_any_near_copy_leave_one_row(documents):
+    twice, thrice = prose("twice", 80), "Short"
+    docs = documents(prose("alone", 80), twice, thrice, twice, thrice, thrice, "", "")
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [0, 1, 2, 6, 7]
+
+
 def test_the_sample_matches_brute_force(spark, tiny_dir):
     texts = dict(read_table(spark, tiny_dir).select("doc_id", "text").collect())
     expected = grouped_by_brute_force(texts, 2)

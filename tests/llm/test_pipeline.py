@@ -19,6 +19,7 @@ def test_every_stage_takes_effect(spark, documents):
         {"doc_id": 102, "text": "qqq zzz xxx kkk", "lang": None},
         {"doc_id": 103, "text": clean[0]["text"] + " more"},
         *[{"doc_id": 104, "text": f"{prose('card', 20_000)} {CARD}", "source": None}] * 2,
+        {"doc_id": 105, "text": clean[1]["text"]},
         {"doc_id": None, "text": prose("nameless", 200), "lang": None},
     ]
     tables = [with_clashes(documents(*clean, *odd), "score", "kept", "kinds", "size", "ids")]
@@ -27,7 +28,7 @@ def test_every_stage_takes_effect(spark, documents):
     assert all(table.columns == tables[0].columns for table in tables[:-1])
     identified, unique, private, mixed, tokens = (table.collect() for table in tables[1:])
 
-    assert {row.doc_id for row in identified} == {*range(30), 103, 104, None}
+    assert {row.doc_id for row in identified} == {*range(30), 103, 104, 105, None}
     assert sorted(str(row.doc_id) for row in unique) == sorted(map(str, [*range(30), 104, None]))
     assert [row.doc_id for row in set(private) - set(unique)] == [104]
     assert not any(CARD in row.text for row in private)

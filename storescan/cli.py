@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from storescan.functions.times import utc_instant
 from storescan.operators.manifest import DEFAULT_CRAWL, FileSelection
 from storescan.plans import derive, load, maintain
+from storescan.plans.backfill import OBSERVATIONS, backfill
 from storescan.plans.discover import discover
 from storescan.plans.reconcile import reconcile, repair_queue
 from storescan.plans.reporting import log
@@ -59,6 +60,15 @@ def _load(warehouse: Warehouse, options: Options) -> None:
     load.load_tables(source, warehouse, [schemas.TABLES[name] for name in names])
 
 
+def _backfill(warehouse: Warehouse, options: Options) -> None:
+    """Add late observations, and replace the days of the change logs that they affect."""
+    source = Warehouse(warehouse.spark, options.delivery)
+    late = {layout.name: source.read(layout) for layout in OBSERVATIONS if source.has(layout)}
+    if not late:
+        raise FileNotFoundError(f"{options.delivery} holds no table of dated observations")
+    backfill(warehouse, late, run_time=options.run_time)
+
+
 def _load_crawl(warehouse: Warehouse, options: Options) -> None:
     """Load a published crawl's manifest and records into tables."""
     source, selection = _crawl_files(warehouse, options), _selection(options)
@@ -242,6 +252,9 @@ def _parser() -> argparse.ArgumentParser:
     add("source", help="a warehouse, or a folder of <table>.parquet exports")
     add("--tables", nargs="+", help="default: all that the source has", **table)
 
+    add = command(_backfill)
+    add("delivery", help="a folder of <table>.parquet exports that hold the late rows")
+
     add = command(_load_crawl, _crawl_options, _archive_options)
     add("crawl_root", help="the folder or bucket that holds crawl-data/")
 

@@ -1,5 +1,6 @@
 """UTC days and hours that do not depend on the session's or the machine's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -29,3 +30,9 @@ def utc_hour(time: Column | str) -> Column:
 def within_last(day: str, days: int, today: date) -> Column:
     """Whether the date column is at most `days` before today. Later dates count as recent."""
     return F.col(day) >= F.lit(today - timedelta(days=days))
+
+
+def on_days(day: str, days: Collection[date | None]) -> Column:
+    """Whether the date column holds one of the days, None standing for null. Never null itself."""
+    listed = F.col(day).isin(sorted(filter(None, days)))
+    return F.isnull(day) | listed if None in days else F.isnotnull(day) & listed

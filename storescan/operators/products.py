@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.functions.numbers import nan_as_null
@@ -25,7 +25,7 @@ from storescan.operators.relational import (
     narrow_to,
     with_computed,
 )
-from storescan.operators.snapshots import STORE_DAY, current_rows
+from storescan.operators.snapshots import STORE_DAY, current_rows, store_calendar
 from storescan.sources.scratch import materialize
 
 NEW_ARRIVAL_DAYS = 30
@@ -190,24 +190,21 @@ def product_changes(products: DataFrame) -> DataFrame:
     Each product state takes part in two comparisons: as the later side on its own date and as
     the earlier side on its store's next date. The sides meet in an aggregate by product.
     """
-    in_order = Window.partitionBy("store_id").orderBy("snapshot_date")
-    calendar = (
-        products.select(STORE_DAY)
-        .distinct()
-        .withColumn("has_earlier", F.lag("snapshot_date").over(in_order).isNotNull())
-        .withColumn("next_date", F.lead("snapshot_date").over(in_order))
-    )
 
-    def side(change_date: Column, is_later: bool) -> Column:
-        return F.struct(change_date.alias("change_date"), F.lit(is_later).alias("is_later"))
+    def side(earlier_date: str, later_date: str, is_later: bool) -> Column:
+        return F.struct(
+            F.col(earlier_date).alias("previous_snapshot_date"),
+            F.col(later_date).alias("change_date"),
+            F.lit(is_later).alias("is_later"),
+        )
 
-    own_date = F.when(F.col("has_earlier"), F.col("snapshot_date"))
-    later = F.col("is_later")
+    sides = side("previous_date", "snapshot_date", True), side("snapshot_date", "next_date", False)
+    dates, later = ["change_date", "previous_snapshot_date"], F.col("is_later")
     compared = (
-        lookup(_product_states(products), calendar, STORE_DAY, "inner")
-        .select("*", F.inline(F.array(side(own_date, True), side(F.col("next_date"), False))))
-        .where(F.isnotnull("change_date"))
-        .groupBy("store_id", "change_date", "product_id")
+        lookup(_product_states(products), store_calendar(products), STORE_DAY, "inner")
+        .select("*", F.inline(F.array(*sides)))
+        .dropna(subset=dates)
+        .groupBy("store_id", *dates, "product_id")
         .agg(
             F.bool_or(~later).alias("was_listed"),
             F.bool_or(later).alias("is_listed"),
@@ -227,6 +224,13 @@ def product_changes(products: DataFrame) -> DataFrame:
     }
     occurred = F.array_compact(F.array(*[F.when(test, kind) for kind, test in kinds.items()]))
     percent = F.when(F.col("change_type") == PRICE_CHANGE, F.try_divide(100 * (new - old), old))
-    return compared.select(
-        "store_id", "change_date", "product_id", F.explode(occurred).alias("change_type"), old, new
-    ).withColumn("change_percent", percent)
+    return compared.withColumn("change_type", F.explode(occurred)).select(
+        "store_id",
+        "change_date",
+        "product_id",
+        "change_type",
+        old,
+        new,
+        percent.alias("change_percent"),
+        "previous_snapshot_date",
+    )

@@ -1,6 +1,7 @@
 """Joins, rankings and medians that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,11 @@ def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
 
 
+def days_of(rows: DataFrame, day: str) -> list[date | None]:
+    """The distinct values of a date column, which the calendar bounds."""
+    return [value for (value,) in rows.select(day).distinct().collect()]
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Every task keeps only its own first rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

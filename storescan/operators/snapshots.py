@@ -31,11 +31,25 @@ def latest_dates(observations: DataFrame) -> DataFrame:
     return materialize(observations.groupBy("store_id").agg(latest))
 
 
+def on_store_days(observations: DataFrame, store_days: DataFrame) -> DataFrame:
+    """The rows of a dated table on some stored pairs of store and date. Other days are not read."""
+    likely = narrow_to(prune_to(observations, store_days, "snapshot_date"), store_days, *STORE_DAY)
+    return lookup(likely, store_days, STORE_DAY, "left_semi")
+
+
 def current_rows(observations: DataFrame) -> DataFrame:
     """The rows of a dated table that lie on their own store's latest date."""
-    latest = latest_dates(observations)
-    likely = narrow_to(prune_to(observations, latest, "snapshot_date"), latest, *STORE_DAY)
-    return lookup(likely, latest, STORE_DAY, "left_semi")
+    return on_store_days(observations, latest_dates(observations))
+
+
+def store_calendar(observations: DataFrame) -> DataFrame:
+    """Each store's dates in a dated table, with its `previous_date` and `next_date` there."""
+    in_order = Window.partitionBy("store_id").orderBy("snapshot_date")
+    neighbours = {
+        "previous_date": F.lag("snapshot_date").over(in_order),
+        "next_date": F.lead("snapshot_date").over(in_order),
+    }
+    return observations.select(STORE_DAY).distinct().withColumns(neighbours)
 
 
 def latest_snapshots(snapshots: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job replaces its table. A rerun therefore writes nothing twice, rows that arrived late put
 earlier results right, and the previous table stays readable until the new one is complete. Given
-a day `since`, the dated tables keep their older rows and work out only the rest.
+a day `since`, the dated tables work out and write only the days from then on.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +22,7 @@ from storescan.operators.products import (
     product_changes,
     store_categories,
 )
+from storescan.operators.relational import days_of
 from storescan.operators.snapshots import current_rows
 from storescan.operators.stacks import search_cache
 from storescan.operators.tool_trends import tool_changes
@@ -105,7 +106,7 @@ def log_tool_changes(warehouse: Warehouse, *, since: date | None = None) -> None
 def log_product_changes(warehouse: Warehouse, *, since: date | None = None) -> None:
     """Rebuild the log of changes to products, prices and stock."""
     changes = product_changes(_compared_since(warehouse.read(schemas.PRODUCTS), since))
-    _replace_since(warehouse.table(schemas.PRODUCT_CHANGE_LOG), changes, since)
+    _replace_since(warehouse.upgraded(schemas.PRODUCT_CHANGE_LOG), changes, since)
 
 
 def classify_store_sizes(warehouse: Warehouse) -> evaluation.Score:
@@ -169,7 +170,8 @@ def _compared_since(observations: DataFrame, since: date | None) -> DataFrame:
 def _replace_since(
     table: Table, rows: DataFrame, since: date | None, run_time: datetime | None = None
 ) -> None:
-    if since is not None:
-        older = table.read().where(F.col(table.layout.partition_by) < since)
-        rows = older.union(table.layout.complete(rows, run_time))
-    table.replace(rows, run_time)
+    if since is None:
+        table.replace(rows, run_time)
+        return
+    day = table.layout.day_column
+    table.replace_days(rows, days_of(table.read().where(F.col(day) >= since), day), run_time)

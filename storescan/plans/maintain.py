@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storescan.functions.times import utc_instant
+from storescan.functions.times import on_days, utc_instant
 from storescan.operators import duplicates, registry
 from storescan.operators.manifest import DEFAULT_CRAWL
 from storescan.operators.monitoring import registry_stats
+from storescan.operators.relational import days_of, lookup
 from storescan.plans.reporting import reported
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 from storescan.sources.layout import Layout
@@ -28,7 +29,7 @@ from storescan.sources.schemas import (
     WATCHED,
 )
 from storescan.sources.scratch import materialize
-from storescan.sources.warehouse import Warehouse
+from storescan.sources.warehouse import Table, Warehouse
 
 HISTORY_TABLES = (QUEUE, SNAPSHOTS, DETECTIONS, PRODUCTS, IMAGES, CHANGES, WATCHED)
 
@@ -76,8 +77,8 @@ def dedupe_registry(
 def merge_history(warehouse: Warehouse) -> HistoryReport:
     """De-duplicate the registry, and hand the rows of every removed id to the id that survives.
 
-    The retired ids are stored first, and each table is then replaced whole. A run that stops is
-    therefore finished by the next, which leaves alone the tables that have nothing to move.
+    The retired ids are stored first, and each table then changes at once. A run that stops is
+    therefore finished by the next. Tables and days that have nothing to move are left alone.
     """
     stores, retired = warehouse.table(STORES), warehouse.table(RETIRED_IDS)
     retired.replace(duplicates.successions(stores.read(), retired.read()))
@@ -91,10 +92,21 @@ def merge_history(warehouse: Warehouse) -> HistoryReport:
     )
     totals = dict(moves.groupBy("table_name").sum("moved_rows").collect())
     for table in (warehouse.table(layout) for layout in layouts if layout.name in totals):
-        table.replace(duplicates.with_successors(table.read(), retired.read()))
+        _hand_over(table, retired.read())
     return reported(HistoryReport(totals, moves))
 
 
+def _hand_over(table: Table, retired: DataFrame) -> None:
+    """Rewrite the days that hold a retired id or, if the table has no days, all of it."""
+    layout, rows = table.layout, table.read(with_day=True)
+    if layout.day_column is None:
+        table.replace(duplicates.with_successors(rows, retired))
+        return
+    days = days_of(lookup(rows, retired, ["store_id"], "left_semi"), layout.day_column)
+    affected = rows.where(on_days(layout.day_column, days)).select(layout.columns)
+    table.replace_days(duplicates.with_successors(affected, retired))
+
+
 def rows_per_store(warehouse: Warehouse, layouts: Sequence[Layout]) -> DataFrame:
     """The `row_count` of each `table_name` and `store_id`."""
     nothing = warehouse.read(STORES).select(F.lit("").alias("table_name"), "store_id").limit(0)

@@ -86,7 +86,7 @@ def product_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of product additions, removals, price moves and stock changes."""
     trial = TrialWarehouse(spark, data_dir)
     log_product_changes(trial)
-    return trial.read(PRODUCT_CHANGE_LOG)
+    return trial.read(PRODUCT_CHANGE_LOG).drop("previous_snapshot_date")
 
 
 def similar_products(

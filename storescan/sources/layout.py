@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,19 @@ from pyspark.sql.types import DateType, StructType
 from storescan.functions.times import utc_date, utc_instant
 
 NOW = "<run time>"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LayoutError(ValueError):
     """Rows or a proposed change do not agree with a table's layout."""
 
 
+def folder_day(name: str) -> date | None:
+    """The day of a partition folder, which Spark names like 'snapshot_date=2025-03-31'."""
+    day = name.rpartition("=")[2]
+    return None if day == _NO_DAY else date.fromisoformat(day)
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's columns as Spark DDL, their defaults and the arrangement of its files.
@@ -64,6 +71,12 @@ class Layout:
         """This layout with one more column, given as DDL such as 'rating double'."""
         return replace(self, ddl=f"{self.ddl}, {definition}")
 
+    def brought_up_to(self, declared: "Layout") -> "Layout":
+        """This layout with the columns that a newer declaration of its table has added."""
+        added = (column for column in declared.schema if column.name not in self.columns)
+        definitions = (f"{column.name} {column.dataType.simpleString()}" for column in added)
+        return replace(self, ddl=", ".join([self.ddl, *definitions]))
+
     def check_successor(self, new: "Layout") -> None:
         """Refuse a layout under which existing files or readers would break."""
         faults = [f"drops or renames {name}" for name in self.columns if name not in new.columns]

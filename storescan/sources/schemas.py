@@ -306,7 +306,8 @@ TOOL_CHANGE_LOG = Layout(
 PRODUCT_CHANGE_LOG = Layout(
     "product_change_log",
     """store_id string NOT NULL, change_date date NOT NULL, product_id string NOT NULL,
-    change_type string NOT NULL, old_price double, new_price double, change_percent double""",
+    change_type string NOT NULL, old_price double, new_price double, change_percent double,
+    previous_snapshot_date date""",
     partition_by="change_date",
     cluster_by=("store_id", "product_id"),
 )

@@ -1,9 +1,11 @@
 """Warehouses for dry runs. They lie in the shared scratch folder and end with the application."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storescan.functions.times import on_days
 from storescan.sources.files import OwnFolder
 from storescan.sources.layout import Layout
 from storescan.sources.schemas import TABLES
@@ -22,6 +24,15 @@ class _TableCopy(Table):
         super().__init__(spark, path)
         self._original: DataFrame | None = original
 
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date | None] = (), run_time: datetime | None = None
+    ) -> set[date | None]:
+        replaced = super().replace_days(rows, days, run_time)
+        if self._original is not None:
+            dated = self.layout.with_day(self._original)
+            self._original = dated.where(~on_days(self.layout.day_column, replaced))
+        return replaced
+
     def _all_versions(self, note: Note) -> DataFrame:
         written = super()._all_versions(note)
         if self._original is None:

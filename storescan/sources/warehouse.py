@@ -1,14 +1,15 @@
 """Stored tables: folders of Parquet files that Spark appends to or writes afresh.
 
 Spark cannot overwrite a Parquet table that it is reading, and a failed overwrite would lose the
-table. A rewrite therefore goes to a new folder. A small numbered note, added last, names the
-layout and the folder now in force. Each table must have one writer at a time.
+table. A rewrite, of all rows or of some days, therefore goes to a new folder. A small numbered
+note, added last, names the layout and the folders now in force. Each table must have one writer
+at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storescan.operators.relational import first_per_key, narrow_to, prune_to
 from storescan.sources.files import Folder, OwnFolder
-from storescan.sources.layout import Layout
+from storescan.sources.layout import Layout, LayoutError, folder_day
 from storescan.sources.scratch import materialized
 
 UPSERTS_PER_COMPACTION = 100
@@ -27,13 +28,17 @@ _VERSION = "_version"
 
 
 class Note(NamedTuple):
-    """What is in force for a table, and how many `upserts` its folder has had."""
+    """What is in force for a table, and how many `upserts` its folder has had.
+
+    `kept_days` are the day folders of earlier rewrites that still count.
+    """
 
     number: int
     layout: Layout
     rows_folder: str
     upserts: int = 0
     upsert_keys: Sequence[str] = ()
+    kept_days: Sequence[str] = ()
 
 
 class Table:
@@ -53,7 +58,7 @@ class Table:
 
     @property
     def location(self) -> str:
-        """The folder that holds the table's Parquet files now."""
+        """The folder to which rows are added now."""
         return self._location(self._note())
 
     def create(self, layout: Layout) -> None:
@@ -82,9 +87,12 @@ class Table:
 
     def old_copies(self) -> list[str]:
         """The folders that rewrites have superseded. Their owner may delete them once unread."""
-        notes = map(self._note, self._folder.names(_NOTES))
-        earlier = {note.rows_folder for note in notes} - {self._note().rows_folder}
-        return [f"{self._folder.path}/{n}" for n in self._folder.names("rows-*") if n in earlier]
+        now, notes = self._note(), map(self._note, self._folder.names(_NOTES))
+        earlier = {note.rows_folder for note in notes} - {now.rows_folder}
+        in_part = {day.partition("/")[0] for day in now.kept_days}
+        whole = [name for name in self._folder.names("rows-*") if name in earlier - in_part]
+        days = {day for name in in_part for day in self._day_folders(name)} - {*now.kept_days}
+        return [f"{self._folder.path}/{name}" for name in (*whole, *sorted(days))]
 
     def append(self, rows: DataFrame, run_time: datetime | None = None) -> None:
         """Add rows. Omitted columns take their defaults, time stamps the `run_time`."""
@@ -115,6 +123,26 @@ class Table:
         """
         self._rewrite(rows, run_time)
 
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date | None] = (), run_time: datetime | None = None
+    ) -> set[date | None]:
+        """Make `rows` the whole content of their days and of `days`, and say which those are.
+
+        A named day without rows becomes empty. No file of another day is read, written or moved.
+        Unlike with Spark's partition overwrite, all days change at once and nothing is deleted, so
+        `rows` may be computed from this table, and a run that stops leaves it as it was.
+        """
+        note = self._note()
+        if note.layout.day_column is None or note.upserts:
+            raise LayoutError(f"{note.layout.name} is not kept by day")
+        folder = self._new_rows_folder()
+        _write(note.layout, rows, folder.path, run_time)
+        replaced = {*days, *map(folder_day, self._day_folders(folder.name))}
+        stored = (*note.kept_days, *self._day_folders(note.rows_folder))
+        kept = [name for name in stored if folder_day(name) not in replaced]
+        self._publish(Note(note.number + 1, note.layout, folder.name, kept_days=kept))
+        return replaced
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put complete rows in the place of the stored rows with their keys, and add the rest.
 
@@ -134,7 +162,18 @@ class Table:
 
     def _all_versions(self, note: Note) -> DataFrame:
         schema = StructType(list(note.layout.stored_schema)).add(_VERSION, "integer")
-        return self._spark.read.schema(schema).parquet(self._location(note))
+        folders = (f"{self._folder.path}/{name}" for name in (note.rows_folder, *note.kept_days))
+        # These options let one scan take its days from several parent folders.
+        return self._spark.read.load(
+            list(folders),
+            "parquet",
+            schema,
+            basePath=self._folder.path,
+            ignoreInvalidPartitionPaths=True,
+        )
+
+    def _day_folders(self, rows_folder: str) -> list[str]:
+        return [f"{rows_folder}/{name}" for name in self._folder.names(f"{rows_folder}/*=*")]
 
     def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
         note = self._note()
@@ -192,6 +231,14 @@ class Warehouse:
             table.create(layout)
         return table
 
+    def upgraded(self, layout: Layout) -> Table:
+        """Like `table`, but one that was stored under an older declaration is brought up to it."""
+        table = self.table(layout)
+        stored = table.layout
+        if (current := stored.brought_up_to(layout)) != stored:
+            table.evolve(current)
+        return table
+
     def has(self, layout: Layout) -> bool:
         return self._export(layout).exists() or self._stored(layout).exists()
 

@@ -1,9 +1,10 @@
 """Comparing results as bags of rows, between Spark, DuckDB and plain Python."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import redirect_stdout
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from io import StringIO
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from storescan.sources.layout import folder_day
+
 
 def _plain(value: object) -> object:
     if isinstance(value, dict):
@@ -84,6 +87,20 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def files_by_day(table: DataFrame) -> dict[date | None, set[str]]:
+    """The files behind each day of a partitioned table."""
+    days = defaultdict(set)
+    for name in table.inputFiles():
+        days[folder_day(name.rpartition("/")[0])].add(name)
+    return dict(days)
+
+
+def rewritten_days(before: DataFrame, after: DataFrame) -> set[date | None]:
+    """The days whose files differ between two readings of a table."""
+    old, new = files_by_day(before), files_by_day(after)
+    return {day for day in old | new if old.get(day) != new.get(day)}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as database:

@@ -84,6 +84,7 @@ def test_a_loaded_warehouse_answers_alike(spark, storescan, warehouse, tiny_dir,
     changes = rows(QUERIES["product_change_detection"](spark, tiny_dir))
     for _ in range(2):
         storescan("rebuild", "--tables", schemas.PRODUCT_CHANGE_LOG.name)
-        assert rows(warehouse.read(schemas.PRODUCT_CHANGE_LOG)) == changes
+        logged = warehouse.read(schemas.PRODUCT_CHANGE_LOG)
+        assert rows(logged.drop("previous_snapshot_date")) == changes
     with pytest.raises(ValueError, match="no option colour"):
         storescan("query", "keyword_sellers", "--set", "colour=red")

@@ -24,7 +24,7 @@ from storescan.sources.schemas import (
 )
 from storescan.sources.warehouse import Table
 from tests.building import NOW, days_ago, hours_ago
-from tests.comparing import rows, values
+from tests.comparing import rewritten_days, rows, values
 
 
 def store_id(domain: str) -> str:
@@ -130,6 +130,26 @@ def test_history_follows_the_surviving_id_despite_a_stop(warehouse, fill, monkey
     assert rows(warehouse.read(RETIRED_IDS)) == [("new", "newest"), ("old", "newest")]
 
 
+def test_merging_history_rewrites_only_the_days_of_a_retired_id(warehouse, fill, monkeypatch):
+    fill(STORES, {"store_id": "old"}, {"store_id": "new", "updated_at": NOW})
+    fetches = [("new", 0), ("old", 1), ("other", 1), ("other", 2)]
+    fill(SNAPSHOTS, *({"store_id": s, "snapshot_date": days_ago(age)} for s, age in fetches))
+    before, publish = warehouse.read(SNAPSHOTS), Table._publish
+
+    def publish_or_stop(table, note):
+        if note.layout.name == SNAPSHOTS.name:
+            raise InterruptedError
+        publish(table, note)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", publish_or_stop)
+        merge_history(warehouse)
+    assert not rewritten_days(before, warehouse.read(SNAPSHOTS))
+    assert merge_history(warehouse).moved_rows == {SNAPSHOTS.name: 1}
+    assert rewritten_days(before, warehouse.read(SNAPSHOTS)) == {days_ago(1)}
+    assert values(warehouse.read(SNAPSHOTS), "store_id") == ["new", "new", "other", "other"]
+
+
 @pytest.mark.parametrize(
     ("delete_by_id", "kept"), [(False, ["WWW.A.example", "b.example"]), (True, ["WWW.A.example"])]
 )

@@ -13,8 +13,8 @@ from storescan.sources.schemas import TABLES, WATCHED
 from storescan.sources.scratch import materialize, materialized, shared_folder
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Warehouse
-from tests.building import NOW, TODAY, hours_ago, write_parquet
-from tests.comparing import rows, values
+from tests.building import NOW, TODAY, days_ago, hours_ago, write_parquet
+from tests.comparing import final_plan, rewritten_days, rows, values
 
 THINGS = Layout(
     "things",
@@ -55,7 +55,7 @@ def test_an_unknown_column_is_refused(spark, things):
         things.append(spark.createDataFrame([("b", "red")], "id string, colour string"))
 
 
-@pytest.mark.parametrize("write", ["append", "replace"])
+@pytest.mark.parametrize("write", ["append", "replace", "replace_days"])
 def test_a_null_in_a_required_column_fails_the_write_and_changes_nothing(things, table, write):
     with pytest.raises(PySparkException, match="things requires a value in id"):
         getattr(things, write)(table(THINGS, {"id": "b"}, {"id": None}))
@@ -83,6 +83,62 @@ def test_a_table_can_be_replaced_from_itself_while_readers_go_on(things):
     assert things.read().collect() == []
 
 
+@pytest.fixture
+def aged(table):
+    """Builds things from their ids and their ages in days."""
+
+    def build(**ages: int | None):
+        times = {name: None if age is None else hours_ago(24 * age) for name, age in ages.items()}
+        return table(THINGS, *({"id": name, "made_at": time} for name, time in times.items()))
+
+    return build
+
+
+def test_replacing_days_leaves_the_files_of_all_others(things, aged):
+    things.append(aged(b=1, c=2, d=3, undated=None))
+    before = things.read()
+    replaced = things.replace_days(aged(b2=1, e=4), [days_ago(2), None])
+    assert replaced == {days_ago(1), days_ago(2), days_ago(4), None}
+    assert rewritten_days(before, things.read()) == replaced
+    assert values(things.read(), "id") == ["a", "b2", "d", "e"]
+    assert values(before, "id") == ["a", "b", "c", "d", "undated"]
+
+
+def test_days_of_several_rewrites_read_as_one_pruned_scan(things, aged):
+    for age in (1, 2):
+        things.replace_days(aged(**{f"replaced{age}": age}))
+        things.append(aged(**{f"appended{age}": 0}))
+    things.replace_days(aged(), [days_ago(1)])
+    assert values(things.read(), "id") == ["a", "appended1", "appended2", "replaced2"]
+    plan = final_plan(things.read(with_day=True).where(F.col("made_at_day") == TODAY))
+    assert plan.count("FileScan") == 1
+    assert "PartitionFilters: [isnotnull(made_at_day" in plan
+    things.replace_days(aged(only=0))
+    assert values(things.read(), "id") == ["only", "replaced2"]
+
+
+def test_replaced_days_are_listed_as_old_copies_and_kept_ones_are_not(things, aged):
+    things.append(aged(b=1))
+    first_folder = things.location
+    things.replace_days(aged(b2=1))
+    assert things.old_copies() == [f"{first_folder}/made_at_day={days_ago(1)}"]
+    things.replace_days(aged(a2=0))
+    assert things.old_copies() == [first_folder]
+
+
+def test_a_trial_replaces_days_of_its_copy_only(warehouse, things, aged):
+    things.append(aged(b=1, c=2, undated=None))
+    trial = TrialWarehouse(warehouse.spark, warehouse.root)
+    trial.table(THINGS).replace_days(aged(b2=1), [days_ago(2)])
+    assert values(trial.read(THINGS), "id") == ["a", "b2", "undated"]
+    assert values(things.read(), "id") == ["a", "b", "c", "undated"]
+
+
+def test_a_table_without_days_has_none_to_replace(warehouse, table):
+    with pytest.raises(LayoutError, match="not kept by day"):
+        warehouse.table(WATCHED).replace_days(table(WATCHED))
+
+
 def test_an_upsert_writes_only_its_own_rows(spark, things, table):
     folder, stored = things.location, things.read().count()
     for size in range(2):

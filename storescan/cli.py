@@ -14,6 +14,7 @@ from storescan.plans import derive, load, maintain
 from storescan.plans.backfill import OBSERVATIONS, backfill
 from storescan.plans.discover import discover
 from storescan.plans.reconcile import reconcile, repair_queue
+from storescan.plans.refresh import daily_refresh
 from storescan.plans.reporting import log
 from storescan.plans.scan import LATEST, SAVE_EVERY, resolve_crawl
 from storescan.plans.views import run_sql
@@ -147,6 +148,11 @@ def _repair_queue(warehouse: Warehouse, options: Options) -> None:
     repair_queue(warehouse, run_time=options.run_time)
 
 
+def _refresh(warehouse: Warehouse, options: Options) -> None:
+    """Log the changes between observations, and queue the refreshes that are then due."""
+    daily_refresh(warehouse, since=options.since, run_time=options.run_time)
+
+
 def _rebuild(warehouse: Warehouse, options: Options) -> None:
     """Rebuild derived tables: the named ones, or all."""
     for name, job in derive.jobs(options.run_time, options.since).items():
@@ -287,6 +293,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_business_info)
     command(_old_copies)
 
+    add = command(_refresh)
+    add("--since", type=date.fromisoformat, help="look for changes only from this day on")
+
     add = command(_rebuild, epilog="tables:\n  " + "\n  ".join(derive.jobs()))
     add("--tables", nargs="+", choices=derive.jobs(), metavar="TABLE")
     add("--since", type=date.fromisoformat, help="keep the dated tables' rows before this day")

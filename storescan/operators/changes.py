@@ -1,12 +1,12 @@
 """Reading the change log: how fast stores change, when to refetch them, and notable changes."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.functions.times import utc_date, within_last
-from storescan.operators.registry import is_open
+from storescan.functions.times import utc_date, utc_instant, within_last
+from storescan.operators.registry import is_open, queue_id
 from storescan.operators.relational import left_join_many, lookup, with_membership
 
 TOOL_ADDED = "tool_added"
@@ -95,6 +95,24 @@ def refresh_due_stores(
     )
 
 
+def refresh_items(due: DataFrame, run_time: datetime) -> DataFrame:
+    """One queue row for each of the `refresh_due_stores`, under the least of its due domains.
+
+    Fetchers know two kinds of refresh, so a monthly store gets the weekly kind.
+    """
+    is_daily = F.col("refresh_cadence") == "daily"
+    stores = due.groupBy("store_id", "refresh_cadence").agg(F.min("domain").alias("domain"))
+    return stores.select(
+        queue_id("store_id", "refresh", run_time),
+        "store_id",
+        "domain",
+        F.lit("http").alias("enrichment_tier"),
+        F.when(is_daily, "daily").otherwise("weekly").alias("snapshot_type"),
+        F.when(is_daily, "daily_monitor").otherwise("weekly_refresh").alias("reason"),
+        F.lit(utc_instant(run_time)).alias("scheduled_at"),
+    )
+
+
 def _is_tool_change() -> Column:
     return F.col("change_type").isin(TOOL_ADDED, TOOL_REMOVED)
 

@@ -130,15 +130,19 @@ def registry_rows(new: DataFrame, run_time: datetime) -> DataFrame:
     return new.select("store_id", "domain", "source_crawl").withColumns(_registration(run_time))
 
 
+def queue_id(id_from: str, work: str, run_time: datetime) -> Column:
+    """A work item's id, which hashes the `id_from` column, the kind of work and the time."""
+    occasion = F.lit(f":{work}:{utc_instant(run_time):%Y-%m-%d %H:%M:%S.%f}")
+    return F.substring(F.sha2(F.concat(id_from, occasion), 256), 1, 32).alias("queue_id")
+
+
 def first_fetch_items(stores: DataFrame, run_time: datetime, id_from: str = "domain") -> DataFrame:
-    """One queue row per store. Its id hashes the `id_from` column, the kind of work and time."""
-    run_time = utc_instant(run_time)
-    occasion = F.lit(f":{NEW_STORE}:{run_time:%Y-%m-%d %H:%M:%S.%f}")
+    """One queue row per store, with an id made from its `id_from` column."""
     return stores.select(
-        F.substring(F.sha2(F.concat(id_from, occasion), 256), 1, 32).alias("queue_id"),
+        queue_id(id_from, NEW_STORE, run_time),
         "store_id",
         "domain",
-        F.lit(run_time).alias("scheduled_at"),
+        F.lit(utc_instant(run_time)).alias("scheduled_at"),
         *[F.lit(value).alias(name) for name, value in FIRST_FETCH.items()],
     )
 

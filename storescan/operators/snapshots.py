@@ -1,6 +1,7 @@
 """Dated observations of stores: the latest ones, and what changed between them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,14 @@ def current_rows(observations: DataFrame) -> DataFrame:
     return on_store_days(observations, latest_dates(observations))
 
 
+def compared_since(observations: DataFrame, since: date | None) -> DataFrame:
+    """The observations from a day on, and each store's last ones before it."""
+    if since is None:
+        return observations
+    recent = F.col("snapshot_date") >= since
+    return observations.where(recent).unionByName(current_rows(observations.where(~recent)))
+
+
 def store_calendar(observations: DataFrame) -> DataFrame:
     """Each store's dates in a dated table, with its `previous_date` and `next_date` there."""
     in_order = Window.partitionBy("store_id").orderBy("snapshot_date")

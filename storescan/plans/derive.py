@@ -23,7 +23,7 @@ from storescan.operators.products import (
     store_categories,
 )
 from storescan.operators.relational import days_of
-from storescan.operators.snapshots import current_rows
+from storescan.operators.snapshots import compared_since
 from storescan.operators.stacks import search_cache
 from storescan.operators.tool_trends import tool_changes
 from storescan.plans.reporting import reported
@@ -99,13 +99,13 @@ def record_business_info(
 
 def log_tool_changes(warehouse: Warehouse, *, since: date | None = None) -> None:
     """Rebuild the log of tools that stores added and removed."""
-    changes = tool_changes(_compared_since(warehouse.read(schemas.DETECTIONS), since))
+    changes = tool_changes(compared_since(warehouse.read(schemas.DETECTIONS), since))
     _replace_since(warehouse.table(schemas.TOOL_CHANGE_LOG), changes, since)
 
 
 def log_product_changes(warehouse: Warehouse, *, since: date | None = None) -> None:
     """Rebuild the log of changes to products, prices and stock."""
-    changes = product_changes(_compared_since(warehouse.read(schemas.PRODUCTS), since))
+    changes = product_changes(compared_since(warehouse.read(schemas.PRODUCTS), since))
     _replace_since(warehouse.upgraded(schemas.PRODUCT_CHANGE_LOG), changes, since)
 
 
@@ -159,14 +159,6 @@ def _record_id() -> Column:
     return F.sha2(F.concat_ws(":", "store_id", "snapshot_date"), 256)
 
 
-def _compared_since(observations: DataFrame, since: date | None) -> DataFrame:
-    """The observations from a day on, and each store's last ones before it."""
-    if since is None:
-        return observations
-    recent = F.col("snapshot_date") >= since
-    return observations.where(recent).unionByName(current_rows(observations.where(~recent)))
-
-
 def _replace_since(
     table: Table, rows: DataFrame, since: date | None, run_time: datetime | None = None
 ) -> None:

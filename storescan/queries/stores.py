@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storescan.operators import changes, monitoring, networks, snapshots
 from storescan.operators.pages import site_pages
 from storescan.plans.derive import refresh_search_cache
+from storescan.plans.refresh import daily_refresh
 from storescan.plans.views import register_view
 from storescan.queries.inputs import RUN_TIME, TODAY, read
 from storescan.signatures import DEFAULT_PLATFORM, Platform
@@ -42,6 +44,29 @@ def refresh_due_stores(spark: SparkSession, data_dir: str, today: date = TODAY)
     return changes.refresh_due_stores(*tables, today)
 
 
+def daily_refresh_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Per store, what the daily run does: changes logged, the new cadence, the refresh queued."""
+    trial = TrialWarehouse(spark, data_dir)
+    daily_refresh(trial, run_time=run_time)
+    active = trial.read(STORES).where("is_active").select("store_id").distinct()
+    counted = changes.with_change_counts(active, trial.read(CHANGES), run_time.date())
+    paced = changes.with_cadence(counted, trial.read(WATCHED))
+    logged = trial.written(CHANGES).groupBy("store_id").count()
+    queued = trial.written(QUEUE).withColumnRenamed("domain", "queued_domain")
+    outcome = paced.join(logged, "store_id", "full").join(queued, "store_id", "left")
+    return outcome.select(
+        "store_id",
+        F.coalesce("count", F.lit(0)).alias("changes_added"),
+        "change_count_30d",
+        "refresh_cadence",
+        "queued_domain",
+        "snapshot_type",
+        "reason",
+    )
+
+
 def stores_shipping_to(
     spark: SparkSession, data_dir: str, country_names: Sequence[str] = snapshots.UNITED_KINGDOM
 ) -> DataFrame:

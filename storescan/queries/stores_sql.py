@@ -1,7 +1,9 @@
 """The results of the queries in `stores`, stated in DuckDB SQL."""
 
+from storescan.queries.products_sql import PRODUCT_CHANGE_DETECTION
 from storescan.queries.registry_sql import DEDUPE_REGISTRY
 from storescan.queries.shared_sql import TODAY, canonical, on_latest_date, url_domain, utc_day
+from storescan.queries.tools_sql import TOOL_CHANGE_DETECTION
 
 _FIGURES = """pixel_count, app_count, product_count, price_min, price_max, price_avg,
     in_stock_products, out_of_stock_products, screenshot_gcs_path"""
@@ -67,6 +69,28 @@ SNAPSHOT_CHANGE_DETECTION = " UNION ALL ".join(
     for field in ("html_hash", "theme_name")
 )
 
+DAILY_REFRESH_RUN = f"""
+WITH logged AS (SELECT store_id, change_date, change_type, entity_id FROM store_changes),
+added AS (
+    SELECT store_id, change_date, change_type, entity_id FROM ({TOOL_CHANGE_DETECTION})
+    UNION SELECT store_id, change_date, change_type, product_id FROM ({PRODUCT_CHANGE_DETECTION})
+    UNION SELECT store_id, change_date, if(field = 'theme_name', 'theme_change', 'content_change'),
+        NULL FROM ({SNAPSHOT_CHANGE_DETECTION})
+    EXCEPT FROM logged
+)
+FROM (
+    WITH store_changes AS (FROM logged UNION ALL FROM added), paced AS (
+        SELECT DISTINCT store_id, change_count_30d, refresh_cadence FROM ({STORE_CHANGE_VELOCITY})
+    ), queued AS (
+        SELECT store_id, min(domain) AS queued_domain,
+            if(refresh_cadence = 'daily', 'daily', 'weekly') AS snapshot_type,
+            if(refresh_cadence = 'daily', 'daily_monitor', 'weekly_refresh') AS reason
+        FROM ({REFRESH_DUE_STORES}) GROUP BY store_id, refresh_cadence
+    ), gains AS (SELECT store_id, count(*) AS gained FROM added GROUP BY store_id)
+    SELECT store_id, coalesce(gained, 0) AS changes_added, change_count_30d, refresh_cadence,
+        queued_domain, snapshot_type, reason
+    FROM paced FULL JOIN gains USING (store_id) LEFT JOIN queued USING (store_id))"""
+
 FETCH_COST_REPORT = """
 SELECT snapshot_date, enrichment_tier, needs_proxy, count(*) AS fetches,
     count(*) FILTER (http_status IS NULL OR http_status NOT BETWEEN 200 AND 299) AS failed,

@@ -11,6 +11,8 @@ SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+://"
 _HOST = rf"^{SPACE}*+(?:{SCHEME})?+{SPACE}*+([^/?#:]*[^/?#:{SPACE}])"
 _WITHOUT_WWW_AND_FINAL_DOTS = r"(?s)^(?:www\.)?+(.*[^.])"
 SHORTEST_DOMAIN = 4
+# SQL for what all spellings of a `domain` that can match each other have in common.
+DOMAIN_STEM = "regexp_replace(lower(domain), '^(?:www[.])++', '')"
 
 
 def url_host(url: Column | str) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.functions.domains import canonical_domain, store_id_of
+from storescan.functions.domains import DOMAIN_STEM, canonical_domain, store_id_of
 from storescan.functions.numbers import is_success
 from storescan.functions.times import utc_instant
 from storescan.operators.relational import lookup, narrow_to, with_membership
@@ -100,15 +100,19 @@ def new_stores(
     return unknown.select(store_id_of("domain").alias("store_id"), "domain", "source_crawl")
 
 
+def staged_store_ids(staging: DataFrame) -> DataFrame:
+    """The `store_id` that each staging row would get if its domain were new."""
+    return staging.select(store_id_of(canonical_domain("domain")).alias("store_id"))
+
+
 def rows_concerning(
     staging: DataFrame, stores: DataFrame, queue: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Registry and queue, less rows that cannot bear on a stored batch, without shuffling them."""
-    stem = F.regexp_replace(F.lower("domain"), r"^(?:www\.)++", "").alias("stem")
-    store_ids = staging.select(store_id_of(canonical_domain("domain")).alias("store_id"))
+    stem = F.expr(DOMAIN_STEM).alias("stem")
     return (
         narrow_to(stores.select("*", stem), staging.select(stem), "stem").drop("stem"),
-        narrow_to(queue, store_ids, "store_id"),
+        narrow_to(queue, staged_store_ids(staging), "store_id"),
     )
 
 

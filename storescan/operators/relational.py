@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ MOST_LISTED_VALUES = 256
 MEDIAN_ACCURACY = 10_000
 TIGHT_BOUNDS_ROWS = MEDIAN_ACCURACY // 5
 
+_VALUES_PER_LIST = 10
+
 Order = Sequence[Column | str]
 
 
@@ -70,12 +74,24 @@ def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     The filter lists the wanted values of a column that is never null or, if they are many, gives
     their range. As with `narrow_to`, the caller joins exactly later.
     """
-    values = wanted.select(column).distinct().take(MOST_LISTED_VALUES + 1)
-    if len(values) <= MOST_LISTED_VALUES:
-        return rows.where(F.col(column).isin([value for (value,) in values]))
+    if (values := few_values(wanted, column)) is not None:
+        return rows.where(F.col(column).isin(values))
     return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
 
 
+def few_values(rows: DataFrame, value: Column | str) -> list | None:
+    """The distinct values of an expression, or None if they are too many to list in a filter."""
+    found = rows.select(value).distinct().take(MOST_LISTED_VALUES + 1)
+    return [each for (each,) in found] if len(found) <= MOST_LISTED_VALUES else None
+
+
+def is_one_of(column: str, values: Sequence) -> Column:
+    """`isin`, in lists so short that Parquet seeks each value; of a long one it seeks the range."""
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    lists = (F.col(column).isin(*values[at : at + _VALUES_PER_LIST]) for at in starts)
+    return reduce(or_, lists, F.lit(False))
+
+
 def days_of(rows: DataFrame, day: str) -> list[date | None]:
     """The distinct values of a date column, which the calendar bounds."""
     return [value for (value,) in rows.select(day).distinct().collect()]

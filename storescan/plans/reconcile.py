@@ -46,6 +46,7 @@ def reconcile(
 
     The queue is written first. If the job stops between the writes, the next run finds the same
     stores still new and their items already open, so no store is lost, doubled or left unqueued.
+    A small `staging` reads only the pages of registry and queue that may hold its domains.
 
     `announce` first lists the new domains in a table, a row each, and appends a notice per crawl
     once they are registered. A run that stops in between leaves them to the next one's notice,
@@ -53,13 +54,14 @@ def reconcile(
     domain once for each crawl that staged it, as plain SQL would, for migration checks.
     """
     run_time = utc_instant(run_time)
-    stores, queue = warehouse.table(STORES), warehouse.table(QUEUE)
+    stores, queue = warehouse.upgraded(STORES), warehouse.upgraded(QUEUE)
     with Steps() as steps:
         if staging is None:
             staging, known, items = warehouse.read(STAGING), stores.read(), queue.read()
         else:
             staging = steps.store(staging.select("domain", "crawl_id", "confidence"))
-            known, items = registry.rows_concerning(staging, stores.read(), queue.read())
+            near = stores.read_near(staging), queue.read_near(registry.staged_store_ids(staging))
+            known, items = registry.rows_concerning(staging, *near)
         unknown = registry.new_stores(staging, known, platform, per_crawl)
         new = steps.store(registry.with_queued(unknown, items))
         report = ReconcileReport(*new.agg(F.count("*"), F.count_if("queued")).first())

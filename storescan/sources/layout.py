@@ -12,6 +12,9 @@ from pyspark.sql.types import DateType, StructType
 from storescan.functions.times import utc_date, utc_instant
 
 NOW = "<run time>"
+LOOKUP_PAGE_ROWS = 500
+DERIVED_KEY = "_key"
+
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,6 +35,11 @@ class Layout:
     `partition_by` names a date or timestamp column; either gives one folder per UTC day. The rows
     of a file are sorted by `cluster_by`, so that filters on those columns skip row groups. Rows
     that are `bulky` are written by the task that holds them, without a shuffle.
+
+    `lookup_by` is the key by which streams look rows up: a column, or SQL for a text that is then
+    stored beside the columns. Files are sorted by it too, and cut into pages of `LOOKUP_PAGE_ROWS`.
+    Each page is thus a bucket of keys, and Parquet's page index skips those that are not asked for.
+    A folder per bucket would do the same, but multiply the files of every day and every batch.
     """
 
     name: str
@@ -40,6 +48,7 @@ class Layout:
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     bulky: bool = False
+    lookup_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -60,6 +69,11 @@ class Layout:
             return self.partition_by
         return f"{self.partition_by}_day"
 
+    @property
+    def key_column(self) -> str | None:
+        """The column that holds the lookup key: a declared one, or one derived on writing."""
+        return self.lookup_by if self.lookup_by in (None, *self.columns) else DERIVED_KEY
+
     @property
     def stored_schema(self) -> StructType:
         """The declared columns and, where it is derived, the day column."""
@@ -72,10 +86,10 @@ class Layout:
         return replace(self, ddl=f"{self.ddl}, {definition}")
 
     def brought_up_to(self, declared: "Layout") -> "Layout":
-        """This layout with the columns that a newer declaration of its table has added."""
+        """This layout with the added columns and the lookup key of a newer declaration."""
         added = (column for column in declared.schema if column.name not in self.columns)
         definitions = (f"{column.name} {column.dataType.simpleString()}" for column in added)
-        return replace(self, ddl=", ".join([self.ddl, *definitions]))
+        return replace(self, ddl=", ".join([self.ddl, *definitions]), lookup_by=declared.lookup_by)
 
     def check_successor(self, new: "Layout") -> None:
         """Refuse a layout under which existing files or readers would break."""
@@ -134,8 +148,10 @@ class Layout:
             {name: F.coalesce(name, F.raise_error(f"{refusal} {name}")) for name in self.required}
         )
         day = [self.day_column] if self.day_column else []
-        order = [*day, *self.cluster_by]
+        order = list(filter(None, dict.fromkeys([*day, *self.cluster_by, self.key_column])))
         rows = self.with_day(rows)
         if not self.bulky:
             rows = rows.hint("rebalance", *day)
+        if self.key_column == DERIVED_KEY:
+            rows = rows.withColumn(DERIVED_KEY, F.expr(self.lookup_by))
         return rows.sortWithinPartitions(order) if order else rows

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from storescan.functions.domains import DOMAIN_STEM
 from storescan.sources.layout import NOW, Layout
 
 _CREATED = {"created_at": NOW}
@@ -31,6 +32,7 @@ STAGING = Layout(
     confidence double NOT NULL, discovered_at timestamp""",
     defaults={"discovered_at": NOW},
     cluster_by=("domain", "crawl_id"),
+    lookup_by="domain",
 )
 
 # Loaded history may lack a time. A log that a scan starts requires it, like all other columns.
@@ -61,6 +63,7 @@ STORES = Layout(
     defaults={"is_active": True, "consecutive_failures": 0, **_CREATED_AND_UPDATED},
     partition_by="created_at",
     cluster_by=("domain", "is_active"),
+    lookup_by=DOMAIN_STEM,
 )
 
 QUEUE = Layout(
@@ -79,6 +82,7 @@ QUEUE = Layout(
         **_CREATED_AND_UPDATED,
     },
     cluster_by=("status", "priority"),
+    lookup_by="store_id",
 )
 
 NEW_STORE_EVENTS = Layout(
@@ -372,21 +376,21 @@ LATEST_SNAPSHOTS = Layout(
     """store_id string NOT NULL, snapshot_date date NOT NULL, snapshot_id string NOT NULL,
     http_status bigint, pixel_count bigint, app_count bigint, product_count bigint,
     price_min double, price_max double""",
-    cluster_by=("store_id",),
+    lookup_by="store_id",
 )
 
 DAILY_CHANGES = Layout(
     "daily_change_counts",
     """store_id string NOT NULL, change_date date NOT NULL, batch bigint NOT NULL,
     changes bigint NOT NULL""",
-    cluster_by=("change_date", "store_id"),
+    lookup_by="store_id",
 )
 
 REFRESH_CADENCES = Layout(
     "refresh_cadences",
     """store_id string NOT NULL, change_count_30d bigint, change_count_7d bigint,
     refresh_cadence string""",
-    cluster_by=("store_id",),
+    lookup_by="store_id",
 )
 
 PRICE_ALERTS = Layout(

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storescan.operators.relational import first_per_key, narrow_to, prune_to
+from storescan.operators.relational import few_values, first_per_key, is_one_of, narrow_to, prune_to
 from storescan.sources.files import Folder, OwnFolder
-from storescan.sources.layout import Layout, LayoutError, folder_day
+from storescan.sources.layout import DERIVED_KEY, LOOKUP_PAGE_ROWS, Layout, LayoutError, folder_day
 from storescan.sources.scratch import materialized
 
 UPSERTS_PER_COMPACTION = 100
@@ -79,10 +79,18 @@ class Table:
         columns = note.layout.stored_schema.fieldNames() if with_day else note.layout.columns
         return _newest(self._all_versions(note), note).select(columns)
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows that share a lookup key with the wanted ones.
+
+        For a few keys, only the pages that may hold them are read, however large the files are.
+        """
+        note = self._note()
+        return _newest(self._versions_near(note, wanted), note).select(note.layout.columns)
+
     def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys, as given to `upsert`, are wanted. Only those are shuffled."""
         note = self._note()
-        likely = narrow_to(self._all_versions(note), wanted, *keys)
+        likely = narrow_to(self._versions_near(note, wanted, keys), wanted, *keys)
         return _newest(likely, note).join(wanted, list(keys), "semi").select(note.layout.columns)
 
     def old_copies(self) -> list[str]:
@@ -109,10 +117,11 @@ class Table:
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of some stored rows whose keys this table does not have.
 
-        The first key, which must never be null, prunes the table's scan, and only rows with the
-        keys in question are shuffled.
+        The first key, which must never be null, prunes the table's scan, as does its lookup key.
+        Only rows with the keys in question are shuffled.
         """
-        likely = narrow_to(prune_to(self.read(), rows, keys[0]), rows, *keys)
+        near = self.read_near(rows) if self.layout.lookup_by in keys else self.read()
+        likely = narrow_to(prune_to(near, rows, keys[0]), rows, *keys)
         stored = likely.select(*keys).distinct()
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
@@ -160,8 +169,18 @@ class Table:
             if len(self._compacted) > 2:
                 self._compacted.pop(0).remove()
 
+    def _versions_near(self, note: Note, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        versions, layout = self._all_versions(note), note.layout
+        if layout.lookup_by is None or (keys and layout.lookup_by not in keys):
+            return versions
+        if (sought := few_values(wanted, F.expr(layout.lookup_by))) is None:
+            return versions
+        # Files from before a derived key was declared do not have it.
+        return versions.where(is_one_of(layout.key_column, sought) | F.isnull(layout.key_column))
+
     def _all_versions(self, note: Note) -> DataFrame:
-        schema = StructType(list(note.layout.stored_schema)).add(_VERSION, "integer")
+        schema = StructType(list(note.layout.stored_schema))
+        schema = schema.add(_VERSION, "integer").add(DERIVED_KEY, "string")
         folders = (f"{self._folder.path}/{name}" for name in (note.rows_folder, *note.kept_days))
         # These options let one scan take its days from several parent folders.
         return self._spark.read.load(
@@ -207,8 +226,10 @@ def _newest(versions: DataFrame, note: Note) -> DataFrame:
 
 
 def _write(layout: Layout, rows: DataFrame, path: str, run_time: datetime | None) -> None:
-    arranged = layout.arrange(layout.complete(rows, run_time))
-    arranged.write.parquet(path, mode="append", partitionBy=layout.day_column)
+    writer = layout.arrange(layout.complete(rows, run_time)).write
+    if layout.lookup_by:
+        writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+    writer.parquet(path, mode="append", partitionBy=layout.day_column)
 
 
 class Warehouse:

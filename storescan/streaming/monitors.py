@@ -66,7 +66,7 @@ def track_staging_rate(
 
 def track_latest_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each store's latest snapshot. The stored row competes with every later arrival."""
-    table = warehouse.table(LATEST_SNAPSHOTS)
+    table = warehouse.upgraded(LATEST_SNAPSHOTS)
 
     def upsert(batch: DataFrame) -> None:
         with materialized(latest_snapshots(batch, _SNAPSHOT_FIGURES)) as arrived:
@@ -87,7 +87,7 @@ def track_refresh_cadences(
     Changes are stored as counts per store and day. A batch recounts its own stores from those. The
     first batch of a day or a run also recounts the stores whose changes may have grown too old.
     """
-    daily, cadences = warehouse.table(DAILY_CHANGES), warehouse.table(REFRESH_CADENCES)
+    daily, cadences = warehouse.upgraded(DAILY_CHANGES), warehouse.table(REFRESH_CADENCES)
     counted_on = None
 
     def recount(batch: DataFrame) -> None:
@@ -99,7 +99,7 @@ def track_refresh_cadences(
             if day != counted_on:
                 ageing = cadences.read().where(F.col("change_count_30d") > 0)
                 stores = stores.union(ageing.select("store_id"))
-            history = narrow_to(daily.read(), stores, "store_id")
+            history = narrow_to(daily.read_near(stores), stores, "store_id")
             watched = narrow_to(warehouse.read(WATCHED), stores, "store_id")
             counted = with_change_counts(stores.distinct(), history, day, "changes")
             paced = with_cadence(counted, watched).select(REFRESH_CADENCES.columns)

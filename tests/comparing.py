@@ -1,8 +1,8 @@
 """Comparing results as bags of rows, between Spark, DuckDB and plain Python."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
@@ -87,6 +87,29 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> Counter[str]:
+    """Run the query, and count the rows that its file scans decode, by the folder above theirs."""
+
+    def leaves(plan) -> Iterator:
+        match plan.getClass().getSimpleName():
+            case "AdaptiveSparkPlanExec":
+                yield from leaves(plan.executedPlan())
+            case "FileSourceScanExec":
+                yield plan
+            case name if name.endswith("QueryStageExec"):
+                yield from leaves(plan.plan())
+            case _:
+                for at in range(plan.children().size()):
+                    yield from leaves(plan.children().apply(at))
+
+    result.collect()
+    counts = Counter()
+    for scan in leaves(result._jdf.queryExecution().executedPlan()):
+        table = scan.relation().location().rootPaths().head().getParent().getName()
+        counts[table] += scan.metrics().apply("numOutputRows").value()
+    return counts
+
+
 def files_by_day(table: DataFrame) -> dict[date | None, set[str]]:
     """The files behind each day of a partitioned table."""
     days = defaultdict(set)

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -26,6 +27,7 @@ from storescan.sources.crawls import CrawlFiles, CrawlTables
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Warehouse
 from storescan.streaming import discovery, monitors, runner
+from storescan.streaming.archives import ListedArchives
 
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], object]
@@ -183,15 +185,18 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 
 def _stream_crawl(warehouse: Warehouse, options: Options) -> None:
-    """Stage a crawl's storefronts while its archives are still being copied in."""
+    """Follow a crawl's manifest, and stage the storefronts of every archive that it lists."""
     spark, root = warehouse.spark, options.crawl_root
-    source = CrawlFiles(spark, root, catalog_path=options.catalog)
-    manifest = source.manifest(resolve_crawl(source, options.crawl))
-    paths = runner.arriving_archives(spark, root, options.files_per_batch)
-    job = discovery.stage_arriving_archives(
-        paths, root, manifest, warehouse, tasks=options.tasks, **_occasion(options)
-    )
-    runner.run(job, options.every)
+    crawl_id = resolve_crawl(CrawlFiles(spark, root, catalog_path=options.catalog), options.crawl)
+    lines = runner.arriving_manifests(spark, root, crawl_id, options.files_per_batch)
+    archives = ListedArchives(warehouse, root, options.tasks, **_occasion(options))
+    archives.retry(damaged=True)
+    runner.run(archives.follow(lines))
+    while options.every:
+        (pause,) = spark.sql(f"SELECT INTERVAL {options.every}").first()
+        time.sleep(pause.total_seconds())
+        archives.retry()
+        runner.run(archives.follow(lines))
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:

@@ -52,6 +52,19 @@ SCANNED_ARCHIVES = Layout(
     defaults={"finished_at": NOW},
 )
 
+FOLLOWED_ARCHIVES = Layout(
+    "followed_archives",
+    "crawl_id string NOT NULL, file_path string NOT NULL, records bigint NOT NULL, problem string",
+    lookup_by="file_path",
+)
+
+ARCHIVE_SIGHTINGS = Layout(
+    "archive_sightings",
+    """crawl_id string NOT NULL, file_path string NOT NULL, domain string NOT NULL,
+    discovery_method string NOT NULL, staged boolean NOT NULL""",
+    lookup_by="domain",
+)
+
 STORES = Layout(
     "stores",
     """store_id string NOT NULL, domain string NOT NULL, original_domain string,
@@ -408,6 +421,8 @@ TABLES = {
         STAGING,
         SCAN_HITS,
         SCANNED_ARCHIVES,
+        FOLLOWED_ARCHIVES,
+        ARCHIVE_SIGHTINGS,
         STORES,
         QUEUE,
         NEW_STORE_EVENTS,

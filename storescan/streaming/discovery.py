@@ -7,19 +7,14 @@ too late, makes a repeated batch harmless, and reduces a hot domain before any s
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storescan.functions.times import utc_instant
 from storescan.operators.detection import page_hits, staging_rows
 from storescan.operators.manifest import ordered_paths
 from storescan.plans.reconcile import reconcile
-from storescan.plans.reporting import log
-from storescan.plans.scan import findings, log_problems
 from storescan.signatures import DEFAULT_PLATFORM, Platform
-from storescan.sources.archives import read_archives
 from storescan.sources.schemas import DATED_STAGING
-from storescan.sources.scratch import materialize, materialized
+from storescan.sources.scratch import materialize
 from storescan.sources.warehouse import Warehouse
 from storescan.streaming.runner import for_each_batch
 
@@ -35,7 +30,7 @@ def stage_arriving_records(
     run_time: datetime | None = None,
 ) -> DataStreamWriter:
     """Stage each storefront in a stream of records once for every crawl that lists its archive."""
-    staging = warehouse.table(DATED_STAGING)
+    staging = warehouse.upgraded(DATED_STAGING)
     files = materialize(ordered_paths(manifest))
 
     def stage(batch: DataFrame) -> None:
@@ -45,35 +40,6 @@ def stage_arriving_records(
     return for_each_batch(hits, warehouse, "stage_records", stage)
 
 
-def stage_arriving_archives(
-    archives: DataFrame,
-    root: str,
-    manifest: DataFrame,
-    warehouse: Warehouse,
-    *,
-    tasks: int | None = None,
-    platform: Platform = DEFAULT_PLATFORM,
-    run_time: datetime | None = None,
-) -> DataStreamWriter:
-    """Do the same for a stream of paths under `root`, reading only archives that are listed."""
-    staging = warehouse.table(DATED_STAGING)
-    files = materialize(ordered_paths(manifest))
-    if unseen := files.where(F.col("file_path").rlike("(^|/)[_.]")).count():
-        log.warning("A stream cannot see %d listed archives; scan them with 'discover'", unseen)
-
-    def stage(batch: DataFrame) -> None:
-        now = utc_instant(run_time)
-        listed = batch.join(files, "file_path", "left_semi")
-        records = read_archives(listed, root, tasks, platform.marker)
-        with materialized(findings(records, platform)) as found:
-            discoveries = staging_rows(found.where(F.isnotnull("method")), files, platform)
-            staging.append_new(discoveries, _SIGHTING, now)
-            if not found.where(F.isnotnull("problem")).isEmpty():
-                log_problems(warehouse, found, "stage_archives", now)
-
-    return for_each_batch(archives, warehouse, "stage_archives", stage)
-
-
 def reconcile_arriving(
     staging: DataFrame,
     warehouse: Warehouse,

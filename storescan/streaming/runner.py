@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from storescan.sources.archives import relative_path
+from storescan.sources.crawls import MANIFEST_FILE
 from storescan.sources.layout import Layout
 from storescan.sources.warehouse import Warehouse
 
@@ -25,26 +25,21 @@ def arriving_rows(
     return reader.parquet(folder).select(layout.columns)
 
 
-def arriving_archives(
-    spark: SparkSession,
-    root: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    pattern: str = "*.wat.gz",
+def arriving_manifests(
+    spark: SparkSession, root: str, crawl_id: str = "*", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the relative `file_path` of each archive that appears below `root`.
+    """A stream of the manifest lines of one crawl, or of all, that are published under `root`.
 
-    A file is taken once, when first seen, so it must be whole by the time it has its name.
-    Names that start with `_` or `.` are those of copies under way, and are not seen.
+    A file is taken once, however old, so it must be whole by the time it has its name. A manifest
+    grows by further files beside it, such as `wat.paths.2.gz`. The lines have no numbers.
     """
-    files = spark.readStream.load(
-        root,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=pattern,
-        maxFilesPerTrigger=files_per_batch,
+    files = MANIFEST_FILE.format(crawl_id=crawl_id).removesuffix(".gz") + "*"
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.text(f"{root}/{files}", lineSep="\n").select(
+        F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("crawl_id"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
     )
-    return files.select(relative_path(spark, root))
 
 
 def for_each_batch(

@@ -17,8 +17,8 @@ from storescan.sources.layout import Layout
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Table
 from storescan.streaming import discovery, monitors, monitors_sql
-from storescan.streaming.runner import arriving_archives, arriving_rows, for_each_batch, run
-from tests.building import HEADER, NOW, TODAY, archive, days_ago, page, write_files, write_parquet
+from storescan.streaming.runner import arriving_rows, for_each_batch, run
+from tests.building import NOW, TODAY, days_ago, write_parquet
 from tests.comparing import assert_matches_sql, final_plan, rows, run_sql, values
 
 
@@ -64,24 +64,6 @@ def test_each_storefront_is_staged_once_per_crawl(feed, trial, warehouse, awkwar
     assert set(staged) <= set(possible)
 
 
-def test_archives_are_scanned_as_they_are_copied_in(spark, warehouse, table, tmp_path):
-    names = ["day 1/a.wat.gz", "day 2/b.wat.gz"]
-    lines = [{"line_no": number, "line": name} for number, name in enumerate(names)]
-    manifest = table(schemas.CRAWL_MANIFEST, *lines)
-    first, second, unlisted = (page(f"{name}.example", HEADER) for name in ("a", "b", "c"))
-    # The second archive ends in junk on purpose.
-    deliveries = [
-        ({names[0]: archive(first), "other.wat.gz": archive(unlisted)}, ["a.example"]),
-        ({names[1]: archive(first, second) + b"junk"}, ["a.example", "b.example"]),
-    ]
-    for files, staged in deliveries:
-        root = write_files(tmp_path / "crawl", files)
-        paths = arriving_archives(spark, root, files_per_batch=1)
-        run(discovery.stage_arriving_archives(paths, root, manifest, warehouse))
-        assert values(warehouse.read(schemas.STAGING), "domain") == staged
-    assert values(warehouse.read(schemas.PROCESSING_LOGS), "message") == names[1:]
-
-
 def test_streamed_reconciliation_adds_what_the_batch_job_adds(feed, trial, awkward_dir):
     feed(schemas.STAGING, lambda s: discovery.reconcile_arriving(s, trial, run_time=NOW), "append")
     added = rows(trial.written(schemas.STORES), "store_id", "domain", "source_crawl")

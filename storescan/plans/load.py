@@ -6,20 +6,21 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from storescan.functions.times import utc_instant
 from storescan.operators.manifest import WHOLE_CRAWL, FileSelection, ordered_paths, select_files
+from storescan.operators.relational import prune_to
 from storescan.plans.reporting import log, reported
 from storescan.plans.scan import LATEST, log_problems, resolve_crawl
 from storescan.sources.archives import read_archives
 from storescan.sources.crawls import CrawlFiles
 from storescan.sources.json_rows import read_json_rows
 from storescan.sources.layout import Layout
-from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS, REJECTED_ROWS, TABLES
-from storescan.sources.scratch import materialized
+from storescan.sources.schemas import CRAWL_MANIFEST, LOADED_RECORDS, REJECTED_ROWS, TABLES
+from storescan.sources.scratch import Steps, materialized
 from storescan.sources.warehouse import Warehouse
 
 _TABLES_AT_ONCE = 4
@@ -128,26 +129,34 @@ def load_archives(
 ) -> ArchiveReport:
     """Append the records of those listed archives that the record table does not have yet.
 
-    A damaged archive is noted in the processing log, and its readable records are kept. Records go
-    straight to the table; only the one line that each bad archive adds is set aside on the way.
+    Records go straight to the table, and are written once. A damaged archive keeps its readable
+    records, the last of which carries the `problem`. Archives that gave no record are opened again
+    to learn why, which takes no time. All problems are then noted in the processing log.
     """
-    table = warehouse.table(RECORDS)
-    unread = files.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    seen, problem = Observation(), F.when(F.isnotnull("problem"), F.struct("file_path", "problem"))
-    with materialized(unread) as paths:
+    table = warehouse.upgraded(LOADED_RECORDS)
+    loaded = table.read().select("file_path").distinct()
+    with Steps() as steps:
+        paths = steps.store(files.select("file_path").distinct().join(loaded, "file_path", "anti"))
         if paths.isEmpty():
             return reported(ArchiveReport(0, 0))
-        rows = read_archives(paths, root, tasks).observe(
-            seen, F.count("record_no").alias("records"), F.collect_list(problem).alias("problems")
-        )
-        table.append(rows.where(F.isnull("problem")).drop("problem"))
-    report = ArchiveReport(seen.get["records"], len(seen.get["problems"]))
-    if report.unreadable_files:
-        problems = warehouse.spark.createDataFrame(seen.get["problems"], ["file_path", "problem"])
-        log_problems(warehouse, problems, "load_archives", utc_instant(run_time))
+        table.append(read_archives(paths, root, tasks, attach=True).dropna(subset="record_no"))
+        stored = _archive_totals(prune_to(table.read(), paths, "file_path"))
+        totals = steps.store(stored.join(paths, "file_path", "semi"))
+        if not (silent := paths.join(totals, "file_path", "anti")).isEmpty():
+            totals = totals.union(steps.store(_archive_totals(read_archives(silent, root, tasks))))
+        sums = totals.agg(F.sum("records"), F.count("problem")).toDF("records", "problems")
+        report = ArchiveReport(*sums.fillna(0).first())
+        if report.unreadable_files:
+            log_problems(warehouse, totals, "load_archives", utc_instant(run_time))
     return reported(report)
 
 
+def _archive_totals(records: DataFrame) -> DataFrame:
+    return records.groupBy("file_path").agg(
+        F.count("record_no").alias("records"), F.min("problem").alias("problem")
+    )
+
+
 def load_crawl(
     source: CrawlFiles,
     warehouse: Warehouse,

@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -66,7 +66,7 @@ _DAMAGE = (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error)
 
 
 def read_archives(
-    files: DataFrame, root: str, tasks: int | None = None, marker: str = ""
+    files: DataFrame, root: str, tasks: int | None = None, marker: str = "", attach: bool = False
 ) -> DataFrame:
     """The records of each distinct `file_path` under `root`, gzipped or not.
 
@@ -75,7 +75,8 @@ def read_archives(
     Spark tries it again. Unless `tasks` are given, each has a few archives, so retries are cheap.
 
     Given a `marker`, a body is left null unless it may hold that word, in any case or with JSON
-    escapes. That spares decoding and handing over most of a crawl.
+    escapes. That spares decoding and handing over most of a crawl. With `attach`, a problem has no
+    row of its own if there is a last record to carry it.
     """
     spark = files.sparkSession
     root_uri = _arrow_uri(spark, root)
@@ -85,7 +86,8 @@ def read_archives(
     def read(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
         paths = (path for batch in listed for path in batch["file_path"].to_pylist())
-        rows = (row for path in paths for row in _archive_rows(file_system, base, path))
+        contents = (_archive_rows(file_system, base, path) for path in paths)
+        rows = chain.from_iterable(map(_with_problem_attached, contents) if attach else contents)
         return _batches(_decoded(rows, marker.lower().encode()))
 
     return (
@@ -146,6 +148,16 @@ def _archive_rows(file_system: FileSystem, base: str, path: str) -> Iterator[dic
         yield {"file_path": path, "problem": f"damaged: {damage}"}
 
 
+def _with_problem_attached(rows: Iterator[dict]) -> Iterator[dict]:
+    last = {}
+    for row in rows:
+        if last and "problem" not in row:
+            yield last
+        last = last | row if "problem" in row else row
+    if last:
+        yield last
+
+
 def _file_records(file_system: FileSystem, location: str) -> Iterator[dict]:
     """Unpack with Arrow, which is several times faster than `gzip`, for as long as that works.
 

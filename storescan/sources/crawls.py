@@ -77,4 +77,6 @@ class CrawlTables:
     def records(self, files: DataFrame, marker: str = "") -> DataFrame:
         pruned = prune_to(self.warehouse.read(RECORDS), files, "file_path")
         wanted = narrow_to(pruned, files, "file_path")
+        if "problem" in wanted.columns:
+            return wanted
         return wanted.withColumn("problem", F.lit(None).cast("string"))

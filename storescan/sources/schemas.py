@@ -24,6 +24,9 @@ RECORDS = Layout(
     bulky=True,
 )
 
+# Where records are loaded from archives, the last one of a damaged archive tells what came next.
+LOADED_RECORDS = RECORDS.with_column("problem string")
+
 # Tables that discovery writes.
 
 STAGING = Layout(

@@ -96,3 +96,13 @@ def test_loading_a_crawl_again_adds_only_the_archives_that_it_lacks(spark, wareh
     assert values(warehouse.read(RECORDS), "body") == ["1", "2", "3"]
     assert values(warehouse.read(schemas.CRAWL_MANIFEST), "line") == ["a.gz", "b.gz", "c.gz"]
     assert values(warehouse.read(schemas.PROCESSING_LOGS), "message") == ["c.gz"]
+
+
+def test_a_load_tells_damaged_archives_from_empty_ones(spark, warehouse, tmp_path):
+    # Two of these archives are corrupted on purpose.
+    files = {"cut.gz": archive("1", "2") + b"junk", "junk.gz": b"junk", "empty.gz": b""}
+    root = write_files(tmp_path / "crawl", files | crawl_index({"one": "\n".join(files)}))
+    assert load.load_crawl(CrawlFiles(spark, root, 1), warehouse, "one") == load.ArchiveReport(2, 2)
+    stored = rows(warehouse.read(RECORDS), "body", "problem")
+    assert [(body, bool(problem)) for body, problem in stored] == [("1", False), ("2", True)]
+    assert values(warehouse.read(schemas.PROCESSING_LOGS), "message") == ["cut.gz", "junk.gz"]

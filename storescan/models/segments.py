@@ -1,10 +1,10 @@
 """Segments of stores with similar tool stacks."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storescan.models.vocabulary import tool_vectorizer
 from storescan.operators.relational import lookup
 from storescan.operators.stacks import current_state
 from storescan.sources.scratch import materialize
@@ -29,8 +29,7 @@ def store_segments(detections: DataFrame, segments: int = SEGMENTS, seed: int =
 def _clustered(stacks: DataFrame, segments: int, seed: int) -> DataFrame:
     if stacks.isEmpty():
         return stacks.withColumn("segment", F.lit(0).cast("bigint"))
-    tools = sorted(tool for (tool,) in stacks.select(F.explode("stack")).distinct().collect())
-    points = CountVectorizerModel.from_vocabulary(tools, "stack", "features").transform(stacks)
+    points = tool_vectorizer(stacks, "stack", "features").transform(stacks)
     model = KMeans(k=segments, weightCol="stores", maxIter=_ITERATIONS, seed=seed).fit(points)
     segment = F.col("prediction").cast("bigint")
     return model.transform(points).select("stack", "stores", segment.alias("segment"))

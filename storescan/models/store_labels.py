@@ -4,8 +4,8 @@ A quarter of the stores, those whose hashed id starts with 0 to 3, is held out f
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storescan.functions.numbers import nan_as_null
 from storescan.models.evaluation import TRAIN, rows_of, split
+from storescan.models.vocabulary import tool_vectorizer
 from storescan.operators.stacks import APP, PIXEL, is_type
 from storescan.sources.scratch import materialize
 
@@ -63,10 +64,28 @@ def predict_sizes(stores: DataFrame, snapshots: DataFrame) -> DataFrame:
         return _with_prediction(examples, F.lit(None).cast("string"))
     classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
     model = LogisticRegression(
-        labelCol="class", regParam=_SIZE_PENALTY, maxIter=_SIZE_ITERATIONS, tol=1e-4
+        labelCol="class",
+        family="multinomial",
+        regParam=_SIZE_PENALTY,
+        maxIter=_SIZE_ITERATIONS,
+        tol=1e-4,
     ).fit(classes.transform(training))
-    predicted = F.get(F.lit(classes.labels), F.col("prediction").cast("int"))
-    return _with_prediction(model.transform(examples), predicted)
+    return _with_prediction(examples, _likeliest(model, classes.labels))
+
+
+def _likeliest(model: LogisticRegressionModel, labels: list[str]) -> Column:
+    """The label that the model's coefficients favour for a row's `signals`; the first on a tie.
+
+    `model.transform` would send tasks the training summary, which for two classes holds the
+    session, and a session that has ever observed a query cannot be sent.
+    """
+
+    def score(intercept: float, weights: list[float]) -> Column:
+        return sum((F.col("signals")[at] * w for at, w in enumerate(weights)), F.lit(intercept))
+
+    parameters = (model.interceptVector, model.coefficientMatrix)
+    scores = F.array(*map(score, *(each.toArray().tolist() for each in parameters)))
+    return F.get(F.lit(labels), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
 
 def predict_scores(stores: DataFrame, detections: DataFrame) -> DataFrame:
@@ -92,9 +111,8 @@ def predict_scores(stores: DataFrame, detections: DataFrame) -> DataFrame:
     training_rows = training.count()
     if not training_rows:
         return _with_prediction(examples, F.lit(None).cast("double"))
-    tool_count = training.select(F.explode("tools")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="tools", outputCol="stack", vocabSize=tool_count),
+        tool_vectorizer(training, "tools", "stack"),
         VectorAssembler(inputCols=["stack", "apps", "pixels"], outputCol="features"),
         LinearRegression(regParam=_TOOL_PRIOR_STORES / training_rows, standardization=False),
     ]

@@ -4,6 +4,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from storescan.models import evaluation
@@ -109,6 +110,21 @@ def test_one_training_row_teaches_its_label_and_none_teaches_nothing(table, firs
     assert [values(each, "predicted") for each in predictions] == [[each] * 2 for each in expected]
 
 
+def test_two_size_classes_are_told_apart_in_a_session_that_observed_a_query(spark, table):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    known = [("8", "small", 1), ("9", "large", 900), ("a", None, 2), ("b", None, 700)]
+    stores = table(STORES, *({"store_id": s, "estimated_size": size} for s, size, _ in known))
+    fetches = ({"store_id": s, "http_status": 200, "product_count": n} for s, _, n in known)
+    found = rows(predict_sizes(stores, table(SNAPSHOTS, *fetches)), "store_id", "predicted")
+    assert [size for _, size in found] == ["small", "large"] * 2
+
+
+def test_too_many_tools_are_refused_and_never_left_out(table, monkeypatch):
+    monkeypatch.setattr("storescan.models.vocabulary.MOST_TOOLS", 1)
+    with pytest.raises(ValueError, match="more than 1 tools"):
+        store_segments(table(DETECTIONS, {"entity_id": "a"}, {"entity_id": "b"}))
+
+
 def test_segments_unite_equal_stacks_and_give_true_distances(spark, data_dir, sample_dir):
     current = f"""SELECT store_id, list_sort(list(DISTINCT entity_id))
         FROM {on_latest_date("detections")} GROUP BY store_id"""

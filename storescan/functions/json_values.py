@@ -9,12 +9,10 @@ import secrets
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from storescan.functions import json_outline
+from storescan.functions.arrays import bind
 from storescan.functions.text import SPACE
 
-# Deeper values could overflow a task's stack, and count as malformed.
-MAX_NESTING = 2000
-LONG_KEY = 12_000
-
 _BRACED = rf"(?s)^{SPACE}*+(\{{.*\}}){SPACE}*+\z"
 # No input can know the mark, so none can forge its own end.
 _END_MARK = secrets.token_hex(16)
@@ -22,16 +20,8 @@ _END_MARK = secrets.token_hex(16)
 _STRICT_BUT_ROOMY = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(MAX_NESTING + 2),
-    "maxNumLen": str(2**31 - 1),
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
-_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
-_SHORT_TEXT = rf'"{_CHARACTER}{{0,{LONG_KEY}}}+"'
-_TEXT_VALUE = rf'"{_CHARACTER}*+"(?!\s*+:)'
-_UP_TO_LONG_KEY = (
-    rf'\G((?:[^"]++|{_SHORT_TEXT}|{_TEXT_VALUE})*+)"({_CHARACTER}{{{LONG_KEY}}}+)({_CHARACTER}*+)"'
-)
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -46,16 +36,13 @@ def parse_document(text: Column) -> Column:
     therefore parsed as the first element of a list whose second element is an end mark.
 
     That parser also refuses very long strings, numbers and keys, and deep nesting. A text that it
-    refuses is tried once more with roomier limits. The limit on keys cannot be lifted, so there a
-    key is cut to `LONG_KEY` characters, and its whole text becomes the value of a member beside it.
+    refuses but that is valid is parsed as an outline, with its deep values and long keys set
+    aside. `json_text` and `key_text` put them back, so nothing is lost or changed.
     """
     is_bare = text.startswith("{") & text.endswith("}")
     braced = F.when(is_bare, text).otherwise(F.regexp_extract(text, _BRACED, 1))
-    marked = F.concat(F.lit("["), braced, F.lit(f',"{_END_MARK}"]'))
-    short_keyed = F.regexp_replace(marked, _UP_TO_LONG_KEY, '$1"$2...":"$2$3","$2"')
-    wrapped = F.concat(F.lit("["), short_keyed, F.lit("]"))
-    second_try = F.get(F.from_json(wrapped, "array<variant>", _STRICT_BUT_ROOMY), 0)
-    return F.coalesce(F.try_parse_json(marked), second_try)
+    second_try = F.when(_is_valid(braced), bind(json_outline.segments(braced), _parse_outline))
+    return F.coalesce(F.try_parse_json(_listed(braced, F.lit(f'"{_END_MARK}"'))), second_try)
 
 
 def is_complete(document: Column) -> Column:
@@ -68,6 +55,19 @@ def member(document: Column, path: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
+def json_text(document: Column, path: str) -> Column:
+    """The object or list at a dotted path of a parsed document, whole, as JSON text."""
+    text, parts = member(document, path, "string"), _cut_parts(document)
+    whole = bind(parts, lambda parts: json_outline.restored(text, parts))
+    return F.when(parts.isNull(), text).otherwise(whole)
+
+
+def key_text(document: Column, key: Column) -> Column:
+    """The whole text of a key of an object in a parsed document."""
+    number = json_outline.part_number(key)
+    return F.when(number.isNull(), key).otherwise(_decoded(_cut_parts(document)[number]))
+
+
 def as_text(value: Column) -> Column:
     """A JSON string's decoded text; null for values of any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -81,3 +81,40 @@ def is_object(document: Column, path: str) -> Column:
 def is_list(document: Column, path: str) -> Column:
     """Whether the value at the path is a list."""
     return member(document, path, "array<struct<_:variant>>").isNotNull()
+
+
+def _listed(*texts: Column) -> Column:
+    return F.concat(F.lit("["), F.concat_ws(",", *texts), F.lit("]"))
+
+
+def _is_valid(braced: Column) -> Column:
+    """Asked for the end mark alone, the parser checks all else in a loop and builds nothing."""
+    marked = _listed(json_outline.without_long_keys(braced), F.lit(f'{{"{_END_MARK}":true}}'))
+    parsed = F.from_json(marked, f"array<struct<`{_END_MARK}`: boolean>>", _STRICT_BUT_ROOMY)
+    return F.get(parsed, 1)[_END_MARK]
+
+
+def _parse_outline(pieces: Column) -> Column:
+    """The list of the outline, the end mark and the cut parts."""
+    parts = F.to_json(F.transform(json_outline.cut_parts(pieces), _without_needless_escapes))
+    marked = _listed(json_outline.outline(pieces), F.lit(f'"{_END_MARK}"'), parts)
+    return F.get(F.from_json(_listed(marked), "array<variant>", _STRICT_BUT_ROOMY), 0)
+
+
+def _cut_parts(document: Column) -> Column:
+    return F.try_variant_get(document, "$[2]", "array<string>")
+
+
+def _decoded(string: Column) -> Column:
+    return F.get(F.from_json(_listed(string), "array<string>", _STRICT_BUT_ROOMY), 0)
+
+
+def _without_needless_escapes(text: Column) -> Column:
+    """Strings as the parser would have written them, so that searches find what they spell."""
+
+    def rewritten(token: Column) -> Column:
+        plain = F.btrim(F.to_json(F.array(_decoded(token))), F.lit("[]"))
+        return F.when(token.contains("\\"), plain).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(f'{json_outline.STRING}|[^"]++'), F.lit(0))
+    return F.concat_ws("", F.transform(tokens, rewritten))

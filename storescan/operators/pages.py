@@ -10,6 +10,8 @@ from storescan.functions.json_values import (
     is_complete,
     is_list,
     is_object,
+    json_text,
+    key_text,
     member,
     parse_document,
 )
@@ -49,8 +51,8 @@ def page_fields() -> dict[str, Column]:
         "script_urls": _tag_values(page, "Scripts", "url", "src"),
         "meta_contents": _tag_values(page, "Metas", "content"),
         "link_urls": _tag_values(page, "Links", "url", "href"),
-        "headers_json": F.when(has_headers, member(page, _HEADERS, "string")),
-        "head_json": F.when(is_object(page, _HEAD), member(page, _HEAD, "string")),
+        "headers_json": F.when(has_headers, json_text(page, _HEADERS)),
+        "head_json": F.when(is_object(page, _HEAD), json_text(page, _HEAD)),
     }
 
 
@@ -60,12 +62,15 @@ def header_lines() -> Column:
     def line(name: Column, value: Column) -> Column:
         return F.concat(name, F.lit(": "), as_text(value))
 
+    def member_line(header: Column) -> Column:
+        return line(key_text(page, header["key"]), header["value"])
+
     def pair_line(pair: Column) -> Column:
         name, value = (F.try_variant_get(pair, f"$[{at}]", "variant") for at in range(2))
         return line(as_text(name), value)
 
     page = F.col("page")
-    named = F.map_values(F.transform_values(member(page, _HEADERS, "map<string, variant>"), line))
+    named = F.transform(F.map_entries(member(page, _HEADERS, "map<string, variant>")), member_line)
     paired = F.transform(member(page, _HEADERS, "array<variant>"), pair_line)
     return F.array_compact(F.coalesce(named, paired, F.array()))
 

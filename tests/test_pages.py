@@ -1,7 +1,7 @@
 import json
 
 from storescan.operators.detection import page_hits
-from storescan.operators.pages import page_records
+from storescan.operators.pages import header_lines, page_records, with_page
 from storescan.queries import crawl
 from storescan.queries.shared_sql import PAGES
 from storescan.sources.schemas import RECORDS
@@ -45,6 +45,29 @@ def test_valid_pages_beyond_the_usual_parsers_limits_are_detected(table):
     assert rows(hits, "record_no", "method") == list(enumerate(["header"] * 4 + ["inline_js"]))
 
 
+def test_a_page_of_any_depth_is_found_and_its_head_comes_back_whole(table):
+    deep = '{"a\\"]":[' * 50_000 + '"\\u0056endrel.shop ]}",1.5' + "]}" * 50_000
+    siblings = "[" * 490 + ",".join(["[" * 12 + "]" * 12, "{}", '"["'] * 2000) + "]" * 490
+    head = f'{{"Deep":{deep},"Links":[{{"url":"/a"}},{deep}],"Wide":{siblings}}}'
+    body = page(URL, html={"Head": "?"}).replace('"?"', head)
+    # These are corrupted on purpose, at their deepest level or at their end.
+    broken = [body.replace("1.5", fault) for fault in ("1.5,", "01", "[}", "'a'", '"\x01"')]
+    records = table(RECORDS, *records_of("f", body, *broken, body + "}", body + ",{}"))
+    found = rows(page_records(records), "record_no", "page_uri", "link_urls", "head_json")
+    assert found == [(0, URL, ("/a",), head.replace("\\u0056", "V"))]
+    assert rows(page_hits(records), "record_no", "method") == [(0, "inline_js")]
+
+
+def test_long_keys_come_back_unchanged(table):
+    key = 'k"é\\/' * 12_000
+    headers, head = {key: "value", "Server": "a"}, {key: {key + "2": [key]}, "Title": "t"}
+    records = table(RECORDS, *records_of("f", page(URL, headers, {"Head": head})))
+    (texts,) = rows(page_records(records), "headers_json", "head_json")
+    assert list(map(json.loads, texts)) == [headers, head]
+    (lines,) = with_page(records).select(header_lines()).first()
+    assert sorted(lines) == ["Server: a", f"{key}: value"]
+
+
 def test_other_record_types_are_not_pages(table):
     others = [{"rec_type": kind, "body": page(URL)} for kind in ("Metadata", "warcinfo", None)]
     assert page_records(table(RECORDS, *others)).isEmpty()

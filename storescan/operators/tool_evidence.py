@@ -1,13 +1,20 @@
-"""Tools on crawled pages, by patterns for response headers, inline scripts and script addresses."""
+"""Tools on crawled pages, by patterns for response headers, cookies and scripts.
+
+The catalog is a table, not part of the plan. Texts meet it in a join on anchors, and only the
+patterns that they meet there are tried on them, so the work hardly grows with the catalog.
+"""
 
-import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storescan.functions.domains import url_domain
+from storescan.functions.text import non_empty
+from storescan.operators.anchors import literals_of, pieces, with_anchor
 from storescan.operators.pages import (
     header_lines,
     inline_scripts,
@@ -15,84 +22,131 @@ from storescan.operators.pages import (
     page_fields,
     with_page,
 )
-from storescan.operators.relational import with_computed
+from storescan.operators.relational import narrow_to, with_computed
 from storescan.signatures import DEFAULT_PLATFORM, Platform
+from storescan.sources.scratch import materialize
+
+# A pattern takes the longest anchor that it can. The empty one meets every text.
+ANCHOR_LENGTHS = (6, 3, 0)
 
-# Regular expressions cannot be joined on, so the catalog becomes part of the plan.
-MOST_TOOLS = 5000
+# The list of patterns behind each detection method. Crawls keep no DOM, so its patterns have none.
+_PATTERN_LISTS = {
+    "header": "header_patterns",
+    "inline_script": "inline_patterns",
+    "script_src": "script_patterns",
+    "cookie": "cookie_patterns",
+    "window_object": "window_patterns",
+}
+_MEETING = ["detection_method", "anchor"]
+_FINDING = ["domain", "entity_id", "detection_method"]
 
 
 class Tool(NamedTuple):
-    """How a tool shows. Script patterns are plain text, the others regular expressions."""
+    """How a tool shows. Script patterns are plain text, the others regular expressions.
+
+    Cookie patterns search the names of the cookies that a response sets, and window patterns its
+    inline scripts.
+    """
 
     entity_id: str
     header_patterns: Sequence[str] | None = ()
     inline_patterns: Sequence[str] | None = ()
     script_patterns: Sequence[str] | None = ()
     identifier_pattern: str | None = None
+    cookie_patterns: Sequence[str] | None = ()
+    window_patterns: Sequence[str] | None = ()
+
 
-    @property
-    def expressions(self) -> dict[str, list[str]]:
-        """The regular expressions of each detection method."""
-        header, inline, script = (list(filter(None, patterns or ())) for patterns in self[1:4])
-        return {"header": header, "inline_script": inline, "script_src": [*map(re.escape, script)]}
+def listed_tools(spark: SparkSession, tools: Sequence[Tool]) -> DataFrame:
+    """The catalog of tools that are given in code."""
+    lists = dict.fromkeys(_PATTERN_LISTS.values(), pa.list_(pa.string()))
+    schema = pa.schema(dict.fromkeys(Tool._fields, pa.string()) | lists)
+    return spark.createDataFrame(pa.Table.from_pylist([tool._asdict() for tool in tools], schema))
 
 
-def defined_tools(*definitions: DataFrame) -> list[Tool]:
-    """The active tools of pixel and app definitions."""
-    tools = []
-    for table in definitions:
+def defined_tools(*definitions: DataFrame) -> DataFrame:
+    """The catalog of the active tools of pixel and app definitions, with the columns of `Tool`."""
+
+    def tools(table: DataFrame) -> DataFrame:
         named = table.withColumnsRenamed({"pixel_id": "entity_id", "app_id": "entity_id"})
-        active = named.where("is_active").select([n for n in Tool._fields if n in named.columns])
-        tools += [Tool(**row.asDict()) for row in active.distinct().take(MOST_TOOLS + 1)]
-    if len(tools) > MOST_TOOLS:
-        raise ValueError(f"The catalog has more than {MOST_TOOLS} tools; apply it in parts")
-    return tools
+        if "identifier_pattern" not in named.columns:
+            named = named.withColumn("identifier_pattern", F.lit(None).cast("string"))
+        return named.where("is_active").select(*Tool._fields)
+
+    return reduce(DataFrame.union, map(tools, definitions))
 
 
 def tool_evidence(
-    records: DataFrame, tools: Sequence[Tool], platform: Platform = DEFAULT_PLATFORM
+    records: DataFrame, catalog: DataFrame, platform: Platform = DEFAULT_PLATFORM
 ) -> DataFrame:
     """Per `domain`, `entity_id` and `detection_method`: the pages that match and `identifiers`.
 
     Patterns ignore ASCII case. An identifier, such as a pixel's account, is what the first group
-    of the tool's identifier pattern captures in a matching text. Only matches are shuffled.
+    of the tool's identifier pattern captures in a matching text. A pattern without three plain
+    characters in a row has to be tried on every text of its kind.
     """
-    fields = page_fields()
-    texts = {
-        "header": header_lines(),
-        "inline_script": inline_scripts(),
-        "script_src": fields["script_urls"],
-    }
-    matches = F.concat(*(_matches(listed, method, tools) for method, listed in texts.items()))
-    domain = url_domain(fields["page_uri"], platform)
-    pages = with_computed(with_page(records.where(is_metadata())), "domain", domain)
+    patterns = _anchored_patterns(catalog)
+    texts = _texts(records, platform).withColumn("anchor", F.explode(_anchors_sought(patterns)))
+    first_group = F.concat(F.lit("(?id)(?:"), "identifier_pattern", F.lit(")()"))
+    captured = F.call_function("regexp_extract", F.col("text"), first_group, F.lit(1))
     return (
-        pages.where(F.isnotnull("domain"))
-        .select("domain", F.inline(F.array_distinct(matches)))
-        .groupBy("domain", "entity_id", "detection_method")
+        narrow_to(texts, patterns, *_MEETING)
+        .join(patterns, _MEETING)
+        .where(F.lower("text").contains(F.col("literal")) & F.rlike("text", "expression"))
+        .groupBy(_FINDING)
         .agg(
-            F.count_if(F.isnull("identifier")).alias("page_count"),
-            F.sort_array(F.collect_set("identifier")).alias("identifiers"),
+            F.count_distinct("file_path", "record_no").alias("page_count"),
+            F.sort_array(F.collect_set(non_empty(captured))).alias("identifiers"),
         )
     )
 
 
-def _matches(texts: Column, method: str, tools: Sequence[Tool]) -> Column:
-    """For each match, an entry with its identifier, and one without that stands for the page."""
+def _anchored_patterns(catalog: DataFrame) -> DataFrame:
+    """A row for each `expression` and `literal` of which its matches hold one, with an `anchor`."""
+    lists = F.map_from_arrays(F.lit(list(_PATTERN_LISTS)), F.array(*_PATTERN_LISTS.values()))
+    escaped = F.regexp_replace("pattern", r"\p{Punct}", r"\\$0")
+    expression = F.when(F.col("detection_method") == "script_src", escaped)
+    patterns = materialize(
+        catalog.select("*", F.explode(lists).alias("detection_method", "patterns"))
+        .withColumn("pattern", F.explode(F.filter("patterns", lambda pattern: pattern != "")))
+        .withColumn("expression", F.concat(F.lit("(?id)"), F.coalesce(expression, "pattern")))
+        .withColumn("literal", F.explode(literals_of("expression")))
+        .select("entity_id", "detection_method", "expression", "identifier_pattern", "literal")
+    )
+    length = F.coalesce(*(F.when(F.length("literal") >= n, n) for n in ANCHOR_LENGTHS))
+    return materialize(with_anchor(patterns, "literal", length))
+
+
+def _texts(records: DataFrame, platform: Platform) -> DataFrame:
+    """Each distinct `text` of every page of a store domain, by `detection_method`."""
+    fields, headers, scripts = page_fields(), F.col("headers"), F.col("scripts")
+    cookie = r"^(?i:set-cookie): *+([^=;]+)"
+    names = F.transform(headers, lambda line: F.regexp_extract(line, cookie, 1))
+    texts = {
+        "header": headers,
+        "inline_script": scripts,
+        "script_src": fields["script_urls"],
+        "cookie": F.array_remove(names, ""),
+        "window_object": scripts,
+    }
+    by_method = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
+    pages = with_page(records.where(is_metadata()))
+    return (
+        with_computed(pages, "domain", url_domain(fields["page_uri"], platform))
+        .where(F.isnotnull("domain"))
+        .withColumns({"headers": header_lines(), "scripts": inline_scripts()})
+        .select("*", F.explode(by_method).alias("detection_method", "texts"))
+        .withColumn("text", F.explode(F.array_distinct("texts")))
+        .select("file_path", "record_no", "domain", "detection_method", "text")
+    )
+
 
-    def entry(entity_id: str, identifier: Column) -> Column:
-        named = F.lit(entity_id).alias("entity_id"), F.lit(method).alias("detection_method")
-        return F.struct(*named, identifier.cast("string").alias("identifier"))
+def _anchors_sought(patterns: DataFrame) -> Column:
+    """The pieces of a `text`, in those lengths that the anchors of its method have."""
+    used = patterns.select("detection_method", F.length("anchor")).distinct().collect()
 
-    def entries(text: Column) -> Column:
-        found = [F.array_repeat(entry("", F.lit(None)), 0)]
-        for tool in tools:
-            if tests := [text.rlike(f"(?id){pattern}") for pattern in tool.expressions[method]]:
-                captured = F.regexp_extract(text, f"(?id)(?:{tool.identifier_pattern or ''})()", 1)
-                both = F.lit(None), F.when(captured != "", captured)
-                pair = F.array(*(entry(tool.entity_id, identifier) for identifier in both))
-                found.append(F.when(F.array_contains(F.array(tests), True), pair))
-        return F.flatten(F.array_compact(F.array(found)))
+    def of_length(length: int) -> Column:
+        is_used = F.col("detection_method").isin([method for method, n in used if n == length])
+        return F.when(is_used, pieces(F.lower("text"), F.lit(length))).otherwise(F.array())
 
-    return F.flatten(F.transform(texts, entries))
+    return F.concat(*map(of_length, ANCHOR_LENGTHS))

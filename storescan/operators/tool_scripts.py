@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storescan.operators.anchors import pieces, with_anchor
 from storescan.operators.relational import lookup, narrow_to
 from storescan.sources.scratch import materialize
 
@@ -28,22 +29,11 @@ def defined_patterns(pixel_definitions: DataFrame, app_definitions: DataFrame) -
     return listed.where(F.col("pattern") != "").distinct()
 
 
-def _pieces(text: str, length: Column) -> Column:
-    """The distinct substrings of the given length, found in one pass over the text."""
-    overlapping = F.format_string("(?s)(?=(.{%d})).", length)
-    return F.array_distinct(F.regexp_extract_all(text, overlapping, 1))
-
-
 def _anchored(catalog: DataFrame) -> DataFrame:
-    """The lower-cased patterns, each with an `anchor`: the piece that fewest others share."""
-    patterns = materialize(catalog.select("entity_id", F.lower("pattern").alias("pattern")))
+    """The lower-cased patterns, each with its `anchor`."""
+    patterns = catalog.select("entity_id", F.lower("pattern").alias("pattern")).distinct()
     length = F.least(F.length("pattern"), F.lit(ANCHOR_LENGTH))
-    pieces = patterns.withColumn("anchor", F.explode(_pieces("pattern", length)))
-    return (
-        lookup(pieces, pieces.groupBy("anchor").count(), ["anchor"])
-        .groupBy("entity_id", "pattern")
-        .agg(F.min_by("anchor", F.struct("count", "anchor")).alias("anchor"))
-    )
+    return with_anchor(materialize(patterns), "pattern", length)
 
 
 def tools_on_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,14 +51,14 @@ def tools_on_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("list_id", F.unhex(F.sha2(F.to_json("script_urls"), 256)))
     )
     loads = script_lists.withColumn("url", F.explode("script_urls")).drop("script_urls")
-    pieces = (
+    cut = (
         loads.select("url")
         .distinct()
         .withColumn("text", F.lower("url"))
-        .withColumn("anchor", F.explode(F.concat(*[_pieces("text", F.lit(n)) for n in lengths])))
+        .withColumn("anchor", F.explode(F.concat(*[pieces("text", F.lit(n)) for n in lengths])))
     )
     shown = (
-        narrow_to(pieces, anchored, "anchor")
+        narrow_to(cut, anchored, "anchor")
         .join(anchored, "anchor")
         .where(F.col("text").contains(F.col("pattern")))
         .select("url", "entity_id")

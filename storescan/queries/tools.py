@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storescan.operators import changes, stacks, tool_scripts, tool_trends
 from storescan.operators.pages import site_pages
-from storescan.operators.tool_evidence import Tool, defined_tools, tool_evidence
+from storescan.operators.tool_evidence import Tool, defined_tools, listed_tools, tool_evidence
 from storescan.plans.derive import log_tool_changes
 from storescan.plans.views import register_view
 from storescan.queries.inputs import TODAY, read
@@ -117,6 +117,7 @@ def crawl_tool_evidence(
     The catalog is the folder's pixel and app definitions or, if it has none, `STARTER_TOOLS`.
     """
     warehouse = Warehouse(spark, data_dir)
-    definitions = filter(warehouse.has, (PIXEL_DEFINITIONS, APP_DEFINITIONS))
-    catalog = defined_tools(*map(warehouse.read, definitions)) or STARTER_TOOLS
+    layouts = filter(warehouse.has, (PIXEL_DEFINITIONS, APP_DEFINITIONS))
+    definitions = [table for table in map(warehouse.read, layouts) if not table.isEmpty()]
+    catalog = defined_tools(*definitions) if definitions else listed_tools(spark, STARTER_TOOLS)
     return tool_evidence(warehouse.read(RECORDS), catalog, platform)

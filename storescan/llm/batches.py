@@ -35,3 +35,15 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     mixed = hashes * _MIXER
     mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def matrices(*columns: pa.Array | pa.ChunkedArray, width: int = 0) -> list[np.ndarray]:
+    """Columns of lists as matrices, padded with zeros to one width, which is at least `width`."""
+    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
+    places = np.arange(max(length.max(initial=width) for length in lengths))
+    padded = []
+    for column, length in zip(columns, lengths, strict=True):
+        values = pc.list_flatten(column).to_numpy()
+        padded.append(np.zeros((len(column), len(places)), values.dtype))
+        padded[-1][places < length[:, None]] = values
+    return padded

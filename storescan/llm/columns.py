@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storescan.functions.arrays import bind
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -23,9 +25,38 @@ def digest_of(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even if array functions loop over it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each element, as `aggregate` would reach it from `start`.
+
+    `aggregate` copies its state at every step, so gathering all states in one would take quadratic
+    time. They are gathered in short runs instead, from the state with which each run begins.
+    """
+
+    def states(elements: Column, first: Column, advance: Callable) -> Column:
+        def extended(known: Column, element: Column) -> Column:
+            return F.concat(known, F.array(advance(F.element_at(known, -1), element)))
+
+        return F.aggregate(elements, F.array(first), extended)
+
+    def of_runs(runs: Column) -> Column:
+        def own(run: Column, first: Column) -> Column:
+            return F.slice(states(run, first, step), 2, F.size(run))
+
+        earlier = F.slice(runs, 1, F.size(runs) - 1)
+        firsts = states(earlier, start, lambda state, run: F.aggregate(run, state, step))
+        return F.flatten(F.zip_with(runs, firsts, own))
+
+    def in_runs(elements: Column) -> Column:
+        last, length = F.size(elements) - 1, F.cbrt(F.size(elements)).cast("int") + 8
+
+        def run(first: Column) -> Column:
+            places = F.sequence(first, F.least(first + length - 1, last))
+            return F.transform(places, lambda at: elements[at])
+
+        runs = F.transform(F.sequence(F.lit(0), last, length), run)
+        return F.when(last < length, F.array(elements)).otherwise(runs)
+
+    return bind(bind(values, in_runs), of_runs)
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -38,3 +69,9 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column | str]) -> DataFrame:
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     added = (F.col(v).alias(k) if isinstance(v, str) else v.alias(k) for k, v in results.items())
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+
+
+def is_finite(vector: Column) -> Column:
+    """Whether a vector is not null and holds only finite numbers."""
+    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+    return F.coalesce(finite, F.lit(False))

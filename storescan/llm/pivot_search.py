@@ -27,11 +27,12 @@ _HIT_COLUMNS = ("query_row", "query_id", "vec_id", "score")
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """Each component x as the integer floor(scale * x), or null if there is no such long."""
+    """Each component x as floor(scale * x) in a double, which holds any size; null if not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        fractional = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double"))
+        return fractional.when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(vector, component)
 

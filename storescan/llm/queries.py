@@ -1,6 +1,6 @@
 """Ready-made reports: each operator with its production settings, on a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storescan.llm import byte_bpe
@@ -9,10 +9,13 @@ from storescan.llm.language import identify_language, learn_languages
 from storescan.llm.mixing import plan_mix, weights_in_turn
 from storescan.llm.near_duplicates import find_near_duplicates
 from storescan.llm.pivot_search import quantized, top_inner_products
+from storescan.llm.prefix_trie import number_turns, prefix_trie, with_last_turns
 from storescan.llm.pseudonyms import pseudonymize
 from storescan.llm.quality import judge_quality
 from storescan.llm.repeats import remove_repeats
+from storescan.llm.secret_scan import BASE_RULES, find_secrets
 from storescan.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
+from storescan.llm.whitening import fit_whitening, whiten
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -117,3 +120,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by pairs of words, and whether it is the one kept."""
     found = find_near_duplicates(read_table(spark, data_dir), shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with its last turn and what sharing it saves."""
+    conversations = read_table(spark, data_dir, "conversations")
+    nodes = prefix_trie(number_turns(conversations)).nodes
+    return with_last_turns(nodes, conversations).drop("turn_id", "node")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as 'kind:start:end', with counts and a digest of the basic kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.concat_ws(",", each)
+
+    basic = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's coordinates on the eight leading components, scaled to variance 1."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, vectors_per_pass=8)).select("vec_id", "whitened")

@@ -54,8 +54,8 @@ def test_ties_repeats_and_odd_vectors_across_blocks(spark):
 
 
 def test_components_are_floored_and_those_not_finite_are_null(spark):
-    table = frame(spark, "v array<float>", [([-0.001, 0.5, math.nan, -math.inf, 1e30, None],)])
-    assert table.select(quantized(F.col("v"))).first()[0] == [-1, 128, None, None, None, None]
+    table = frame(spark, "v array<float>", [([-0.001, 0.5, math.nan, -math.inf, 2.0**99, None],)])
+    assert table.select(quantized(F.col("v"))).first()[0] == [-1, 128, None, None, 2**107, None]
 
 
 def test_fewer_candidates_than_asked_for(spark):

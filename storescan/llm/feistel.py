@@ -1,9 +1,9 @@
 """A keyed permutation of values of any format, as a column expression.
 
-A value is a list of cells, each below its own radix. In every round, the cells at even or at odd
-places are shifted by a keyed hash of the others: an alternating Feistel network with cell-wise
-addition (Bellare, Rogaway and Spies, "The FFX Mode of Operation for Format-Preserving
-Encryption"). Any round can be undone, so different values never get the same result.
+A value is a list of cells, each below its own radix. In every round, one half of the cells is
+shifted by a keyed hash of the other: a Feistel network with cell-wise addition (Bellare, Rogaway
+and Spies, "The FFX Mode of Operation for Format-Preserving Encryption"). Any round can be undone,
+so different values never get the same result. The time is linear in a value's length.
 """
 
 import hashlib
@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storescan.llm.columns import bind
+from storescan.functions.arrays import bind
 
 ROUNDS = 10
 _HEX_PER_SHIFT = 8
-_CELLS_PER_HASH = 2 * 128 // _HEX_PER_SHIFT
+_SHIFTS_PER_HASH = 128 // _HEX_PER_SHIFT
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -33,43 +33,55 @@ class Feistel:
     def permute(self, cells: Column, radices: Column) -> Column:
         """Map an array of integers, each below its radix, to another such array."""
 
-        def one_round(state: Column, number: Column, radices: Column) -> Column:
-            def moves(at: Column) -> Column:
-                return (at + number) % 2 == 0
+        def all_rounds(sizes: Column) -> Column:
+            def one_round(halves: Column, number: Column) -> Column:
+                moving, resting = halves[0], halves[1]
+                material = (F.lit(self._key), number, sizes.cast("string"), resting.cast("string"))
+                seed = F.sha2(F.concat_ws("|", *material), 256)
+                shifts = bind(seed, lambda seed: _expanded(seed, F.size(moving)))
+                sums = F.zip_with(moving, shifts, lambda cell, shift: cell + shift)
+                moved = F.zip_with(sums, sizes[number % 2], lambda total, radix: total % radix)
+                return F.array(resting, moved)
 
-            def shifted(stream: Column) -> Column:
-                def cell(value: Column, at: Column) -> Column:
-                    start = F.shiftright(at, 1) * _HEX_PER_SHIFT + 1
-                    shift = F.conv(F.substring(stream, start, _HEX_PER_SHIFT), 16, 10)
-                    moved = ((value + shift.cast("bigint")) % radices[at]).cast("int")
-                    return F.when(moves(at), moved).otherwise(value)
+            numbers = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+            return F.flatten(F.aggregate(numbers, _halves(cells.cast("array<bigint>")), one_round))
 
-                return F.transform(state, cell)
-
-            resting = F.filter(state, lambda _, at: ~moves(at)).cast("string")
-            seed = (F.lit(self._key), number, radices.cast("string"), resting)
-            blocks = F.sequence(F.lit(0), F.floor(F.size(state) / _CELLS_PER_HASH))
-            hashes = F.transform(blocks, lambda block: F.sha2(F.concat_ws("|", *seed, block), 512))
-            return bind(F.concat_ws("", hashes), shifted)
-
-        def all_rounds(radices: Column) -> Column:
-            numbers, start = F.sequence(F.lit(0), F.lit(ROUNDS - 1)), cells.cast("array<int>")
-            return F.aggregate(numbers, start, lambda state, n: one_round(state, n, radices))
-
-        return bind(radices, all_rounds)
+        return bind(_halves(radices), all_rounds).cast("array<int>")
 
     def respell(self, value: Column, alphabets: Sequence[str]) -> Column:
         """Permute a text so that each character stays in its alphabet; others stay as they are."""
         movable = f"[{''.join(alphabets)}]"
 
         def alphabet_of(character: Column) -> Column:
-            return F.filter(F.lit(list(alphabets)), lambda letters: letters.contains(character))[0]
+            return F.coalesce(*(F.when(F.lit(each).contains(character), each) for each in alphabets))
 
         def respelled(characters: Column) -> Column:
-            own = F.transform(characters, alphabet_of)
-            cells = F.zip_with(characters, own, lambda c, letters: F.position(c, letters) - 1)
-            moved = self.permute(cells, F.transform(own, lambda letters: F.length(letters)))
-            return F.zip_with(own, moved, lambda letters, at: F.substring(letters, at + 1, 1))
+            def within(own: Column) -> Column:
+                cells = F.zip_with(characters, own, lambda c, letters: F.position(c, letters) - 1)
+                moved = self.permute(cells, F.transform(own, lambda letters: F.length(letters)))
+                return F.zip_with(own, moved, lambda letters, at: F.substring(letters, at + 1, 1))
+
+            return bind(F.transform(characters, alphabet_of), within)
 
         characters = F.regexp_extract_all(value, F.lit(movable), F.lit(0))
         return interleave(F.split(value, movable), bind(characters, respelled))
+
+
+def _halves(values: Column) -> Column:
+    def split(whole: Column) -> Column:
+        middle = F.shiftright(F.size(whole), 1)
+        return F.array(F.slice(whole, 1, middle), F.slice(whole, middle + 1, F.size(whole)))
+
+    return bind(values, split)
+
+
+def _expanded(seed: Column, count: Column) -> Column:
+    """So many 32-bit numbers, from the hashes of a seed and a counter."""
+
+    def numbers(block: Column) -> Column:
+        digits = F.sha2(F.concat_ws("|", seed, block), 512)
+        return F.regexp_extract_all(digits, F.lit(f".{{{_HEX_PER_SHIFT}}}"), F.lit(0))
+
+    blocks = F.sequence(F.lit(0), F.floor((count - 1) / _SHIFTS_PER_HASH))
+    written = F.slice(F.flatten(F.transform(blocks, numbers)), 1, count)
+    return F.transform(written, lambda digits: F.conv(digits, 16, 10).cast("bigint"))

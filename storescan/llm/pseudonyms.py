@@ -1,222 +1,121 @@
-"""Replace personal data by pseudonyms of the same format, equal wherever the values are equal."""
+"""Replace personal data by pseudonyms of the same format, equal wherever the values are equal.
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from string import ascii_lowercase, ascii_uppercase, digits
-from typing import NamedTuple
+Numbers run into each other: a year before a card makes four groups that only look like one. So
+every format is tried at every start without using up any text. The candidates are validated, and
+only then are those chosen that cover most of the text without overlapping.
+"""
+
+import secrets
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storescan.llm.columns import bind, packed, unpacked
-from storescan.llm.feistel import Feistel, interleave
+from storescan.functions.arrays import bind
+from storescan.llm.columns import packed, running, unpacked
+from storescan.llm.feistel import Feistel
+from storescan.llm.spans import heaviest_disjoint, with_replacements
+from storescan.llm.value_formats import FORMATS, NOT_AFTER_WORD, Format
 from storescan.operators.relational import with_computed
 
-# Dates from 1900 to 2099 are permuted among themselves: 73,049 days, or 17 times 4,297.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADICES = (17, 4297)
-
-_ALPHANUMERIC = (digits, ascii_lowercase, ascii_uppercase)
-_NOT_AFTER_WORD, _NOT_BEFORE_WORD = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
-_EMAIL = r"[\w\p{IsLatin}.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
-_CARD = r"(?<!\d\.)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})"
-_NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 # Every format holds one of these, so most texts need no closer look.
 _HINT = "[0-9@=:]|A[KS]IA"
+# No text can know the mark, and no value holds a line break.
+_MARK = f"<{secrets.token_hex(12)}>"
 
-# Layouts of dates in the order in which they are tried, with the places of year, month and day.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": (0, 1, 2),
-    "yyyy/MM/dd": (0, 1, 2),
-    "dd.MM.yyyy": (2, 1, 0),
-    "MM/dd/yyyy": (2, 0, 1),
-    "dd/MM/yyyy": (2, 1, 0),
-}
-
-
-class Format(NamedTuple):
-    """What a kind of value looks like, and its pseudonym, which is null if it is not valid."""
-
-    pattern: str
-    pseudonym: Callable[[Column, Feistel], Column]
-
-
-def _keeping(prefix: str, value: Column, change: Callable[[Column], Column]) -> Column:
-    """Keep the start of a value that matches `prefix`, and change the rest."""
-    head, rest = (F.regexp_extract(value, f"^({prefix})(.*)", group) for group in (1, 2))
-    return F.concat(head, bind(rest, change))
-
-
-def _email(value: Column, cipher: Feistel) -> Column:
-    """Everything but the top-level domain changes. Case is kept, and does not affect the rest."""
-    name, ending = (F.regexp_extract(value, r"(.*)(\..*)", group) for group in (1, 2))
-    small = F.translate(name, ascii_uppercase, ascii_lowercase)
-    respelled = bind(small, lambda text: cipher.respell(text, (digits, ascii_lowercase)))
-    cased = F.zip_with(
-        F.split(name, ""),
-        F.split(respelled, ""),
-        lambda old, new: F.when(old.between("A", "Z"), F.upper(new)).otherwise(new),
-    )
-    return F.concat(F.concat_ws("", cased), ending)
-
-
-def _secret(value: Column, cipher: Feistel) -> Column:
-    def respelled(secret: Column) -> Column:
-        as_hex = cipher.respell(secret, ("0123456789abcdef",))
-        as_text = F.when(secret.rlike("[0-9]"), cipher.respell(secret, _ALPHANUMERIC))
-        return F.when(secret.rlike("^[0-9a-f]+$"), as_hex).otherwise(as_text)
-
-    return _keeping(_SECRET_NAME, value, respelled)
-
-
-def _access_key(value: Column, cipher: Feistel) -> Column:
-    return _keeping(".{4}", value, lambda rest: cipher.respell(rest, _ALPHANUMERIC))
-
-
-def _iban(value: Column, cipher: Feistel) -> Column:
-    """The country stays, and the check digits are right again."""
-    country, check = F.substring(value, 1, 2), F.substring(value, 3, 2)
-    account = F.substr(value, F.lit(5))
-
-    def check_digits(account: Column) -> Column:
-        def append(rest: Column, character: Column) -> Column:
-            return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-        moved = F.concat(F.replace(account, F.lit(" ")), country, F.lit("00"))
-        remainder = F.aggregate(F.split(moved, ""), F.lit(0), append)
-        return F.lpad((98 - remainder).cast("string"), 2, "0")
-
-    respelled = cipher.respell(account, _ALPHANUMERIC)
-    renewed = bind(respelled, lambda new: F.concat(country, check_digits(new), new))
-    return F.when(check_digits(account) == check, renewed)
-
-
-def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which tells the network, stays, and the Luhn digit is right again."""
-
-    def with_luhn_digit(payload: Column) -> Column:
-        def term(digit: Column, at: Column) -> Column:
-            return F.when(at % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-        from_right = F.reverse(F.regexp_extract_all(payload, F.lit(r"\d"), F.lit(0)))
-        terms = F.transform(from_right.cast("array<int>"), term)
-        total = F.aggregate(terms, F.lit(0), lambda a, b: a + b)
-        return F.concat(payload, F.pmod(-total, 10).cast("string"))
-
-    payload = F.left(value, F.length(value) - 1)
-    renewed = _keeping(".", payload, lambda rest: cipher.respell(rest, (digits,)))
-    return F.when(with_luhn_digit(payload) == value, bind(renewed, with_luhn_digit))
-
-
-def _social_security(value: Column, cipher: Feistel) -> Column:
-    """Areas run from 1 to 899 without 666, groups from 1 to 99, serials from 1 to 9999."""
-    area, group, serial = (F.split(value, "-")[at].cast("int") for at in range(3))
-    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    cells = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-
-    def written(new: Column) -> Column:
-        new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
+def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
+    """Replace the values of these `kinds` in `text`; add `n_replaced` and the `kinds` replaced.
 
-    return F.when(valid, bind(cipher.permute(cells, F.lit([898, 99, 9999])), written))
+    Check digits, ranges and the calendar decide what is a value; look-alikes stay. A pseudonym is
+    valid in its turn and has the same length and separators, so offsets into the text still hold.
+    It depends on the value and the secret alone: equal values stay linked across documents and
+    runs, and different ones stay apart. The exception is a phone number from a country whose
+    numbers vary in length, which takes in digits that follow it unless they start another value.
+    Keys derived from the secret are part of the query plan, so guard plans and event logs too.
 
+    Null and empty texts stay as they are, and an empty table gives an empty one. Each row, repeated
+    or not, is done alone and whole, without a shuffle, however long its text or its values. Other
+    columns stay, and those named like the results are replaced.
+    """
+    text, findings = F.col("text"), F.col("findings")
+    searched = packed(docs, text=text.cast("string"))
+    for step in _steps(secret, tuple(sorted(kinds, key=list(FORMATS).index))):
+        searched = with_computed(searched, "findings", step)
+    rewritten = with_replacements(F.make_valid_utf8(text), findings)
+    results = {
+        "text": F.when(F.size(findings) > 0, rewritten).otherwise(text),
+        "n_replaced": F.size(findings).cast("bigint"),
+        "kinds": F.sort_array(F.array_distinct(findings["kind"])),
+    }
+    return unpacked(searched.withColumns(results), {name: name for name in results})
 
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day of the calendar becomes another, the same in every layout."""
-    low, high = DAY_RADICES
-    parts = F.split(value, "[-./]").cast("array<int>")
 
-    def reading(layout: str, places: Sequence[int]) -> Column:
-        shape = "".join(r"\d" if character.isalpha() else f"[{character}]" for character in layout)
-        day = F.format_string("%04d-%d-%d", *(parts[at] for at in places)).try_cast("date")
-        number = F.when(value.rlike(shape), F.datediff(day, F.lit(FIRST_DAY)))
-        return F.struct(F.lit(layout).alias("layout"), number.alias("number"))
+@lru_cache(maxsize=2)
+def _steps(secret: str, kinds: tuple[str, ...]) -> tuple[Column, ...]:
+    """The `findings` in `text` as candidates, then as chosen, then with their pseudonyms.
 
-    def moved(read: Column) -> Column:
-        cells = F.array(read.number % low, F.floor(read.number / low))
-        number = bind(cipher.permute(cells, F.lit([low, high])), lambda new: new[0] + low * new[1])
-        written = F.call_function("date_format", F.date_add(F.lit(FIRST_DAY), number), read.layout)
-        return F.when(read.isNotNull(), written)
+    These expressions take seconds to build, so a job that handles many batches builds them once.
+    """
+    if not kinds:
+        raise ValueError(f"Name at least one of the kinds {', '.join(FORMATS)}")
+    formats = {kind: FORMATS[kind] for kind in kinds}
 
-    readings = F.array(*(reading(*layout) for layout in _DATE_LAYOUTS.items()))
-    valid = F.filter(readings, lambda read: read.number.between(0, low * high - 1))
-    return bind(F.get(valid, 0), moved)
+    def with_pseudonym(found: Column) -> Column:
+        options = (
+            F.when(found.kind == kind, form.pseudonym(found.value, Feistel(secret, kind)))
+            for kind, form in formats.items()
+        )
+        return found.withField("new", F.coalesce(*options))
 
+    text, findings = F.col("text"), F.col("findings")
+    candidates = F.when(text.rlike(_HINT), _candidates(F.make_valid_utf8(text), formats))
+    chosen = heaviest_disjoint(findings)
+    return candidates.otherwise(F.array()), chosen, F.transform(findings, with_pseudonym)
 
-def _ip_address(value: Column, cipher: Feistel) -> Column:
-    """Each number keeps its count of digits, and stays below 256."""
-    written = F.split(value, r"\.")
-    octets = written.cast("array<int>")
 
-    def by_width(*choices: int) -> Column:
-        return F.transform(octets, lambda n: F.lit(list(choices))[F.length(n.cast("string")) - 1])
+def _candidates(text: Column, formats: Mapping[str, Format]) -> Column:
+    """Every valid `value`, overlapping or not, with its `kind`, `weight` and place in bytes.
 
-    least = by_width(0, 10, 100)
-    cells = cipher.permute(F.zip_with(octets, least, lambda a, b: a - b), by_width(10, 90, 156))
-    numbers = F.zip_with(cells, least, lambda a, b: (a + b).cast("string"))
-    padded = F.zip_with(numbers, written, lambda new, old: F.lpad(new, F.length(old), "0"))
-    return F.when(F.array_max(octets) <= 255, F.concat_ws(".", padded))
+    One pass notes, at each place where some format matches, what each of them matches there.
+    """
+    patterns = [f"(?:{form.pattern}){form.ending}" for form in formats.values()]
+    each_match = "".join(f"(?=({pattern}|))" for pattern in patterns)
+    note = "\n".join(f"${number}" for number, _ in enumerate(patterns, 1))
+    noted = F.regexp_replace(
+        text, f"{NOT_AFTER_WORD}(?={'|'.join(patterns)}){each_match}", _MARK + note + _MARK
+    )
 
+    def at_place(note: Column, start: Column) -> Column:
+        matches = F.split(note, "\n")
+        kinds = enumerate(formats.items())
+        return F.concat(*(_readings(matches[n], start, kind, form) for n, (kind, form) in kinds))
 
-def _phone(value: Column, cipher: Feistel) -> Column:
-    """The calling code stays: 1 or 7, or else the first two digits after a plus sign."""
-    calling_code = r"\+[17]|\+\d\d|1(?=(?:\D*\d){10})|"
-    return _keeping(calling_code, value, lambda rest: cipher.respell(rest, (digits,)))
+    def located(pieces: Column) -> Column:
+        notes = F.filter(pieces, lambda _, at: at % 2 == 1)
+        gaps = F.transform(notes, lambda _, at: F.octet_length(pieces[2 * at]))
+        return F.flatten(F.zip_with(notes, running(gaps, F.lit(0), lambda a, b: a + b), at_place))
 
+    return bind(F.split(noted, _MARK), located)
 
-# Where several formats fit at one place, the first listed is taken.
-FORMATS = {
-    "email": Format(_EMAIL, _email),
-    "secret": Format(_SECRET_NAME + r"[\w+/-]{8,}+(?!@|\.[\w.+-]{0,64}@)", _secret),
-    "access_key": Format("A[KS]IA[A-Z0-9]{16}", _access_key),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
-    "card": Format(_CARD, _card),
-    "social_security": Format(r"\d{3}-\d\d-\d{4}", _social_security),
-    "date": Format(r"\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}", _date),
-    "ip_address": Format(r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
-    "phone": Format(
-        _NORTH_AMERICAN + r"|\+1(?:[ ()-]{0,2}\d){10}|\+[2-9](?:[ ()-]{0,2}\d){7,14}(?![./]\d)",
-        _phone,
-    ),
-}
 
+def _readings(match: Column, start: Column, kind: str, form: Format) -> Column:
+    """The valid values that a format's match, which may be empty, can stand for."""
 
-def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
-    """Replace the values of these `kinds` in `text`; add `n_replaced` and the `kinds` replaced.
+    def values(match: Column) -> Column:
+        if form.ends is None:
+            return F.filter(F.array(match), form.is_valid)
+        groups = F.split(match, "(?=[ -])")
+        beginnings = F.transform(groups, lambda _, at: F.concat_ws("", F.slice(groups, 1, at + 1)))
+        shaped = F.filter(beginnings, lambda value: value.rlike(f"^(?:{form.pattern})$"))
+        return form.ends(F.filter(shaped, form.is_valid))
 
-    Check digits, ranges and the calendar decide what is a value; look-alikes stay. A pseudonym is
-    valid in its turn and has the same length and separators, so offsets into the text still hold.
-    It depends on the value and the secret alone: equal values stay linked across documents and
-    runs, and different ones stay apart. Keys derived from the secret are part of the query plan,
-    so guard plans and event logs as you guard the secret.
+    def reading(value: Column) -> Column:
+        length = F.octet_length(value)
+        # Of two cards that share groups, that of a payment network is the likelier.
+        weight = 2 * length + value.rlike("^[3-6]" if kind == "card" else "").cast("int")
+        named = {"start": start, "stop": start + length, "weight": weight, "kind": F.lit(kind)}
+        return F.struct(*(field.alias(name) for name, field in named.items()), value.alias("value"))
 
-    Null and empty texts stay as they are. Each row is done alone and whole, without a shuffle.
-    """
-    formats = {kind: FORMATS[kind] for kind in sorted(kinds, key=list(FORMATS).index)}
-    alternatives = "|".join(form.pattern for form in formats.values()) or "(?!)"
-    candidate = f"{_NOT_AFTER_WORD}(?:{alternatives}){_NOT_BEFORE_WORD}"
-
-    def examined(value: Column) -> Column:
-        def finding(kind: str | None, pseudonym: Column) -> Column:
-            return F.struct(F.lit(kind).alias("kind"), value.alias("old"), pseudonym.alias("new"))
-
-        result = finding("", F.lit(None).cast("string"))
-        for kind, form in reversed(formats.items()):
-            found = finding(kind, form.pseudonym(value, Feistel(secret, kind)))
-            result = F.when(value.rlike(f"^(?:{form.pattern})$"), found).otherwise(result)
-        return result
-
-    text = F.col("text")
-    values = F.regexp_extract_all(text, F.lit(candidate), F.lit(0))
-    findings = F.transform(F.when(text.rlike(_HINT), values).otherwise(F.array()), examined)
-    searched = with_computed(packed(docs, text=text.cast("string")), "findings", findings)
-    valid = F.filter("findings", lambda found: found.new.isNotNull())
-    fillings = F.transform("findings", lambda found: F.coalesce(found.new, found.old))
-    rewritten = interleave(F.split(text, candidate), fillings)
-    results = {
-        "text": F.when(F.size(valid) > 0, rewritten).otherwise(text),
-        "n_replaced": F.size(valid).cast("bigint"),
-        "kinds": F.sort_array(F.array_distinct(valid["kind"])),
-    }
-    return unpacked(searched, results)
+    return F.transform(F.flatten(F.transform(F.array_remove(F.array(match), ""), values)), reading)

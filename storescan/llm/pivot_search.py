@@ -4,26 +4,32 @@ By the triangle inequality, a query and a candidate are at least as far apart as
 to any pivot differ (Micó, Oncina and Vidal, "A New Version of the Nearest-Neighbour Approximating
 and Eliminating Search Algorithm"). The greatest such bound limits their inner product from above.
 Candidates are scored in the order of that limit, until it falls below the k-th score.
+
+The same bound holds for all vectors around a pivot together, so a query is never sent to the
+regions that cannot beat what it found near itself.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
+from storescan.llm.batches import matrices
+from storescan.llm.columns import is_finite
 from storescan.operators.relational import with_computed
 from storescan.sources.scratch import materialize
 
-# Below this squared length, no inner product overflows 64 bits.
-MAX_SQUARED_LENGTH = 9e18
 PIVOT_SAMPLE_ROWS = 1024
 
 _MAX_TASKS = 100_000
 _ROUNDING = 1e-9
-_HIT_COLUMNS = ("query_row", "query_id", "vec_id", "score")
+_LONG = np.iinfo(np.int64)
+# `overflow` is 1 for a score above the range of a long, -1 for one below, and else 0.
+_HIT_COLUMNS = ("query_row", "query_id", "vec_id", "score", "overflow")
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -42,48 +48,42 @@ def top_inner_products(
 ) -> DataFrame:
     """For each row that `is_query`, the k other rows with the highest inner product.
 
-    Rows have a `vec_id` and an integer `vector`. The result has `query_id`, `rank` from 1,
+    Rows have a `vec_id` and a `vector` of whole numbers. The result has `query_id`, `rank` from 1,
     `vec_id` and `score`. Ties go to the smaller id, null last. Repeated rows and ids are rows like
-    any other. Shorter vectors are padded with zeros. Vectors that are null, hold a null or are so
-    long that scores could overflow take no part.
+    any other, other columns are ignored, and an empty table gives no hits. Shorter vectors are
+    padded with zeros. Only vectors that are null or hold a null or non-finite entry take no part.
+    Scores are exact at any size, and it is an error if one that is returned does not fit a long.
 
-    Every block of queries meets every block of rows in a task of its own, and only k hits per query
-    leave it. The pivots are chosen among about `PIVOT_SAMPLE_ROWS` vectors, and affect only speed.
+    Rows lie in blocks by their nearest pivot. A query searches its own block first, and then only
+    the regions whose bound reaches its k-th score there. Only k hits per query leave a task. The
+    pivots are chosen among about `PIVOT_SAMPLE_ROWS` vectors, and affect only speed.
     """
-    named = rows.select(F.col("vec_id").cast("bigint"), "vector", is_query.alias("is_query"))
-    vectors = with_computed(named, "vector", F.col("vector").cast("array<bigint>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(squared < MAX_SQUARED_LENGTH)
-    drawn = F.pmod(F.xxhash64("vector"), F.lit(max(rows.count(), 1))) < PIVOT_SAMPLE_ROWS
-    sample = usable.where(drawn).select("vector").distinct().toArrow()
-    chosen = choose_pivots(*_matrices(sample["vector"]), pivots)
-
-    @F.arrow_udf("array<double>")
-    def distances(vectors: pa.Array) -> pa.Array:
-        table = pivot_distances(*_matrices(vectors, pa.array(chosen.tolist(), vectors.type)))
-        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(chosen), table.ravel())
-
-    columns = {"distances": distances("vector"), "row": F.monotonically_increasing_id()}
-    table = materialize(usable.withColumns(columns))
-    total, asking = table.agg(F.count("*"), F.count_if("is_query")).first()
-    query_blocks = max(1, -(-asking // block_rows))
+    table = materialize(_pivot_table(rows, is_query, pivots))
+    sizes = dict(table.groupBy("region").count().collect())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    row_blocks = max(-(-total // block_rows), -(-cores // query_blocks))
-
-    def cells(side: DataFrame, blocks: int, others: int, own_step: int, step: int) -> DataFrame:
-        first = F.pmod(F.xxhash64("row"), F.lit(blocks)) * own_step
-        visited = F.explode(F.sequence(first, first + (others - 1) * step, F.lit(step)))
-        tasks = min(4 * query_blocks * row_blocks, _MAX_TASKS)
-        return side.withColumn("cell", visited).repartition(tasks, "cell").groupBy("cell")
-
-    queries = cells(table.where("is_query"), query_blocks, row_blocks, row_blocks, 1)
-    hits = queries.cogroup(cells(table, row_blocks, query_blocks, 1, row_blocks)).applyInArrow(
-        lambda asked, offered: _search_cell(asked, offered, k),
-        ", ".join(f"{name} long" for name in _HIT_COLUMNS),
+    blocks = _blocks_for(sizes, min(block_rows, sum(sizes.values()) // cores + 1))
+    placed = table.withColumn("block", F.pmod(F.xxhash64("row"), _by_region(blocks)))
+    queries = placed.where("is_query")
+
+    at_home = queries.withColumn("floor", F.lit(-np.inf))
+    near = materialize(_ranked(_searched(at_home, placed, blocks, dict.fromkeys(blocks, 1), k), k))
+    kth = near.where((F.col("rank") == k) & (F.col("overflow") == 0))
+    floors = kth.select("query_row", F.col("score").cast("double")).toDF("row", "floor")
+    bounded = queries.join(floors, "row", "left").fillna(-np.inf, ["floor"])
+    askers = materialize(bounded.withColumn("promising", _promising_regions(table)))
+
+    elsewhere = (
+        askers.withColumn("home", F.struct("region", "block"))
+        .withColumn("region", F.explode("promising"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _by_region(blocks) - 1)))
+        .where(F.struct("region", "block") != F.col("home"))
     )
-    order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
-    ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    visits = elsewhere.groupBy("region").count().collect()
+    shifts = _blocks_for({region: -(-n // blocks[region]) for region, n in visits}, block_rows)
+    ranked = _ranked(_searched(elsewhere, placed, blocks, shifts, k).union(near.drop("rank")), k)
+    refusal = F.format_string("The score of %s for query %s fits no long", "vec_id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(refusal))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -103,33 +103,34 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 class PivotTable:
-    """A block of candidate vectors with their distances to the pivots."""
+    """A block of candidate vectors with their distances to the pivots, the origin first."""
 
     def __init__(self, vectors: np.ndarray, distances: np.ndarray):
         self._vectors = vectors
         self._by_pivot = np.ascontiguousarray(distances.T)
-        self._squares = np.square(vectors, dtype=np.float64).sum(1)
-        self._slack = _ROUNDING * (self._squares + np.square(distances).max(1))
+        self._farthest = distances.max(1)
         self.scored = 0
 
     def search(
-        self, query: np.ndarray, distances: np.ndarray, k: int
+        self, query: np.ndarray, distances: np.ndarray, k: int, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and scores of the k best candidates; ties go to the earlier place."""
+        """The places and scores of the k best candidates; ties go to the earlier place.
+
+        Candidates that score below `floor` may be left out.
+        """
         apart = np.zeros(len(self._vectors))
         for column, distance in zip(self._by_pivot, distances, strict=True):
             np.maximum(apart, np.abs(column - distance), out=apart)
-        square = np.square(query, dtype=np.float64).sum()
-        slack = self._slack + _ROUNDING * (square + distances.max() ** 2)
-        limits = (square + self._squares - apart**2) / 2 + slack
-        waiting = np.argsort(-limits)
+        limits = _limits(distances, self._by_pivot[0], self._farthest, apart)
+        hopeful = np.flatnonzero(limits >= floor)
+        waiting = hopeful[np.argsort(-limits[hopeful])]
         shortfalls = -limits[waiting]
         places = scores = np.empty(0, np.int64)
         done, stop = 0, len(waiting)
         while done < stop:
             batch = waiting[done : min(stop, 4 * done + 2 * k)]
             places = np.append(places, batch)
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors[batch], query))
+            scores = np.append(scores, self._scores(batch, query, distances[0]))
             done += len(batch)
             if len(scores) >= k:
                 least = np.partition(scores, -k)[-k]
@@ -139,30 +140,113 @@ class PivotTable:
         best = np.lexsort((places, -scores))[:k]
         return places[best], scores[best]
 
+    def _scores(self, places: np.ndarray, query: np.ndarray, length: float) -> np.ndarray:
+        """Machine arithmetic where no sum can lose a digit, and Python's integers beyond."""
+        if length * self._by_pivot[0][places].max() < 2.0**52:
+            return np.einsum("ij,j->i", self._vectors[places], query).astype(np.int64)
+        exact = np.frompyfunc(int, 1, 1)
+        return exact(self._vectors[places]).dot(exact(query))
+
+
+def _limits(
+    distances: np.ndarray, lengths: np.ndarray, farthest: np.ndarray, apart: np.ndarray
+) -> np.ndarray:
+    """The most that a query can score with vectors of these lengths that are so far `apart`."""
+    slack = _ROUNDING * (distances.max() ** 2 + farthest**2)
+    limits = (distances[0] ** 2 + lengths**2 - apart**2) / 2 + slack
+    return np.where(np.isnan(limits), np.inf, limits)
+
+
+def _pivot_table(rows: DataFrame, is_query: Column, pivots: int) -> DataFrame:
+    """Each usable `row` with its `distances` to the pivots, and the `region` of the nearest."""
+    is_fractional = isinstance(rows.schema["vector"].dataType.elementType, FractionalType)
+    vector = F.col("vector").cast("array<double>" if is_fractional else "array<bigint>")
+    named = rows.select(F.col("vec_id").cast("bigint"), "vector", is_query.alias("is_query"))
+    usable = with_computed(named, "vector", vector).where(is_finite(F.col("vector")))
+    drawn = F.pmod(F.xxhash64("vector"), F.lit(max(rows.count(), 1))) < PIVOT_SAMPLE_ROWS
+    sample = usable.where(drawn).select("vector").distinct().toArrow()
+    chosen = choose_pivots(*matrices(sample["vector"]), pivots)
+
+    @F.arrow_udf("array<double>")
+    def distances(vectors: pa.Array) -> pa.Array:
+        table = pivot_distances(*matrices(vectors, pa.array(chosen.tolist(), vectors.type)))
+        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(chosen), table.ravel())
+
+    columns = {"distances": distances("vector"), "row": F.monotonically_increasing_id()}
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return usable.withColumns(columns).withColumn("region", nearest)
+
+
+def _promising_regions(table: DataFrame) -> Column:
+    """The regions whose range of distances to each pivot lets a query reach its `floor` there."""
+    spans = table.select("region", F.posexplode("distances")).groupBy("region", "pos")
+    measured = sorted(spans.agg(F.min("col"), F.max("col")).collect()) or [(0, 0, 0.0, 0.0)]
+    regions = np.unique([span[0] for span in measured]).astype(np.int32)
+    least, most = np.array([span[2:] for span in measured]).T.reshape(2, len(regions), -1)
+
+    def within_reach(distances: np.ndarray, floor: float) -> np.ndarray:
+        apart = np.maximum(least - distances, distances - most).max(1, initial=0)
+        return regions[_limits(distances, most[:, 0], most.max(1), apart) >= floor]
+
+    @F.arrow_udf("array<int>")
+    def promising(distances: pa.Array, floors: pa.Array) -> pa.Array:
+        found = map(within_reach, *matrices(distances), floors.to_pylist())
+        return pa.array(list(found), pa.list_(pa.int32()))
+
+    return promising("distances", "floor")
+
+
+def _blocks_for(sizes: dict[int, int], block_rows: int) -> dict[int, int]:
+    return {region: -(-size // block_rows) for region, size in sizes.items()}
+
+
+def _by_region(numbers: dict[int, int]) -> Column:
+    listed = [numbers.get(region) for region in range(max(numbers, default=0) + 1)]
+    return F.get(F.lit(listed).cast("array<bigint>"), "region")
+
+
+def _searched(
+    queries: DataFrame, rows: DataFrame, blocks: dict[int, int], shifts: dict[int, int], k: int
+) -> DataFrame:
+    """Queries meet the rows of their `region` and `block`, in that region's number of `shifts`.
+
+    The rows of a region without shifts are not shuffled.
+    """
+    cell, count = ["region", "block", "shift"], _by_region(shifts)
+    tasks = min(2 * sum(blocks[region] * n for region, n in shifts.items()) + 1, _MAX_TASKS)
+
+    def cells(side: DataFrame, shift: Column, *carried: str) -> GroupedData:
+        columns = (*cell, "row", "vec_id", "vector", "distances", *carried)
+        dealt = side.withColumn("shift", shift).select(*columns)
+        return dealt.repartition(tasks, *cell).groupBy(cell)
+
+    asking = cells(queries, F.pmod(F.hash("row"), count), "floor")
+    offered = cells(rows, F.explode(F.sequence(F.lit(0), count - 1)))
+    hits = ", ".join(f"{name} long" for name in _HIT_COLUMNS)
+    return asking.cogroup(offered).applyInArrow(partial(_search_cell, k), hits)
+
 
-def _matrices(*columns: pa.Array | pa.ChunkedArray) -> Sequence[np.ndarray]:
-    """Columns of lists as matrices, padded with zeros to one width."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    places = np.arange(max(length.max(initial=0) for length in lengths))
-    matrices = []
-    for column, length in zip(columns, lengths, strict=True):
-        values = pc.list_flatten(column).to_numpy()
-        matrices.append(np.zeros((len(column), len(places)), values.dtype))
-        matrices[-1][places < length[:, None]] = values
-    return matrices
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    order = F.desc("overflow"), F.desc("score"), F.asc_nulls_last("vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(*order))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_cell(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """Each query's best candidates. One more is sought, as the query's own row may be here."""
     if not (len(queries) and len(candidates)):
         return pa.table({name: pa.array([], pa.int64()) for name in _HIT_COLUMNS})
     candidates = candidates.sort_by("vec_id")
-    asked, offered = _matrices(queries["vector"], candidates["vector"])
-    asked_distances, offered_distances = _matrices(queries["distances"], candidates["distances"])
+    asked, offered = matrices(queries["vector"], candidates["vector"])
+    asked_distances, offered_distances = matrices(queries["distances"], candidates["distances"])
     table = PivotTable(offered, offered_distances)
-    found = [table.search(*query, k + 1) for query in zip(asked, asked_distances, strict=True)]
-    places, scores = map(np.concatenate, zip(*found, strict=True))
-    askers = queries.select(["row", "vec_id"]).take(np.arange(len(places)) // len(found[0][0]))
-    answers = candidates.select(["row", "vec_id"]).take(places)
-    hits = pa.table([*askers.columns, answers["vec_id"], scores], _HIT_COLUMNS)
+    each = zip(asked, asked_distances, queries["floor"].to_pylist(), strict=True)
+    places, scores = zip(*(table.search(q, d, k + 1, floor) for q, d, floor in each), strict=True)
+    owners = np.arange(len(asked)).repeat([len(found) for found in places])
+    askers = queries.select(["row", "vec_id"]).take(owners)
+    answers = candidates.select(["row", "vec_id"]).take(np.concatenate(places))
+    exact = np.concatenate(scores)
+    fitted = np.clip(exact, _LONG.min, _LONG.max)
+    numbers = (values.astype(np.int64) for values in (fitted, np.sign(exact - fitted)))
+    hits = pa.table([*askers.columns, answers["vec_id"], *numbers], _HIT_COLUMNS)
     return hits.filter(pc.not_equal(askers["row"], answers["row"]))

@@ -1,8 +1,11 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from storescan.llm import pivot_search
 from storescan.llm.pivot_search import (
     PivotTable,
     choose_pivots,
@@ -34,12 +37,42 @@ def test_pivots_spare_most_of_clustered_vectors_and_lose_nothing():
     assert table.scored < 0.1 * 100 * len(vectors)
 
 
+def test_queries_of_clustered_vectors_meet_few_blocks_and_lose_nothing(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    centers = draw.integers(-200, 200, (25, 32))
+    vectors = centers[draw.integers(0, 25, 3000)] + draw.integers(-8, 8, (3000, 32))
+    meetings, search = [], pivot_search._searched
+
+    def count_and_search(queries, rows, blocks, *rest):
+        meetings.append(queries.count() / sum(blocks.values()))
+        return search(queries, rows, blocks, *rest)
+
+    monkeypatch.setattr(pivot_search, "_searched", count_and_search)
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    found = sorted(top_inner_products(table, F.col("vec_id") < 100, block_rows=80).collect())
+    orders = np.argsort(-vectors[:100] @ vectors.T, kind="stable")
+    expected = [n for query, order in enumerate(orders) for n in order[order != query][:5]]
+    assert [hit.vec_id for hit in found] == expected
+    assert sum(meetings) < 0.1 * 100
+
+
+def test_long_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    rows = [(0, [1, 0]), (1, [2e7, 0]), (2, [0, 1e30]), (3, [-1e30, 0]), (4, [math.inf, 0])]
+    vectors = frame(spark, "vec_id long, vector array<float>", rows)
+    vectors = vectors.withColumn("vector", quantized(F.col("vector")))
+    found = top_inner_products(vectors, F.col("vec_id") == 0, k=2).collect()
+    assert sorted(found) == [(0, 1, 1, 256 * 256 * 20_000_000), (0, 2, 2, 0)]
+    with pytest.raises(PySparkException, match="score of 3 for query 0 fits no long"):
+        top_inner_products(vectors, F.col("vec_id") == 0, k=3).collect()
+
+
 def test_ties_repeats_and_odd_vectors_across_blocks(spark):
     draw = np.random.default_rng(2)
     rows = list(enumerate(draw.integers(-2, 3, (150, 3)).tolist()))
     rows += [(n, [2, 2, 2]) for n in range(150, 220)] + [(0, [1, 1, 1])] * 2
     rows += [(None, [9, 9, 9]), (300, []), (310, [7]), (320, [2**31, 1, 0, 5]), (330, [2**31])]
-    unusable = [(400, None), (410, [1, None, 1]), (420, [2**40, 0, 0])]
+    rows += [(340, [0, 2**55 + 1, 0]), (341, [-(2**61), 0, 0])]
+    unusable = [(400, None), (410, [1, None, 1])]
     table = with_clashes(frame(spark, VECTORS, rows + unusable), "score", "cell", "is_query")
     found = top_inner_products(table, F.col("vec_id") % 10 == 0, k=4, block_rows=20).collect()
 

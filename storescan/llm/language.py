@@ -8,6 +8,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storescan.llm.batches import byte_slices, scrambled
+from storescan.llm.batches import byte_slices, scrambled, weighted_slices
 from storescan.llm.columns import packed, unpacked, whole_text
+from storescan.plans.reporting import log
 from storescan.sources.scratch import materialized
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 SLOT_BITS = 20
 PROBES = 3
+# The filters are broadcast. They take a megabyte for every eight languages.
+MOST_FILTER_BYTES = 256 << 20
 
 _SLOTS = 1 << SLOT_BITS
+_SLICE_BYTES = 1 << 17
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The `languages`, commonest first, and a row of `masks` bytes per slot: 32 MB at most."""
+    """The `languages`, commonest first, and a row of `masks` bytes per slot."""
 
     languages: Sequence[str]
     masks: np.ndarray
@@ -53,13 +57,16 @@ def learn_languages(
 ) -> LanguageFilters:
     """Build the filters from `text` and `lang`; rows in which either is null teach nothing.
 
-    Each of the `MAX_LANGUAGES` commonest languages is learned from about `texts_per_language`
-    distinct whole texts at most, drawn by their hash. It gets the n-grams that make up `min_share`
-    of its own, and are at least `min_ratio` times as common there as in any other language. The
-    second test keeps quotations and wrong labels out.
+    Every language is learned, from about `texts_per_language` distinct whole texts at most, drawn
+    by their hash. It gets the n-grams that make up `min_share` of its own, and are at least
+    `min_ratio` times as common there as in any other language. The second test keeps quotations and
+    wrong labels out. It is an error if the filters would outgrow `MOST_FILTER_BYTES`.
     """
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES)
+    room = MOST_FILTER_BYTES // _SLOTS * 8
+    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(room + 1)
+    if len(sizes) > room:
+        raise ValueError(f"The filters of more than {room} languages are too large to broadcast")
     languages = [size.lang for size in sizes]
     masks = np.zeros((_SLOTS, max(1, -(-len(languages) // 8))), np.uint8)
     if not languages:
@@ -90,7 +97,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the share of n-grams that the language has, less the filter's false positives.
     Ties go to the commoner language. A text that is null or has no letter is `und` with score 0,
-    as is every text if no language was learned. Each row is judged alone, without a shuffle.
+    as is every text if no language was learned. Each row, repeated or not, is judged alone and
+    without a shuffle. Other columns stay, and those named like the results are replaced.
     """
     masks = docs.sparkSession.sparkContext.broadcast(filters.masks)
     names = np.array(filters.languages or [UNDETERMINED], object)
@@ -109,7 +117,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         speller = _Speller()
         for texts in batches:
-            for part in byte_slices(texts, 1 << 17):
+            # A text's counts, one for each language, take room however short it is.
+            room = pc.binary_length(texts).to_numpy() + np.int64(16 + len(names))
+            for part in weighted_slices(room, _SLICE_BYTES):
                 yield judge(texts[part], speller)
 
     judged = packed(docs, verdict=verdict(F.make_valid_utf8(whole_text())))
@@ -117,7 +127,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The documents, unchanged, that are in a learned language with at least `min_score`."""
+    """The documents, unchanged, that are in a learned language with at least `min_score`.
+
+    If no language was learned, none can be ruled out: it warns, and keeps all that have a letter.
+    """
+    if not filters.languages:
+        log.warning("No document names its language, so none is rejected for its language")
+        return docs.where(whole_text().rlike(r"\pL"))
     judged = identify_language(packed(docs, text=F.col("text")), filters)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return unpacked(judged.where(known), {})
@@ -175,7 +191,7 @@ def _mask_bytes(grams: DataFrame) -> DataFrame:
     slots = F.array(*(field.bitwiseAND(_SLOTS - 1).cast("int") for field in fields))
     return (
         grams.select(F.explode(slots).alias("slot"), "language")
-        .groupBy("slot", F.shiftright("language", 3).cast("tinyint").alias("plane"))
+        .groupBy("slot", F.shiftright("language", 3).cast("smallint").alias("plane"))
         .agg(F.expr("smallint(bit_or(shiftleft(1, language % 8))) AS bits"))
     )
 
@@ -184,11 +200,12 @@ def _popcounts(
     grams: Iterator[tuple[np.ndarray, np.ndarray]], texts: int, masks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many of its n-grams each language claims, and how many it has."""
-    histograms = np.zeros((masks.shape[1], texts * 256))
+    hits, totals = np.zeros((texts, masks.shape[1], 8)), np.zeros(texts)
     for hashes, owners in grams:
         fields = (hashes.view(np.int64) >> probe * SLOT_BITS for probe in range(PROBES))
-        found = np.bitwise_and.reduce([masks.take(f & (_SLOTS - 1), axis=0) for f in fields])
-        for histogram, plane in zip(histograms, found.T, strict=True):
-            histogram += np.bincount(owners * 256 + plane, minlength=len(histogram))
-    histograms = histograms.reshape(-1, texts, 256)
-    return np.hstack(histograms @ _BITS_OF_BYTE), histograms[0].sum(1)
+        found = reduce(np.bitwise_and, (masks.take(f & (_SLOTS - 1), axis=0) for f in fields))
+        for plane, values in enumerate(found.T):
+            histogram = np.bincount(owners * 256 + values, minlength=texts * 256).reshape(-1, 256)
+            hits[:, plane] += histogram @ _BITS_OF_BYTE
+        totals += histogram.sum(1)
+    return hits.reshape(texts, -1), totals

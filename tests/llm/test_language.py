@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -20,13 +22,39 @@ def verdicts(docs, filters) -> list[tuple[str, float]]:
     return [(row.lang_pred, row.score) for row in identify_language(docs, filters).collect()]
 
 
-def test_held_out_documents_of_the_sample_are_recognised(spark, sample_dir):
+def grams_of(text: str | None) -> list[str]:
+    spelled = re.sub(r"[\W\d_]+", " ", f" {text or ''} ".lower())
+    return [spelled[at : at + size] for size in (3, 5) for at in range(len(spelled) - size + 1)]
+
+
+def own_grams(counts: dict[str, Counter]) -> dict[str, set[str]]:
+    """The exact sets for which the filters stand."""
+    totals = {lang: grams.total() for lang, grams in counts.items()}
+
+    def is_own(lang: str, gram: str) -> bool:
+        rival = max(counts[other][gram] / totals[other] for other in counts)
+        return counts[lang][gram] / totals[lang] >= max(5e-6, 0.1 * rival)
+
+    return {lang: {gram for gram in counts[lang] if is_own(lang, gram)} for lang in counts}
+
+
+def test_the_sample_is_recognised_as_exact_sets_of_n_grams_would(spark, sample_dir):
     rows = document_languages(spark, sample_dir).join(read_table(spark, sample_dir), "doc_id")
     rows = rows.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.97
 
+    counts = defaultdict(Counter)
+    for lang, text in {(row.lang, row.text) for row in rows if row.lang and not row.held_out}:
+        counts[lang].update(grams_of(text))
+    exact = own_grams(counts)
+    for row in rows:
+        grams = grams_of(row.text) or [""]
+        shares = {lang: sum(map(own.__contains__, grams)) / len(grams) for lang, own in exact.items()}
+        assert row.score == pytest.approx(max(shares.values()), abs=0.02)
+        assert shares.get(row.lang_pred, 0) == pytest.approx(max(shares.values()), abs=0.02)
+
 
 def test_texts_without_letters_are_undetermined(documents, filters):
     assert verdicts(documents(None, "", "12 + 3", "\u0301"), filters) == [("und", 0.0)] * 4
@@ -54,10 +82,19 @@ def test_scores_are_corrected_for_false_positives(documents, filters):
     assert score < 0.3
 
 
-def test_more_languages_than_fit_in_a_byte(documents):
-    scripts = {f"l{n}": "".join(chr(0x4E00 + 9 * n + k) for k in range(9)) for n in range(19)}
-    docs = documents(*({"text": text, "lang": lang} for lang, text in scripts.items()))
+def test_every_language_is_learned_or_else_none(documents, monkeypatch):
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 9 * n + k) for k in range(9)) for n in range(300)}
+    docs = documents(*({"text": text, "lang": lang} for lang, text in scripts.items())).coalesce(1)
     assert [lang for lang, _ in verdicts(docs, learn_languages(docs))] == list(scripts)
+    monkeypatch.setattr("storescan.llm.language.MOST_FILTER_BYTES", 32 << 20)
+    with pytest.raises(ValueError, match="more than 256 languages"):
+        learn_languages(docs)
+
+
+def test_without_labels_the_filter_warns_and_keeps_every_text_with_letters(documents, caplog):
+    docs = documents(*({"text": text, "lang": None} for text in ("word", "12", None)))
+    assert keep_identified(docs, learn_languages(docs)).collect() == docs.take(1)
+    assert "No document names its language" in caplog.text
 
 
 def test_the_filter_keeps_rows_as_they_are_and_does_not_shuffle(documents, filters):

@@ -2,71 +2,70 @@
 
 Words gain and tags cost, by weights learned from labelled pages, and one pass finds the run with
 the greatest sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum
-Subsequence Segmentation").
+Subsequence Segmentation"). A token's features add up to its log-odds of being main text. With that
+chance p, a word gains p and a tag costs -log p.
 """
 
 import math
-from collections import Counter
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import product
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storescan.llm.columns import packed, unpacked, whole_text
-from storescan.llm.html_tokens import BLOCKS, Page, Token
+from storescan.llm.html_features import PRIORS, PROSE_TAGS, Block, DescribedPage, Features
+from storescan.llm.html_tokens import BLOCKS, Page
 
-# A token is inside the page's `body`, outside its `region`, or neither.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-WORD_KINDS = ("word", "title", "link")
-PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-TAG_KINDS = ("furniture", "container", "anchor", "inline", *sorted(BLOCKS))
+Weights = Mapping[str, float]
 
-# How likely a token is to be main text before any page is seen, and how many tokens that is worth.
-_PRIOR_BY_ZONE = {INSIDE: 0.99, OUTSIDE: 0.001}
-_PRIOR_BY_KIND = {"word": 0.9, "title": 0.9, "link": 0.1, "inline": 0.9, "container": 0.001}
-_PRIOR_BY_KIND |= dict.fromkeys(PROSE, 0.8)
-_PRIOR_TOKENS = 10
-
-Feature = tuple[str, str]
-Weights = Mapping[Feature, float]
+# The priors count for as much as so many pages. If so large a share of labels agrees, the others
+# are taken to be slips, and no labels ask for a surer chance than the next.
+_PRIOR_PAGES = 2
+_CLEAR, _SURE = 0.85, 0.98
+_EPOCHS = 40
+_ARTICLE_TAG = re.compile(r"(</?)article\b", re.IGNORECASE)
 
 
 def self_labelled(pages: DataFrame, sample_pages: int = 2000) -> DataFrame:
-    """Labelled pages for free: the `html` and `main_text` of those that mark their <article>.
+    """Labelled pages for free: the `html` and `main_text` of those that have one <article>.
 
-    About `sample_pages` distinct pages at most are looked at, drawn by their hash.
+    It must hold only plain headings, paragraphs and lists, as anything else may be an advert. Its
+    tag is then renamed, so that the answer must be learned from the rest of the page. About
+    `sample_pages` distinct pages at most are looked at, drawn by their hash.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_article_text(Page.parse(html.as_py())) for html in batch["html"]]
-            yield batch.append_column("main_text", pa.array(texts, pa.string())).drop_null()
+            given = batch["html"].to_pylist()
+            unmarked = pa.array([_ARTICLE_TAG.sub(r"\1div", html) for html in given], pa.string())
+            texts = pa.array([_article_text(Page(html)) for html in given], pa.string())
+            yield pa.record_batch([unmarked, texts], ["html", "main_text"]).drop_null()
 
     drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
     sample = pages.where(drawn).select(_html().alias("html")).distinct()
     return sample.mapInArrow(label, "html string, main_text string")
 
 
-def learn_weights(labelled: DataFrame) -> Weights:
-    """A weight for each zone and kind of token, from pages' `html` and their true `main_text`.
+def learn_weights(
+    labelled: DataFrame, priors: Weights = PRIORS, sample_cases: int = 10_000
+) -> Weights:
+    """A weight for each feature, from pages' `html` and their true `main_text`.
 
-    If a share p of such tokens lies in the main text, a word gains p and a tag costs -log p.
-    Rows with a null teach nothing, and without any pages the weights are those of the priors.
+    Spark counts the pages on which each combination of features lies in the main text and outside.
+    The weights then move from the `priors` just far enough to give the `sample_cases` commonest
+    combinations their odds. Rows with a null teach nothing, and no pages leave the priors as given.
     """
     pages = labelled.select("html", "main_text").dropna()
-    counted = pages.select(_html(), F.make_valid_utf8(whole_text("main_text"))).mapInArrow(
-        _count_tokens, "zone string, kind string, main long, total long"
+    seen = pages.select(_html(), F.make_valid_utf8(whole_text("main_text"))).mapInArrow(
+        _cases, "features array<string>, is_main boolean"
     )
-    sums = counted.groupBy("zone", "kind").sum("main", "total").collect()
-    seen = {(zone, kind): (main, total) for zone, kind, main, total in sums}
-    weights = {}
-    for zone, kind in product((INSIDE, OUTSIDE, UNMARKED), WORD_KINDS + TAG_KINDS):
-        main, total = seen.get((zone, kind), (0, 0))
-        share = (main + _prior(zone, kind) * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
-        weights[zone, kind] = share if kind in WORD_KINDS else math.log(share)
-    return weights
+    counted = seen.groupBy("features").agg(F.count_if("is_main"), F.count("*").alias("total"))
+    cases = counted.orderBy(F.desc("total"), "features").take(sample_cases)
+    return _fitted(cases, priors)
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -74,7 +73,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
     Character references are decoded, and white space in a block becomes one space. A page that is
     null, empty or all furniture has an empty text. Of equally good runs the first is taken. Each
-    row is done alone, without a shuffle.
+    row, repeated or not, is done alone and without a shuffle, so an empty table gives an empty one.
+    Other columns stay, and those named like the results are replaced.
     """
 
     @F.arrow_udf("string")
@@ -86,12 +86,37 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 
 def main_text(html: str, weights: Weights) -> str:
-    """The blocks that the best-scoring run of a page's tokens touches."""
-    page = Page.parse(html)
-    features = zip(_zones(page), map(_kind, page.tokens), page.tokens, strict=True)
-    best = best_run(weights[zone, kind] * token.count for zone, kind, token in features)
-    touched = (t for r, t in _blocks(page.tokens) if r.start < best.stop and best.start < r.stop)
-    return "\n".join(touched)
+    """The blocks that the best-scoring run of a page's tokens touches.
+
+    A run bridges what interrupts an article, such as an advert. Blocks whose words are likelier
+    not to be main text are therefore left out of it.
+    """
+    page = DescribedPage(html)
+    scores = token_scores(page, weights)
+    best = best_run(scores)
+
+    def belongs(block: Block) -> bool:
+        if block.tokens.stop <= best.start or best.stop <= block.tokens.start:
+            return False
+        words = [at for at in block.tokens if not page.tokens[at].is_tag]
+        return sum(scores[at] - page.tokens[at].count / 2 for at in words) >= 0
+
+    return "\n".join(block.text for block in page.blocks if belongs(block))
+
+
+def token_scores(page: DescribedPage, weights: Weights) -> list[float]:
+    """The gain of each run of words and the cost of each tag.
+
+    A tag counts only as much as a word in its place would, so that the many tags of a menu within
+    an article do not cut it in two.
+    """
+    chance = cache(partial(_chance, weights))
+    return [
+        math.log(chance(features)) * chance(page.surroundings.get(token.element.parent, ()))
+        if token.is_tag
+        else chance(features) * token.count
+        for token, features in zip(page.tokens, page.features, strict=True)
+    ]
 
 
 def best_run(scores: Iterable[float]) -> range:
@@ -106,73 +131,63 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
-def _prior(zone: str, kind: str) -> float:
-    """A list of links is doubtful even inside an article."""
-    if zone == UNMARKED or (zone == INSIDE and kind in ("link", "anchor")):
-        return _PRIOR_BY_KIND.get(kind, 0.3)
-    return _PRIOR_BY_ZONE[zone]
+def _fitted(cases: Sequence[tuple[Features, int, int]], priors: Weights) -> Weights:
+    """Dual coordinate descent on squared errors. For a clear case, surer odds are no error."""
+    weights, pulls = defaultdict(float, priors), [0.0] * len(cases)
+    for _ in range(_EPOCHS):
+        for number, (features, main, total) in enumerate(cases):
+            share = min(max(main / total, 1 - _SURE), _SURE)
+            wanted = math.log(share / (1 - share))
+            ease = _PRIOR_PAGES / total
+            error = wanted - sum(weights[name] for name in features) - ease * pulls[number]
+            pull = pulls[number] + error / (len(features) + ease)
+            pull = 0.0 if pull * wanted < 0 and max(share, 1 - share) >= _CLEAR else pull
+            for name in features:
+                weights[name] += pull - pulls[number]
+            pulls[number] = pull
+    return dict(weights)
 
 
-def _html() -> Column:
-    return F.make_valid_utf8(whole_text("html"))
-
-
-def _kind(token: Token) -> str:
-    element = token.element
-    if element is None:
-        return token.kind
-    if element.name not in BLOCKS:
-        return "anchor" if element.name == "a" else "inline"
-    if element.hidden_by:
-        return "furniture"
-    return "container" if element.is_container else element.name
-
+def _chance(weights: Weights, features: Features) -> float:
+    odds = sum(weights.get(name, 0.0) for name in features)
+    return 1 / (1 + math.exp(min(-odds, 50.0)))
 
-def _zones(page: Page) -> list[str]:
-    zones = [OUTSIDE if page.region else UNMARKED] * len(page.tokens)
-    for element, zone in ((page.region, UNMARKED), (page.body, INSIDE)):
-        if element:
-            zones[element.first : element.last] = [zone] * (element.last - element.first)
-    return zones
 
-
-def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
-    """The tokens and the text of each block that has any."""
-    start = 0
-    for stop in (*(at for at, token in enumerate(tokens) if token.breaks_line), len(tokens)):
-        if words := "".join(token.text for token in tokens[start:stop]).split():
-            yield range(start, stop), " ".join(words)
-        start = stop + 1
+def _html() -> Column:
+    return F.make_valid_utf8(whole_text("html"))
 
 
 def _article_text(page: Page) -> str | None:
-    if (article := page.article) is None:
+    """The text of a page's only <article>, if it is plain and has a good part of the prose."""
+    articles = [element for element in page.elements if element.name == "article"]
+    if len(articles) != 1 or 4 * articles[0].prose < page.root.prose:
+        return None
+    inside = range(articles[0].first, articles[0].last)
+    parts = (e for e in page.elements if e.first - 1 in inside and e.name in BLOCKS)
+    if any(part.name not in PROSE_TAGS or "class" in part.attributes for part in parts):
         return None
-    return "\n".join(text for _, text in _blocks(page.tokens[article.first : article.last]))
+    return "\n".join(text for places, text in page.blocks() if places.start in inside)
 
 
-def _token_labels(tokens: Sequence[Token], lines: set[str]) -> Iterator[bool]:
-    """Whether each token is in the stretch that has the lines, or is a tag around one of them."""
-    blocks = list(_blocks(tokens))
-    run = best_run(len(text) if text in lines else -len(text) for _, text in blocks)
-    start, stop = (blocks[run[0]][0].start, blocks[run[-1]][0].stop) if run else (0, 0)
-    for at, token in enumerate(tokens):
-        around = token.element and token.element.first < stop and start < token.element.last
-        yield start <= at < stop or bool(around and _kind(token) != "container")
+def _labelled_tokens(page: DescribedPage, lines: set[str]) -> Iterator[tuple[Features, bool]]:
+    """A word is main if its line is, and a tag if it lies among or around such lines."""
+    blocks = page.blocks
+    run = best_run(len(block.text) if block.text in lines else -1 for block in blocks)
+    start, stop = (blocks[run[0]].tokens.start, blocks[run[-1]].tokens.stop) if run else (0, 0)
+    main_words = {at for n in run if blocks[n].text in lines for at in blocks[n].tokens}
+    for at, (token, features) in enumerate(zip(page.tokens, page.features, strict=True)):
+        element, parent = token.element, token.element.parent
+        if not token.is_tag and token.count:
+            yield features, at in main_words
+        elif token.is_tag and parent.first < stop and start < parent.last:
+            around = element.first < stop and start < element.last and not element.is_container
+            yield features, start <= at < stop or around
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every token also counts as unmarked, which teaches the weights for pages without marks."""
-    main, total = Counter(), Counter()
+def _cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for html, label in zip(*batch.columns, strict=True):
-            page = Page.parse(html.as_py())
-            labels = _token_labels(page.tokens, set(label.as_py().split("\n")))
-            for zone, token, is_main in zip(_zones(page), page.tokens, labels, strict=True):
-                for feature in product({zone, UNMARKED}, [_kind(token)]):
-                    total[feature] += token.count
-                    main[feature] += token.count * is_main
-    if total:
-        rows = [(*feature, main[feature], total[feature]) for feature in total]
-        columns = map(list, zip(*rows, strict=True))
-        yield pa.record_batch(list(columns), ["zone", "kind", "main", "total"])
+            lines = set(label.as_py().split("\n"))
+            if cases := set(_labelled_tokens(DescribedPage(html.as_py()), lines)):
+                columns = map(list, zip(*cases, strict=True))
+                yield pa.record_batch(list(columns), ["features", "is_main"])

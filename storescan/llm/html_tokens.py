@@ -2,147 +2,122 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Kinds of HTML elements: without content, starting a block, dividing the page, and never main text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Kinds of HTML elements: without content, starting a block, dividing the page, and showing no prose.
+VOID = frozenset("area br col embed hr img input param source track wbr".split())
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 CONTAINERS = frozenset("article body center div html main section td".split())
-FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form header iframe label menu nav noscript object
-    script select style svg template textarea title video""".split()
+UNSEEN = frozenset(
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
-# Words by which a class, id or role says that an element surrounds the main text.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion foot footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-
-_ARTICLE_MARK, _MAIN_MARK, _NAME_MARK = 3, 2, 1
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "a": {"a"}} | {
     "p": BLOCKS - {"br"},
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
 }
-_CONTENT_NAME = re.compile(r"(main|article|post|entry|story|content)([-_]?(body|content|text))?")
-_STATE_NAME = re.compile(r"(has|no|is|tag|category)[-_]|(.*[-_])?(with|without|and)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CUT_OFF_TAG = re.compile(r"<[/!A-Za-z][^<>]*+\Z")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
-    """An element, the range of its tokens, and the strength of its `mark` as main content.
+    """An element and the range of its tokens.
 
-    Its `words` are those outside links, and its `own_words` those of its own paragraphs.
+    Its `prose` counts the words outside links and headings, and `own_prose` those of them that are
+    in no container within it. `opens_with_link` is None until it has a word.
     """
 
     name: str
-    hidden_by: str = ""
-    mark: int = 0
+    attributes: dict[str, str]
+    parent: "Element | None" = None
+    unseen: bool = False
     first: int = 0
     last: int = 0
-    words: int = 0
-    own_words: int = 0
+    prose: int = 0
+    own_prose: int = 0
     has_blocks: bool = False
-    has_title: bool = False
-
-    def holds(self, other: "Element") -> bool:
-        return self.first <= other.first and other.last <= self.last
+    has_heading: bool = False
+    opens_with_link: bool | None = None
 
     @property
     def is_container(self) -> bool:
         return self.has_blocks and self.name in CONTAINERS
 
+    def lineage(self) -> Iterator["Element"]:
+        """The element and those around it, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
-class Token(NamedTuple):
-    """A tag of `element`, or else a run of `count` words of some `kind`."""
 
-    element: Element | None
-    kind: str
-    count: int
-    text: str
+class Token(NamedTuple):
+    """One tag of `element`, or else a run of `count` words in it, which may be `linked`."""
 
-    @property
-    def breaks_line(self) -> bool:
-        return self.element is not None and self.element.name in BLOCKS
+    element: Element
+    is_tag: bool
+    count: int = 1
+    text: str = ""
+    linked: bool = False
 
 
 class Page(HTMLParser):
-    """The `tokens` of a page, however broken.
-
-    Furniture, such as a menu, a script or the comments, shrinks to its two outer tags.
-    """
-
-    @classmethod
-    def parse(cls, html: str) -> "Page":
-        """Read a page, and again if a wrapper named like 'sidebar-left' hid it, title and all."""
-        page = cls(html, FURNITURE_WORDS)
-        if page._root.words or not page._hiding_the_title:
-            return page
-        return cls(html, FURNITURE_WORDS - page._hiding_the_title)
+    """The `elements` and `tokens` of a page, however broken, without what a browser never shows."""
 
-    def __init__(self, html: str, furniture_words: frozenset[str]):
+    def __init__(self, html: str):
         super().__init__()
-        self._furniture_words = furniture_words
-        self._hiding_the_title: set[str] = set()
+        self.root = Element("", {})
+        self.elements: list[Element] = []
         self.tokens: list[Token] = []
-        self._marked: list[Element] = []
-        self._titled: list[Element] = []
-        self._root = self._densest = Element("")
-        self._open = [self._root]
+        self._innermost = self.root
         self._open_names = Counter()
+        self._open_headings = 0
         # Browsers read `<![` as a comment up to the next `>`; some Python versions raise on it.
         self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!_["))
         self.close()
-        while len(self._open) > 1:
+        while self._innermost is not self.root:
             self._close_innermost()
-        self._root.last = len(self.tokens)
-        self._densest = max(self._densest, self._root, key=lambda element: element.own_words)
-
-    @property
-    def article(self) -> Element | None:
-        """The page's own <article>, if it marks one."""
-        marked = self._best_marked()
-        return marked if marked and marked.mark == _ARTICLE_MARK else None
+        self.root.last = len(self.tokens)
 
-    @property
-    def body(self) -> Element | None:
-        """What is surely the main text: the article, or the title with most paragraphs."""
-        is_story = self._densest.has_title and self._densest.name not in ("", "body", "html")
-        return self.article or (self._densest if is_story else None)
-
-    @property
-    def region(self) -> Element | None:
-        """The smallest element known to hold the main text, by its mark or by the title."""
-        titled = (element for element in self._titled if element.holds(self._densest))
-        known = filter(None, (self._best_marked(), next(titled, None)))
-        return self.body or min(known, key=lambda e: e.last - e.first, default=None)
+    def blocks(self) -> Iterator[tuple[range, str]]:
+        """The tokens and the text of each block that has any."""
+        tokens, start = self.tokens, 0
+        breaks = (at for at, t in enumerate(tokens) if t.is_tag and t.element.name in BLOCKS)
+        for stop in (*breaks, len(tokens)):
+            if start < stop and (words := "".join(t.text for t in tokens[start:stop]).split()):
+                yield range(start, stop), " ".join(words)
+            start = stop + 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while tag in _CLOSED_BY.get(self._open[-1].name, ()):
+        if tag in ("head", "meta", "link", "base"):
+            return
+        while tag in _CLOSED_BY.get(self._innermost.name, ()):
             self._close_innermost()
-        parent = self._open[-1]
-        element = self._classified(tag, {name: value or "" for name, value in attrs})
-        parent.has_blocks |= tag in BLOCKS and tag != "br"
-        if not (parent.hidden_by and element.hidden_by):
-            self.tokens.append(Token(element, "tag", 1, ""))
-        element.first = len(self.tokens)
+        parent, attributes = self._innermost, {name: value or "" for name, value in attrs}
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        element = Element(tag, attributes, parent, parent.unseen or tag in UNSEEN or is_hidden)
+        # Pages hide these until a script has run, or forget to close something before them.
+        element.unseen &= tag not in ("html", "body", "main")
+        if not element.unseen:
+            parent.has_blocks |= tag in BLOCKS and tag != "br"
+            self.elements.append(element)
+            self.tokens.append(Token(element, True))
+        element.first = element.last = len(self.tokens)
         if tag not in VOID:
-            self._open.append(element)
+            self._innermost = element
             self._open_names[tag] += 1
+            self._open_headings += tag in HEADINGS
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_names[tag]:
@@ -150,63 +125,29 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        parent = self._open[-1]
-        if not parent.hidden_by:
-            inside = self._open_names
-            kind = "title" if inside["h1"] else "link" if inside["a"] else "word"
-            count = len(data.split())
-            parent.words += count * (kind != "link")
-            parent.own_words += count * (kind == "word")
-            parent.has_title |= kind == "title"
-            self.tokens.append(Token(None, kind, count, data))
-
-    def _best_marked(self) -> Element | None:
-        likely = (e for e in self._marked if e.has_title or 3 * e.words >= self._root.words)
-        return max(likely, key=lambda e: (e.mark, e.has_title, e.words), default=None)
-
-    def _classified(self, tag: str, attributes: dict[str, str]) -> Element:
-        inherited = self._open[-1].hidden_by
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        in_article = self._open_names["article"] > 0
-        in_content = in_article or self._open_names["main"] > 0
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return Element(tag, "style")
-        if tag in ("html", "body"):
-            return Element(tag)
-        if tag == "main" or attributes.get("role") == "main":
-            return Element(tag, mark=_MAIN_MARK)
-        # Some sites wrap the whole page in a form, and an article's header holds its headline.
-        if inherited == "form" and tag == "article":
-            inherited = ""
-        if inherited == "header" and tag in _HEADINGS and in_content:
-            inherited = ""
-        if inherited and tag == "h1":
-            self._hiding_the_title.add(inherited)
-        if inherited or tag in FURNITURE:
-            return Element(tag, inherited or tag)
-        telling = " ".join(name for name in names if not _STATE_NAME.match(name))
-        if hints := self._furniture_words.intersection(map(str.lower, _NAME_WORD.findall(telling))):
-            return Element(tag, "" if tag == "h1" else min(hints))
-        if tag == "article":
-            return Element(tag, mark=_ARTICLE_MARK * (not in_article))
-        named = tag in ("div", "section", "td") and any(map(_CONTENT_NAME.fullmatch, names))
-        return Element(tag, mark=_NAME_MARK * named)
+        element, count, linked = self._innermost, len(data.split()), self._open_names["a"] > 0
+        if element.unseen:
+            return
+        self.tokens.append(Token(element, False, count, data, linked))
+        if count and element.opens_with_link is None:
+            element.opens_with_link = linked and not self._open_headings
+        if self._open_headings:
+            element.has_heading |= count > 0
+        elif not linked:
+            element.prose += count
+            element.own_prose += count
 
     def _close_innermost(self) -> Element:
-        element = self._open.pop()
-        parent = self._open[-1]
+        element = self._innermost
+        self._innermost = parent = element.parent
         self._open_names[element.name] -= 1
+        self._open_headings -= element.name in HEADINGS
         element.last = len(self.tokens)
-        parent.words += element.words
-        parent.has_title |= element.has_title
-        if not (parent.hidden_by and element.hidden_by):
-            self.tokens.append(Token(element, "tag", 1, ""))
-        if element.mark:
-            self._marked.append(element)
-        if not element.is_container:
-            parent.own_words += element.own_words
-        elif element.own_words > self._densest.own_words or self._densest is self._root:
-            self._densest = element
-        if element.is_container and element.has_title:
-            self._titled.append(element)
+        if not element.unseen:
+            self.tokens.append(Token(element, True))
+        parent.prose += element.prose
+        parent.own_prose += 0 if element.is_container else element.own_prose
+        parent.has_heading |= element.has_heading
+        if parent.opens_with_link is None:
+            parent.opens_with_link = element.opens_with_link
         return element

@@ -7,14 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from storescan.llm.html_features import PRIORS, DescribedPage
 from storescan.llm.html_text import (
-    UNMARKED,
-    WORD_KINDS,
     best_run,
     extract_main_text,
     learn_weights,
     main_text,
     self_labelled,
+    token_scores,
 )
 from storescan.llm.queries import page_texts, read_table
 from tests.llm.corpus import frame, plan_of, prose, with_clashes
@@ -34,6 +34,14 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><p>All rights reserved</table>",
     "divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "misnamed": f'<div class="sidebar-left"><nav>{LINKS}</nav><article>{STORY}</article></div>',
+    "wrapped": f'Menu<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+    "wrapped with a lesser title": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    f"<article>{STORY.replace('h1', 'h2')}</article></div>",
+    "wrapped without marks": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    f"{STORY.replace('h1', 'h2')}</div><div><p>Legal</div>",
+    "with a long menu inside": "<article>"
+    + STORY.replace("</p>", f"</p><aside>{LINKS * 30}</aside>", 1)
+    + f'<section id="comments">{CHATTER}</section></article>',
     "in a form": f"<form><p>Search this site</p><article>{STORY}</article></form>",
     "interrupted": "<article><header>"
     + STORY.replace("</h1>", '</h1>By someone</header><div class="ad">Buy now</div>')
@@ -75,14 +83,48 @@ def test_a_story_in_sections_and_with_a_table_stays_whole(weights):
 
 
 def test_words_gain_and_tags_cost(weights):
-    assert all((weight > 0) == (kind in WORD_KINDS) for (_, kind), weight in weights.items())
+    for page in map(DescribedPage, LAYOUTS.values()):
+        for token, score in zip(page.tokens, token_scores(page, weights), strict=True):
+            assert score < 0 if token.is_tag else score > 0
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_whose_ids_sound_like_furniture_stay(weights, tag):
+    names = ["discussion", "related-work", "binary-search", "social-media-sharing", "ad-hoc"]
+    parts = [" ".join(prose(name, 3 + 20 * n).split()) for n, name in enumerate(names)]
+    sections = "".join(f'<section id="{n}"><p>{text}</section>' for n, text in zip(names, parts))
+    page = f'<p>Site</p><{tag}>{STORY}<h2 id="side-effects">Side effects</h2>{sections}</{tag}>'
+    assert main_text(page, weights) == "\n".join([*LINES, "Side effects", *parts])
+
+
+def test_learning_alone_finds_articles_that_are_not_marked(spark, sample_dir, tiny_dir):
+    weights = learn_weights(self_labelled(read_table(spark, tiny_dir, "pages")), priors={})
+    unseen = self_labelled(read_table(spark, sample_dir, "pages")).collect()
+    assert not any("<article" in page.html for page in unseen)
+    learned, unlearned = (
+        sum(main_text(page.html, each) == page.main_text for page in unseen) / len(unseen)
+        for each in (weights, {})
+    )
+    assert learned > 0.98 > 0.1 > unlearned
+
+
+def test_learning_beats_the_priors_on_a_site_with_its_own_names(spark):
+    def made(seed: int) -> tuple[str, str]:
+        title, first, advert, second, letter = (prose((seed, n), 11) for n in range(5))
+        inner = f'<h1>{title}</h1><p>{first}<div class="werbung">{advert}</div>'
+        inner += f'<p class="notice">{second}<div class="leserbriefe"><p>{letter}</div>'
+        return f"<div>{LINKS}</div><div>{inner}</div>", "\n".join([title, first, second])
+
+    taught = learn_weights(frame(spark, "html string, main_text string", [*map(made, range(30))]))
+    for page, text in map(made, range(30, 40)):
+        assert main_text(page, PRIORS) != text == main_text(page, taught)
 
 
 def test_labels_teach_that_links_can_be_content(spark, weights):
     page, text = f"<div>{STORY}{LINKS}</div>", "\n".join(LINES + ["Another good story"] * 8)
     rows = [(page, text)] * 20 + [(None, "x"), (page, None), ("", "")]
     taught = learn_weights(frame(spark, "html string, main_text string", rows))
-    assert taught[UNMARKED, "link"] > weights[UNMARKED, "link"]
+    assert taught["links:most"] > weights["links:most"]
     assert (main_text(page, weights), main_text(page, taught)) == ("\n".join(LINES), text)
 
 

@@ -1,9 +1,12 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from storescan.llm.mixing import mix_sources, plan_mix, weights_in_turn
+from storescan.llm.columns import whole_text
+from storescan.llm.mixing import mix_sources, plan_mix, text_quality, weights_in_turn
+from storescan.llm.queries import read_table, source_mix
 from tests.llm.corpus import frame, prose, with_clashes, words_of
 
 
@@ -22,6 +25,22 @@ def targets_of(sizes: dict) -> dict:
             del weights[source]
 
 
+def test_the_sample_is_drawn_as_by_a_full_sort_and_prefix_sum(spark, sample_dir):
+    lot, quality = F.xxhash64(F.lit(0), "doc_id", whole_text()), text_quality(whole_text())
+    docs = read_table(spark, sample_dir).select("doc_id", "source", "text", lot, quality)
+    keyed, expected = defaultdict(list), {}
+    for doc_id, source, text, lot, quality in docs.collect():
+        uniform = ((lot % 2**64 >> 12) + 0.5) / 2**52
+        keyed[source].append((-math.log(uniform) / max(quality, 0.01), doc_id, len(words_of(text))))
+    sizes = {source: sum(size for *_, size in rows) for source, rows in keyed.items()}
+    for source, target in targets_of(sizes).items():
+        epochs, budget = divmod(target, sizes[source])
+        for _, doc_id, size in sorted(keyed[source]):
+            expected[doc_id] = size * (epochs + (size / 2 <= budget))
+            budget -= size
+    assert dict(source_mix(spark, sample_dir).select("doc_id", "taken").collect()) == expected
+
+
 def test_sources_come_near_their_targets_and_reruns_agree(documents):
     counts = {"B": 20, "a": 600, "b": 150, "é": 90, "\U0001f600": 200, "\uffee": 70, None: 120}
     rows = [

@@ -1,13 +1,13 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from storescan.llm.columns import whole_text
-from storescan.llm.quality import judge_quality, text_statistics
+from storescan.llm.quality import COORDINATES, judge_quality, text_statistics
 from storescan.llm.queries import document_quality, read_table
-from storescan.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from storescan.llm.robust_covariance import RobustCovariance, chi_square_cdf, chi_square_quantile
 from tests.llm.corpus import frame, prose, with_clashes, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,6 +36,40 @@ def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)
 
 
+def plain_squared_distances(points: np.ndarray) -> np.ndarray:
+    """Concentration steps on sorted points from both starts, and the refit of the better one."""
+    count, width = points.shape
+    floor = np.diag([(1 + 20 / count) * spread**2 for _, spread in COORDINATES.values()])
+
+    def measured(center: np.ndarray, scatter: np.ndarray) -> tuple[float, np.ndarray]:
+        offsets, matrix = points - center, scatter + floor
+        return np.linalg.slogdet(matrix)[1], (offsets @ np.linalg.inv(matrix) * offsets).sum(1)
+
+    def refitted(support: np.ndarray, share: float) -> tuple[float, np.ndarray]:
+        widening = share / chi_square_cdf(chi_square_quantile(share, width), width + 2)
+        offsets = support - support.mean(0)
+        return measured(support.mean(0), widening * offsets.T @ offsets / len(support))
+
+    low, median, high = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    fits = [refitted(points, 1.0), measured(median, np.diag(((high - low) / 1.349) ** 2))]
+    for _ in range(6):
+        fits = [refitted(points[far.argsort()[: -(-3 * count // 4)]], 0.75) for _, far in fits]
+    _, far = min(fits, key=lambda fit: fit[0])
+    return refitted(points[far <= chi_square_quantile(0.975, width)], 0.975)[1]
+
+
+def test_the_sample_is_judged_as_by_plain_concentration_steps(spark, sample_dir):
+    point = F.array(*(F.expr(formula) for formula, _ in COORDINATES.values()))
+    judged = document_quality(spark, sample_dir).where("NOT base_failed").withColumn("point", point)
+    peers = defaultdict(list)
+    for row in judged.join(read_table(spark, sample_dir).drop("text"), "doc_id").collect():
+        peers[row.lang, row.source].append(row)
+    assert not all(row.kept for rows in peers.values() for row in rows)
+    for rows in peers.values():
+        squared = plain_squared_distances(np.array([row.point for row in rows]))
+        assert [row.kept for row in rows] == list(squared <= chi_square_quantile(0.999, 6))
+
+
 def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     draw = np.random.default_rng(1)
     covariance = np.array([[1.0, 0.9], [0.9, 1.0]])

@@ -5,6 +5,8 @@ shared folder, so a lost executor costs no finished stage. This file belongs to
 """
 
 import argparse
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +16,63 @@ from storescan.llm.language import keep_identified, learn_languages
 from storescan.llm.mixing import mix_sources, weights_in_turn
 from storescan.llm.near_duplicates import drop_near_duplicates
 from storescan.llm.pseudonyms import pseudonymize
-from storescan.llm.queries import SOURCE_WEIGHTS, checked_tokens, pseudonym_secret, read_table
+from storescan.llm.queries import (
+    SECRET_SETTING,
+    SOURCE_WEIGHTS,
+    TRIAL_SECRET,
+    checked_tokens,
+    pseudonym_secret,
+    read_table,
+)
 from storescan.session import build_session
 from storescan.sources.scratch import Steps, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the labelled ones teach."""
+    """Drop the documents that are in none of the languages that the labelled ones teach.
+
+    Null and empty texts go, long ones are judged whole, and repeated rows fare alike. A row without
+    `lang` is judged but teaches nothing; if no row has one, all with a letter stay, with a warning.
+    Extra columns pass through, and no rows give none.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep that with the least id."""
+    """Of documents linked by 80% of their five-word shingles, keep that with the least id.
+
+    Null and empty texts are linked with nothing, and long ones are compared whole. Of repeated rows
+    with words one stays. Extra columns pass through, and no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts. They are as long as the values, so `n_chars` stays true."""
+    """Put pseudonyms in the texts. They are as long as the values, so `n_chars` stays true.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and long ones are searched
+    whole. Extra columns pass through, and no rows give none.
+    """
     rewritten = pseudonymize(packed(docs, text=F.col("text")), pseudonym_secret(spark))
     in_place = F.col("row").withField("text", F.col("text"))
     return unpacked(rewritten.select(in_place.alias("row")), {})
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of the words."""
+    """Repeat or leave out documents until every source has its share of the words.
+
+    Null and empty texts have no words and go. A long text is taken whole or not at all, repeated
+    rows are drawn together, and null is a source. Extra columns pass through; no rows give none.
+    """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document of the mix, and decode it again for a digest to check it by."""
+    """Encode every document of the mix, and decode it again for a digest to check it by.
+
+    Each row, repeated or not, gives one. Null and empty texts have no tokens, and long ones are
+    encoded whole. Of the columns only `doc_id`, `lang` and `source` stay. No rows give none.
+    """
     return checked_tokens(docs, "lang", "source")
 
 
@@ -65,13 +95,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    options = parser.parse_args()
-    run(build_session(options.local), options.tables).write.parquet(options.output)
+    parser.add_argument("--secret-file", type=Path, help="holds the secret for the pseudonyms")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.local)
+    if options.secret_file:
+        spark.conf.set(SECRET_SETTING, options.secret_file.read_text().strip())
+    if pseudonym_secret(spark) in ("", TRIAL_SECRET):
+        parser.error(f"give a secret for the pseudonyms, in --secret-file or as {SECRET_SETTING}")
+    docs = read_table(spark, options.tables)
+    if docs.dropna(subset=["lang", "text"]).isEmpty() and not docs.isEmpty():
+        parser.error("no document has a lang, so no language can be learned")
+    run(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":

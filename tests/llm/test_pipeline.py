@@ -1,9 +1,10 @@
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
-from storescan.llm.queries import read_table
+from corpus_pipeline import STAGES, main, run
+from storescan.llm.queries import SECRET_SETTING, read_table
 from storescan.sources.scratch import materialize
 from tests.llm.corpus import prose, with_clashes
 
@@ -47,3 +48,17 @@ def test_the_sample_runs_through(spark, tiny_dir):
 def test_no_documents(spark, documents, tmp_path):
     documents().write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_demands_a_secret_and_labels(spark, documents, settings, tmp_path, capsys):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    documents({"text": "word", "lang": None}).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "secret").write_text("made up for the test")
+    folders, secret = [str(tmp_path), str(tmp_path / "out")], f"--secret-file={tmp_path}/secret"
+    try:
+        for options, complaint in (([], "give a secret"), ([secret], "no document has a lang")):
+            with pytest.raises(SystemExit):
+                main(folders + options)
+            assert complaint in capsys.readouterr().err
+    finally:
+        spark.conf.unset(SECRET_SETTING)

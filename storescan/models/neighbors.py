@@ -9,9 +9,11 @@ searched exactly first, to see how far their true neighbours' cells lie.
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ def nearest_neighbors(
 
     Similarities are true cosines, and at least about `recall` of the true neighbours are found, at
     any size. A crowded cell is cut into blocks, so no task holds more than two of `block_rows`.
+    Small cells that lie close together share a task, to which a vector is sent only once.
     """
     vectors = vectors.select("id", F.col("vector").cast("array<float>"))
     count = vectors.count()
@@ -59,8 +62,12 @@ def nearest_neighbors(
     probes = _probes_needed(members, trial, centres.value, neighbors, recall)
     visited = _nearest_cells(centres, probes, sizes, neighbors)
     askers = materialize(members.select("id", "vector", visited.alias("cell")))
-    visits = askers.withColumn("cell", F.explode("cell"))
-    return _best(_searched(visits, members, neighbors, block_rows), neighbors).drop("cell")
+    districts = _districts(centres.value, sizes, block_rows)
+    district_of = F.from_json(F.lit(str(districts.tolist())), "array<int>")
+    reached = F.array_distinct(F.transform("cell", lambda cell: district_of[cell]))
+    visits = askers.withColumn("district", F.explode(reached))
+    residents = members.withColumn("district", district_of[F.col("cell")])
+    return _best(_searched(visits, residents, neighbors, block_rows), neighbors).drop("cell")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,6 +88,20 @@ def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
+def _districts(centres: np.ndarray, sizes: np.ndarray, block_rows: int) -> np.ndarray:
+    """Each cell's district, from halving the cells along their main axis until they fit a block."""
+    districts, waiting = np.zeros(len(sizes), int), [np.arange(len(centres))]
+    while waiting:
+        cells = waiting.pop()
+        if len(cells) == 1 or sizes[cells].sum() <= block_rows:
+            districts[cells] = cells[0]
+            continue
+        offsets = centres[cells] - centres[cells].mean(0)
+        along = np.linalg.svd(offsets, full_matrices=False).U[:, 0]
+        waiting += np.array_split(cells[along.argsort()], 2)
+    return districts
+
+
 def _nearest_cells(
     centres: Broadcast, probes: int, sizes: np.ndarray | None = None, neighbors: int = 0
 ) -> Column:
@@ -117,24 +138,36 @@ def _probes_needed(
 
 
 def _searched(visits: DataFrame, members: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
-    """Every block of a cell's visitors meets every block of its members."""
+    """Every block of a district's visitors meets every block of its members."""
     sides = {"visitor": visits, "member": members}
     visitor_blocks, member_blocks = (
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
+        rows.groupBy("district").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
         for side, rows in sides.items()
     )
-    grid, meeting = materialize(visitor_blocks.join(member_blocks, "cell")), ["cell", *sides]
+    grid = materialize(visitor_blocks.join(member_blocks, "district"))
+    meeting = ["district", *sides]
     asking, offered = (
         sides[side]
-        .join(F.broadcast(grid), "cell")
+        .join(F.broadcast(grid), "district")
         .withColumn(side, F.pmod(F.xxhash64("id"), f"{side}_blocks"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        .select("id", "vector", *meeting)
+        .select("id", "vector", "cell", *meeting)
         .repartition(shuffle_partitions(members), *meeting)
         .groupBy(meeting)
         for side, other in (sides, reversed(sides))
     )
-    return asking.cogroup(offered).applyInArrow(lambda a, b: _search(neighbors, a, b), _HITS)
+    return asking.cogroup(offered).applyInArrow(partial(_search_cells, neighbors), _HITS)
+
+
+def _search_cells(neighbors: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
+    """Each asker meets only the members of the cells that it lists."""
+    visitors, visited = pc.list_parent_indices(asking["cell"]), pc.list_flatten(asking["cell"])
+
+    def within(cell: int) -> pa.Table:
+        askers = asking.take(visitors.filter(pc.equal(visited, cell)))
+        return _search(neighbors, askers, offered.filter(pc.equal(offered["cell"], cell)))
+
+    return pa.concat_tables(map(within, offered["cell"].unique().to_pylist() or [-1]))
 
 
 def _search(neighbors: int, asking: pa.Table, offered: pa.Table) -> pa.Table:

@@ -76,7 +76,7 @@ def encode(
     `offsets` adds each token's `starts` and `stops` in characters; a split character belongs to
     all its tokens. `round_trip` adds the `decoded` bytes of the ids, in the same pass. Null and
     empty texts have no tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is done
-    alone, without a shuffle.
+    alone, without a shuffle. Other columns are ignored, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     texts = docs.select(F.struct(*keep).alias("row"), F.make_valid_utf8(whole_text()).alias("text"))

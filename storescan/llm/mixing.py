@@ -59,7 +59,8 @@ def plan_mix(
     `quality`, by default `text_quality`, weighs the draw; null or less than 0.01 counts as 0.01.
     Keys come from `seed`, `doc_id` and `text`, so reruns agree, and rows equal in these are drawn
     together. Null and empty texts have size 0 and no copies. The documents are read twice but
-    never sorted: they are joined to one row per source.
+    never sorted: they are joined to one row per source. A text of any length is taken whole or
+    not at all. Other columns stay unless named like a result; an empty table gives an empty one.
     """
     text = whole_text()
     weight = F.nanvl((text_quality(text) if quality is None else quality).cast("double"), F.lit(0))

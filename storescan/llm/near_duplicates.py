@@ -34,7 +34,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Null, empty and blank texts have an empty set and are linked with nothing. Rows that share an id
     are still judged by their own texts. A null id names a component only if it has no other. Should
-    several texts have the kept id, `kept_digest` singles out one.
+    several texts have the kept id, `kept_digest` singles out one. Texts of any length are compared
+    whole. Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"percent must be from {LEAST_PERCENT} to 100")

@@ -39,7 +39,8 @@ def judge_quality(
     Mahalanobis `distance` is within the radius that holds `confidence` of a normal distribution.
 
     Repeated rows each count and each get a row. A document without peers, or whose peers all
-    equal it, is kept. Texts are read once and whole, and only their statistics are stored.
+    equal it, is kept. Texts are read once and whole, and only their statistics are stored. Other
+    columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * words

@@ -47,7 +47,8 @@ def remove_repeats(
 
     Null counts as empty. Repeated rows are copies of each other and are emptied, unless they are
     shorter than `min_bytes`. `crowd`, the most places of an anchor in one shard, and `shard_bytes`
-    bound the memory of an index and do not affect the result.
+    bound the memory of an index and do not affect the result. Texts of any length are searched
+    whole. Other columns stay unless named like a result, and an empty table gives an empty one.
     """
     data = whole_text().cast("binary")
     texts = packed(docs, digest=digest_of(data), data=data)

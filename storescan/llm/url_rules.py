@@ -91,7 +91,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
 
     If the same rule both allows and blocks, it blocks. Where none fits, `rule` is null and the
     verdict is `default`. A URL that is null or has no `://` has an empty host and path. Each row is
-    judged alone, however long its URL, without a shuffle.
+    judged alone, however long its URL, without a shuffle. Other columns stay unless named like a
+    result, and an empty table gives an empty one.
     """
     shared = pages.sparkSession.sparkContext.broadcast(tuple(UrlTrie.of(rules)))
 

@@ -140,7 +140,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", each)
 
     basic = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir).select("doc_id", "text")).select(
+    return find_secrets(read_table(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from storescan.llm.automaton import SEPARATOR, compile_automaton
 from storescan.llm.batches import byte_slices
-from storescan.llm.columns import packed, unpacked, whole_text
+from storescan.llm.columns import unpacked, whole_text
 
 
 class SecretRule(NamedTuple):
@@ -63,22 +64,26 @@ RULES = (
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()}))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Add `secrets`, the `Span`s in each whole `text`, by start and then in the rules' order.
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The `keep` columns and `secrets`: the `Span`s in each whole `text`, by start and by rule.
 
     A rule's matches are the leftmost and longest that do not overlap; those of different rules may.
     A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD. Each row, repeated
     or not, is done alone and without a shuffle, in a time that follows its length. Other columns
-    stay, one named `secrets` is replaced, and an empty table gives an empty one.
+    are ignored, whatever their names, and an empty table gives an empty one.
     """
-    found = packed(docs, secrets=_scanned(rules, _SPANS, lambda _, spans: spans))
-    return unpacked(found, {"secrets": "secrets"})
+    found = _scanned(docs, F.struct(*keep), rules, _SPANS, lambda _, spans: spans)
+    return unpacked(found, {"secrets": "result"})
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Put '*' in `text` for each character of the spans of `find_secrets`. Null stays null."""
-    masked = _scanned(rules, pa.string(), _masked)
-    return unpacked(packed(docs, text=F.when(F.isnotnull("text"), masked)), {"text": "text"})
+    """The documents with '*' for each character that `find_secrets` finds. Null stays null."""
+    others = F.struct("*").withField("text", F.isnotnull("text"))
+    masked = _scanned(docs, others, rules, pa.string(), _masked)
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("result")))
+    return unpacked(masked.select(row.alias("row")), {})
 
 
 class Scanner:
@@ -121,21 +126,25 @@ class Scanner:
 
 
 def _scanned(
+    docs: DataFrame,
+    row: Column,
     rules: Sequence[SecretRule],
     result_type: pa.DataType,
     result: Callable[[bytes, list[Span]], object],
-) -> Column:
-    """`result` of each text and its spans. The rules are compiled once, and travel with tasks."""
+) -> DataFrame:
+    """Each `row`, and the `result` of its text and spans. The compiled rules travel with tasks."""
     scanner = Scanner(rules)
 
-    @F.arrow_udf(from_arrow_type(result_type))
-    def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch):
-                texts = batch[part].to_pylist()
-                yield pa.array(list(map(result, texts, scanner.scan(texts))), result_type)
-
-    return scanned(F.make_valid_utf8(whole_text()).cast("binary"))
+            for part in byte_slices(batch["text"]):
+                texts = batch["text"][part].cast(pa.binary()).to_pylist()
+                results = pa.array(list(map(result, texts, scanner.scan(texts))), result_type)
+                yield pa.record_batch([batch["row"][part], results], ["row", "result"])
+
+    given = docs.select(row.alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
+    schema = StructType([given.schema["row"]]).add("result", from_arrow_type(result_type))
+    return given.mapInArrow(scan_batches, schema)
 
 
 def _masked(text: bytes, spans: list[Span]) -> str:

@@ -116,7 +116,7 @@ def test_odd_rows(documents):
 def test_the_sample_matches_plain_expressions(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir).select("doc_id", "text").collect())
     report = document_secrets(spark, sample_dir)
-    assert plan_of(report).count("scanned(") == 1
+    assert plan_of(report).count("MapInArrow") == 1
     for doc_id, *counts, digest, listed in report.collect():
         spans = basic_spans(texts.pop(doc_id))
         assert counts == [sum(span[0] == kind for span in spans) for kind in BASIC]

@@ -79,7 +79,7 @@ def bidiagonalise(
 
 
 def _orthonormal(vectors: np.ndarray, basis: np.ndarray, draw: np.random.Generator) -> np.ndarray:
-    """Extend a basis by the vectors while there is room; a random one replaces any that it spans."""
+    """Extend a basis by the vectors while there is room; a random one replaces any it spans."""
     known = basis.shape[1]
     for vector in vectors.T[: len(basis) - known]:
         while np.linalg.norm(vector := vector - basis @ (basis.T @ vector)) <= _VANISHED:

@@ -53,7 +53,7 @@ class Feistel:
         movable = f"[{''.join(alphabets)}]"
 
         def alphabet_of(character: Column) -> Column:
-            return F.coalesce(*(F.when(F.lit(each).contains(character), each) for each in alphabets))
+            return F.coalesce(*(F.when(F.lit(own).contains(character), own) for own in alphabets))
 
         def respelled(characters: Column) -> Column:
             def within(own: Column) -> Column:

@@ -110,7 +110,7 @@ class DescribedPage:
             if element.is_container and shapes[_shape(element)] >= _LIST_ITEMS:
                 own.append("in:linked-item")
             known[element] = tuple(dict.fromkeys((*own, *inherited)))[:_NEAREST_FEATURES]
-            beside = (name for name, outer in marked.items() if outer and not _holds(outer, element))
+            beside = (name for name, mark in marked.items() if mark and not _holds(mark, element))
             yield element, ("word", *beside, *known[element])
 
     def _names(self, element: Element, root: Element, in_story: bool) -> list[str]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Kinds of HTML elements: without content, starting a block, dividing the page, and showing no prose.
+# Kinds of HTML elements: without content, starting a block, dividing the page, and never prose.
 VOID = frozenset("area br col embed hr img input param source track wbr".split())
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset

@@ -33,7 +33,7 @@ _HIT_COLUMNS = ("query_row", "query_id", "vec_id", "score", "overflow")
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """Each component x as floor(scale * x) in a double, which holds any size; null if not finite."""
+    """Each component x as floor(scale * x), in a double so that any fits; null if not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale

@@ -219,8 +219,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
                 return F.when(is_unfit, further).otherwise(cells)
 
             cells = F.array(year - FIRST_YEAR, F.array_position(alike, F.array(month, day)) - 1)
-            steps = F.sequence(F.lit(0), F.lit(YEARS))
-            return F.aggregate(steps, cells.cast("array<int>"), walked, lambda c: F.array(decoded(c)))
+            steps, start = F.sequence(F.lit(0), F.lit(YEARS)), cells.cast("array<int>")
+            return F.aggregate(steps, start, walked, lambda last: F.array(decoded(last)))
 
         return bind(by_widths[2 * (month > 9).cast("int") + (day > 9).cast("int")], among)
 

@@ -19,7 +19,7 @@ from storescan.llm.columns import is_finite, packed, unpacked
 from storescan.operators.relational import with_computed
 from storescan.sources.scratch import materialized
 
-# Below this share of the total variance, or this share of the mean's length, there is only rounding.
+# Below this share of the total variance, or of the mean's length, there is only rounding.
 LEAST_SHARE = 1e-10
 
 

@@ -35,7 +35,7 @@ LAYOUTS = {
     "divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "misnamed": f'<div class="sidebar-left"><nav>{LINKS}</nav><article>{STORY}</article></div>',
     "wrapped": f'Menu<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
-    "wrapped with a lesser title": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    "wrapped, lesser title": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
     f"<article>{STORY.replace('h1', 'h2')}</article></div>",
     "wrapped without marks": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
     f"{STORY.replace('h1', 'h2')}</div><div><p>Legal</div>",

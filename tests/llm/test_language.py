@@ -51,7 +51,7 @@ def test_the_sample_is_recognised_as_exact_sets_of_n_grams_would(spark, sample_d
     exact = own_grams(counts)
     for row in rows:
         grams = grams_of(row.text) or [""]
-        shares = {lang: sum(map(own.__contains__, grams)) / len(grams) for lang, own in exact.items()}
+        shares = {lang: np.mean([gram in own for gram in grams]) for lang, own in exact.items()}
         assert row.score == pytest.approx(max(shares.values()), abs=0.02)
         assert shares.get(row.lang_pred, 0) == pytest.approx(max(shares.values()), abs=0.02)
 

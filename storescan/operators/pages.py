@@ -1,5 +1,8 @@
 """From the JSON bodies of archive records to flat page columns."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +41,18 @@ def with_page(records: DataFrame, wanted: Column | None = None) -> DataFrame:
     """
     allow_repeated_keys(records.sparkSession)
     wanted = is_metadata() if wanted is None else is_metadata() & wanted
-    parsed = with_computed(records, "page", F.when(wanted, parse_document(F.col("body"))))
+    parsed = with_computed(records, "page", F.when(wanted, _parsed_body()))
     return parsed.drop("body").withColumn("page", F.when(is_complete(F.col("page")), F.col("page")))
 
 
-def page_fields() -> dict[str, Column]:
+@cache
+def _parsed_body() -> Column:
+    """This and `page_fields` take thousands of calls to the JVM, so they are built only once."""
+    return parse_document(F.col("body"))
+
+
+@cache
+def page_fields() -> Mapping[str, Column]:
     """The flat columns of `page`. A null or wrongly typed value counts as missing."""
     page = F.col("page")
     has_headers = is_object(page, _HEADERS) | is_list(page, _HEADERS)

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
-from storescan.llm.html_tokens import BLOCKS, HEADINGS, Element, Page
+from storescan.llm.html_tokens import BLOCKS, HEADINGS, Element, Page, Token
 
 Features = tuple[str, ...]
 
@@ -181,7 +182,23 @@ def _find_story(page: Page) -> tuple[Element | None, Element | None]:
 
     untitled = [(None, e) for e in page.elements if e.name == "article"]
     candidates = [*((heading, homes[heading]) for heading in headings), *untitled]
-    return min((each for each in candidates if is_plausible(*each)), key=rank, default=(None, None))
+    plausible = [each for each in candidates if is_plausible(*each)]
+    return min(plausible, key=rank) if plausible else _story_around(page, headings)
+
+
+def _story_around(page: Page, headings: list[Element]) -> tuple[Element | None, Element | None]:
+    """The first <h1> and what holds it, if a paragraph in a wrapper of its own follows at once."""
+
+    def is_plain(token: Token) -> bool:
+        return not token.linked and token.element.name not in HEADINGS
+
+    if headline := next((heading for heading in headings if heading.name == "h1"), None):
+        following = takewhile(is_plain, page.tokens[headline.last + 1 :])
+        if sum(token.count for token in following if not token.is_tag) >= _PARAGRAPH_WORDS:
+            home = next((e for e in headline.lineage() if e.prose >= _PARAGRAPH_WORDS), page.root)
+            if home.is_container and home.name not in ("html", "body"):
+                return headline, home
+    return None, None
 
 
 def _is_main(element: Element) -> bool:

@@ -42,6 +42,9 @@ LAYOUTS = {
     "with a long menu inside": "<article>"
     + STORY.replace("</p>", f"</p><aside>{LINKS * 30}</aside>", 1)
     + f'<section id="comments">{CHATTER}</section></article>',
+    "title and text wrapped apart": f'<div>{LINKS}</div><div><div class="post-header">'
+    + STORY.replace("</h1>", "</h1></div><div><div>")
+    + f'</div></div><div id="comments">{CHATTER}</div></div><div><p>Legal</div>',
     "in a form": f"<form><p>Search this site</p><article>{STORY}</article></form>",
     "interrupted": "<article><header>"
     + STORY.replace("</h1>", '</h1>By someone</header><div class="ad">Buy now</div>')

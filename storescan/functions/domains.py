@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storescan.functions.text import SPACE
+from storescan.functions.text import SPACE, strip
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 
 SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+://"
@@ -41,6 +41,22 @@ def url_domain(url: Column | str, platform: Platform = DEFAULT_PLATFORM) -> Colu
     return F.get(valid, 0)
 
 
+def url_path(url: Column | str) -> Column:
+    """What lies between an address's host and its query or fragment; it may be empty."""
+    return F.regexp_extract(strip(url), rf"^(?:{SCHEME})?+[^/?#]*+([^?#]*)", 1)
+
+
+def absolute_url(link: Column, domain: Column, page_path: Column) -> Column:
+    """A link on the page at a path of a domain, as an address that stands alone."""
+    folder = F.regexp_extract(page_path, "(?s)^(.*)/", 1)
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*+:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("https:"), link))
+        .when(link.startswith("/"), F.concat(F.lit("https://"), domain, link))
+        .otherwise(F.concat(F.lit("https://"), domain, folder, F.lit("/"), link))
+    )
+
+
 def canonical_domain(domain: Column | str) -> Column:
     """The spelling under which domains are compared: lower case, without one leading 'www.'."""
     return F.regexp_replace(F.lower(domain), r"^www\.", "")

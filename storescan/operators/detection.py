@@ -38,14 +38,18 @@ def _matches(rule: Rule, fields: Mapping[str, Column]) -> Column:
 
 
 def label_records(
-    records: DataFrame, platform: Platform, all_pages: bool = False, keep: Sequence[str] = ()
+    records: DataFrame,
+    platform: Platform,
+    all_pages: bool = False,
+    keep: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Every record, less its body, with its page's `domain` and first matching rule, `method`.
 
     Both are null for a record that is not a page of a store domain. Pages that are no hit have
     no `method`, and they keep their `domain` only with `all_pages`, which parses far more.
     A record is `malformed` if it names the platform but is no JSON object. `keep` names any of
-    the `page_fields` to add.
+    the `page_fields` to add, and `derived` gives more columns to compute from the parsed `page`.
     """
     fields = page_fields()
     domain = url_domain(fields["page_uri"], platform)
@@ -59,7 +63,7 @@ def label_records(
         labelled = labelled.withColumn("domain", F.when(F.isnotnull("method"), F.col("domain")))
     malformed = F.coalesce(is_metadata() & candidate & F.isnull("page"), F.lit(False))
     added = {"malformed": malformed} | {name: fields[name] for name in keep}
-    return labelled.withColumns(added).drop("_candidate", "page")
+    return labelled.withColumns(added | dict(derived or {})).drop("_candidate", "page")
 
 
 def page_hits(records: DataFrame, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:

@@ -1,6 +1,6 @@
 """From the JSON bodies of archive records to flat page columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from storescan.functions.json_values import (
     member,
     parse_document,
 )
+from storescan.functions.text import strip
 from storescan.operators.relational import with_computed
 from storescan.signatures import DEFAULT_PLATFORM, Platform
 
@@ -91,9 +92,31 @@ def inline_scripts() -> Column:
     return F.array_compact(F.coalesce(scripts, F.array()))
 
 
+def page_title() -> Column:
+    """The title of `page`."""
+    return as_text(member(F.col("page"), f"{_HEAD}.Title"))
+
+
+def page_tags(tags: str, *attributes: str) -> Column:
+    """The tags of a kind in the head of `page` and beside it. A blank attribute is null."""
+
+    def text(value: Column) -> Column:
+        return F.get(F.array_remove(F.array(strip(as_text(value))), ""), 0)
+
+    def texts(tag: Column) -> Column:
+        return F.struct(*(text(tag[name]).alias(name) for name in attributes))
+
+    lists = (member(F.col("page"), f"{at}.{tags}", _tag_list(attributes)) for at in (_HEAD, _HTML))
+    return F.transform(F.flatten(F.array_compact(F.array(*lists))), texts)
+
+
+def _tag_list(attributes: Sequence[str]) -> str:
+    return f"array<struct<{', '.join(f'{name}: variant' for name in attributes)}>>"
+
+
 def _tag_values(page: Column, tags: str, *attributes: str) -> Column:
     """Each tag's first non-empty attribute. The list beside the head serves if its own is empty."""
-    shape = f"array<struct<{', '.join(f'{name}: variant' for name in attributes)}>>"
+    shape = _tag_list(attributes)
     head_has_tags = member(page, f"{_HEAD}.{tags}[0]").isNotNull()
     listed = F.when(head_has_tags, member(page, f"{_HEAD}.{tags}", shape)).otherwise(
         member(page, f"{_HTML}.{tags}", shape)

@@ -29,6 +29,7 @@ from storescan.operators.snapshots import STORE_DAY, current_rows, store_calenda
 from storescan.sources.scratch import materialize
 
 NEW_ARRIVAL_DAYS = 30
+LOW_STOCK_SHARE = 0.25
 PRICE_EDGES = (10, 25, 50, 100, 250, 500, 1000)
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
@@ -103,6 +104,7 @@ def _product_states(products: DataFrame) -> DataFrame:
         F.max(nan_as_null("price_max")).alias("top_price"),
         F.min(non_empty("currency")).alias("currency"),
         F.max("total_variants").alias("variants"),
+        F.max("available_variants").alias("available"),
         F.min("product_created_at").alias("created_at"),
         F.bool_or("is_available").alias("in_stock"),
     )
@@ -122,8 +124,10 @@ def _price_buckets(edges: Sequence[float]) -> Column:
 def catalog_summaries(products: DataFrame, price_edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
     """Per store and date: the catalog's size, usual currency, prices, stock and new arrivals.
 
+    A product's stock is low if some of its variants are available, but at most `LOW_STOCK_SHARE`.
     Only the large catalogs are aggregated a second time, to make their medians exact.
     """
+    is_low = F.col("available").between(1, LOW_STOCK_SHARE * F.col("variants"))
     is_new = utc_date("created_at") >= F.date_sub("snapshot_date", NEW_ARRIVAL_DAYS)
     summaries = materialize(
         _product_states(products)
@@ -137,6 +141,7 @@ def catalog_summaries(products: DataFrame, price_edges: Sequence[float] = PRICE_
             F.avg("price").alias("price_avg"),
             F.count_if("in_stock").alias("in_stock_count"),
             F.count_if(~F.col("in_stock")).alias("out_of_stock_count"),
+            F.count_if(is_low).alias("low_stock_count"),
             F.count_if(is_new).alias("new_arrivals_count"),
             F.mode("currency", deterministic=True).alias("currency"),
             _price_buckets(price_edges).alias("price_buckets"),

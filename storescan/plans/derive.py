@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from storescan.functions.domains import store_id_of
 from storescan.functions.times import utc_instant
 from storescan.models import embeddings, evaluation, product_types, store_labels
+from storescan.operators.brands import crawled_brands, with_fetched_details
 from storescan.operators.business import business_info, page_links
+from storescan.operators.demand import BEST_SELLERS, best_sellers, with_best_sellers
 from storescan.operators.products import (
     PRICE_EDGES,
     catalog_summaries,
@@ -62,13 +64,19 @@ def summarize_catalogs(
     warehouse: Warehouse,
     *,
     price_edges: Sequence[float] = PRICE_EDGES,
+    sellers: int = BEST_SELLERS,
     since: date | None = None,
     run_time: datetime | None = None,
 ) -> None:
-    """Rebuild the summary of each store's catalog on each date."""
+    """Rebuild the summary of each store's catalog on each date.
+
+    It lists up to so many best `sellers`. With 0 that list is null, and no catalogs are compared.
+    """
     products = warehouse.read(schemas.PRODUCTS)
     recent = products.where(F.col("snapshot_date") >= since) if since else products
     rows = catalog_summaries(recent, price_edges).withColumn("record_id", _record_id())
+    if sellers:
+        rows = with_best_sellers(rows, best_sellers(products, sellers, since=since))
     _replace_since(warehouse.table(schemas.PRODUCT_SUMMARY), rows, since, run_time)
 
 
@@ -78,6 +86,14 @@ def categorize_stores(warehouse: Warehouse) -> None:
     warehouse.table(schemas.STORE_CATEGORIES).replace(categories)
 
 
+def store_brands(warehouse: Warehouse, platform: Platform = DEFAULT_PLATFORM) -> DataFrame:
+    """The brand of each storefront in the loaded crawls, completed from any fetches."""
+    brands = crawled_brands(warehouse.read(schemas.RECORDS), platform)
+    if not warehouse.has(schemas.SNAPSHOTS):
+        return brands
+    return with_fetched_details(brands, warehouse.read(schemas.SNAPSHOTS))
+
+
 def record_business_info(
     warehouse: Warehouse,
     pages: DataFrame | None = None,
@@ -87,12 +103,15 @@ def record_business_info(
 ) -> None:
     """Add the day's business record of each storefront, by default from all loaded crawls.
 
+    Profiles and contacts come from the links of `pages`, and the brand from `store_brands`.
     A fetcher may fill this table too, so it is appended to: at most once per store and day.
     """
     run_time = utc_instant(run_time)
     pages = page_links(warehouse.read(schemas.RECORDS), platform) if pages is None else pages
     identity = {"store_id": store_id_of("domain"), "snapshot_date": F.lit(run_time.date())}
     rows = business_info(pages, platform).withColumns(identity)
+    if warehouse.has(schemas.RECORDS):
+        rows = rows.join(store_brands(warehouse, platform), "domain", "left")
     rows = rows.withColumn("record_id", _record_id())
     warehouse.table(schemas.BUSINESS_INFO).append_new(rows, ["snapshot_date", "domain"], run_time)
 

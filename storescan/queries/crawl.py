@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storescan.functions.domains import url_domain
 from storescan.operators import crawl_reports, detection, manifest, pages
 from storescan.operators.manifest import DEFAULT_CRAWL, FileSelection
+from storescan.plans import derive
 from storescan.plans.scan import scan_crawl
 from storescan.queries.inputs import RUN_TIME, read
 from storescan.signatures import DEFAULT_PLATFORM, FULL, SCRIPT_ONLY, Platform
@@ -160,3 +161,10 @@ def scan_script_only(
 ) -> DataFrame:
     """The rows that the fast scan, which looks at script addresses alone, appends."""
     return scan_crawl_to_staging(spark, data_dir, crawl_id, SCRIPT_ONLY, run_time, platform)
+
+
+def store_brands(
+    spark: SparkSession, data_dir: str, platform: Platform = DEFAULT_PLATFORM
+) -> DataFrame:
+    """Each storefront's name, tagline, description, logo, icon, screenshots and country."""
+    return derive.store_brands(Warehouse(spark, data_dir), platform)

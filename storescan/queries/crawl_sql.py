@@ -1,6 +1,13 @@
 """The results of the queries in `crawl`, stated in DuckDB SQL."""
 
-from storescan.queries.shared_sql import RUN_TIME, SITE_PAGES, strip, url_domain
+from storescan.queries.shared_sql import (
+    RUN_TIME,
+    SITE_PAGES,
+    canonical,
+    json_string,
+    strip,
+    url_domain,
+)
 
 LATEST_CRAWL = """
 WITH parsed AS (
@@ -116,3 +123,90 @@ SELECT DISTINCT domain, crawl_id, 'script_src' AS discovery_method,
     CAST(1 AS DOUBLE) AS confidence, {RUN_TIME} AS discovered_at
 FROM ({MANIFEST_PATHS}) JOIN ({PAGE_SIGNATURES}) ON file_path = path
 WHERE crawl_id = 'CC-MAIN-2025-05' AND script_src"""
+
+
+def _attribute(*names: str) -> str:
+    texts = (f"nullif({strip(json_string('tag', f'$.{name}'))}, '')" for name in names)
+    return f"coalesce({', '.join(texts)})"
+
+
+def _tags(*lists: str) -> str:
+    paths = (f"'$.{at}{name}[*]'" for name in lists for at in ("Head.", ""))
+    return f"unnest(flatten([{', '.join(f'json_extract(html, {path})' for path in paths)}]))"
+
+
+def _elected(kind: str) -> str:
+    return f"first(value ORDER BY votes DESC, value) FILTER (kind = '{kind}')"
+
+
+def _last_fetched(column: str) -> str:
+    return f"""first({strip(column)} ORDER BY snapshot_date DESC, created_at DESC NULLS LAST,
+        {strip(column)} DESC) FILTER ({strip(column)} <> '')"""
+
+
+STORE_BRANDS = f"""
+WITH hits AS MATERIALIZED (
+    SELECT file_path, record_no, domain, {strip("body")} AS document
+    FROM ({PAGE_DETECTION}) JOIN wat_records USING (file_path, record_no)
+), shown AS MATERIALIZED (
+    SELECT (file_path, record_no) AS page, domain,
+        json_extract(document, '$.Envelope.Payload-Metadata.HTTP-Response-Metadata.HTML-Metadata')
+            AS html,
+        regexp_extract(
+            {strip(json_string("document", "$.Envelope.WARC-Header-Metadata.WARC-Target-URI"))},
+            '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)', 1) AS page_path,
+        page_path IN ('', '/') AS is_home
+    FROM hits
+), titles AS (
+    SELECT *, list_filter(list_transform(
+        regexp_split_to_array({json_string("html", "$.Head.Title")}, ' [|·•–—-] '),
+        lambda part: {strip("part")}), lambda part: part <> '') AS parts
+    FROM shown
+), tagged AS (
+    SELECT page, domain, page_path, {_attribute("content")} AS text,
+        CASE WHEN label IN ('og:site_name', 'application-name') THEN 'name'
+             WHEN label IN ('description', 'og:description') AND is_home THEN 'description'
+             WHEN label = 'og:logo' THEN 'logo' END AS kind
+    FROM (SELECT *, lower({_attribute("property", "name")}) AS label
+          FROM (SELECT *, {_tags("Metas")} AS tag FROM shown))
+    UNION ALL
+    SELECT page, domain, page_path, {_attribute("url", "href")}, unnest([
+        CASE WHEN regexp_matches({_attribute("rel")}, '(?i)(^| )icon( |$)') THEN 'icon' END,
+        CASE WHEN {_attribute("path")} LIKE 'IMG%' AND concat_ws(' ', {_attribute("url")},
+            {_attribute("href")}, {_attribute("alt")}) ILIKE '%logo%' THEN 'logo_image' END])
+    FROM (SELECT *, {_tags("Link", "Links")} AS tag FROM shown)
+), ballots AS (
+    SELECT page, domain, kind, 1 AS votes, CASE
+        WHEN kind IN ('name', 'description') THEN text
+        WHEN regexp_matches(text, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN text
+        WHEN text LIKE '//%' THEN 'https:' || text
+        WHEN text LIKE '/%' THEN 'https://' || domain || text
+        ELSE 'https://' || domain || regexp_replace(page_path, '/[^/]*$', '') || '/' || text
+        END AS value
+    FROM tagged
+    UNION SELECT page, domain, 'title_end', if(is_home, 3, 2), parts[1] FROM titles
+    UNION SELECT page, domain, 'title_end', if(is_home, 2, 3), parts[-1] FROM titles
+    UNION SELECT page, domain, 'home_title', 1, array_to_string(parts, ' | ') FROM titles
+        WHERE is_home
+), brands AS (
+    SELECT domain, coalesce({_elected("name")}, {_elected("title_end")}) AS store_name,
+        {_elected("home_title")} AS home_title, {_elected("description")} AS declared,
+        coalesce({_elected("logo")}, {_elected("logo_image")}) AS logo_url,
+        {_elected("icon")} AS favicon_url
+    FROM (SELECT domain, kind, value, sum(votes) AS votes
+          FROM ballots WHERE value <> '' GROUP BY ALL)
+    GROUP BY domain
+), fetched AS (
+    SELECT {canonical("domain")} AS domain, {_last_fetched("meta_description")} AS described,
+        {_last_fetched("screenshot_gcs_path")} AS screenshot_desktop_url,
+        {_last_fetched("screenshot_mobile_gcs_path")} AS screenshot_mobile_url,
+        {_last_fetched("store_country")} AS country
+    FROM store_snapshots GROUP BY 1
+)
+SELECT domain, store_name,
+    nullif(array_to_string(list_filter(string_split(home_title, ' | '),
+        lambda part: part <> store_name), ' - '), '') AS tagline,
+    coalesce(declared, described) AS brand_description, logo_url, favicon_url,
+    screenshot_desktop_url, screenshot_mobile_url, country
+FROM (SELECT DISTINCT domain FROM hits)
+LEFT JOIN brands USING (domain) LEFT JOIN fetched USING (domain)"""

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storescan.operators import changes, images, products
+from storescan.operators import changes, demand, images, products
 from storescan.plans.derive import categorize_stores, log_product_changes, summarize_catalogs
 from storescan.plans.views import register_view
 from storescan.queries.inputs import RUN_TIME, TODAY, read
@@ -55,7 +56,7 @@ def store_product_summary(
 ) -> DataFrame:
     """The stored summary of each store's catalog per date: size, prices, stock and arrivals."""
     trial = TrialWarehouse(spark, data_dir)
-    summarize_catalogs(trial, run_time=run_time)
+    summarize_catalogs(trial, sellers=0, run_time=run_time)
     sizes = ("total_products", "total_variants")
     prices = ("price_min", "price_max", "price_avg", "price_median")
     counts = ("in_stock_count", "out_of_stock_count", "new_arrivals_count")
@@ -70,11 +71,25 @@ def store_price_buckets(
 ) -> DataFrame:
     """The usual currency of each store's catalog per date, and how its prices are spread."""
     trial = TrialWarehouse(spark, data_dir)
-    summarize_catalogs(trial, price_edges=list(map(float, edges)), run_time=run_time)
+    summarize_catalogs(trial, price_edges=list(map(float, edges)), sellers=0, run_time=run_time)
     stored = trial.read(PRODUCT_SUMMARY)
     return stored.select("store_id", "snapshot_date", "currency", "price_buckets")
 
 
+def store_best_sellers(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = demand.BEST_SELLERS,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Each catalog's number of products low in stock, and those that sell out most, if any do."""
+    trial = TrialWarehouse(spark, data_dir)
+    summarize_catalogs(trial, sellers=count, run_time=run_time)
+    sellers = F.inline_outer("best_sellers")
+    stored = trial.read(PRODUCT_SUMMARY)
+    return stored.select("store_id", "snapshot_date", "low_stock_count", sellers)
+
+
 def store_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store sells, at every level of its product types, and what it mainly sells."""
     trial = TrialWarehouse(spark, data_dir)

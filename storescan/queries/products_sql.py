@@ -175,3 +175,33 @@ SELECT a.store_id AS store_a, b.store_id AS store_b,
     count(*) / (a.hashes + b.hashes - count(*)) AS jaccard
 FROM owned AS a JOIN owned AS b USING (phash) WHERE a.store_id < b.store_id
 GROUP BY a.store_id, b.store_id, a.hashes, b.hashes HAVING jaccard >= 0.5"""
+
+STORE_BEST_SELLERS = f"""
+WITH states AS (
+    SELECT store_id, snapshot_date, product_id, min(handle) AS handle, min(title) AS title,
+        min({without_nan("price_min")}) AS price,
+        max(available_variants) AS available, max(total_variants) AS variants
+    FROM store_products_full GROUP BY ALL
+), known AS (
+    SELECT *, variants - available AS gone FROM states WHERE available BETWEEN 0 AND variants
+), moves AS (
+    SELECT b.store_id, b.product_id, b.snapshot_date AS moved_on,
+        greatest(0, least(a.available - b.available, b.gone - a.gone)) AS sold_out,
+        greatest(0, least(b.available - a.available, a.gone - b.gone)) AS restocked
+    FROM known b ASOF JOIN known a ON a.store_id = b.store_id AND a.product_id = b.product_id
+        AND a.snapshot_date < b.snapshot_date
+    WHERE b.snapshot_date - a.snapshot_date <= 30
+), sellers AS (
+    SELECT store_id, snapshot_date, product_id, handle, title, price,
+        row_number() OVER (PARTITION BY store_id, snapshot_date
+            ORDER BY sum(sold_out) DESC, sum(restocked) DESC, product_id) AS position
+    FROM states JOIN moves USING (store_id, product_id)
+    WHERE snapshot_date - moved_on BETWEEN 0 AND 29
+    GROUP BY store_id, snapshot_date, product_id, handle, title, price
+    HAVING sum(sold_out) > 0 QUALIFY position <= 10
+), catalogs AS (
+    SELECT store_id, snapshot_date,
+        count(*) FILTER (available BETWEEN 1 AND variants / 4) AS low_stock_count
+    FROM states GROUP BY ALL
+)
+SELECT * FROM catalogs LEFT JOIN sellers USING (store_id, snapshot_date)"""

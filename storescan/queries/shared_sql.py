@@ -34,14 +34,14 @@ def on_latest_date(table: str) -> str:
         QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY store_id))"""
 
 
-def _text(document: str, path: str) -> str:
+def json_string(document: str, path: str) -> str:
     value = f"json_extract_string({document}, '{path}')"
     return f"CASE WHEN json_type({document}, '{path}') = 'VARCHAR' THEN nullif({value}, '') END"
 
 
 def _tag_values(tags: str, *attributes: str) -> str:
     own, beside = (f"json_extract(html, '$.{at}{tags}[*]')" for at in ("Head.", ""))
-    value = ", ".join(_text("tag", f"$.{name}") for name in attributes)
+    value = ", ".join(json_string("tag", f"$.{name}") for name in attributes)
     return f"""coalesce(list_filter(
         list_transform(CASE WHEN len({own}) > 0 THEN {own} ELSE {beside} END,
                        lambda tag: coalesce({value})),
@@ -61,7 +61,8 @@ WITH trimmed AS (
     FROM documents
 )
 SELECT file_path, record_no,
-    coalesce({_text("body", "$.Envelope.WARC-Header-Metadata.WARC-Target-URI")}, '') AS page_uri,
+    coalesce({json_string("body", "$.Envelope.WARC-Header-Metadata.WARC-Target-URI")}, '')
+        AS page_uri,
     {_tag_values("Scripts", "url", "src")} AS script_urls,
     {_tag_values("Metas", "content")} AS meta_contents,
     {_tag_values("Links", "url", "href")} AS link_urls,

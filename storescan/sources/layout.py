@@ -13,6 +13,7 @@ from storescan.functions.times import utc_date, utc_instant
 
 NOW = "<run time>"
 LOOKUP_PAGE_ROWS = 500
+BLOOM_ERROR_RATE = 0.0001
 DERIVED_KEY = "_key"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -39,6 +40,7 @@ class Layout:
     `lookup_by` is the key by which streams look rows up: a column, or SQL for a text that is then
     stored beside the columns. Files are sorted by it too, and cut into pages of `LOOKUP_PAGE_ROWS`.
     Each page is thus a bucket of keys, and Parquet's page index skips those that are not asked for.
+    A Bloom filter of the keys' hashes skips the files that hold none of them altogether.
     A folder per bucket would do the same, but multiply the files of every day and every batch.
     """
 
@@ -81,6 +83,20 @@ class Layout:
             return self.schema
         return StructType(list(self.schema)).add(self.day_column, DateType())
 
+    @property
+    def file_options(self) -> dict[str, object]:
+        """Parquet's settings for the lookup key. Its filters are fitted, from 1 KB to 4 MB each."""
+        if self.lookup_by is None:
+            return {}
+        return {
+            "parquet.page.row.count.limit": LOOKUP_PAGE_ROWS,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": 4 << 20,
+            f"parquet.bloom.filter.enabled#{self.key_column}": True,
+            f"parquet.bloom.filter.fpp#{self.key_column}": BLOOM_ERROR_RATE,
+            f"parquet.bloom.filter.candidates.number#{self.key_column}": 13,
+        }
+
     def with_column(self, definition: str) -> "Layout":
         """This layout with one more column, given as DDL such as 'rating double'."""
         return replace(self, ddl=f"{self.ddl}, {definition}")

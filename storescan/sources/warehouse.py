@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storescan.operators.relational import few_values, first_per_key, is_one_of, narrow_to, prune_to
 from storescan.sources.files import Folder, OwnFolder
-from storescan.sources.layout import DERIVED_KEY, LOOKUP_PAGE_ROWS, Layout, LayoutError, folder_day
+from storescan.sources.layout import DERIVED_KEY, Layout, LayoutError, folder_day
 from storescan.sources.scratch import materialized
 
 UPSERTS_PER_COMPACTION = 100
@@ -30,7 +30,8 @@ _VERSION = "_version"
 class Note(NamedTuple):
     """What is in force for a table, and how many `upserts` its folder has had.
 
-    `kept_days` are the day folders of earlier rewrites that still count.
+    `kept_days` are the day folders of earlier rewrites that still count. `all_keyed` says that
+    every file was written under the layout's present lookup key.
     """
 
     number: int
@@ -39,6 +40,7 @@ class Note(NamedTuple):
     upserts: int = 0
     upsert_keys: Sequence[str] = ()
     kept_days: Sequence[str] = ()
+    all_keyed: bool = False
 
 
 class Table:
@@ -65,13 +67,14 @@ class Table:
         """Create the table empty. This fails if it exists."""
         rows_folder = self._new_rows_folder()
         rows_folder.create()
-        self._publish(Note(1, layout, rows_folder.name))
+        self._publish(Note(1, layout, rows_folder.name, all_keyed=True))
 
     def evolve(self, layout: Layout) -> None:
         """Adopt a layout that adds nullable columns. No file is rewritten; old rows read null."""
         note = self._note()
         note.layout.check_successor(layout)
-        self._publish(note._replace(number=note.number + 1, layout=layout))
+        all_keyed = note.all_keyed and layout.lookup_by == note.layout.lookup_by
+        self._publish(note._replace(number=note.number + 1, layout=layout, all_keyed=all_keyed))
 
     def read(self, with_day: bool = False) -> DataFrame:
         """The table's rows; `with_day` includes a partition day derived from a timestamp."""
@@ -82,7 +85,7 @@ class Table:
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """At least the rows that share a lookup key with the wanted ones.
 
-        For a few keys, only the pages that may hold them are read, however large the files are.
+        For a few keys, only the pages that may hold them are read, however large or many the files.
         """
         note = self._note()
         return _newest(self._versions_near(note, wanted), note).select(note.layout.columns)
@@ -149,7 +152,8 @@ class Table:
         replaced = {*days, *map(folder_day, self._day_folders(folder.name))}
         stored = (*note.kept_days, *self._day_folders(note.rows_folder))
         kept = [name for name in stored if folder_day(name) not in replaced]
-        self._publish(Note(note.number + 1, note.layout, folder.name, kept_days=kept))
+        number = note.number + 1
+        self._publish(note._replace(number=number, rows_folder=folder.name, kept_days=kept))
         return replaced
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -175,8 +179,12 @@ class Table:
             return versions
         if (sought := few_values(wanted, F.expr(layout.lookup_by))) is None:
             return versions
-        # Files from before a derived key was declared do not have it.
-        return versions.where(is_one_of(layout.key_column, sought) | F.isnull(layout.key_column))
+        is_sought = is_one_of(layout.key_column, sought)
+        # Files from before a derived key was declared do not have it. No Bloom filter can rule out
+        # a null, so one is sought only where it must be.
+        if None in sought or (layout.key_column == DERIVED_KEY and not note.all_keyed):
+            is_sought |= F.isnull(layout.key_column)
+        return versions.where(is_sought)
 
     def _all_versions(self, note: Note) -> DataFrame:
         schema = StructType(list(note.layout.stored_schema))
@@ -198,7 +206,7 @@ class Table:
         note = self._note()
         rows_folder = self._new_rows_folder()
         _write(note.layout, rows, rows_folder.path, run_time)
-        self._publish(Note(note.number + 1, note.layout, rows_folder.name))
+        self._publish(Note(note.number + 1, note.layout, rows_folder.name, all_keyed=True))
         return rows_folder
 
     def _new_rows_folder(self) -> OwnFolder:
@@ -226,9 +234,7 @@ def _newest(versions: DataFrame, note: Note) -> DataFrame:
 
 
 def _write(layout: Layout, rows: DataFrame, path: str, run_time: datetime | None) -> None:
-    writer = layout.arrange(layout.complete(rows, run_time)).write
-    if layout.lookup_by:
-        writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+    writer = layout.arrange(layout.complete(rows, run_time)).write.options(**layout.file_options)
     writer.parquet(path, mode="append", partitionBy=layout.day_column)
 
 

@@ -66,6 +66,22 @@ def test_an_upserted_table_is_read_by_the_pages_of_more_than_ten_keys(warehouse,
     assert values(found, "http_status") == [404] * 26
 
 
+@pytest.mark.parametrize("layout", [STORES, QUEUE], ids=lambda layout: layout.name)
+def test_files_without_a_wanted_key_are_skipped_whole(warehouse, shops, layout):
+    day = F.timestamp_seconds(F.pmod(F.xxhash64("domain"), F.lit(40)) * 86_400)
+    filled = shops.withColumns({"queue_id": F.lit("q"), "first_seen_at": day})
+    daily = warehouse.table(replace(layout, partition_by="created_at"))
+    daily.append(filled.select(*layout.required, day.alias("created_at")))
+    wanted = scratch.materialize(shops.where(F.col("domain").rlike("(?i)^shop[0-9][.]")))
+    found = daily.read_near(wanted)
+    assert len(found.inputFiles()) >= 40
+    assert values(found, "domain") == values(wanted, "domain")
+    assert rows_scanned(found)[layout.name] < 0.1 * ROWS
+    # These lie within the key range of a page of every file, but are in none.
+    unknown = wanted.select(*(F.concat(name, F.lit("x")).alias(name) for name in wanted.columns))
+    assert rows_scanned(daily.read_near(unknown))[layout.name] == 0
+
+
 def test_a_registry_from_before_the_lookup_key_still_knows_its_stores(warehouse, table):
     older = warehouse.table(replace(STORES, lookup_by=None))
     older.append(table(STORES, {"domain": "WWW.old.example"}))

@@ -41,6 +41,10 @@ class Span(NamedTuple):
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
 _KEY_LABEL = "[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+# A whole key may have headers, be indented or be quoted with escaped line breaks. Of one that was
+# cut off, only the lines that look like its own are taken.
+_WHOLE_KEY = rf"""([\w\s+/=:,.()"'\\]|-\w)*-----END{_KEY_LABEL}"""
+_CUT_KEY = r"(([\r\n]|\\[rn])([ \t]*[\w+/=]+)?)*"
 
 BASE_RULES = (
     SecretRule("assign", _ASSIGNED + "+", _ASSIGNED + "{8,}"),
@@ -57,8 +61,9 @@ RULES = (
     SecretRule("google", r"AIza[\w-]+", ".{39}"),
     SecretRule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     SecretRule("bearer", r"(?i:authorization: *bearer) +[\w.~+/=-]+", r".* \S{16,}"),
-    SecretRule("url_password", r"://[\w.%+-]+:[\w.%+!$*=~-]+@"),
-    SecretRule("private_key", rf"-----BEGIN{_KEY_LABEL}([\r\n]+[\w+/=]*)*(-----END{_KEY_LABEL})?"),
+    SecretRule("basic", r"(?i:authorization: *basic) +[A-Za-z0-9+/=]+", r".* \S{16,}"),
+    SecretRule("url_password", r"://[\w.%+-]*:[\w.%+!$*=~-]+@"),
+    SecretRule("private_key", f"-----BEGIN{_KEY_LABEL}({_WHOLE_KEY}|{_CUT_KEY})"),
 )
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()}))

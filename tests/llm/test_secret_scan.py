@@ -92,6 +92,7 @@ def test_every_further_kind_is_found_and_masked(documents):
         "google": "AIza" + "x" * 35,
         "web_token": "eyJx.eyJy.z",
         "bearer": "Authorization: Bearer " + "x" * 16,
+        "basic": "Authorization: Basic " + "x" * 16,
         "url_password": "://me:made-up@",
         "private_key": key,
     }
@@ -103,6 +104,23 @@ def test_every_further_kind_is_found_and_masked(documents):
     assert [row.text for row in mask_secrets(overlapping).collect()] == masked
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", " ", '\\n" +\n  "'])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: DES-CBC,0F", ""]])
+def test_a_private_key_is_found_whole_however_it_is_laid_out(line_break, headers):
+    lines = ["-----BEGIN PRIVATE KEY-----", *headers, "TUFE", "R+/=", "-----END PRIVATE KEY-----"]
+    key = line_break.join(lines)
+    text = f"one {key} and {key} two"
+    (spans,) = Scanner(RULES[-1:]).scan([text.encode()])
+    assert [text[span.start : span.stop] for span in spans] == [key, key]
+
+
+def test_a_cut_off_key_and_a_password_without_a_user_are_found():
+    secrets = [f"-----BEGIN PRIVATE KEY-----{gap}TUFE{gap}RSBV" for gap in ("\\n", "\n  ")]
+    secrets.append("://:made-up@")
+    found = Scanner(RULES).scan([f"{secret}, and so on.".encode() for secret in secrets])
+    assert [[span[1:] for span in spans] for spans in found] == [[(0, len(s))] for s in secrets]
+
+
 def test_odd_rows(documents):
     long_text = f"{prose('long', 200_000, 'ru')} token{' ' * 100_000}={'f' * 1_000_000}"
     texts = [None, "", long_text, *["AKIA" + "X" * 12] * 2]

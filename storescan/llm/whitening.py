@@ -5,8 +5,10 @@ formed. Each of its steps is one pass over a stored copy of the vectors, from wh
 just one vector. A pass keeps no state, so a lost executor costs only the tasks that it was running.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from storescan.sources.scratch import materialized
 
 # Below this share of the total variance, or of the mean's length, there is only rounding.
 LEAST_SHARE = 1e-10
+# A task with fewer bytes than this spends most of a pass on starting up.
+LEAST_TASK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -54,18 +58,25 @@ def fit_whitening(
     """
     vectors = with_computed(rows.select(column), "vector", F.col(column).cast("array<double>"))
     usable = vectors.select("vector").where(is_finite(F.col("vector")))
-    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    is_single = F.bool_and(F.col("vector").cast("array<float>") == F.col("vector"))
+    count, width, all_single = usable.agg(F.count("*"), F.max(F.size("vector")), is_single).first()
     if not width:
         return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
 
+    # Where four bytes hold every entry exactly, each pass reads half as much. Sums stay double.
+    entry = np.dtype(np.float32 if all_single else np.float64)
+    size = entry.itemsize * width
+
     @F.arrow_udf("binary")
     def as_bytes(lists: pa.Array) -> pa.Array:
-        buffers = [None, pa.py_buffer(*matrices(lists, width=width))]
-        return pa.Array.from_buffers(pa.binary(8 * width), len(lists), buffers).cast(pa.binary())
+        (x,) = matrices(lists, width=width)
+        buffers = [None, pa.py_buffer(x.astype(entry))]
+        return pa.Array.from_buffers(pa.binary(size), len(lists), buffers).cast(pa.binary())
 
     with materialized(usable.select(as_bytes("vector").alias("vector"))) as stored:
-        mean = _total(stored, lambda x: x.sum(0)) / count
-        (squares,) = _total(stored, lambda x: np.square(x - mean).sum())
+        total = partial(_total, stored.coalesce(math.ceil(count * size / LEAST_TASK_BYTES)), entry)
+        mean = total(lambda x: x.sum(0)) / count
+        (squares,) = total(lambda x: np.square(x - mean).sum())
         if squares / count <= LEAST_SHARE**2 * (mean @ mean):
             return Whitening(count, mean, np.zeros((0, width)), np.zeros(0), 0.0)
 
@@ -75,7 +86,7 @@ def fit_whitening(
                 u = centred @ coefficients
                 return centred.T @ u
 
-            return _total(stored, of_rows).reshape(coefficients.shape) / squares
+            return total(of_rows).reshape(coefficients.shape) / squares
 
         shares, axes = leading_components(products, width, components, vectors_per_pass)
     shares, axes = shares[shares > LEAST_SHARE], axes[shares > LEAST_SHARE]
@@ -113,14 +124,17 @@ def identity_error(whitened: DataFrame, fit: Whitening) -> float:
     return whitened.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
 
 
-def _total(stored: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _total(
+    stored: DataFrame, entry: np.dtype, term: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """The sum, flattened, of `term` over the matrices of all batches of stored vectors."""
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = ((flat_bytes(batch["vector"])[0], len(batch)) for batch in batches if len(batch))
-        total = np.ravel(sum((term(data.view(np.float64).reshape(n, -1)) for data, n in flat), 0.0))
+        blocks = (np.asarray(data.view(entry), np.float64).reshape(n, -1) for data, n in flat)
+        total = np.ravel(sum(map(term, blocks), 0.0))
         yield pa.record_batch([np.arange(len(total)), total], ["place", "value"])
 
-    partial = stored.mapInArrow(task_total, "place long, value double")
-    sums = partial.repartition(1).groupBy("place").sum("value").collect()
+    by_task = stored.mapInArrow(task_total, "place long, value double")
+    sums = by_task.repartition(1).groupBy("place").sum("value").collect()
     return np.array([value for _, value in sorted(sums)])

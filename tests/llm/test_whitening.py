@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from storescan.llm import whitening
 from storescan.llm.bidiagonal import bidiagonalise, leading_components
 from storescan.llm.queries import whitened_embeddings
 from storescan.llm.whitening import fit_whitening, identity_error, whiten
@@ -87,6 +88,15 @@ def test_directions_without_variance_are_left_out(spark, vectors, expected):
     assert identity_error(whitened, fit) < 1e-12
 
 
+@pytest.mark.parametrize("last", [100_000.0, 100_000.001], ids=["single", "double"])
+def test_the_stored_copy_loses_no_precision_over_many_tasks(spark, monkeypatch, last):
+    monkeypatch.setattr(whitening, "LEAST_TASK_BYTES", 500)
+    x = np.random.default_rng(5).integers(-9, 9, (200, 3)) * [3.0, 2, 1] + 100_000
+    x[-1, -1] = last
+    fit = fit_whitening(frame(spark, VECTORS, list(enumerate(x.tolist()))))
+    assert fit.explained == pytest.approx(plainly_whitened(x, 3)[1], rel=1e-11)
+
+
 def test_the_sample_comes_out_white(spark, tiny_dir):
     found = np.array([row.whitened for row in whitened_embeddings(spark, tiny_dir).collect()])
     assert np.cov(found.T, bias=True) == pytest.approx(np.eye(8), abs=1e-12)

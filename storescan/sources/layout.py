@@ -154,6 +154,12 @@ class Layout:
             return rows
         return rows.withColumn(self.day_column, utc_date(self.partition_by))
 
+    def with_key(self, rows: DataFrame) -> DataFrame:
+        """The rows with the lookup key, if that is derived."""
+        if self.key_column != DERIVED_KEY:
+            return rows
+        return rows.withColumn(DERIVED_KEY, F.expr(self.lookup_by))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Ready complete rows for writing. A null in a required column fails the write.
 
@@ -168,6 +174,5 @@ class Layout:
         rows = self.with_day(rows)
         if not self.bulky:
             rows = rows.hint("rebalance", *day)
-        if self.key_column == DERIVED_KEY:
-            rows = rows.withColumn(DERIVED_KEY, F.expr(self.lookup_by))
+        rows = self.with_key(rows)
         return rows.sortWithinPartitions(order) if order else rows

@@ -37,7 +37,8 @@ class _TableCopy(Table):
         written = super()._all_versions(note)
         if self._original is None:
             return written
-        return written.unionByName(note.layout.with_day(self._original), allowMissingColumns=True)
+        original = note.layout.with_key(note.layout.with_day(self._original))
+        return written.unionByName(original, allowMissingColumns=True)
 
     def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
         folder = super()._rewrite(rows, run_time)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storescan.plans.reconcile import ReconcileReport, reconcile
 from storescan.sources import scratch
 from storescan.sources.schemas import LATEST_SNAPSHOTS, QUEUE, STAGING, STORES
+from storescan.sources.trial import TrialWarehouse
 from storescan.streaming.discovery import reconcile_arriving
 from storescan.streaming.runner import arriving_rows, run
 from tests.building import NOW, TODAY, hours_ago, write_parquet
@@ -89,3 +90,10 @@ def test_a_registry_from_before_the_lookup_key_still_knows_its_stores(warehouse,
     reports = [reconcile(warehouse, batch) for _ in range(2)]
     assert reports == [ReconcileReport(1, 1), ReconcileReport(0, 0)]
     assert older.layout.lookup_by == STORES.lookup_by
+
+
+def test_a_dry_run_finds_the_original_stores_by_their_key(spark, warehouse, table):
+    warehouse.table(STORES).append(table(STORES, {"domain": "WWW.a.example"}, {"domain": "b.test"}))
+    copy = TrialWarehouse(spark, warehouse.root).table(STORES)
+    found = copy.read_near(table(STAGING, {"domain": "a.example"}))
+    assert values(found, "domain") == ["WWW.a.example"]

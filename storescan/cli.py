@@ -164,9 +164,12 @@ def _rebuild(warehouse: Warehouse, options: Options) -> None:
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
-    layout = _STREAM_INPUTS[options.job]
-    rows = runner.arriving_rows(warehouse.spark, options.inbox, layout, options.files_per_batch)
+    """Run a streaming job on the rows added to its input table, or on files in a folder."""
+    layout, files = _STREAM_INPUTS[options.job], options.files_per_batch
+    if options.inbox:
+        rows = runner.arriving_rows(warehouse.spark, options.inbox, layout, files)
+    else:
+        rows = runner.added_rows(warehouse, layout, files)
     match options.job:
         case "discover":
             manifest = warehouse.read(schemas.CRAWL_MANIFEST)
@@ -307,7 +310,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_stream, _stream_options)
     add("job", choices=_STREAM_INPUTS)
-    add("inbox", help="the folder in which the files arrive")
+    add("inbox", nargs="?", help="a folder in which Parquet files arrive, instead of the table")
 
     add = command(_stream_crawl, _crawl_options, _tasks_option, _stream_options)
     add("crawl_root", help="the folder that holds the manifest and receives the archives")

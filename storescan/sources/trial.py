@@ -70,6 +70,10 @@ class TrialWarehouse(Warehouse):
         table = self._tables.get(layout.name)
         return table.read() if table else self.original.read(layout)
 
+    def added_files(self, layout: Layout) -> dict[str, object]:
+        """A stream follows the original table, if there is one."""
+        return (self.original if self.original.has(layout) else super()).added_files(layout)
+
     def written(self, layout: Layout) -> DataFrame:
         """The rows that jobs stored in a table, as read back, without the original's."""
         return super().read(layout)

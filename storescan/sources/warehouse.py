@@ -26,6 +26,9 @@ UPSERTS_PER_COMPACTION = 100
 _NOTES = "note-*.json"
 _VERSION = "_version"
 
+# How the names of files begin, so that a stream can tell added rows from rewritten ones.
+_ADDED, _REWRITTEN = "part", "rewritten"
+
 
 class Note(NamedTuple):
     """What is in force for a table, and how many `upserts` its folder has had.
@@ -63,6 +66,15 @@ class Table:
         """The folder to which rows are added now."""
         return self._location(self._note())
 
+    @property
+    def added_files(self) -> dict[str, object]:
+        """Reader options for the files that were ever appended, in whichever folder they lie."""
+        return {
+            "path": f"{self._folder.path}/rows-*",
+            "pathGlobFilter": f"{_ADDED}-*",
+            **self._across_folders(),
+        }
+
     def create(self, layout: Layout) -> None:
         """Create the table empty. This fails if it exists."""
         rows_folder = self._new_rows_folder()
@@ -148,7 +160,7 @@ class Table:
         if note.layout.day_column is None or note.upserts:
             raise LayoutError(f"{note.layout.name} is not kept by day")
         folder = self._new_rows_folder()
-        _write(note.layout, rows, folder.path, run_time)
+        _write(note.layout, rows, folder.path, run_time, _REWRITTEN)
         replaced = {*days, *map(folder_day, self._day_folders(folder.name))}
         stored = (*note.kept_days, *self._day_folders(note.rows_folder))
         kept = [name for name in stored if folder_day(name) not in replaced]
@@ -190,14 +202,11 @@ class Table:
         schema = StructType(list(note.layout.stored_schema))
         schema = schema.add(_VERSION, "integer").add(DERIVED_KEY, "string")
         folders = (f"{self._folder.path}/{name}" for name in (note.rows_folder, *note.kept_days))
-        # These options let one scan take its days from several parent folders.
-        return self._spark.read.load(
-            list(folders),
-            "parquet",
-            schema,
-            basePath=self._folder.path,
-            ignoreInvalidPartitionPaths=True,
-        )
+        return self._spark.read.load(list(folders), "parquet", schema, **self._across_folders())
+
+    def _across_folders(self) -> dict[str, object]:
+        """The options that let one scan take its days from several parent folders."""
+        return {"basePath": self._folder.path, "ignoreInvalidPartitionPaths": True}
 
     def _day_folders(self, rows_folder: str) -> list[str]:
         return [f"{rows_folder}/{name}" for name in self._folder.names(f"{rows_folder}/*=*")]
@@ -205,7 +214,7 @@ class Table:
     def _rewrite(self, rows: DataFrame, run_time: datetime | None) -> OwnFolder:
         note = self._note()
         rows_folder = self._new_rows_folder()
-        _write(note.layout, rows, rows_folder.path, run_time)
+        _write(note.layout, rows, rows_folder.path, run_time, _REWRITTEN)
         self._publish(Note(note.number + 1, note.layout, rows_folder.name, all_keyed=True))
         return rows_folder
 
@@ -233,8 +242,11 @@ def _newest(versions: DataFrame, note: Note) -> DataFrame:
     return first_per_key(versions, note.upsert_keys, [F.desc_nulls_last(_VERSION)])
 
 
-def _write(layout: Layout, rows: DataFrame, path: str, run_time: datetime | None) -> None:
-    writer = layout.arrange(layout.complete(rows, run_time)).write.options(**layout.file_options)
+def _write(
+    layout: Layout, rows: DataFrame, path: str, run_time: datetime | None, name: str = _ADDED
+) -> None:
+    options = layout.file_options | {"mapreduce.output.basename": name}
+    writer = layout.arrange(layout.complete(rows, run_time)).write.options(**options)
     writer.parquet(path, mode="append", partitionBy=layout.day_column)
 
 
@@ -280,6 +292,9 @@ class Warehouse:
             return self.spark.read.schema(layout.schema).parquet(export.path).select(layout.columns)
         return self._stored(layout).read()
 
+    def added_files(self, layout: Layout) -> dict[str, object]:
+        return self.table(layout).added_files
+
     def _stored(self, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{layout.name}")
 

@@ -19,10 +19,25 @@ def arriving_rows(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that are, or come to be, in a folder."""
+    return _parquet_stream(spark, layout, path=folder, maxFilesPerTrigger=files_per_batch)
+
+
+def added_rows(
+    warehouse: Warehouse, layout: Layout, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the rows that were, or come to be, appended to a table, each once and as given.
+
+    Rewrites neither interrupt it nor show in it. It reads the files in which the rows arrived, so
+    delete a table's `old_copies` only once its streams have passed them.
+    """
+    options = warehouse.added_files(layout)
+    return _parquet_stream(warehouse.spark, layout, maxFilesPerTrigger=files_per_batch, **options)
+
+
+def _parquet_stream(spark: SparkSession, layout: Layout, **options: object) -> DataFrame:
     # Spark puts a partition column last once it sees one, which it cannot in an empty folder.
     schema = StructType(sorted(layout.stored_schema, key=lambda c: c.name == layout.day_column))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(layout.columns)
+    return spark.readStream.load(format="parquet", schema=schema, **options).select(layout.columns)
 
 
 def arriving_manifests(

@@ -51,7 +51,9 @@ def test_a_crawl_can_be_loaded_or_followed(storescan, warehouse, crawl_root):
     storescan("stream", "discover", warehouse.table(schemas.RECORDS).location)
     assert values(warehouse.read(schemas.STAGING), "domain") == ["a.example", "b.example"]
     storescan("stream-crawl", crawl_root)
-    storescan("stream", "reconcile", warehouse.table(schemas.STAGING).location)
+    storescan("stream", "reconcile", "--dry-run")
+    assert not warehouse.has(schemas.QUEUE)
+    storescan("stream", "reconcile")
     assert values(warehouse.read(schemas.QUEUE), "domain") == [f"{n}.example" for n in "abc"]
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storescan.operators.registry import rows_concerning
 from storescan.queries import crawl_sql, registry_sql
@@ -17,7 +18,7 @@ from storescan.sources.layout import Layout
 from storescan.sources.trial import TrialWarehouse
 from storescan.sources.warehouse import Table
 from storescan.streaming import discovery, monitors, monitors_sql
-from storescan.streaming.runner import arriving_rows, for_each_batch, run
+from storescan.streaming.runner import added_rows, arriving_rows, for_each_batch, run
 from tests.building import NOW, TODAY, days_ago, write_parquet
 from tests.comparing import assert_matches_sql, final_plan, rows, run_sql, values
 
@@ -143,6 +144,33 @@ def test_a_stream_can_follow_a_partitioned_table_that_starts_empty(spark, wareho
     assert rows(latest, "snapshot_date", "http_status") == [(TODAY, 200)]
 
 
+def test_a_stream_of_added_rows_outlasts_rewrites_and_repeats_nothing(warehouse, table):
+    snapshots, seen = warehouse.table(schemas.SNAPSHOTS), []
+
+    def add(*ages: int) -> None:
+        fetches = ({"snapshot_date": days_ago(age)} for age in ages)
+        snapshots.append(table(schemas.SNAPSHOTS, *fetches))
+
+    def follow():
+        dates = added_rows(warehouse, schemas.SNAPSHOTS).select("snapshot_date")
+        return for_each_batch(dates, warehouse, "seen", lambda batch: seen.extend(rows(batch)))
+
+    query = follow().start()
+    try:
+        add(5, 4)
+        query.processAllAvailable()
+        snapshots.replace_days(snapshots.read().where(F.col("snapshot_date") == days_ago(4)))
+        add(4, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    add(2)
+    snapshots.replace(snapshots.read())
+    add(1)
+    run(follow())
+    assert sorted(seen) == [(days_ago(age),) for age in (5, 4, 4, 3, 2, 1)]
+
+
 @pytest.mark.parametrize("stateful", [False, True])
 def test_batches_can_split_skewed_joins(spark, warehouse, tmp_path, stateful):
     for name in "ab":

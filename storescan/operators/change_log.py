@@ -4,6 +4,7 @@ Finding changes reads only the columns that are compared. Names and domains are
 for the changes that prove to be new.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -36,6 +37,17 @@ _TRAITS = ("source", "scope", "category", "severity")
 _ADDITIONS = (TOOL_ADDED, "product_added")
 _REMOVALS = (TOOL_REMOVED, "product_removed")
 
+_LOG_NAMES = {
+    "product_id": "entity_id",
+    "old_price": "old_numeric_value",
+    "new_price": "new_numeric_value",
+}
+# The columns that only some types of change have.
+_OPTIONAL = {
+    **dict.fromkeys(["entity_id", "old_value", "new_value"], "string"),
+    **dict.fromkeys(["old_numeric_value", "new_numeric_value", "change_percent"], "double"),
+}
+
 _united = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
@@ -43,28 +55,33 @@ def detected_changes(
     detections: DataFrame, products: DataFrame, snapshots: DataFrame, since: date | None = None
 ) -> DataFrame:
     """Every change between consecutive observations, of all dates or those from `since` on."""
-    names = {
-        "product_id": "entity_id",
-        "old_price": "old_numeric_value",
-        "new_price": "new_numeric_value",
-    }
-    page_change = F.when(F.col("field") == "theme_name", "theme_change").otherwise("content_change")
-    changes = _united(
+    changes = unified(
         [
             tool_changes(compared_since(detections, since)),
-            product_changes(compared_since(products, since)).withColumnsRenamed(names),
-            field_changes(snapshots).withColumn("change_type", page_change).drop("field"),
+            product_changes(compared_since(products, since)),
+            page_changes(snapshots),
         ]
     )
     return changes.where(F.col("change_date") >= since) if since else changes
 
 
-def log_rows(
-    changes: DataFrame, detections: DataFrame, products: DataFrame, snapshots: DataFrame
-) -> DataFrame:
-    """Stored `detected_changes` with their ids, domains, names, and old and new values.
+def page_changes(snapshots: DataFrame) -> DataFrame:
+    """The `field_changes` of home pages, with a `change_type` in the place of the field."""
+    kind = F.when(F.col("field") == "theme_name", "theme_change").otherwise("content_change")
+    return field_changes(snapshots).withColumn("change_type", kind).drop("field")
 
-    An id depends on the change alone, so every run gives a change the same one.
+
+def unified(changes: Iterable[DataFrame]) -> DataFrame:
+    """Changes to tools, products or home pages together, under the log's column names."""
+    rows = _united(some.withColumnsRenamed(_LOG_NAMES) for some in changes)
+    absent = (name for name in _OPTIONAL if name not in rows.columns)
+    return rows.withColumns({name: F.lit(None).cast(_OPTIONAL[name]) for name in absent})
+
+
+def log_rows(changes: DataFrame, **observations: DataFrame) -> DataFrame:
+    """Stored `unified` changes with their ids, domains, names, and old and new values.
+
+    Pass those of `detections`, `products` and `snapshots` in which the changes were found.
     """
     kind = F.col("change_type")
     seen_on = F.when(kind.isin(*_REMOVALS), F.col("previous_snapshot_date"))
@@ -76,14 +93,13 @@ def log_rows(
         }
     )
     store_days = materialize(located.select(STORE_DAY).distinct())
-    named = located.join(
-        _subjects(*(on_store_days(rows, store_days) for rows in (detections, products, snapshots))),
-        ["source", *STORE_DAY, "subject"],
+    subjects = _united(
+        _subjects(source, on_store_days(rows, store_days)) for source, rows in observations.items()
     )
+    named = located.join(subjects, ["source", *STORE_DAY, "subject"])
     is_large = F.abs(F.nanvl("change_percent", F.lit(0.0))) > SIGNIFICANT_PERCENT
-    identity = F.concat_ws(":", *CHANGE_KEY[:-1], F.to_json(F.array("entity_id")))
     details = {
-        "change_id": F.substring(F.sha2(identity, 256), 1, 32),
+        "change_id": _change_id(),
         "change_scope": _trait("scope"),
         "change_category": _trait("category"),
         "severity": F.when(is_large, "high").otherwise(_trait("severity")),
@@ -98,6 +114,25 @@ def log_rows(
     return named.withColumns(details).drop("source", "snapshot_date", "subject")
 
 
+def amended(logged: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of the log as they stand once their `sources`, a list, have been compared again.
+
+    A row that was derived from one of those takes the values of the `current` log row with its id,
+    or goes if there is none. It keeps its times and flags. Rows that others wrote stay as they are.
+    """
+    is_derived = F.col("change_id") == _change_id()
+    in_doubt = (is_derived & F.array_contains("sources", _trait("source"))).eqNullSafe(True)
+    values = (name for name in current.columns if name != "change_id")
+    restated = logged.where(in_doubt).drop(*values).join(current, "change_id")
+    return logged.where(~in_doubt).unionByName(restated).drop("sources")
+
+
+def _change_id() -> Column:
+    """An id depends on the change alone, so every run gives a change the same one."""
+    identity = F.concat_ws(":", *CHANGE_KEY[:-1], F.to_json(F.array("entity_id")))
+    return F.substring(F.sha2(identity, 256), 1, 32)
+
+
 def _trait(name: str) -> Column:
     traits = [kind[_TRAITS.index(name)] for kind in _KINDS.values()]
     return F.map_from_arrays(F.lit(list(_KINDS)), F.lit(traits))[F.col("change_type")]
@@ -115,16 +150,14 @@ def _value(side: str, named_for: tuple[str, ...], in_stock_for: str) -> Column:
     )
 
 
-def _subjects(detections: DataFrame, products: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """What each tool, product and home page was called on a date, and under which domain."""
+def _subjects(source: str, observations: DataFrame) -> DataFrame:
+    """What each tool, product or home page was called on a date, and under which domain."""
     key, details = ["source", *STORE_DAY, "subject"], ["domain", "entity_type", "entity_name"]
-
-    def described(rows: DataFrame, source: str, subject: Column, *what: Column | str) -> DataFrame:
-        return rows.select(F.lit(source), *STORE_DAY, subject, "domain", *what).toDF(*key, *details)
-
-    sightings = [
-        described(detections, "detections", F.col("entity_id"), "detection_type", "entity_name"),
-        described(products, "products", F.col("product_id"), F.lit("product"), "title"),
-        described(snapshots, "snapshots", F.lit(""), F.lit(None), F.lit(None)),
-    ]
-    return greatest_per_key(_united(sightings), key, details)
+    nothing = F.lit(None).cast("string")
+    subject, *what = {
+        "detections": ("entity_id", "detection_type", "entity_name"),
+        "products": ("product_id", F.lit("product"), "title"),
+        "snapshots": (F.lit(""), nothing, nothing),
+    }[source]
+    sightings = observations.select(F.lit(source), *STORE_DAY, subject, "domain", *what)
+    return greatest_per_key(sightings.toDF(*key, *details), key, details)

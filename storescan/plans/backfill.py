@@ -2,17 +2,21 @@
 
 A change compares a store's observations on a date with those on its previous date. A late row can
 therefore add, alter or retract changes on two dates only: its own and its store's next. Just those
-comparisons are made again, and just the days whose changes then differ are written anew.
+comparisons are made again, and just the days whose changes then differ are written anew. Home pages
+are compared with their last known value, however old, so there all later dates are looked at again.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storescan.functions.times import on_days
+from storescan.functions.times import on_days, utc_instant
+from storescan.operators.change_log import CHANGE_KEY, amended, log_rows, page_changes, unified
 from storescan.operators.products import product_changes
 from storescan.operators.relational import days_of, lookup, narrow_to, prune_to
 from storescan.operators.snapshots import STORE_DAY, on_store_days, store_calendar
@@ -20,6 +24,7 @@ from storescan.operators.tool_trends import tool_changes
 from storescan.plans.reporting import reported
 from storescan.sources.layout import Layout, LayoutError
 from storescan.sources.schemas import (
+    CHANGES,
     DETECTIONS,
     FETCH_METRICS,
     IMAGES,
@@ -35,19 +40,27 @@ Comparison = Callable[[DataFrame], DataFrame]
 
 OBSERVATIONS = (SNAPSHOTS, DETECTIONS, PRODUCTS, IMAGES, FETCH_METRICS)
 
-_CHANGE_LOGS: dict[str, tuple[Layout, Comparison]] = {
-    DETECTIONS.name: (TOOL_CHANGE_LOG, tool_changes),
-    PRODUCTS.name: (PRODUCT_CHANGE_LOG, product_changes),
-}
 _CHANGE_DAY = ["store_id", "change_date"]
 
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """The rows added to each observation table, and the days replaced in each change log."""
+    """The rows added to each observation table, and the days replaced in each change log.
+
+    `changes_logged` counts the changes that were new to `store_changes`, and were appended.
+    """
 
     rows_added: dict[str, int]
     days_replaced: dict[str, list[date]]
+    changes_logged: int = 0
+
+
+class _Revision(NamedTuple):
+    """The stores and dates whose comparisons are `outdated`, and the `changes` now found there."""
+
+    observations: DataFrame
+    outdated: DataFrame
+    changes: DataFrame
 
 
 def backfill(
@@ -57,27 +70,34 @@ def backfill(
 
     A row that is delivered n times ends up stored n times, counting the equal rows that are there
     already. Giving a delivery again therefore changes nothing, or finishes a run that stopped.
+
+    In `store_changes`, only rows that this library derived are altered or retracted. They are known
+    by their ids, so those that have since been moved to another store id stay as they are.
     """
     if unknown := sorted(delivery.keys() - {layout.name for layout in OBSERVATIONS}):
         raise LayoutError(f"{', '.join(unknown)} is no table of dated observations")
-    added, replaced = {}, {}
-    for layout in (layout for layout in OBSERVATIONS if layout.name in delivery):
-        table, given = warehouse.table(layout), delivery[layout.name]
-        with Steps() as steps:
-            # Omitted columns may default to the run time, so they take no part in comparing rows.
-            late = steps.store(table.layout.complete(given).select(given.columns))
-            touched = steps.store(late.select(STORE_DAY).distinct())
-            present = on_store_days(table.read(), touched).select(late.columns)
-            missing = steps.store(late.exceptAll(present), replacing=late)
-            added[layout.name] = missing.count()
-            if added[layout.name]:
-                table.append(missing, run_time)
-            log, compare = _CHANGE_LOGS.get(layout.name, (None, None))
-            if log and warehouse.has(log):
-                outdated = steps.store(outdated_comparisons(table.read(), touched))
-                changes = steps.store(_compared_again(table.read(), outdated, compare, steps))
+    run_time, has_unified_log = utc_instant(run_time), warehouse.has(CHANGES)
+    added, touched, revisions, replaced, logged = {}, {}, {}, {}, 0
+    with Steps() as steps:
+        for layout in (layout for layout in OBSERVATIONS if layout.name in delivery):
+            table, late = warehouse.table(layout), delivery[layout.name]
+            added[layout.name], touched[layout.name] = _add(table, late, run_time, steps)
+        for source, layout, log, revise in (
+            ("detections", DETECTIONS, TOOL_CHANGE_LOG, partial(_revise_dates, tool_changes)),
+            ("products", PRODUCTS, PRODUCT_CHANGE_LOG, partial(_revise_dates, product_changes)),
+            ("snapshots", SNAPSHOTS, None, _revise_pages),
+        ):
+            has_own_log = log is not None and warehouse.has(log)
+            if layout.name not in touched or not (has_own_log or has_unified_log):
+                continue
+            revisions[source] = revise(warehouse.read(layout), touched[layout.name], steps)
+            if has_own_log:
+                _, outdated, changes = revisions[source]
                 replaced[log.name] = _correct(warehouse.upgraded(log), outdated, changes)
-    return reported(BackfillReport(added, replaced))
+        if revisions and has_unified_log:
+            table = warehouse.table(CHANGES)
+            replaced[CHANGES.name], logged = _correct_unified(table, revisions, run_time, steps)
+    return reported(BackfillReport(added, replaced, logged))
 
 
 def outdated_comparisons(observations: DataFrame, touched: DataFrame) -> DataFrame:
@@ -93,13 +113,57 @@ def outdated_comparisons(observations: DataFrame, touched: DataFrame) -> DataFra
     return sides.join(touched, STORE_DAY, "left_semi").drop("snapshot_date").distinct()
 
 
-def _compared_again(
-    observations: DataFrame, outdated: DataFrame, compare: Comparison, steps: Steps
-) -> DataFrame:
-    """Only the sides of those comparisons are read. Others that they happen to form are dropped."""
+def _add(table: Table, given: DataFrame, run_time: datetime, steps: Steps) -> tuple[int, DataFrame]:
+    """Append the rows that the table lacks. Returns their number, and all given stores' dates."""
+    # Omitted columns may default to the run time, so they take no part in comparing rows.
+    late = steps.store(table.layout.complete(given).select(given.columns))
+    touched = steps.store(late.select(STORE_DAY).distinct())
+    present = on_store_days(table.read(), touched).select(late.columns)
+    missing = steps.store(late.exceptAll(present), replacing=late)
+    if count := missing.count():
+        table.append(missing, run_time)
+    steps.free(missing)
+    return count, touched
+
+
+def _revise_dates(
+    compare: Comparison, observations: DataFrame, touched: DataFrame, steps: Steps
+) -> _Revision:
+    """Only the sides of outdated comparisons are read. Other pairs that they form are dropped."""
+    outdated = steps.store(outdated_comparisons(observations, touched))
     sides = F.explode(F.array("previous_date", "change_date")).alias("snapshot_date")
     needed = steps.store(outdated.select("store_id", sides).distinct())
-    return lookup(compare(on_store_days(observations, needed)), outdated, _CHANGE_DAY, "left_semi")
+    changes = lookup(compare(on_store_days(observations, needed)), outdated, _CHANGE_DAY, "semi")
+    return _Revision(observations, outdated, steps.store(changes, replacing=needed))
+
+
+def _revise_pages(snapshots: DataFrame, touched: DataFrame, steps: Steps) -> _Revision:
+    """Compare the home pages of the touched stores, from each one's first touched date on."""
+    stores = steps.store(touched.groupBy("store_id").agg(F.min("snapshot_date").alias("since")))
+    history = lookup(narrow_to(snapshots, stores, "store_id"), stores, ["store_id"], "inner")
+    later = history.where(F.col("snapshot_date") >= F.col("since"))
+    outdated = steps.store(later.select(STORE_DAY).distinct().toDF(*_CHANGE_DAY))
+    changes = lookup(page_changes(history), outdated, _CHANGE_DAY, "semi")
+    return _Revision(snapshots, outdated, steps.store(changes, replacing=stores))
+
+
+def _correct_unified(
+    log: Table, revisions: Mapping[str, _Revision], run_time: datetime, steps: Steps
+) -> tuple[list[date], int]:
+    """Rewrite the days that hold a wrong change, then append the new ones, which streams see."""
+    doubts = (r.outdated.select(*_CHANGE_DAY, F.lit(source)) for source, r in revisions.items())
+    by_day = reduce(DataFrame.union, doubts).toDF(*_CHANGE_DAY, "source").groupBy(_CHANGE_DAY)
+    outdated = steps.store(by_day.agg(F.collect_set("source").alias("sources")))
+    observations = {source: revision.observations for source, revision in revisions.items()}
+    changes = unified(revision.changes for revision in revisions.values())
+    current = steps.store(log_rows(changes, **observations))
+
+    logged = lookup(prune_to(log.read(), outdated, "change_date"), outdated, _CHANGE_DAY, "inner")
+    days = _correct(log, outdated, steps.store(amended(logged, current)))
+    new = steps.store(log.lacking(current, CHANGE_KEY), replacing=current)
+    if count := new.count():
+        log.append(new.withColumn("detected_at", F.lit(run_time)), run_time)
+    return days, count
 
 
 def _correct(log: Table, outdated: DataFrame, changes: DataFrame) -> list[date]:

@@ -48,12 +48,16 @@ def log_changes(
     """Append the changes to tools, products and home pages that the log lacks, and count them."""
     run_time = utc_instant(run_time)
     log = warehouse.table(CHANGES)
-    observations = [warehouse.read(layout) for layout in (DETECTIONS, PRODUCTS, SNAPSHOTS)]
+    observations = {
+        "detections": warehouse.read(DETECTIONS),
+        "products": warehouse.read(PRODUCTS),
+        "snapshots": warehouse.read(SNAPSHOTS),
+    }
     with Steps() as steps:
-        detected = steps.store(detected_changes(*observations, since))
+        detected = steps.store(detected_changes(**observations, since=since))
         new = steps.store(log.lacking(detected, CHANGE_KEY), replacing=detected)
         if count := new.count():
-            rows = log_rows(new, *observations).withColumn("detected_at", F.lit(run_time))
+            rows = log_rows(new, **observations).withColumn("detected_at", F.lit(run_time))
             log.append(rows, run_time)
     return count
 

@@ -93,12 +93,15 @@ def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a stored step again, so they need not fill the disks."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    """Nothing reads the shuffles behind a stored step again, so they need not fill the disks.
+
+    Meanwhile the setting also holds for other threads, so a session that names it is left alone.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        # If it was on, another thread may have turned it on, and may by now have turned it off.
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

@@ -2,7 +2,8 @@
 
 The components come from a bidiagonalisation of the centred rows, so no covariance matrix is ever
 formed. Each of its steps is one pass over a stored copy of the vectors, from which a task returns
-just one vector. A pass keeps no state, so a lost executor costs only the tasks that it was running.
+just one vector, and those are added up in a tree. A pass keeps no state, so a lost executor costs
+only the tasks that it was running.
 """
 
 import math
@@ -25,6 +26,9 @@ from storescan.sources.scratch import materialized
 LEAST_SHARE = 1e-10
 # A task with fewer bytes than this spends most of a pass on starting up.
 LEAST_TASK_BYTES = 8 << 20
+# How many partial sums are added up in one place, and how many entries fit a processor's cache.
+FAN_IN = 64
+ENTRIES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -74,19 +78,19 @@ def fit_whitening(
         return pa.Array.from_buffers(pa.binary(size), len(lists), buffers).cast(pa.binary())
 
     with materialized(usable.select(as_bytes("vector").alias("vector"))) as stored:
-        total = partial(_total, stored.coalesce(math.ceil(count * size / LEAST_TASK_BYTES)), entry)
-        mean = total(lambda x: x.sum(0)) / count
-        (squares,) = total(lambda x: np.square(x - mean).sum())
+        tasks = math.ceil(count * size / LEAST_TASK_BYTES)
+        total = partial(_total, stored, entry, tasks)
+        mean = total(np.zeros(width), lambda x: x.sum(0)) / count
+        (squares,) = total(mean, lambda x: np.square(x).sum())
         if squares / count <= LEAST_SHARE**2 * (mean @ mean):
             return Whitening(count, mean, np.zeros((0, width)), np.zeros(0), 0.0)
 
         def products(coefficients: np.ndarray) -> np.ndarray:
             def of_rows(x: np.ndarray) -> np.ndarray:
-                centred = x - mean
-                u = centred @ coefficients
-                return centred.T @ u
+                u = x @ coefficients
+                return x.T @ u
 
-            return total(of_rows).reshape(coefficients.shape) / squares
+            return total(mean, of_rows).reshape(coefficients.shape) / squares
 
         shares, axes = leading_components(products, width, components, vectors_per_pass)
     shares, axes = shares[shares > LEAST_SHARE], axes[shares > LEAST_SHARE]
@@ -125,16 +129,33 @@ def identity_error(whitened: DataFrame, fit: Whitening) -> float:
 
 
 def _total(
-    stored: DataFrame, entry: np.dtype, term: Callable[[np.ndarray], np.ndarray]
+    stored: DataFrame,
+    entry: np.dtype,
+    tasks: int,
+    centre: np.ndarray,
+    term: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
-    """The sum, flattened, of `term` over the matrices of all batches of stored vectors."""
+    """The sum, flattened, of `term` over matrices that hold all stored vectors less `centre`."""
+    step = math.ceil(ENTRIES_AT_ONCE / len(centre))
+
+    def centred(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in filter(len, batches):
+            x = flat_bytes(batch["vector"])[0].view(entry).reshape(len(batch), -1)
+            yield from (x[at : at + step] - centre for at in range(0, len(x), step))
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = ((flat_bytes(batch["vector"])[0], len(batch)) for batch in batches if len(batch))
-        blocks = (np.asarray(data.view(entry), np.float64).reshape(n, -1) for data, n in flat)
-        total = np.ravel(sum(map(term, blocks), 0.0))
+        total = np.ravel(sum(map(term, centred(batches)), 0.0))
         yield pa.record_batch([np.arange(len(total)), total], ["place", "value"])
 
-    by_task = stored.mapInArrow(task_total, "place long, value double")
-    sums = by_task.repartition(1).groupBy("place").sum("value").collect()
-    return np.array([value for _, value in sorted(sums)])
+    by_task = stored.coalesce(tasks).mapInArrow(task_total, "place long, value double")
+    return _tree_sum(by_task.withColumn("part", F.spark_partition_id()), tasks)
+
+
+def _tree_sum(sums: DataFrame, parts: int) -> np.ndarray:
+    """Add up the `value`s of each `place`. At most `FAN_IN` of the `parts` reach the driver."""
+    while parts > FAN_IN:
+        parts = math.ceil(parts / FAN_IN)
+        grouped = sums.withColumn("part", F.col("part") % parts).repartition(parts, "part")
+        sums = grouped.groupBy("part", "place").agg(F.sum("value").alias("value"))
+    last = sums.toArrow()
+    return np.bincount(last["place"].to_numpy(), last["value"].to_numpy())

@@ -88,9 +88,12 @@ def test_directions_without_variance_are_left_out(spark, vectors, expected):
     assert identity_error(whitened, fit) < 1e-12
 
 
+@pytest.mark.parametrize("fan_in", [whitening.FAN_IN, 2], ids=["flat", "tree"])
 @pytest.mark.parametrize("last", [100_000.0, 100_000.001], ids=["single", "double"])
-def test_the_stored_copy_loses_no_precision_over_many_tasks(spark, monkeypatch, last):
+def test_the_stored_copy_loses_no_precision_over_many_tasks(spark, monkeypatch, last, fan_in):
     monkeypatch.setattr(whitening, "LEAST_TASK_BYTES", 500)
+    monkeypatch.setattr(whitening, "ENTRIES_AT_ONCE", 20)
+    monkeypatch.setattr(whitening, "FAN_IN", fan_in)
     x = np.random.default_rng(5).integers(-9, 9, (200, 3)) * [3.0, 2, 1] + 100_000
     x[-1, -1] = last
     fit = fit_whitening(frame(spark, VECTORS, list(enumerate(x.tolist()))))

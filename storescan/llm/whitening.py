@@ -121,11 +121,26 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
 
 
 def identity_error(whitened: DataFrame, fit: Whitening) -> float:
-    """The largest entry, in magnitude, of the covariance of `whitened` less the identity."""
-    pairs = [(a, b) for a in range(len(fit.deviations)) for b in range(a + 1)]
-    values = F.col("whitened")
-    errors = (F.abs(F.covar_pop(values[a], values[b]) - int(a == b)) for a, b in pairs)
-    return whitened.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+    """The largest entry, in magnitude, of the covariance of `whitened` less the identity.
+
+    Nulls take no part, and without rows or components the error is 0.
+    """
+    width = len(fit.deviations)
+    if not width:
+        return 0.0
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.column_stack([np.ones(len(batch)), *matrices(batch["whitened"])])
+        return x.T @ x
+
+    tasks = math.ceil(fit.count * fit.mean.nbytes / LEAST_TASK_BYTES)
+    sums = _sum_of_batches(whitened.select("whitened").dropna(), moments, tasks)
+    if not sums.any():
+        return 0.0
+    # The fit has centred the values already, so taking off what mean is left loses no digits.
+    means = sums.reshape(width + 1, -1) / sums[0]
+    covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+    return float(np.abs(covariance - np.eye(width)).max())
 
 
 def _total(
@@ -138,21 +153,27 @@ def _total(
     """The sum, flattened, of `term` over matrices that hold all stored vectors less `centre`."""
     step = math.ceil(ENTRIES_AT_ONCE / len(centre))
 
-    def centred(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in filter(len, batches):
-            x = flat_bytes(batch["vector"])[0].view(entry).reshape(len(batch), -1)
-            yield from (x[at : at + step] - centre for at in range(0, len(x), step))
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        x = flat_bytes(batch["vector"])[0].view(entry).reshape(len(batch), -1)
+        return sum(term(x[at : at + step] - centre) for at in range(0, len(x), step))
 
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum(map(term, centred(batches)), 0.0))
-        yield pa.record_batch([np.arange(len(total)), total], ["place", "value"])
+    return _sum_of_batches(stored, of_batch, tasks)
 
-    by_task = stored.coalesce(tasks).mapInArrow(task_total, "place long, value double")
-    return _tree_sum(by_task.withColumn("part", F.spark_partition_id()), tasks)
 
+def _sum_of_batches(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], parts: int
+) -> np.ndarray:
+    """The sum, flattened, of `term` over all batches of rows, read in at most so many `parts`.
+
+    The tasks' sums are added up in a tree, so that at most `FAN_IN` of them reach the driver.
+    """
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.ravel(sum(map(term, filter(len, batches)), 0.0))
+        yield pa.record_batch([np.arange(len(total)), total], ["place", "value"])
 
-def _tree_sum(sums: DataFrame, parts: int) -> np.ndarray:
-    """Add up the `value`s of each `place`. At most `FAN_IN` of the `parts` reach the driver."""
+    by_task = rows.coalesce(parts).mapInArrow(task_total, "place long, value double")
+    sums = by_task.withColumn("part", F.spark_partition_id())
     while parts > FAN_IN:
         parts = math.ceil(parts / FAN_IN)
         grouped = sums.withColumn("part", F.col("part") % parts).repartition(parts, "part")

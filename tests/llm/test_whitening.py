@@ -100,6 +100,16 @@ def test_the_stored_copy_loses_no_precision_over_many_tasks(spark, monkeypatch,
     assert fit.explained == pytest.approx(plainly_whitened(x, 3)[1], rel=1e-11)
 
 
+def test_the_identity_error_of_other_rows_is_that_of_their_covariance(spark):
+    draw = np.random.default_rng(6)
+    fit = whitening.Whitening(50, np.zeros(3), np.eye(3)[:2], np.ones(2), 3.0)
+    x = draw.normal(size=(50, 3)) * [3, 1, 1] + 7
+    whitened = whiten(frame(spark, VECTORS, [(0, None), *enumerate(x.tolist())]), fit)
+    expected = np.abs(np.cov(x[:, :2].T, bias=True) - np.eye(2)).max()
+    assert identity_error(whitened, fit) == pytest.approx(expected)
+    assert identity_error(whitened.limit(0), fit) == 0
+
+
 def test_the_sample_comes_out_white(spark, tiny_dir):
     found = np.array([row.whitened for row in whitened_embeddings(spark, tiny_dir).collect()])
     assert np.cov(found.T, bias=True) == pytest.approx(np.eye(8), abs=1e-12)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 from itertools import chain, islice
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -30,6 +30,8 @@ from storescan.sources.files import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARCHIVES_PER_TASK = 4
+# A task takes longer to start than a small archive to read, so those share one up to this size.
+BYTES_PER_TASK = 32 << 20
 
 # Listing is spread over tasks at a crawl's segments: crawl-data/<crawl>/segments/<segment>.
 _SPREAD_LEVELS = 4
@@ -51,6 +53,7 @@ _HEADER_COLUMNS = {
     b"content-length": "length",
 }
 _ENTRIES = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
+_SIZES = pa.schema([("size", pa.int64())])
 _ESCAPE = re.compile(rb"\\u00[2-7]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 1 << 20
@@ -65,6 +68,42 @@ class DamagedArchiveError(ValueError):
 _DAMAGE = (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error)
 
 
+class Volume(NamedTuple):
+    """How many `archives` there are to read, and their `mean_bytes` if any of them was found."""
+
+    archives: int
+    mean_bytes: float | None
+
+    def portions(self, archives_each: int, bytes_each: int) -> int:
+        """How many portions of `archives_each` this makes, small ones merged up to `bytes_each`."""
+        by_number = math.ceil(self.archives / archives_each)
+        if self.mean_bytes is None:
+            return by_number
+        return min(by_number, math.ceil(self.archives * self.mean_bytes / bytes_each) or 1)
+
+    def tasks(self, cores: int) -> int:
+        """How many tasks should read it. Small archives fill all cores in each wave of tasks."""
+        waves = self.portions(ARCHIVES_PER_TASK * cores, BYTES_PER_TASK * cores)
+        return max(cores, min(waves * cores, math.ceil(self.archives / ARCHIVES_PER_TASK)))
+
+
+def measure_archives(files: DataFrame, root: str) -> Volume:
+    """The volume of the distinct `file_path`s under `root`. No archive is opened."""
+    spark = files.sparkSession
+    root_uri, cores = _arrow_uri(spark, root), spark.sparkContext.defaultParallelism
+
+    def measure(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        for batch in listed:
+            locations = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
+            sizes = [found.size for found in file_system.get_file_info(locations)]
+            yield pa.record_batch([sizes], schema=_SIZES)
+
+    archives = files.select("file_path").repartition(cores, "file_path").distinct()
+    sizes = archives.mapInArrow(measure, from_arrow_schema(_SIZES))
+    return Volume(*sizes.agg(F.count("*"), F.avg("size")).first())
+
+
 def read_archives(
     files: DataFrame, root: str, tasks: int | None = None, marker: str = "", attach: bool = False
 ) -> DataFrame:
@@ -72,7 +111,8 @@ def read_archives(
 
     Invalid UTF-8 is replaced. A missing or damaged archive gives the records that could be read
     and then a row with only its `problem`. Any other error, such as a timeout, fails the task, and
-    Spark tries it again. Unless `tasks` are given, each has a few archives, so retries are cheap.
+    Spark tries it again. Unless `tasks` are given, each has a few archives, so retries are cheap,
+    or as many small ones as make up `BYTES_PER_TASK`.
 
     Given a `marker`, a body is left null unless it may hold that word, in any case or with JSON
     escapes. That spares decoding and handing over most of a crawl. With `attach`, a problem has no
@@ -91,7 +131,7 @@ def read_archives(
         return _batches(_decoded(rows, marker.lower().encode()))
 
     return (
-        archives.repartition(tasks or max(cores, math.ceil(archives.count() / ARCHIVES_PER_TASK)))
+        archives.repartition(tasks or measure_archives(files, root).tasks(cores))
         .mapInArrow(read, from_arrow_schema(_ROWS))
         .withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
     )

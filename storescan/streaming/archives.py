@@ -6,7 +6,6 @@ listed paths. An archive counts as read only once its sightings and staging rows
 each write adds only what its table lacks, so a stop at any point loses and repeats nothing.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,12 +18,14 @@ from storescan.operators.manifest import listed_paths
 from storescan.operators.relational import first_per_key
 from storescan.plans.scan import SAVE_EVERY, USUAL_SLICES, findings, log_problems
 from storescan.signatures import DEFAULT_PLATFORM, Platform
-from storescan.sources.archives import read_archives
+from storescan.sources.archives import measure_archives, read_archives
 from storescan.sources.schemas import ARCHIVE_SIGHTINGS, DATED_STAGING, FOLLOWED_ARCHIVES
 from storescan.sources.scratch import Steps, materialized
 from storescan.sources.warehouse import Warehouse
 from storescan.streaming.runner import for_each_batch
 
+SAVE_BYTES = 512 << 20
+
 _ARCHIVE = ["crawl_id", "file_path"]
 _STOREFRONT = ["crawl_id", "domain"]
 _SIGHTING = ["crawl_id", "file_path", "domain", "discovery_method"]
@@ -34,7 +35,9 @@ _SIGHTING = ["crawl_id", "file_path", "domain", "discovery_method"]
 class ListedArchives:
     """Reads the listed archives under `root`, and stages each storefront once per crawl.
 
-    Progress is stored about every `save_every` archives, however many a batch lists.
+    Progress is stored about every `save_every` archives, however many a batch lists. Every save
+    searches the stored sightings and the staging log, which takes longer than reading thousands of
+    small archives, so those are saved together up to about `save_bytes`.
     """
 
     warehouse: Warehouse
@@ -43,6 +46,7 @@ class ListedArchives:
     save_every: int = SAVE_EVERY * USUAL_SLICES
     platform: Platform = DEFAULT_PLATFORM
     run_time: datetime | None = None
+    save_bytes: int = SAVE_BYTES
 
     def follow(self, manifest: DataFrame) -> DataStreamWriter:
         """The job for a stream of manifest lines. A crawl that lists a path twice reads it once."""
@@ -76,7 +80,7 @@ class ListedArchives:
     def _read(self, waiting: DataFrame) -> None:
         """Read archives, each with the problem that is `known` already and not logged again."""
         with materialized(waiting) as archives:
-            parts = math.ceil(archives.count() / self.save_every)
+            parts = measure_archives(archives, self.root).portions(self.save_every, self.save_bytes)
             for part in range(parts):
                 self._save(archives.where(F.pmod(F.xxhash64("file_path"), parts) == part))
 

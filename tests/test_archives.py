@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from storescan.sources.archives import list_archives, read_archives
+from storescan.sources.archives import Volume, list_archives, measure_archives, read_archives
 from storescan.sources.crawls import CrawlFiles
 from tests.building import NOW, archive, crawl_index, warc, write_files
 from tests.comparing import rows, values
@@ -91,6 +91,27 @@ def test_tasks_follow_the_number_of_archives(spark, tmp_path):
     assert read_archives(files, str(tmp_path)).rdd.getNumPartitions() == 1000
 
 
+def test_small_archives_share_tasks(spark, read):
+    files = {f"{number:03}.gz": archive(f"{number:03}") for number in range(200)}
+    found = read(files, "gone.gz")
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows(found, "file_path", "body") == [*((n, n[:3]) for n in files), ("gone.gz", None)]
+
+
+def test_a_volume_counts_each_path_once_and_takes_sizes_from_files(spark, tmp_path):
+    root = write_files(tmp_path, {"_a": b"a" * 10, "day/.b": b"b" * 30})
+    listed = [(path,) for path in ("_a", "_a", "day/.b", "day", "gone", "_a/below")]
+    assert measure_archives(spark.createDataFrame(listed, "file_path string"), root) == (5, 20)
+
+
+@pytest.mark.parametrize(
+    ("archives", "mean_bytes", "tasks"),
+    [(0, None, 8), (4000, 0, 8), (100_000, 32 << 10, 104), (4002, 200 << 20, 1001)],
+)
+def test_tasks_follow_the_bytes_until_each_has_a_few_archives(archives, mean_bytes, tasks):
+    assert Volume(archives, mean_bytes).tasks(cores=8) == tasks
+
+
 def test_listing_gives_paths_relative_to_the_root(spark, tmp_path):
     names = ["1/2/3/4/5/6.gz", "_seg/x.gz", "a b/100%.wat.gz", "a/.d.gz", "a/_u.gz", "k=v/é.wat.gz"]
     root = write_files(tmp_path / "a root", dict.fromkeys([*names, "notes.txt"], archive("x")))

@@ -1,5 +1,7 @@
 """Following manifests. The sites are made up, and one archive ends in junk on purpose."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +59,23 @@ def test_listed_archives_are_read_whatever_their_names(warehouse, root, archives
     assert values(warehouse.read(PROCESSING_LOGS), "message") == [".b.gz", "gone.gz"]
 
 
+@pytest.mark.parametrize(("limit", "saves"), [({}, 1), ({"save_bytes": 1}, 2)])
+def test_small_archives_are_saved_together(spark, root, archives, monkeypatch, limit, saves):
+    saved, upsert = [], Table.upsert
+
+    def note_and_upsert(table, read, keys):
+        saved.append(values(read, "file_path"))
+        upsert(table, read, keys)
+
+    monkeypatch.setattr(Table, "upsert", note_and_upsert)
+    files = {f"{name}.gz": shops(f"{name}z") for name in "abcd"}
+    write_files(root, files | crawl_index({"one": "\n".join(files)}))
+    run(replace(archives, save_every=2, **limit).follow(arriving_manifests(spark, archives.root)))
+    assert len(saved) == saves
+    assert sorted(path for paths in saved for path in paths) == list(files)
+    assert values(archives.warehouse.read(STAGING), "domain") == [f"{n}.example" for n in "abcdz"]
+
+
 @pytest.mark.parametrize("last_written", [ARCHIVE_SIGHTINGS.name, STAGING.name])
 def test_a_stop_and_a_late_copy_stage_nothing_twice(
     warehouse, root, archives, start, monkeypatch, last_written

@@ -152,8 +152,10 @@ def load_archives(
 
 
 def _archive_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("file_path").agg(
-        F.count("record_no").alias("records"), F.min("problem").alias("problem")
+    """Records are counted first, since Spark sorts all rows of which it takes the least text."""
+    counts = records.groupBy("file_path", "problem").agg(F.count("record_no").alias("records"))
+    return counts.groupBy("file_path").agg(
+        F.sum("records").alias("records"), F.min("problem").alias("problem")
     )
 
 

@@ -5,6 +5,7 @@ Detection needs no shuffle. Bodies are dropped in the task that reads them; only
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ def _matches(rule: Rule, fields: Mapping[str, Column]) -> Column:
     return F.coalesce(fields[rule.field].rlike(pattern), F.lit(False))
 
 
+@cache
+def _page_labels(platform: Platform) -> tuple[Column, Column, Column]:
+    """`may_match`, a page's domain and its first matching rule, built once for all batches."""
+    fields = page_fields()
+    method = F.coalesce(*[F.when(_matches(rule, fields), rule.method) for rule in platform.rules])
+    return may_match(platform), url_domain(fields["page_uri"], platform), method
+
+
 def label_records(
     records: DataFrame,
     platform: Platform,
@@ -52,10 +61,9 @@ def label_records(
     the `page_fields` to add, and `derived` gives more columns to compute from the parsed `page`.
     """
     fields = page_fields()
-    domain = url_domain(fields["page_uri"], platform)
-    method = F.coalesce(*[F.when(_matches(rule, fields), rule.method) for rule in platform.rules])
+    is_candidate, domain, method = _page_labels(platform)
     candidate = F.col("_candidate")
-    marked = records.withColumn("_candidate", may_match(platform))
+    marked = records.withColumn("_candidate", is_candidate)
     pages = with_page(marked, None if all_pages else candidate)
     sites = with_computed(pages, "domain", F.when(F.isnotnull("page"), domain))
     labelled = with_computed(sites, "method", F.when(candidate & F.isnotnull("domain"), method))

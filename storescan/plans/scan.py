@@ -7,11 +7,13 @@ that of the earliest archive that shows it.
 
 import hashlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from storescan.functions.times import utc_instant
 from storescan.operators.crawl_reports import FEWEST_RECORDS
@@ -167,21 +169,30 @@ class _Progress:
         return self.archives().agg(F.max("finished_by")).first()[0] or 0
 
     def save(self, batch: DataFrame, found: DataFrame, start: int, run_time: datetime) -> None:
-        """Store a batch's findings, and only then that its archives are finished."""
+        """Store a batch's findings, and only then that its archives are finished.
+
+        The writes are small and leave the cluster idle, so hits and problems go side by side.
+        """
         scan_id = F.lit(self._scan_id)
-        hits = found.where(F.isnotnull("method")).withColumn("scan_id", scan_id)
-        self._hits.append(hits.select(SCAN_HITS.columns))
-        if not found.where(F.isnotnull("problem")).isEmpty():
-            log_problems(self._warehouse, found, self._crawl_id, run_time)
-        counts = found.groupBy("file_path").agg(
-            F.sum("records").alias("records"),
-            F.sum(F.when(F.isnotnull("method"), F.col("records"))).alias("hit_pages"),
-            F.sum("malformed").alias("malformed_pages"),
-            F.min("problem").alias("problem"),
-        )
-        finished = batch.select("file_path").join(counts, "file_path", "left").fillna(0)
-        stamps = {"scan_id": scan_id, "finished_by": F.lit(start)}
-        self._archives.append(finished.withColumns(stamps), run_time)
+
+        def store_hits() -> None:
+            hits = found.where(F.isnotnull("method")).withColumn("scan_id", scan_id)
+            self._hits.append(hits.select(SCAN_HITS.columns))
+
+        def store_problems() -> None:
+            if not found.where(F.isnotnull("problem")).isEmpty():
+                log_problems(self._warehouse, found, self._crawl_id, run_time)
+
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self._warehouse.spark)(store))
+                for store in (store_hits, store_problems)
+            ]
+            stamps = {"scan_id": scan_id, "finished_by": F.lit(start)}
+            finished = _archive_counts(batch, found).withColumns(stamps)
+        for write in writes:
+            write.result()
+        self._archives.append(finished, run_time)
 
     def unstaged(self, discoveries: DataFrame) -> DataFrame:
         """What staging lacks of a finished scan's rows, which bear the time that it finished."""
@@ -207,6 +218,16 @@ def _batches(archives: DataFrame, size: int) -> Iterator[DataFrame]:
         yield archives.where(batch == number)
 
 
+def _archive_counts(batch: DataFrame, found: DataFrame) -> DataFrame:
+    counts = found.groupBy("file_path").agg(
+        F.sum("records").alias("records"),
+        F.sum(F.when(F.isnotnull("method"), F.col("records"))).alias("hit_pages"),
+        F.sum("malformed").alias("malformed_pages"),
+        F.min("problem").alias("problem"),
+    )
+    return batch.select("file_path").join(counts, "file_path", "left").fillna(0)
+
+
 def _totals(archives: DataFrame) -> DataFrame:
     records = F.col("records")
     files = {

@@ -1,5 +1,6 @@
 import re
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -11,7 +12,14 @@ from storescan.plans.maintain import DedupeReport
 from storescan.plans.reconcile import ReconcileReport
 from storescan.plans.scan import ScanReport, scan_crawl
 from storescan.sources.crawls import CrawlFiles, CrawlTables
-from storescan.sources.schemas import PROCESSING_LOGS, QUEUE, SCANNED_ARCHIVES, STAGING, STORES
+from storescan.sources.schemas import (
+    PROCESSING_LOGS,
+    QUEUE,
+    SCAN_HITS,
+    SCANNED_ARCHIVES,
+    STAGING,
+    STORES,
+)
 from storescan.sources.warehouse import Table
 from tests.building import (
     HEADER,
@@ -112,6 +120,25 @@ def test_a_scan_that_dies_resumes_without_rereading(source, warehouse, monkeypat
     assert (resumed.archives_left, resumed.domains, again.rows_written) == (0, 3, 0)
 
 
+@pytest.mark.parametrize("failing", [SCAN_HITS, PROCESSING_LOGS], ids=lambda layout: layout.name)
+def test_findings_are_stored_side_by_side_and_all_before_archives_are_finished(
+    source, warehouse, monkeypatch, failing
+):
+    both, append = Barrier(2, timeout=60), Table.append
+
+    def meet_and_append(table, *arguments):
+        if table.layout.name in (SCAN_HITS.name, PROCESSING_LOGS.name):
+            both.wait()
+        if table.layout.name == failing.name:
+            raise InterruptedError
+        append(table, *arguments)
+
+    monkeypatch.setattr(Table, "append", meet_and_append)
+    with pytest.raises(InterruptedError):
+        scan_crawl(source, warehouse, CRAWL)
+    assert warehouse.read(SCANNED_ARCHIVES).isEmpty()
+
+
 def test_a_start_can_be_limited_and_a_new_name_scans_again(source, warehouse):
     paused = scan_crawl(source, warehouse, CRAWL, stop_after=1)
     assert (paused.archives_finished, paused.archives_left, paused.rows_written) == (1, 3, 0)

Batch table scans by path range in scan_retry_slices

Symptom: Every batch of a scan read the whole crawl's records again, and the number of batches grows with the crawl, so reading grew with its square.
Evidence: Batches followed the manifest, so each spanned all paths and its range filter skipped none of the crawl. On 0.04 GB, each of the four batches decoded the same 265,452 records.
Fix: A scan of loaded tables cuts its archives into path ranges that do not overlap, which is how the record table is clustered. It saves as often as before, and hits still rank by manifest position.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 518 -> 554 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.63 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3504 -> 2135 s, shuffle 0.50 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 156.52 -> 46.94 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 1 GB of input CPU 582 -> 456 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.63 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -6,7 +6,6 @@ that of the earliest archive that shows it.
 """
 
 import hashlib
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -25,16 +24,16 @@ from storescan.operators.manifest import (
     ordered_paths,
     select_files,
 )
-from storescan.operators.relational import lookup
+from storescan.operators.relational import lookup, number_rows
 from storescan.plans.reporting import log, reported
 from storescan.signatures import DEFAULT_PLATFORM, FULL, Platform
-from storescan.sources.crawls import CrawlSource
+from storescan.sources.crawls import CrawlSource, CrawlTables
 from storescan.sources.schemas import DATED_STAGING, PROCESSING_LOGS, SCAN_HITS, SCANNED_ARCHIVES
-from storescan.sources.scratch import materialized
+from storescan.sources.scratch import Steps, materialized
 from storescan.sources.warehouse import Warehouse
 
 LATEST = "latest"
-# Progress is saved every ten archives of each slice. A crawl that is not sliced counts as 200.
+# Progress is saved every ten archives per slice. A crawl that is not sliced counts as 200.
 SAVE_EVERY = 10
 USUAL_SLICES = 200
 
@@ -93,12 +92,16 @@ def scan_crawl(
     staging = warehouse.table(DATED_STAGING)
     progress = _Progress(warehouse, crawl_id, platform, selection, scan_name)
     slices = selection.slice_count if selection.slice_count > 1 else USUAL_SLICES
-    with materialized(_archives(source.manifest(crawl_id), selection)) as archives:
+    with Steps() as steps:
+        archives = steps.store(_archives(source.manifest(crawl_id), selection))
         start = progress.starts() + 1
         waiting = archives.join(progress.archives(), "file_path", "anti") if start > 1 else archives
         if stop_after is not None:
             waiting = waiting.orderBy("file_ord").limit(stop_after)
-        for batch in _batches(waiting, save_every * slices):
+        batches = _batches(waiting, save_every * slices)
+        if isinstance(source, CrawlTables) and len(batches) > 1:
+            batches = _path_ranges(waiting, len(batches), steps)
+        for batch in batches:
             with materialized(findings(source.records(batch, platform.marker), platform)) as found:
                 progress.save(batch, found, start, run_time)
 
@@ -212,10 +215,21 @@ def _archives(manifest: DataFrame, selection: FileSelection) -> DataFrame:
     )
 
 
-def _batches(archives: DataFrame, size: int) -> Iterator[DataFrame]:
+def _batches(archives: DataFrame, size: int) -> list[DataFrame]:
     batch = F.floor(F.col("file_ord") / size)
-    for number in sorted(archives.agg(F.collect_set(batch)).first()[0]):
-        yield archives.where(batch == number)
+    numbers = sorted(archives.agg(F.collect_set(batch)).first()[0])
+    return [archives.where(batch == number) for number in numbers]
+
+
+def _path_ranges(archives: DataFrame, count: int, steps: Steps) -> list[DataFrame]:
+    """The archives in `count` even batches whose ranges of paths do not overlap.
+
+    The record table is clustered by path, and a batch reads the row groups within its range.
+    Neighbours in the manifest may span all paths, and each batch of them would read the crawl anew.
+    """
+    ranked = steps.store(number_rows(archives, ["crawl_id"], ["file_path"], "path_ord"))
+    batch = F.floor(F.col("path_ord") * count / ranked.count())
+    return [ranked.where(batch == number) for number in range(count)]
 
 
 def _archive_counts(batch: DataFrame, found: DataFrame) -> DataFrame:

Shuffle observations once to name changes in daily_refresh_run

Symptom: The daily run wrote 284 MB of shuffle and read 292 MB for 51 MB of input.
Evidence: Looking up names and domains for new changes wrote 120 MB of that. Each source was shuffled for a semi join, an aggregate and the final join, and gave rows for the store days of all three sources' changes.
Fix: Each source gives only the store days of its own changes. The sources share one aggregate, whose partitioning the join reuses. The semi join runs only when there are too many store days for the existing capped hash filter.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 510 -> 466 s, shuffle 3.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 1381 -> 1154 s, shuffle 20.63 -> 13.88 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 5.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 579 -> 336 MB; with hot keys, at 1 GB of input CPU 546 -> 494 s, shuffle 3.19 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -4,7 +4,7 @@ Finding changes reads only the columns that are compared. Names and domains are
 for the changes that prove to be new.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -37,6 +37,9 @@ _TRAITS = ("source", "scope", "category", "severity")
 _ADDITIONS = (TOOL_ADDED, "product_added")
 _REMOVALS = (TOOL_REMOVED, "product_removed")
 
+_SUBJECT_KEY = ["source", *STORE_DAY, "subject"]
+_SUBJECT_DETAILS = ["domain", "entity_type", "entity_name"]
+
 _LOG_NAMES = {
     "product_id": "entity_id",
     "old_price": "old_numeric_value",
@@ -92,11 +95,7 @@ def log_rows(changes: DataFrame, **observations: DataFrame) -> DataFrame:
             "subject": F.coalesce("entity_id", F.lit("")),
         }
     )
-    store_days = materialize(located.select(STORE_DAY).distinct())
-    subjects = _united(
-        _subjects(source, on_store_days(rows, store_days)) for source, rows in observations.items()
-    )
-    named = located.join(subjects, ["source", *STORE_DAY, "subject"])
+    named = located.join(_subjects(located, observations), _SUBJECT_KEY)
     is_large = F.abs(F.nanvl("change_percent", F.lit(0.0))) > SIGNIFICANT_PERCENT
     details = {
         "change_id": _change_id(),
@@ -150,9 +149,21 @@ def _value(side: str, named_for: tuple[str, ...], in_stock_for: str) -> Column:
     )
 
 
-def _subjects(source: str, observations: DataFrame) -> DataFrame:
-    """What each tool, product or home page was called on a date, and under which domain."""
-    key, details = ["source", *STORE_DAY, "subject"], ["domain", "entity_type", "entity_name"]
+def _subjects(located: DataFrame, observations: Mapping[str, DataFrame]) -> DataFrame:
+    """What each tool, product or home page was called on a date, and under which domain.
+
+    Each source gives only the stores and dates of its own changes. All are aggregated together,
+    so that the changes can join the result without shuffling it again.
+    """
+    changed = materialize(located.select("source", *STORE_DAY).distinct())
+    sightings = []
+    for source, rows in observations.items():
+        store_days = changed.where(F.col("source") == source).select(STORE_DAY)
+        sightings.append(_sightings(source, on_store_days(rows, store_days, exact=False)))
+    return greatest_per_key(_united(sightings), _SUBJECT_KEY, _SUBJECT_DETAILS)
+
+
+def _sightings(source: str, observations: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("string")
     subject, *what = {
         "detections": ("entity_id", "detection_type", "entity_name"),
@@ -160,4 +171,4 @@ def _subjects(source: str, observations: DataFrame) -> DataFrame:
         "snapshots": (F.lit(""), nothing, nothing),
     }[source]
     sightings = observations.select(F.lit(source), *STORE_DAY, subject, "domain", *what)
-    return greatest_per_key(sightings.toDF(*key, *details), key, details)
+    return sightings.toDF(*_SUBJECT_KEY, *_SUBJECT_DETAILS)

@@ -32,10 +32,17 @@ def latest_dates(observations: DataFrame) -> DataFrame:
     return materialize(observations.groupBy("store_id").agg(latest))
 
 
-def on_store_days(observations: DataFrame, store_days: DataFrame) -> DataFrame:
-    """The rows of a dated table on some stored pairs of store and date. Other days are not read."""
-    likely = narrow_to(prune_to(observations, store_days, "snapshot_date"), store_days, *STORE_DAY)
-    return lookup(likely, store_days, STORE_DAY, "left_semi")
+def on_store_days(observations: DataFrame, store_days: DataFrame, exact: bool = True) -> DataFrame:
+    """The rows of a dated table on some stored pairs of store and date. Other days are not read.
+
+    A caller that joins by store and date later does not need them `exact`. They are then shuffled
+    only if the pairs are too many for `narrow_to`.
+    """
+    dated = prune_to(observations, store_days, "snapshot_date")
+    likely = narrow_to(dated, store_days, *STORE_DAY)
+    if exact or likely is dated:
+        return lookup(likely, store_days, STORE_DAY, "left_semi")
+    return likely
 
 
 def current_rows(observations: DataFrame) -> DataFrame:

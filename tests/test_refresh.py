@@ -2,6 +2,8 @@
 
 import pytest
 
+from storescan.operators import relational
+from storescan.operators.change_log import detected_changes, log_rows
 from storescan.plans.refresh import RefreshReport, daily_refresh
 from storescan.sources.schemas import (
     CHANGES,
@@ -13,9 +15,10 @@ from storescan.sources.schemas import (
     STORES,
     WATCHED,
 )
+from storescan.sources.scratch import materialize
 from storescan.sources.warehouse import Table
 from tests.building import NOW, TODAY, days_ago, hours_ago
-from tests.comparing import rows, values
+from tests.comparing import final_plan, rows, values
 
 SHOP = {"store_id": "a", "domain": "a.example"}
 BEFORE, AFTER = SHOP | {"snapshot_date": days_ago(2)}, SHOP | {"snapshot_date": days_ago(1)}
@@ -88,3 +91,39 @@ def test_a_stopped_run_is_finished_and_a_further_one_adds_nothing(warehouse, mon
     assert values(warehouse.read(CHANGES), "change_type") == ["theme_change", "tool_added"]
     reports = [daily_refresh(warehouse, run_time=NOW) for _ in range(2)]
     assert reports == [RefreshReport(4, 2), RefreshReport(0, 0)]
+
+
+def named_changes(detections, products, snapshots):
+    changes = materialize(detected_changes(detections, products, snapshots))
+    return log_rows(changes, detections=detections, products=products, snapshots=snapshots)
+
+
+def test_naming_shuffles_the_changes_once_and_the_observations_once(warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    named = named_changes(*map(warehouse.read, (DETECTIONS, PRODUCTS, SNAPSHOTS)))
+    assert final_plan(named).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_repeated_and_incomplete_sightings_name_a_change_once(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(relational, "MOST_BROADCAST_KEYS", broadcast_limit)
+    products = table(
+        PRODUCTS,
+        *[BEFORE | {"product_id": "1", "title": "Lamp"}] * 2,
+        *(AFTER | {"product_id": "2", "title": title} for title in ("Bowl", "Vase", None)),
+        AFTER | {"product_id": None, "domain": None},
+        AFTER | {"product_id": "3", "store_id": None},
+        AFTER | {"product_id": "2", "store_id": "unchanged", "title": "Wok"},
+    )
+    snapshots = table(
+        SNAPSHOTS,
+        BEFORE | {"theme_name": ""},
+        SHOP | {"theme_name": "Noon"},
+        SHOP | {"domain": "www.a.example"},
+    )
+    named = named_changes(table(DETECTIONS), products, snapshots)
+    assert rows(named, "change_type", "entity_id", "entity_name", "domain") == [
+        ("product_added", "2", "Vase", "a.example"),
+        ("product_removed", "1", "Lamp", "a.example"),
+        ("theme_change", None, None, "www.a.example"),
+    ]

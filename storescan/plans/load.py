@@ -51,11 +51,16 @@ def load_tables(source: Warehouse, warehouse: Warehouse, layouts: Sequence[Layou
 
     A few tables load at once, so that small ones do not leave the cluster idle. A null in a
     required column fails that table's load, and none of its rows are added.
+
+    A scan already deals its files to tasks by size, so rows are shuffled only to bring a day's
+    together. Without that, every task would write a small file for every day.
     """
 
     @inheritable_thread_target(warehouse.spark)
     def load(layout: Layout) -> None:
-        warehouse.table(layout).append(source.read(layout))
+        table = warehouse.table(layout)
+        append = table.append if table.layout.day_column else table.append_unshuffled
+        append(source.read(layout))
         log.info("Loaded %s", layout.name)
 
     with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:

@@ -8,7 +8,7 @@ at a time.
 
 import json
 from collections.abc import Collection, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -122,6 +122,11 @@ class Table:
         note = self._note()
         _write(note.layout, rows, self._location(note), run_time)
 
+    def append_unshuffled(self, rows: DataFrame, run_time: datetime | None = None) -> None:
+        """Like `append`, for rows in tasks of even size. Each task sorts and writes its own."""
+        note = self._note()
+        _write(replace(note.layout, bulky=True), rows, self._location(note), run_time)
+
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], run_time: datetime | None = None
     ) -> None:

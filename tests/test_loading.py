@@ -1,5 +1,10 @@
 import json
 import math
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 from storescan.operators.manifest import FileSelection
 from storescan.plans import load
@@ -8,8 +13,8 @@ from storescan.sources.crawls import CrawlFiles
 from storescan.sources.layout import Layout
 from storescan.sources.schemas import QUEUE, RECORDS, REJECTED_ROWS, STAGING
 from storescan.sources.warehouse import Warehouse
-from tests.building import NOW, TODAY, archive, crawl_index, hours_ago, write_files
-from tests.comparing import assert_rows, rows, values
+from tests.building import NOW, TODAY, archive, crawl_index, hours_ago, write_files, write_parquet
+from tests.comparing import assert_rows, final_plan, rows, values
 
 
 def test_loaded_tables_read_back_equal_after_creating_them_again(spark, warehouse, awkward_dir):
@@ -23,6 +28,52 @@ def test_loaded_tables_read_back_equal_after_creating_them_again(spark, warehous
         assert_rows(warehouse.read(layout), rows(source.read(layout)))
 
 
+@pytest.mark.parametrize(
+    ("layout", "shuffles"),
+    [(STAGING, 0), (QUEUE, 0), (schemas.FETCH_STATE, 0), (schemas.STORES, 1)],
+)
+def test_a_load_shuffles_only_to_gather_days(
+    spark, warehouse, tiny_dir, monkeypatch, layout, shuffles
+):
+    arranged, arrange = [], Layout.arrange
+
+    def arrange_and_note(*arguments):
+        arranged.append(arrange(*arguments))
+        return arranged[-1]
+
+    monkeypatch.setattr(Layout, "arrange", arrange_and_note)
+    load.load_tables(Warehouse(spark, tiny_dir), warehouse, [layout])
+    assert [final_plan(each).count("Exchange") for each in arranged] == [shuffles]
+
+
+@pytest.fixture
+def load_staging(spark, warehouse, tmp_path):
+    """Loads an export of the staging log that has one file for each list of domains."""
+
+    def run(*files: list[str | None]) -> None:
+        for number, domains in enumerate(files):
+            path = tmp_path / "export" / f"{STAGING.name}.parquet" / f"{number}.parquet"
+            write_parquet(path, STAGING, [{"domain": domain} for domain in domains])
+        load.load_tables(Warehouse(spark, str(tmp_path / "export")), warehouse, [STAGING])
+
+    return run
+
+
+def test_a_table_without_days_is_loaded_whole_and_clustered(warehouse, load_staging):
+    load_staging(["c", "a", "c"], [], ["b", "", "a"])
+    stored = rows(warehouse.read(STAGING), "domain", "discovered_at")
+    assert stored == [(domain, None) for domain in ("", "a", "a", "b", "c", "c")]
+    for path in Path(warehouse.table(STAGING).location).glob("*.parquet"):
+        domains = pq.read_table(path)["domain"].to_pylist()
+        assert domains == sorted(domains)
+
+
+def test_a_null_in_one_file_of_an_export_keeps_all_its_rows_out(warehouse, load_staging):
+    with pytest.raises(PySparkException, match="requires a value in domain"):
+        load_staging(["a"], ["b", None])
+    assert warehouse.read(STAGING).isEmpty()
+
+
 def test_partial_rows_are_completed_or_set_aside(spark, warehouse):
     partial = spark.createDataFrame(
         [("q1", "s", "a.example", None), ("q2", "s", None, 5), ("q3", None, None, 5)],

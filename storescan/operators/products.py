Compare catalogs in one aggregate in daily_refresh_run

Symptom: Finding product changes wrote 30 MB of the daily run's 205 MB of shuffle, from a 10 MB table.
Evidence: Catalog rows were shuffled three times: to merge repeated listings (7.9 MB, for 3% fewer rows), to join the store's dates (9.9 MB) and to compare two dates (8.8 MB).
Fix: Rows join the store's dates first, and one aggregate both merges repeats and sets the two dates side by side. The join hashes each task's share of the dates, one row per store and day, instead of sorting catalogs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 510 -> 466 s, shuffle 3.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 1381 -> 1154 s, shuffle 20.63 -> 13.88 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 5.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 579 -> 336 MB; with hot keys, at 1 GB of input CPU 546 -> 494 s, shuffle 3.19 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from storescan.functions.numbers import nan_as_null
@@ -34,6 +34,8 @@ PRICE_EDGES = (10, 25, 50, 100, 250, 500, 1000)
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
+_PRODUCT_DAY = [*STORE_DAY, "product_id"]
+
 
 def tidy_product_type() -> Column:
     """The product type in lower case and without padding."""
@@ -96,9 +98,10 @@ def price_quantiles(products: DataFrame) -> DataFrame:
     )
 
 
-def _product_states(products: DataFrame) -> DataFrame:
-    """One row per store, date and product, although a catalog may list a product twice."""
-    return products.groupBy(*STORE_DAY, "product_id").agg(
+def _product_states(listings: GroupedData) -> DataFrame:
+    """One state for the rows of a store, date and product, as a catalog may list it twice."""
+    return listings.agg(
+        F.bool_or(F.lit(True)).alias("listed"),
         F.min("domain").alias("domain"),
         F.min(nan_as_null("price_min")).alias("price"),
         F.max(nan_as_null("price_max")).alias("top_price"),
@@ -130,7 +133,7 @@ def catalog_summaries(products: DataFrame, price_edges: Sequence[float] = PRICE_
     is_low = F.col("available").between(1, LOW_STOCK_SHARE * F.col("variants"))
     is_new = utc_date("created_at") >= F.date_sub("snapshot_date", NEW_ARRIVAL_DAYS)
     summaries = materialize(
-        _product_states(products)
+        _product_states(products.groupBy(_PRODUCT_DAY))
         .groupBy(STORE_DAY)
         .agg(
             F.min("domain").alias("domain"),
@@ -149,7 +152,7 @@ def catalog_summaries(products: DataFrame, price_edges: Sequence[float] = PRICE_
         )
     )
     large = summaries.where(F.col("total_products") > TIGHT_BOUNDS_ROWS)
-    prices = _product_states(narrow_to(products, large, *STORE_DAY))
+    prices = _product_states(narrow_to(products, large, *STORE_DAY).groupBy(_PRODUCT_DAY))
     settled = (
         lookup(prices, large.select(*STORE_DAY, "middle"), STORE_DAY, "inner")
         .groupBy(STORE_DAY)
@@ -192,40 +195,35 @@ def store_categories(products: DataFrame) -> DataFrame:
 def product_changes(products: DataFrame) -> DataFrame:
     """Additions, removals, price moves and stock changes between consecutive catalogs.
 
-    Each product state takes part in two comparisons: as the later side on its own date and as
-    the earlier side on its store's next date. The sides meet in an aggregate by product.
+    Each catalog row takes part in two comparisons: as the new side on its own date and as the old
+    side on its store's next date. One aggregate by product gives the states of both sides.
     """
 
-    def side(earlier_date: str, later_date: str, is_later: bool) -> Column:
+    def side(name: str, earlier_date: str, later_date: str) -> Column:
         return F.struct(
+            F.lit(name).alias("side"),
             F.col(earlier_date).alias("previous_snapshot_date"),
             F.col(later_date).alias("change_date"),
-            F.lit(is_later).alias("is_later"),
         )
 
-    sides = side("previous_date", "snapshot_date", True), side("snapshot_date", "next_date", False)
-    dates, later = ["change_date", "previous_snapshot_date"], F.col("is_later")
-    compared = (
-        lookup(_product_states(products), store_calendar(products), STORE_DAY, "inner")
+    sides = side("new", "previous_date", "snapshot_date"), side("old", "snapshot_date", "next_date")
+    dates = ["change_date", "previous_snapshot_date"]
+    # The calendar has one row per key, so a task can hash its share instead of sorting catalogs.
+    calendar = store_calendar(products).hint("shuffle_hash")
+    compared = _product_states(
+        lookup(products, calendar, STORE_DAY, "inner")
         .select("*", F.inline(F.array(*sides)))
         .dropna(subset=dates)
         .groupBy("store_id", *dates, "product_id")
-        .agg(
-            F.bool_or(~later).alias("was_listed"),
-            F.bool_or(later).alias("is_listed"),
-            F.max(F.when(~later, F.col("price"))).alias("old_price"),
-            F.max(F.when(later, F.col("price"))).alias("new_price"),
-            F.max(F.when(~later, F.col("in_stock"))).alias("was_in_stock"),
-            F.max(F.when(later, F.col("in_stock"))).alias("is_in_stock"),
-        )
+        .pivot("side", ["old", "new"])
     )
     old, new = F.col("old_price"), F.col("new_price")
     kinds = {
-        "product_added": ~F.col("was_listed"),
-        "product_removed": ~F.col("is_listed"),
+        "product_added": F.isnull("old_listed"),
+        "product_removed": F.isnull("new_listed"),
         PRICE_CHANGE: old != new,
-        "out_of_stock": F.col("was_in_stock") & ~F.col("is_in_stock"),
-        "back_in_stock": ~F.col("was_in_stock") & F.col("is_in_stock"),
+        "out_of_stock": F.col("old_in_stock") & ~F.col("new_in_stock"),
+        "back_in_stock": ~F.col("old_in_stock") & F.col("new_in_stock"),
     }
     occurred = F.array_compact(F.array(*[F.when(test, kind) for kind, test in kinds.items()]))
     percent = F.when(F.col("change_type") == PRICE_CHANGE, F.try_divide(100 * (new - old), old))

@@ -41,10 +41,12 @@ STAGING = Layout(
 # Loaded history may lack a time. A log that a scan starts requires it, like all other columns.
 DATED_STAGING = replace(STAGING, ddl=f"{STAGING.ddl} NOT NULL")
 
+# Hits come from a stored aggregate, which has already spread them evenly over the tasks.
 SCAN_HITS = Layout(
     "scan_hits",
     """scan_id string NOT NULL, file_path string NOT NULL, domain string NOT NULL,
     method string NOT NULL""",
+    bulky=True,
 )
 
 SCANNED_ARCHIVES = Layout(

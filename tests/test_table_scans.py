@@ -6,10 +6,10 @@ from storescan.operators import relational
 from storescan.operators.manifest import FileSelection
 from storescan.plans.scan import scan_crawl
 from storescan.sources.crawls import CrawlTables
-from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS, SCANNED_ARCHIVES, STAGING
+from storescan.sources.schemas import CRAWL_MANIFEST, RECORDS, SCAN_HITS, SCANNED_ARCHIVES, STAGING
 from storescan.sources.warehouse import Table, Warehouse
 from tests.building import HEADER, LINK, page, records_of, write_parquet
-from tests.comparing import rows, rows_scanned, values
+from tests.comparing import final_plan, rows, rows_scanned, values
 
 CRAWL = "CC-MAIN-2025-13"
 LINES = ["a", "f", "", "b", " e ", "c", "d", "f", "gone"]
@@ -72,3 +72,9 @@ def test_a_stopped_scan_of_odd_rows_resumes_and_ranks_hits_by_the_manifest(
     assert values(finished, "finished_by") == [1, 1, 2, 2, 2, 2, 2]
     counts = {name: len(bodies) for name, bodies in BODIES.items()} | {"gone": 0}
     assert dict(rows(finished, "file_path", "records")) == counts
+
+
+def test_hits_are_stored_without_a_shuffle(table):
+    hits = SCAN_HITS.arrange(table(SCAN_HITS, *[{"domain": "a.example"}] * 2))
+    assert "Exchange" not in final_plan(hits)
+    assert values(hits, "domain") == ["a.example"] * 2
